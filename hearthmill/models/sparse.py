@@ -1,0 +1,86 @@
+"""A batch of sparse rows inside a task, with the few products that the models need."""
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """Row i has `values[starts[i]:starts[i + 1]]` in the matching `columns`."""
+
+    starts: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    @classmethod
+    def counting(cls, rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> "SparseRows":
+        """How often each (row, column) pair occurs."""
+        cells, counts = np.unique(rows.astype(np.int64) << 32 | columns, return_counts=True)
+        starts = np.searchsorted(cells, np.arange(height + 1) << 32)
+        return cls(starts, _narrow(cells & 0xFFFFFFFF), _narrow(counts), width)
+
+    @classmethod
+    def from_lists(cls, columns: pa.ListArray, values: pa.ListArray, width: int) -> "SparseRows":
+        starts = _starts(pc.list_value_length(columns).to_numpy())
+        return cls(starts, columns.flatten().to_numpy(), values.flatten().to_numpy(), width)
+
+    def to_lists(self) -> tuple[pa.ListArray, pa.ListArray]:
+        starts = self.starts.astype(np.int32)
+        return pa.ListArray.from_arrays(starts, self.columns.astype(np.int32)), pa.ListArray.from_arrays(starts, self.values)
+
+    def to_dense(self) -> np.ndarray:
+        dense = np.zeros((self.height, self.width))
+        dense[self.spread(np.arange(self.height)), self.columns] = self.values
+        return dense
+
+    @property
+    def height(self) -> int:
+        return len(self.starts) - 1
+
+    def spread(self, per_row: np.ndarray) -> np.ndarray:
+        """Each row's value, once for every entry of the row."""
+        return np.repeat(per_row, np.diff(self.starts))
+
+    def reduce_rows(self, per_entry: np.ndarray, operation: np.ufunc = np.add) -> np.ndarray:
+        """Combine the entries of each row. An empty row gives 0."""
+        filled = np.diff(self.starts) > 0
+        result = np.zeros(self.height, per_entry.dtype)
+        result[filled] = operation.reduceat(per_entry, self.starts[:-1][filled])
+        return result
+
+    def dot(self, dense: np.ndarray) -> np.ndarray:
+        if dense.ndim == 2:
+            return np.column_stack([self.dot(column) for column in np.ascontiguousarray(dense.T)])
+        return self.reduce_rows(dense.take(self.columns) * self.values)
+
+    def transposed_dot(self, dense: np.ndarray) -> np.ndarray:
+        if dense.ndim == 2:
+            return np.column_stack([self.transposed_dot(column) for column in dense.T])
+        return np.bincount(self.columns, self.spread(dense) * self.values, self.width)
+
+    def with_values(self, values: np.ndarray) -> "SparseRows":
+        return replace(self, values=values)
+
+    def take_rows(self, rows: np.ndarray) -> "SparseRows":
+        lengths = np.diff(self.starts)[rows]
+        starts = _starts(lengths)
+        entries = np.arange(starts[-1]) + np.repeat(self.starts[rows] - starts[:-1], lengths)
+        return SparseRows(starts, self.columns[entries], self.values[entries], self.width)
+
+    def move_columns(self, places: np.ndarray, width: int) -> "SparseRows":
+        """Put column j at `places[j]`, or drop it if that is negative."""
+        columns = places.take(self.columns)
+        kept = columns >= 0
+        return SparseRows(_starts(kept)[self.starts], _narrow(columns[kept]), self.values[kept], width)
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def _narrow(whole_numbers: np.ndarray) -> np.ndarray:
+    return whole_numbers.astype(np.min_scalar_type(whole_numbers.max(initial=0)))
