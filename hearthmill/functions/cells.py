@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthmill.functions.literals import constant
-from hearthmill.functions.text import trimmed
+from hearthmill.functions.text import all_matches, trimmed
 
 # Other spellings of property types. 'unknown' says nothing and becomes null.
 TYPE_SYNONYMS = {
@@ -35,10 +35,10 @@ def property_type(cell: Column | str) -> Column:
 
 def finite_number(cell: Column | str) -> Column:
     """The cell as a double, or null unless it is a finite decimal number in ASCII digits."""
-    digits = F.nullif(F.regexp_extract(cell, _DECIMAL_NUMBER, 1), F.lit(""))
-    # Adding zero turns -0.0 into 0.0, so that equal numbers also have equal fingerprints.
-    number = digits.cast("double") + 0.0
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    number = F.get(all_matches(cell, _DECIMAL_NUMBER, 1), 0).cast("double")
+    # The difference is NaN after an overflow to infinity. Otherwise it is 0.0, and adding it turns
+    # -0.0 into 0.0, so that equal numbers also have equal fingerprints.
+    return F.nanvl(number + (number - number), F.lit(None))
 
 
 def is_plausible(number: Column, field: str) -> Column:

@@ -54,4 +54,5 @@ def contains_any(text: Column | str, phrases: Iterable[str]) -> Column:
 
 def fingerprint(text: Column | str) -> Column:
     """A 32-byte stand-in for a text, so that equal texts can meet without being shuffled."""
-    return F.unhex(F.sha2(text, 256))
+    # Were it nullable, a join on it would compute it a second time, only to filter out nulls.
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
