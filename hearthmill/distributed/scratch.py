@@ -40,4 +40,4 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.as_pattern(path))

@@ -3,11 +3,35 @@
 Where SQL can state a query's result, sql/<name>.sql does so for DuckDB, and the tests compare the two.
 """
 
-from importlib import resources
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
 from string import Template
 
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_SQL_FOLDER = resources.files(__name__) / "sql"
+
+
+def named_queries() -> dict[str, Query]:
+    """Every public function of this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def has_sql(name: str) -> bool:
+    return (_SQL_FOLDER / f"{name}.sql").is_file()
+
 
 def duckdb_sql(name: str) -> str:
     """The statement of that name, with every ${other} in it replaced by that statement in brackets."""
-    template = Template((resources.files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
+    template = Template((_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
     return template.safe_substitute({other: f"(\n{duckdb_sql(other)})" for other in template.get_identifiers()})

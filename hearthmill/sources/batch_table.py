@@ -25,7 +25,7 @@ class BatchTable:
     schema: StructType
 
     def finished_batches(self) -> list[int]:
-        markers = filesystem.matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        markers = filesystem.matching_paths(self.spark, f"{filesystem.as_pattern(self.path)}/batch=*/_SUCCESS")
         return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -37,7 +37,7 @@ class BatchTable:
         folders = [f"{self.path}/batch={n}" for n in self.finished_batches() if before is None or n < before]
         if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(filesystem.as_pattern, folders))
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """Each key's row from the last batch that has it: the table, if batches are upserts."""

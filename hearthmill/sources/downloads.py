@@ -8,12 +8,14 @@ import logging
 from collections.abc import Iterator
 from itertools import batched
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hearthmill.distributed.lookups import local_table
 from hearthmill.distributed.scratch import materialize
 from hearthmill.schema import CELL_COLUMNS, FILE_KEY
 from hearthmill.sources.file_formats import CONTENT_ERRORS, FORMATS, delimited_records, describe_error, file_shape
@@ -53,10 +55,15 @@ class ParsedFiles(NamedTuple):
 
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder, at any depth, as a table of files."""
+    """Every file under a folder, at any depth, as a table of files. Names that start with '_' or '.' are hidden."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(require_path(spark, folder))
+    # Spark lists empty files but gives them no row, and an empty export is worth reporting.
+    listed = local_table(spark, [(uri, unquote(uri), b"") for uri in found.inputFiles()], "uri string, path string, content binary")
+    scheme = "^[^/]*/+"
+    has_row = found.select(F.regexp_replace("_metadata.file_path", scheme, "").alias("uri"))
+    empty = listed.withColumn("uri", F.regexp_replace("uri", scheme, "")).join(has_row, "uri", "left_anti")
     parts = F.split("path", "/")
-    return found.select(
+    return found.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("path").alias("file_id"),
         F.element_at(parts, -2).alias("source_dataset"),
         F.element_at(parts, -1).alias("source_file"),

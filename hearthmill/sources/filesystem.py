@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take patterns, its writers paths."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -35,4 +35,4 @@ def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored report as one row of the given schema; no rows if it has not been written yet."""
     if not filesystem.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+    return spark.read.schema(schema).json(filesystem.as_pattern(path), multiLine=True, mode="FAILFAST")

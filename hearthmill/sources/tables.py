@@ -17,6 +17,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left unset, this character is NUL, which the reader would then drop from quoted cells.
+_CSV_READ_OPTIONS = _CSV_OPTIONS | {"charToEscapeQuoteEscaping": '"'}
 
 # Below the first size one task is enough. From the second, per core, the scan splits by itself.
 _MIN_BYTES_TO_SPREAD = 128 << 10
@@ -24,9 +26,10 @@ _SPLIT_BYTES = 128 << 20
 
 
 def require_path(spark: SparkSession, path: str) -> str:
+    """The path in the form that Spark's readers take, once it is known to exist."""
     if not filesystem.exists(spark, path):
         raise InputError(f"Input not found: {path}")
-    return path
+    return filesystem.as_pattern(path)
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> DataFrame:
@@ -52,7 +55,7 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows in place of any earlier output, and return the stored table."""
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.as_pattern(path))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -77,9 +80,9 @@ def read_table(
     spark: SparkSession, path: str, required: Iterable[str] = (), types: Mapping[str, str] = COLUMN_TYPES
 ) -> DataFrame:
     """Read Parquet if the path ends in .parquet, else CSV, and give the known columns their types."""
-    require_path(spark, path)
+    pattern = require_path(spark, path)
     is_parquet = path.rstrip("/").lower().endswith(".parquet")
-    rows = spark.read.parquet(path) if is_parquet else spark.read.options(**_CSV_OPTIONS).csv(path)
+    rows = spark.read.parquet(pattern) if is_parquet else spark.read.options(**_CSV_READ_OPTIONS).csv(pattern)
     require_columns(rows, required, path)
     return rows.withColumns(
         {name: _converted(name, types[name]) for name, kind in rows.dtypes if types.get(name, kind) != kind}
