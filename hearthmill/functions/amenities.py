@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthmill.functions.literals import constant
-from hearthmill.functions.text import WORD_END, WORD_START, all_matches
+from hearthmill.functions.text import WORD_END, matches_at_word_starts
 
 
 class AmenityRule(NamedTuple):
@@ -35,7 +35,7 @@ def mentioned_amenities(text_clean: Column | str, rules: Sequence[AmenityRule])
         for rule in rules
     }
     amenities_of = constant(implied, "map<string,array<string>>")
-    found = all_matches(text_clean, f"{WORD_START}(?=({_longest_phrase_pattern(rules)}))", 1)
+    found = matches_at_word_starts(text_clean, f"(?=({_longest_phrase_pattern(rules)}))")
     return F.array_distinct(F.flatten(F.transform(F.array_distinct(found), lambda phrase: amenities_of[phrase])))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthmill.functions.cells import category
 from hearthmill.functions.literals import constant
 from hearthmill.functions.stated_values import YEAR_MENTION
-from hearthmill.functions.text import WORD_CHARACTER, WORD_END, all_matches, tidy
+from hearthmill.functions.text import WORD_CHARACTER_BEHIND, WORD_END, all_matches, contains_any, if_it_contains
 
 REDACTION_MARK = "[redacted name]"
 # Patterns for the openings of legal notices. Each goes with the rest of its sentence, in this order.
@@ -31,13 +31,16 @@ PROPERTY_FAMILIES = {
     "unknown": ("", "missing"),
 }
 
-_WHOLE_NUMBER = f"[0-9](?<!{WORD_CHARACTER}.)[0-9]*+"
-_NAMED_MULTI_UNIT = ("duplex|triplex|fourplex|quadplex", "hint_multi_unit_named")
-# Patterns and the token that each adds for its target, after the tokens of the phrase rules.
-_PATTERN_HINTS = {
-    "year_built": (("century", "hint_century_language"),),
-    "sqft": ((rf"{_WHOLE_NUMBER}(?:\.[0-9]++)? ?acre", "hint_acre_count"), ("open[ -]concept", "hint_open_concept")),
-    "baths": (("washer[/ ]dryer hookup", "hint_washer_dryer"), ("primary bath", "hint_primary_bath")),
+_WHOLE_NUMBER = f"[0-9](?<!{WORD_CHARACTER_BEHIND}.)[0-9]*+"
+_MULTI_UNIT_NAMES = ("duplex", "triplex", "fourplex", "quadplex")
+# The last tokens of each target, and the phrases that call for them.
+_CLOSING_HINTS = {
+    "year_built": {"hint_century_language": ("century",)},
+    "sqft": {"hint_open_concept": ("open concept", "open-concept")},
+    "baths": {
+        "hint_washer_dryer": ("washer/dryer hookup", "washer dryer hookup"),
+        "hint_primary_bath": ("primary bath",),
+    },
 }
 
 
@@ -53,7 +56,7 @@ def without_boilerplate(text_clean: Column | str) -> Column:
     text = F.replace(text_clean, F.lit(REDACTION_MARK), F.lit(" "))
     for notice in LEGAL_NOTICES:
         text = F.regexp_replace(text, rf"{notice}[^.]*+\.?", " ")
-    return tidy(text)
+    return F.trim(F.regexp_replace(text, "  +", " "))
 
 
 def property_family(type_cell: Column | str) -> Column:
@@ -64,13 +67,14 @@ def property_family(type_cell: Column | str) -> Column:
 
 def unit_hints(model_text: Column) -> Column:
     """Tokens for buildings of several units. They are the same for every target."""
-    first_count = F.slice(all_matches(model_text, f"({_WHOLE_NUMBER}) ?unit{WORD_END}", 1), 1, 1)
+    counts = all_matches(if_it_contains(model_text, "unit"), f"({_WHOLE_NUMBER}) ?unit{WORD_END}", 1)
 
     def tokens(count: Column) -> Column:
         capped = F.least(count.cast("double"), F.lit(10.0)).cast("int")
         return F.array(F.format_string("unit_count_%d", capped), F.lit("hint_multi_unit"))
 
-    return F.concat(F.flatten(F.transform(first_count, tokens)), _token_if(model_text, *_NAMED_MULTI_UNIT))
+    named = _token_if(contains_any(model_text, _MULTI_UNIT_NAMES), "hint_multi_unit_named")
+    return F.concat(F.flatten(F.transform(F.slice(counts, 1, 1), tokens)), named)
 
 
 def hint_tokens(model_text: Column, units: Column, target: str, rules: Sequence[HintRule]) -> Column:
@@ -83,9 +87,13 @@ def hint_tokens(model_text: Column, units: Column, target: str, rules: Sequence[
     if target == "year_built":
         years = all_matches(model_text, YEAR_MENTION)
         parts.append(F.transform(years, lambda year: F.format_string("year_mention_%.3s0s", year)))
-    parts += [_token_if(model_text, pattern, token) for pattern, token in _PATTERN_HINTS.get(target, ())]
+    if target == "sqft":
+        acreage = if_it_contains(model_text, "acre").rlike(rf"{_WHOLE_NUMBER}(?:\.[0-9]++)? ?acre")
+        parts.append(_token_if(acreage, "hint_acre_count"))
+    for token, phrases in _CLOSING_HINTS.get(target, {}).items():
+        parts.append(_token_if(contains_any(model_text, phrases), token))
     return F.concat(*parts)
 
 
-def _token_if(text: Column, pattern: str, token: str) -> Column:
-    return F.array_repeat(F.lit(token), F.rlike(text, F.lit(pattern)).cast("int"))
+def _token_if(condition: Column, token: str) -> Column:
+    return F.array_repeat(F.lit(token), condition.cast("int"))

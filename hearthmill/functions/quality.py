@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthmill.functions.text import WORD_CHARACTER, WORD_END, WORD_START, all_matches
+from hearthmill.functions.text import WORD_CHARACTER, plain_words
 
 QUALITY_LABELS = ("placeholder", "weak", "usable", "rich")
 USABLE_FROM, RICH_FROM = 20, 50
@@ -24,13 +24,12 @@ _POINTS = """
 
 def text_counters() -> dict[str, Column]:
     """The five counters, from the columns text, text_clean and amenities."""
-    plain_words = all_matches("text_clean", f"{WORD_START}[a-z]{{3,}}+{WORD_END}")
     return {
         "word_count": F.regexp_count("text", F.lit(f"{WORD_CHARACTER}+")),
         "sentence_count": F.regexp_count("text", F.lit("[.!?]+")),
         "digit_count": F.regexp_count("text", F.lit(r"\p{Nd}")),
         "amenity_hit_count": F.size("amenities"),
-        "unique_word_count": F.size(F.array_distinct(plain_words)),
+        "unique_word_count": F.size(F.array_distinct(plain_words("text_clean", min_length=3))),
     }
 
 

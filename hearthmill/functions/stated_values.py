@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthmill.functions.literals import constant
-from hearthmill.functions.text import WORD_CHARACTER, WORD_END, all_matches, contains_any
+from hearthmill.functions.text import WORD_BORDER, WORD_CHARACTER_BEHIND, WORD_END, all_matches, contains_any, if_it_contains
 
 # Each number starts with a digit and only then looks behind, so most positions cost one comparison.
 _NUMBER = r"([0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++)?)"
-_WORD_NUMBER = rf"([0-9](?<!{WORD_CHARACTER}.)[0-9]*+(?:\.[0-9]++)?)"
+_WORD_NUMBER = rf"([0-9](?<!{WORD_CHARACTER_BEHIND}.)[0-9]*+(?:\.[0-9]++)?)"
 _FOUR_DIGITS = "([0-9]{4})"
 
 # A whole word from 1800 to 2039.
-YEAR_MENTION = rf"[12](?<!{WORD_CHARACTER}.)[0-9]{{3}}(?<=1[89]..|20[0-3].){WORD_END}"
+YEAR_MENTION = rf"[12](?<!{WORD_CHARACTER_BEHIND}.)[0-9]{{3}}(?<=1[89]..|20[0-3].){WORD_END}"
 
 # The established reading of an area wants three digits before a comma, so '2,448 sf' gives 448.
 # Fills use it, to stay comparable with earlier ones. The grouped reading gives 2448.
@@ -26,39 +26,50 @@ _ESTABLISHED_AREA = r"([0-9]{3,5}(?:,[0-9]{3})?(?:\.[0-9]++)?)"
 _GROUPED_AREA = r"((?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]{3,5})(?:\.[0-9]++)?)"
 
 
+class Wording(NamedTuple):
+    """A pattern whose first group is the number, and a piece of text that all its matches contain."""
+
+    cue: str
+    pattern: str
+
+
 class Reading(NamedTuple):
-    """How a target is stated. The first phrase that occurs wins, else the first pattern that matches."""
+    """How a target is stated. The first phrase that occurs wins, else the first wording that matches."""
 
-    patterns: tuple[str, ...]
+    wordings: tuple[Wording, ...]
     confidence: float = 0.95
     phrases: Mapping[str, float] | None = None
     phrase_confidence: float = 0.95
 
 
-def _area_patterns(area: str) -> tuple[str, ...]:
-    return tuple(f"{area} ?{unit}{WORD_END}" for unit in (r"(?:sq\.? ?ft|square feet)", "sf", "square[ -]foot"))
+def _area_wordings(area: str) -> tuple[Wording, ...]:
+    return (
+        Wording("sq", rf"{area} ?(?:sq\.? ?ft|square feet){WORD_END}"),
+        Wording("sf", f"{area} ?sf{WORD_END}"),
+        Wording("square", f"{area} ?square[ -]foot{WORD_END}"),
+    )
 
 
 # The wordings of each target, in order of precedence.
 READINGS = {
     "beds": Reading((
-        f"{_NUMBER} ?(?:bed|beds|bedroom|bedrooms){WORD_END}",
-        f"{_WORD_NUMBER} ?br{WORD_END}",
-        f"{_WORD_NUMBER} ?bd{WORD_END}",
-        f"{_WORD_NUMBER} ?bdrm{WORD_END}",
+        Wording("bed", f"{_NUMBER} ?(?:bed|beds|bedroom|bedrooms){WORD_END}"),
+        Wording("br", f"{_WORD_NUMBER} ?br{WORD_END}"),
+        Wording("bd", f"{_WORD_NUMBER} ?bd{WORD_END}"),
+        Wording("bdrm", f"{_WORD_NUMBER} ?bdrm{WORD_END}"),
     )),
     "baths": Reading((
-        f"{_NUMBER} ?(?:bath|baths|bathroom|bathrooms){WORD_END}",
-        f"{_WORD_NUMBER} ?ba{WORD_END}",
-        f"{_NUMBER} ?(?:full ?)?bath",
+        Wording("bath", f"{_NUMBER} ?(?:bath|baths|bathroom|bathrooms){WORD_END}"),
+        Wording("ba", f"{_WORD_NUMBER} ?ba{WORD_END}"),
+        Wording("bath", f"{_NUMBER} ?(?:full ?)?bath"),
     )),
-    "sqft": Reading(_area_patterns(_ESTABLISHED_AREA)),
+    "sqft": Reading(_area_wordings(_ESTABLISHED_AREA)),
     "garage": Reading(
         (
-            f"{_NUMBER} ?- ?car garage{WORD_END}",
-            f"{_NUMBER} ?car garage{WORD_END}",
-            f"garage for {_NUMBER}",
-            f"{_NUMBER} ?bay garage{WORD_END}",
+            Wording("car garage", f"{_NUMBER} ?- ?car garage{WORD_END}"),
+            Wording("car garage", f"{_NUMBER} ?car garage{WORD_END}"),
+            Wording("garage for", f"garage for {_NUMBER}"),
+            Wording("bay garage", f"{_NUMBER} ?bay garage{WORD_END}"),
         ),
         phrases={
             f"{word}{kind} garage": cars
@@ -68,7 +79,7 @@ READINGS = {
         phrase_confidence=0.94,
     ),
     "stories": Reading(
-        (f"{_NUMBER} ?story{WORD_END}", f"{_NUMBER} ?stories{WORD_END}"),
+        (Wording("story", f"{_NUMBER} ?story{WORD_END}"), Wording("stories", f"{_NUMBER} ?stories{WORD_END}")),
         phrases={
             "single-story": 1, "single story": 1, "one-story": 1, "one story": 1, "single-level": 1,
             "two-story": 2, "two story": 2, "three-story": 3, "three story": 3, "split-level": 2,
@@ -76,12 +87,12 @@ READINGS = {
     ),
     "year_built": Reading(
         (
-            f"built in {_FOUR_DIGITS}{WORD_END}",
-            f"built {_FOUR_DIGITS}{WORD_END}",
-            f"constructed in {_FOUR_DIGITS}{WORD_END}",
-            f"year built[: ]+{_FOUR_DIGITS}{WORD_END}",
-            f"{_FOUR_DIGITS} craftsman-style home",
-            f"{_FOUR_DIGITS} craftsman home",
+            Wording("built in", f"built in {_FOUR_DIGITS}{WORD_END}"),
+            Wording("built", f"built {_FOUR_DIGITS}{WORD_END}"),
+            Wording("constructed in", f"constructed in {_FOUR_DIGITS}{WORD_END}"),
+            Wording("year built", f"year built[: ]+{_FOUR_DIGITS}{WORD_END}"),
+            Wording("craftsman-style", f"{_FOUR_DIGITS} craftsman-style home"),
+            Wording("craftsman home", f"{_FOUR_DIGITS} craftsman home"),
         ),
         confidence=0.96,
     ),
@@ -102,7 +113,7 @@ YEAR_CONTEXT = 45
 def statement(text_clean: Column, target: str) -> Column:
     """What the text states for the target, as struct(value, confidence), not yet clamped; else null."""
     reading = READINGS[target]
-    attempts = [_stated(_first_number(text_clean, reading.patterns), F.lit(reading.confidence))]
+    attempts = [_stated(_first_number(text_clean, reading.wordings), F.lit(reading.confidence))]
     if reading.phrases:
         attempts.insert(0, _stated(_first_phrase(text_clean, reading.phrases), F.lit(reading.phrase_confidence)))
     if target == "year_built":
@@ -112,15 +123,15 @@ def statement(text_clean: Column, target: str) -> Column:
 
 def grouped_area(text_clean: Column) -> Column:
     """The stated floor area with thousands separators understood, not yet clamped."""
-    return _first_number(text_clean, _area_patterns(_GROUPED_AREA))
+    return _first_number(text_clean, _area_wordings(_GROUPED_AREA))
 
 
 def _stated(value: Column, confidence: Column) -> Column:
     return F.struct(value.alias("value"), confidence.alias("confidence"))
 
 
-def _first_number(text: Column, patterns: Iterable[str]) -> Column:
-    digits = F.coalesce(*[F.get(all_matches(text, pattern, 1), 0) for pattern in patterns])
+def _first_number(text: Column, wordings: Iterable[Wording]) -> Column:
+    digits = F.coalesce(*[F.when(text.contains(cue), F.get(all_matches(text, pattern, 1), 0)) for cue, pattern in wordings])
     return F.replace(digits, F.lit(",")).cast("double")
 
 
@@ -135,9 +146,11 @@ def _first_phrase(text: Column, phrases: Mapping[str, float]) -> Column:
 def _year_from_context(text: Column) -> Column:
     """The best-scoring bare year, if it scores at least 55. Ties go to the later year."""
     reach = YEAR_CONTEXT + 4
+    # No year reaches 55 in a text without any construction cue.
+    promising = if_it_contains(text, *CONSTRUCTION_CUES)
     # Look-arounds capture each context without consuming it, so neighbouring years may share one.
-    up_to_year = all_matches(text, rf"(?s){YEAR_MENTION}(?<=(\A.{{0,{reach}}}|.{{{reach}}})){WORD_END}", 1)
-    after_year = all_matches(text, rf"(?s){YEAR_MENTION}(?=(.{{0,{YEAR_CONTEXT}}}))", 1)
+    up_to_year = all_matches(promising, rf"(?s){YEAR_MENTION}(?<=(\A.{{0,{reach}}}|.{{{reach}}})){WORD_BORDER}", 1)
+    after_year = all_matches(promising, rf"(?s){YEAR_MENTION}(?=(.{{0,{YEAR_CONTEXT}}}))", 1)
 
     def points(condition: Column, amount: int) -> Column:
         return F.when(condition, amount).otherwise(0)

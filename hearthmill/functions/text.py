@@ -1,7 +1,8 @@
 """What white space, words and placeholders are, and the tidy forms of a description."""
 
-import re
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ WHITE_SPACE = "".join(map(chr, (
     *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )))
 
-# U+10400 is a letter anyway. Naming it makes Java look behind by code point, not by UTF-16 unit.
-WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
-WORD_START = f"(?<!{WORD_CHARACTER})"
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
+# The same class for use in a look-behind. U+10400 is a letter anyway, and naming it makes Java step
+# back by code point instead of by UTF-16 unit.
+WORD_CHARACTER_BEHIND = "[\\p{L}\\p{N}_\U00010400]"
+WORD_START = f"(?<!{WORD_CHARACTER_BEHIND})"
 WORD_END = f"(?!{WORD_CHARACTER})"
-WORD_BORDER = f"(?:(?<={WORD_CHARACTER}){WORD_END}|{WORD_START}(?={WORD_CHARACTER}))"
+WORD_BORDER = f"(?:(?<={WORD_CHARACTER_BEHIND}){WORD_END}|{WORD_START}(?={WORD_CHARACTER}))"
 
 # A run of white space other than one plain space, which needs no replacing.
 _UNTIDY_SPACE = r"\p{IsWhite_Space}(?:\p{IsWhite_Space}++|(?<! ))"
@@ -47,9 +50,27 @@ def all_matches(text: Column | str, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def matches_at_word_starts(text: Column | str, pattern: str) -> Column:
+    """The pattern's first group, wherever it matches with no word character before it.
+
+    Matching the character before is about twice as fast as looking behind from every position.
+    """
+    return all_matches(F.concat(F.lit(" "), text), rf"[^\p{{L}}\p{{N}}_]{pattern}", 1)
+
+
+def plain_words(text_clean: Column | str, min_length: int) -> Column:
+    """The whole words that consist only of a-z, repeats included."""
+    return matches_at_word_starts(text_clean, f"([a-z]{{{min_length},}}){WORD_END}")
+
+
 def contains_any(text: Column | str, phrases: Iterable[str]) -> Column:
     """Whether any of the literal phrases occurs, also inside a word."""
-    return F.rlike(text, F.lit("|".join(map(re.escape, phrases))))
+    return reduce(or_, [F.contains(text, F.lit(phrase)) for phrase in phrases])
+
+
+def if_it_contains(text: Column, *cues: str) -> Column:
+    """The text, or an empty one if it has none of the cues: a cheap way to spare most texts a regex scan."""
+    return F.when(contains_any(text, cues), text).otherwise("")
 
 
 def fingerprint(text: Column | str) -> Column:

@@ -66,10 +66,10 @@ def count_characters(texts: pa.Array) -> TermCounts:
     ]
     gram_pieces, grams = _flattened(pa.array(gram_lists, pa.list_(pa.string())), min_length=1)
     gram_ids, terms = _encoded(grams)
-    by_piece = _in_order(gram_pieces, gram_ids, len(pieces)).take_rows(piece_ids)
+    by_piece = _in_order(gram_pieces, gram_ids.astype(np.int32), len(pieces)).take_rows(piece_ids)
     return TermCounts(
         terms,
-        SparseRows.counting(by_piece.spread(piece_rows), by_piece.columns, len(texts), len(terms)),
+        SparseRows.counting(by_piece.spread(piece_rows.astype(np.int32)), by_piece.columns, len(texts), len(terms)),
         (
             SparseRows.counting(piece_rows, piece_ids, len(texts), len(pieces)),
             SparseRows.counting(gram_pieces, gram_ids, len(pieces), len(terms)),

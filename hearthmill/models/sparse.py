@@ -19,9 +19,10 @@ class SparseRows:
     @classmethod
     def counting(cls, rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> "SparseRows":
         """How often each (row, column) pair occurs."""
-        cells, counts = np.unique(rows.astype(np.int64) << 32 | columns, return_counts=True)
-        starts = np.searchsorted(cells, np.arange(height + 1) << 32)
-        return cls(starts, _narrow(cells & 0xFFFFFFFF), _narrow(counts), width)
+        key_type = np.min_scalar_type((height + 1) * width)
+        cells, counts = np.unique(rows.astype(key_type) * width + columns.astype(key_type), return_counts=True)
+        starts = np.searchsorted(cells, np.arange(height + 1).astype(key_type) * width)
+        return cls(starts, _narrow(cells % max(width, 1)), _narrow(counts), width)
 
     @classmethod
     def from_lists(cls, columns: pa.ListArray, values: pa.ListArray, width: int) -> "SparseRows":

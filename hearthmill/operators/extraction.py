@@ -9,7 +9,8 @@ from hearthmill.functions import text
 from hearthmill.functions.metrics import mean_absolute_error, share
 from hearthmill.functions.stated_values import grouped_area, statement
 from hearthmill.functions.targets import clamp, is_within_tolerance
-from hearthmill.functions.text import WORD_BORDER, WORD_START, all_matches
+from hearthmill.functions.text import WORD_BORDER, WORD_START
+from hearthmill.operators.cleaning import with_tidy_text
 from hearthmill.operators.grids import for_every
 from hearthmill.schema import TARGETS
 
@@ -25,6 +26,8 @@ EVIDENCE_PATTERNS = {
         "[0-9]{4}",
     ),
 }
+# Pieces of text without which a target's patterns cannot match.
+_EVIDENCE_CUES = {"beds": ("bed",), "baths": ("bath",), "sqft": ("sq", "sf")}
 
 
 def _with_text_clean(listings: DataFrame) -> DataFrame:
@@ -98,20 +101,26 @@ def extraction_accuracy(listings: DataFrame) -> DataFrame:
 def evidence_spans(listings: DataFrame) -> DataFrame:
     """Where in the tidy text the clues to each target stand, without overlaps.
 
-    Spark reports no match offsets. So each match takes along the text since the previous one, and
-    the running length of those stretches is where the match ends.
+    Spark reports no match offsets. So the text is cut into gaps and phrases, at line breaks that a
+    tidy text cannot have of its own, and the running length of the pieces gives the offsets.
     """
 
-    def matches(target: str) -> Column:
-        pattern = rf"(?is)\G.*?{WORD_START}({'|'.join(EVIDENCE_PATTERNS[target])}){WORD_BORDER}"
-        found = F.arrays_zip(all_matches("text", pattern).alias("stretch"), all_matches("text", pattern, 1).alias("phrase"))
-        return F.struct(F.lit(target).alias("target"), found.alias("found"))
-
+    def pieces(target: str) -> Column:
+        pattern = f"(?i){WORD_START}(?:{'|'.join(EVIDENCE_PATTERNS[target])}){WORD_BORDER}"
+        cut = F.split(F.regexp_replace("text", pattern, "\n$0\n"), "\n")
+        worth_a_scan = text.contains_any("text_clean", _EVIDENCE_CUES[target]) if target in _EVIDENCE_CUES else F.lit(True)
+        return F.struct(F.lit(target).alias("target"), F.when(worth_a_scan, cut).alias("pieces"))
+
+    gap_and_phrase = """
+        transform(
+            filter(pieces, (piece, place) -> place % 2 = 1),
+            (phrase, place) -> struct(place AS place, phrase AS phrase, length(pieces[2 * place]) + length(phrase) AS size)
+        )
+    """
     spans = (
-        listings.withColumn("text", text.tidy("text"))
-        .select("record_id", F.inline(F.array(*map(matches, EVIDENCE_PATTERNS))))
-        .select("record_id", "target", F.posexplode("found").alias("place", "match"))
-        .select("record_id", "target", "place", "match.phrase", F.length("match.stretch").alias("size"))
+        with_tidy_text(listings)
+        .select("record_id", F.inline(F.array(*map(pieces, EVIDENCE_PATTERNS))))
+        .select("record_id", "target", F.inline(F.expr(gap_and_phrase)))
     )
     span_end = F.sum("size").over(Window.partitionBy("record_id", "target").orderBy("place")).cast("int")
     occurrence = F.row_number().over(Window.partitionBy("record_id", "target", "phrase").orderBy("place"))

@@ -10,7 +10,7 @@ from hearthmill.distributed.lookups import join_lookup
 from hearthmill.distributed.ordering import top_lists, top_per_group
 from hearthmill.distributed.quantiles import exact_quantiles
 from hearthmill.distributed.scratch import materialize
-from hearthmill.functions.text import WORD_END, WORD_START, all_matches
+from hearthmill.functions.text import plain_words
 from hearthmill.operators.listing_profiles import also_under_all
 from hearthmill.operators.text_features import good_texts
 from hearthmill.schema import ALL
@@ -76,7 +76,7 @@ class Market:
 
     def term_lift(self, limit: int = 15) -> DataFrame:
         """Per segment, the words whose share at the top most exceeds their share in the rest."""
-        words = all_matches("text_clean", f"{WORD_START}[a-z]{{4,}}+{WORD_END}")
+        words = plain_words("text_clean", min_length=4)
         counts = materialize(
             self._count_by_side("term_threshold", words, "term").where(~F.col("term").isin(*STOP_WORDS)), "term-counts"
         )
