@@ -175,7 +175,9 @@ def stream_files(call: Call) -> DataFrame:
 def query(call: Call) -> DataFrame:
     """Run one named query on a data folder."""
     result = named_queries()[call.options.name](call.spark, call.options.input)
-    return tables.write_parquet(result, f"{call.options.save_in}/{call.options.name}.parquet") if call.options.save_in else result
+    if call.options.save_in is None:
+        return result
+    return OutputFolder(call.spark, call.options.save_in).write_parquet(call.options.name, result)
 
 
 def _at_least_one(text: str) -> int:
@@ -186,7 +188,7 @@ def _at_least_one(text: str) -> int:
 
 _OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "--input": {"required": True, "help": "the folder or table to read; a table is Parquet or, by any other suffix, CSV"},
+    "--input": {"required": True, "help": "the folder or table to read; a table is CSV unless it ends in .parquet"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--save-in": {"help": "a folder in which to store the result as NAME.parquet"},
     "--labels": {"help": "a table of source_dataset and state (default: a folder's name is its state)"},
@@ -194,13 +196,13 @@ _OPTIONS = {
     "--hints": {"help": "a table of rule_no, target, phrase and token (default: the built-in hints)"},
     "--training": {"required": True, "help": "the listing table to fit the model on"},
     "--preview-rows": {"type": int, "default": 3, "help": "records to show of each file"},
-    "--hidden-count": {"type": _at_least_one, "default": recovery.DEFAULT_HIDDEN_COUNT, "help": "values to hide per attribute"},
+    "--hidden-count": {"type": _at_least_one, "default": recovery.DEFAULT_HIDDEN_COUNT, "help": "values to hide"},
     "--clusters": {"type": _at_least_one, "default": themes.DEFAULT_CLUSTER_COUNT, "help": "the number of themes"},
     "--record-id": {"type": int, "help": "the listing to compare with"},
     "--query-text": {"help": "the text to compare with"},
     "--top-k": {"type": _at_least_one, "default": search.DEFAULT_TOP_K, "help": "the number of matches"},
     "--until": {"metavar": "STAGE", "help": "stop after this stage"},
-    "--redo": {"metavar": "STAGE", "nargs": "+", "default": (), "help": "run these again, and all that is built on them"},
+    "--redo": {"metavar": "STAGE", "nargs": "+", "default": (), "help": "run these again, and all built on them"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute' (default: catch up and stop)"},
 }
 

@@ -10,7 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthmill.functions.literals import constant
-from hearthmill.functions.text import WORD_BORDER, WORD_CHARACTER_BEHIND, WORD_END, all_matches, contains_any, if_it_contains
+from hearthmill.functions.text import (
+    WORD_BORDER,
+    WORD_CHARACTER_BEHIND,
+    WORD_END,
+    all_matches,
+    contains_any,
+    if_it_contains,
+)
 
 # Each number starts with a digit and only then looks behind, so most positions cost one comparison.
 _NUMBER = r"([0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++)?)"
@@ -131,7 +138,8 @@ def _stated(value: Column, confidence: Column) -> Column:
 
 
 def _first_number(text: Column, wordings: Iterable[Wording]) -> Column:
-    digits = F.coalesce(*[F.when(text.contains(cue), F.get(all_matches(text, pattern, 1), 0)) for cue, pattern in wordings])
+    leftmost = [F.when(text.contains(cue), F.get(all_matches(text, pattern, 1), 0)) for cue, pattern in wordings]
+    digits = F.coalesce(*leftmost)
     return F.replace(digits, F.lit(",")).cast("double")
 
 

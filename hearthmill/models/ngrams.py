@@ -50,7 +50,8 @@ def count_words(texts: pa.Array) -> TermCounts:
 
     follows = np.flatnonzero(rows[1:] == rows[:-1])
     pairs, pair_ids = np.unique(sequence[follows] << 32 | sequence[follows + 1], return_inverse=True)
-    joined = pc.binary_join_element_wise(distinct_tokens.take(pairs >> 32), distinct_tokens.take(pairs & 0xFFFFFFFF), " ")
+    firsts, seconds = distinct_tokens.take(pairs >> 32), distinct_tokens.take(pairs & 0xFFFFFFFF)
+    joined = pc.binary_join_element_wise(firsts, seconds, " ")
     term_ids, terms = _encoded(pa.concat_arrays([distinct_tokens, joined]))
     occurrences = term_ids[np.concatenate([sequence, len(distinct_tokens) + pair_ids])]
     counts = SparseRows.counting(np.concatenate([rows, rows[follows]]), occurrences, len(texts), len(terms))

@@ -30,8 +30,8 @@ class SparseRows:
         return cls(starts, columns.flatten().to_numpy(), values.flatten().to_numpy(), width)
 
     def to_lists(self) -> tuple[pa.ListArray, pa.ListArray]:
-        starts = self.starts.astype(np.int32)
-        return pa.ListArray.from_arrays(starts, self.columns.astype(np.int32)), pa.ListArray.from_arrays(starts, self.values)
+        starts, columns = self.starts.astype(np.int32), self.columns.astype(np.int32)
+        return pa.ListArray.from_arrays(starts, columns), pa.ListArray.from_arrays(starts, self.values)
 
     def to_dense(self) -> np.ndarray:
         dense = np.zeros((self.height, self.width))

@@ -53,7 +53,8 @@ def listed_and_stated(listings: DataFrame, targets: Sequence[str] = TARGETS) ->
     return (
         with_statements(listings, targets)
         .selectExpr("record_id", f"stack({len(targets)}, {cells}) AS (target, listed_value, statement)")
-        .withColumns({"stated_value": clamp(F.col("statement.value")), "stated_confidence": F.col("statement.confidence")})
+        .withColumn("stated_value", clamp(F.col("statement.value")))
+        .withColumn("stated_confidence", F.col("statement.confidence"))
         .drop("statement")
     )
 
@@ -108,21 +109,23 @@ def evidence_spans(listings: DataFrame) -> DataFrame:
     def pieces(target: str) -> Column:
         pattern = f"(?i){WORD_START}(?:{'|'.join(EVIDENCE_PATTERNS[target])}){WORD_BORDER}"
         cut = F.split(F.regexp_replace("text", pattern, "\n$0\n"), "\n")
-        worth_a_scan = text.contains_any("text_clean", _EVIDENCE_CUES[target]) if target in _EVIDENCE_CUES else F.lit(True)
+        cues = _EVIDENCE_CUES.get(target)
+        worth_a_scan = text.contains_any("text_clean", cues) if cues else F.lit(True)
         return F.struct(F.lit(target).alias("target"), F.when(worth_a_scan, cut).alias("pieces"))
 
-    gap_and_phrase = """
+    phrases = """
         transform(
-            filter(pieces, (piece, place) -> place % 2 = 1),
-            (phrase, place) -> struct(place AS place, phrase AS phrase, length(pieces[2 * place]) + length(phrase) AS size)
+            array_repeat(0, int(size(pieces) / 2)),
+            (unused, n) -> struct(n AS place, pieces[2 * n + 1] AS phrase, length(pieces[2 * n]) AS gap)
         )
     """
     spans = (
         with_tidy_text(listings)
         .select("record_id", F.inline(F.array(*map(pieces, EVIDENCE_PATTERNS))))
-        .select("record_id", "target", F.inline(F.expr(gap_and_phrase)))
+        .select("record_id", "target", F.inline(F.expr(phrases)))
     )
-    span_end = F.sum("size").over(Window.partitionBy("record_id", "target").orderBy("place")).cast("int")
+    in_order = Window.partitionBy("record_id", "target").orderBy("place")
+    span_end = F.sum(F.col("gap") + F.length("phrase")).over(in_order).cast("int")
     occurrence = F.row_number().over(Window.partitionBy("record_id", "target", "phrase").orderBy("place"))
     return spans.select(
         "record_id",

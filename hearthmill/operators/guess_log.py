@@ -35,10 +35,11 @@ class LoggedRecovery:
     @cached_property
     def blends(self) -> Blends:
         known = self.listings.agg(*[F.count(target).alias(target) for target in TARGETS]).first()
-        return {
-            (mode, target): tuned if known[target] >= MIN_KNOWN_TO_CALIBRATE else Blend.untuned(target, tuned.case_count)
-            for (mode, target), tuned in blending.tune_blends(self.cases("calibration")).items()
-        }
+        blends = dict(blending.tune_blends(self.cases("calibration")))
+        for (mode, target), tuned in blends.items():
+            if known[target] < MIN_KNOWN_TO_CALIBRATE:
+                blends[mode, target] = Blend.untuned(target, tuned.case_count)
+        return blends
 
     def blend_table(self) -> DataFrame:
         return blending.blend_table(self.cells.sparkSession, self.blends)

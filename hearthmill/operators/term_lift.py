@@ -89,7 +89,8 @@ class Market:
             .withColumn("lift", F.expr("high_value_share / greatest(rest_share, 1e-9)"))
             .where(F.col("lift") >= MIN_LIFT)
         )
-        return top_per_group(lifted, SEGMENT, [F.desc("lift"), F.desc("high_count"), "term"], limit, "term_rank").select(
+        order = [F.desc("lift"), F.desc("high_count"), "term"]
+        return top_per_group(lifted, SEGMENT, order, limit, "term_rank").select(
             *SEGMENT, "term_rank", "term", "high_count", "rest_count", "high_value_share", "rest_share", "lift"
         )
 

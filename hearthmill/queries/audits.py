@@ -53,7 +53,8 @@ def imputation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What share of each attribute's gaps was filled from the text, by the models, or not at all."""
-    return recovery_reports.fill_source_mix(recovery_reports.fill_summary(Inputs(spark, folder).logged_recovery().fills()))
+    fills = Inputs(spark, folder).logged_recovery().fills()
+    return recovery_reports.fill_source_mix(recovery_reports.fill_summary(fills))
 
 
 def target_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,14 +99,16 @@ def imputed_record_explorer(
 ) -> DataFrame:
     """Repaired listings in full: by default those with a good description and at least one fill."""
     inputs = Inputs(spark, folder)
-    repaired = recovery_examples.repaired_listings(inputs.logged_recovery().fills(), inputs.features("archived_listings"))
+    fills, listings = inputs.logged_recovery().fills(), inputs.features("archived_listings")
+    repaired = recovery_examples.repaired_listings(fills, listings)
     return recovery_examples.explore_listings(repaired, mode, state, quality_only, imputed_only, columns)
 
 
 def text_influence_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty fills per mode and attribute where the text model plausibly disagreed with the structured one."""
     inputs = Inputs(spark, folder)
-    return recovery_examples.text_influence_examples(inputs.logged_recovery().fills(), inputs.table("archived_listings"))
+    fills, listings = inputs.logged_recovery().fills(), inputs.table("archived_listings")
+    return recovery_examples.text_influence_examples(fills, listings)
 
 
 def rank_known_examples(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,13 +14,13 @@ from hearthmill.sources import downloads
 
 def inspect_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every fetched file version with its size, format, status, number of records and column names."""
-    inventory = ingestion.inspect_files(Inputs(spark, folder).texts("download_files"), OutputFolder.temporary(spark))
+    inventory = ingestion.inspect_files(Inputs(spark, folder).spread("download_files"), OutputFolder.temporary(spark))
     return inventory.drop("preview", "reason")
 
 
 def download_previews(spark: SparkSession, folder: str) -> DataFrame:
     """The first three records of every readable file, as JSON, to see what a source delivers."""
-    described = downloads.describe_files(Inputs(spark, folder).texts("download_files"))
+    described = downloads.describe_files(Inputs(spark, folder).spread("download_files"))
     previews = described.select("file_id", *FILE_KEY, "file_format", F.posexplode("preview").alias("row_no", "record"))
     return previews.withColumn("row_no", F.col("row_no") + 1)
 
@@ -28,7 +28,7 @@ def download_previews(spark: SparkSession, folder: str) -> DataFrame:
 def unreadable_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The file versions that cannot be read and why, and whether a later fetch has replaced them."""
     inputs = Inputs(spark, folder)
-    broken = downloads.describe_files(inputs.texts("download_files"), preview_rows=0).where("status = 'unreadable'")
+    broken = downloads.describe_files(inputs.spread("download_files"), preview_rows=0).where("status = 'unreadable'")
     current = downloads.current_ids(inputs.table("download_files")).withColumn("is_current", F.lit(True))
     return broken.join(current, "file_id", "left").selectExpr(
         "file_id", *FILE_KEY, "file_format", "reason", "is_current IS NOT NULL AS is_current"
@@ -38,14 +38,14 @@ def unreadable_downloads(spark: SparkSession, folder: str) -> DataFrame:
 def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw cells of all current CSV files in one table, matched by header name."""
     inputs = Inputs(spark, folder)
-    parsed = downloads.parse_csv_files(downloads.current_csv_files(inputs.texts("download_files")))
+    parsed = downloads.parse_csv_files(downloads.current_csv_files(inputs.spread("download_files")))
     return inputs.with_state(parsed.records).select(*FILE_KEY, "row_no", "state", *CELL_COLUMNS)
 
 
 def unify_downloaded_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The clean, de-duplicated and numbered listing table of the current CSV files, as stored."""
     inputs = Inputs(spark, folder)
-    files, labels = inputs.texts("download_files"), inputs.table("dataset_labels")
+    files, labels = inputs.spread("download_files"), inputs.table("dataset_labels")
     return ingestion.unify_files(files, labels, OutputFolder.temporary(spark))
 
 
@@ -60,5 +60,5 @@ def schema_presence_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _usable_files(inputs: Inputs) -> DataFrame:
-    described = downloads.describe_files(downloads.current_csv_files(inputs.texts("download_files")), preview_rows=0)
+    described = downloads.describe_files(downloads.current_csv_files(inputs.spread("download_files")), preview_rows=0)
     return materialize(inputs.with_state(described.where("status = 'ok'")), "usable-files")

@@ -16,17 +16,17 @@ class Inputs(Catalog):
 
     def lines(self) -> DataFrame:
         """The raw lines with their state."""
-        return self.with_state(self.texts("raw_listings"))
+        return self.with_state(self.spread("raw_listings"))
 
     def tidy(self, table: str = "listings") -> DataFrame:
-        return cleaning.with_tidy_text(self.texts(table))
+        return cleaning.with_tidy_text(self.spread(table))
 
     def features(self, table: str = "listings") -> DataFrame:
-        return text_features.with_text_features(self.texts(table), self.amenity_rules())
+        return text_features.with_text_features(self.spread(table), self.amenity_rules())
 
     def stored_features(self, *without: str) -> DataFrame:
         """The feature table, worked out once for the many passes of a model."""
         return materialize(self.features().drop(*without), "features")
 
     def logged_recovery(self) -> LoggedRecovery:
-        return LoggedRecovery(self.texts("archived_listings"), self.table("attribute_guesses"))
+        return LoggedRecovery(self.spread("archived_listings"), self.table("attribute_guesses"))

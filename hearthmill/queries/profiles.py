@@ -70,16 +70,15 @@ def listing_readiness(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_state_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Overall and per state, estimated price thresholds and numbers of different descriptions."""
-    return listing_profiles.approximate_profile(Inputs(spark, folder).texts("listings"))
+    return listing_profiles.approximate_profile(Inputs(spark, folder).spread("listings"))
 
 
 def stratified_listing_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Two repeatable samples of fixed size in which every state keeps its share."""
     listings = Inputs(spark, folder).table("listings").select("record_id", "state")
-    return reduce(DataFrame.union, [
-        listing_profiles.stratified_sample(listings, limit).select(F.lit(limit).alias("sample_limit"), "record_id", "state")
-        for limit in SAMPLE_LIMITS
-    ])
+    samples = {limit: listing_profiles.stratified_sample(listings, limit) for limit in SAMPLE_LIMITS}
+    labelled = [sample.select(F.lit(limit).alias("sample_limit"), "*") for limit, sample in samples.items()]
+    return reduce(DataFrame.union, labelled)
 
 
 def example_listing_sample(spark: SparkSession, folder: str) -> DataFrame:

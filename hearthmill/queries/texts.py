@@ -27,7 +27,8 @@ def amenity_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def text_counters(spark: SparkSession, folder: str) -> DataFrame:
     """The words, sentences, digits, amenities and distinct words of each description."""
     inputs = Inputs(spark, folder)
-    return text_features.with_counters(inputs.texts("listings"), inputs.amenity_rules()).select("record_id", *TEXT_COUNTERS)
+    counted = text_features.with_counters(inputs.spread("listings"), inputs.amenity_rules())
+    return counted.select("record_id", *TEXT_COUNTERS)
 
 
 def listing_quality_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +44,8 @@ def description_quality_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_text_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The text features of every listing, from the stored table that all models start from."""
-    inputs = Inputs(spark, folder)
-    features = ingestion.build_features(inputs.texts("listings"), inputs.amenity_rules(), OutputFolder.temporary(spark))
+    inputs, output = Inputs(spark, folder), OutputFolder.temporary(spark)
+    features = ingestion.build_features(inputs.spread("listings"), inputs.amenity_rules(), output)
     return features.select("record_id", "state", "text_length", *TEXT_FLAGS, *TEXT_FEATURE_COLUMNS)
 
 
@@ -52,37 +53,37 @@ def text_feature_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count, share, mean score and mean length of the listings of each quality label, amenity and state."""
     inputs = Inputs(spark, folder)
     rules = inputs.amenity_rules()
-    return text_features.feature_report(text_features.with_quality(inputs.texts("listings"), rules), rules)
+    return text_features.feature_report(text_features.with_quality(inputs.spread("listings"), rules), rules)
 
 
 def extract_beds_baths(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of bedrooms and bathrooms that descriptions state."""
-    return extraction.stated_values(Inputs(spark, folder).texts("listings"), ["beds", "baths"])
+    return extraction.stated_values(Inputs(spark, folder).spread("listings"), ["beds", "baths"])
 
 
 def extract_sqft(spark: SparkSession, folder: str) -> DataFrame:
     """The floor areas that descriptions state, read without and with thousands separators."""
-    return extraction.stated_areas(Inputs(spark, folder).texts("listings"))
+    return extraction.stated_areas(Inputs(spark, folder).spread("listings"))
 
 
 def extract_garage_stories(spark: SparkSession, folder: str) -> DataFrame:
     """The garage sizes and numbers of stories that descriptions state in words or digits."""
-    return extraction.stated_values(Inputs(spark, folder).texts("listings"), ["garage", "stories"])
+    return extraction.stated_values(Inputs(spark, folder).spread("listings"), ["garage", "stories"])
 
 
 def extract_year_built(spark: SparkSession, folder: str) -> DataFrame:
     """The years of construction that descriptions state, told apart from years of repairs."""
-    return extraction.stated_values(Inputs(spark, folder).texts("listings"), ["year_built"])
+    return extraction.stated_values(Inputs(spark, folder).spread("listings"), ["year_built"])
 
 
 def extraction_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Per attribute, how well stated values match listed ones, and how many gaps they could fill."""
-    return extraction.extraction_accuracy(Inputs(spark, folder).texts("listings"))
+    return extraction.extraction_accuracy(Inputs(spark, folder).spread("listings"))
 
 
 def evidence_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The places in each description that are clues to bedrooms, bathrooms, area or age."""
-    return extraction.evidence_spans(Inputs(spark, folder).texts("listings"))
+    return extraction.evidence_spans(Inputs(spark, folder).spread("listings"))
 
 
 def strip_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,8 @@ class BatchTable:
         folders = [f"{self.path}/batch={n}" for n in self.finished_batches() if before is None or n < before]
         if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(filesystem.as_pattern, folders))
+        patterns = map(filesystem.as_pattern, folders)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*patterns)
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """Each key's row from the last batch that has it: the table, if batches are upserts."""

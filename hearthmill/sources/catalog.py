@@ -49,8 +49,8 @@ class Catalog:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(require_path(self.spark, self.path(name)))
 
-    def texts(self, name: str) -> DataFrame:
-        """The table, laid out for work on its descriptions, which costs far more than reading them."""
+    def spread(self, name: str) -> DataFrame:
+        """The table, laid out for work that costs far more per row than reading does."""
         return spread_if_small(self.table(name), self.path(name))
 
     def amenity_rules(self) -> list[AmenityRule]:

@@ -58,7 +58,8 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under a folder, at any depth, as a table of files. Names that start with '_' or '.' are hidden."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(require_path(spark, folder))
     # Spark lists empty files but gives them no row, and an empty export is worth reporting.
-    listed = local_table(spark, [(uri, unquote(uri), b"") for uri in found.inputFiles()], "uri string, path string, content binary")
+    as_empty = [(uri, unquote(uri), b"") for uri in found.inputFiles()]
+    listed = local_table(spark, as_empty, "uri string, path string, content binary")
     scheme = "^[^/]*/+"
     has_row = found.select(F.regexp_replace("_metadata.file_path", scheme, "").alias("uri"))
     empty = listed.withColumn("uri", F.regexp_replace("uri", scheme, "")).join(has_row, "uri", "left_anti")
@@ -78,7 +79,8 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 def current_ids(files: DataFrame) -> DataFrame:
     """The file_id of each file's latest version. The contents are not read."""
-    return files.groupBy(*FILE_KEY).agg(F.max(F.struct("fetched_at", "file_id")).alias("latest")).select("latest.file_id")
+    latest = F.max(F.struct("fetched_at", "file_id"))
+    return files.groupBy(*FILE_KEY).agg(latest.alias("latest")).select("latest.file_id")
 
 
 def current_csv_files(files: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, location = _locate(spark, path)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmill.errors import InputError
@@ -20,6 +20,9 @@ _CSV_OPTIONS = {
 # Left unset, this character is NUL, which the reader would then drop from quoted cells.
 _CSV_READ_OPTIONS = _CSV_OPTIONS | {"charToEscapeQuoteEscaping": '"'}
 
+# A glob for the names that start with none of 'part-', '_' and '.'.
+_NOT_WRITTEN_BY_SPARK = "{[^p_.],p[^a],pa[^r],par[^t],part[^-]}*"
+
 # Below the first size one task is enough. From the second, per core, the scan splits by itself.
 _MIN_BYTES_TO_SPREAD = 128 << 10
 _SPLIT_BYTES = 128 << 20
@@ -45,23 +48,34 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Give every core a share of a table with too few row groups to split. Large tables stay as they are."""
+    """Give every core a share of a table with too few files to go round. Large tables stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _MIN_BYTES_TO_SPREAD <= filesystem.size_in_bytes(rows.sparkSession, path) < cores * _SPLIT_BYTES:
-        return rows.repartition(cores, "record_id" if "record_id" in rows.columns else rows.columns[0])
-    return rows
+    size = filesystem.size_in_bytes(rows.sparkSession, path)
+    if not _MIN_BYTES_TO_SPREAD <= size < cores * _SPLIT_BYTES or len(rows.inputFiles()) >= cores:
+        return rows
+    # Later joins on the id reuse a partitioning by it.
+    return rows.repartition(cores, "record_id") if "record_id" in rows.columns else rows.repartition(cores)
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier table at the path. Anything else there is left alone, and an error."""
+    spark = rows.sparkSession
+    foreign_files = filesystem.matching_paths(spark, filesystem.as_pattern(path) + "/" + _NOT_WRITTEN_BY_SPARK)
+    if foreign_files or filesystem.is_file(spark, path):
+        raise InputError(f"{path} is in the way: it is not a table from an earlier run.")
+    return rows.write.mode("overwrite")
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows in place of any earlier output, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.as_pattern(path))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Store the rows in place of any earlier output. Arrays are written as JSON text."""
     flat = rows.withColumns({name: F.to_json(_quoted(name)) for name, kind in rows.dtypes if _is_nested(kind)})
-    flat.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    _replacing(flat, path).options(**_CSV_OPTIONS).csv(path)
 
 
 def write_twins(rows: DataFrame, stem: str, order_by: Sequence[str] = ()) -> DataFrame:

@@ -33,7 +33,8 @@ def current_records(files: DataFrame, labels: DataFrame, folder: str) -> StreamJ
         versions.write(newer, batch)
 
     def table() -> DataFrame:
-        current = records.read().where("reason IS NULL").join(downloads.current_ids(versions.read()), "file_id", "left_semi")
+        current_ids = downloads.current_ids(versions.read())
+        current = records.read().where("reason IS NULL").join(current_ids, "file_id", "left_semi")
         return with_state(current, labels).select(*FILE_KEY, "row_no", "file_id", "state", *CELL_COLUMNS)
 
     return updating(exports, folder, apply_batch, table)

@@ -16,7 +16,7 @@ def word_terms(text: str) -> list[str]:
 
 def char_terms(text: str) -> list[str]:
     padded = [f" {piece} " for piece in text.split(" ") if piece]
-    return [piece[start:start + size] for piece in padded for size in (3, 4, 5) for start in range(len(piece) - size + 1)]
+    return [piece[at:at + size] for piece in padded for size in (3, 4, 5) for at in range(len(piece) - size + 1)]
 
 
 def unaccented(text: str) -> str:
@@ -25,7 +25,7 @@ def unaccented(text: str) -> str:
 
 class TfIdf:
     def __init__(
-        self, texts: Sequence[str], analyze: Callable[[str], list[str]], min_docs: int, size: int, max_share: float = 1.0
+        self, texts: Sequence[str], analyze: Callable[[str], list[str]], min_docs: int, size: int, max_share: float = 1
     ):
         self.analyze = analyze
         occurrences, self.doc_counts = Counter(), Counter()
@@ -63,7 +63,8 @@ def exact_ridge(matrix: np.ndarray, labels: np.ndarray, penalty: float) -> tuple
     """Coefficients and intercept, from the dual normal equations."""
     means = matrix.mean(axis=0)
     centred = matrix - means
-    coefficients = centred.T @ np.linalg.solve(centred @ centred.T + penalty * np.eye(len(labels)), labels - labels.mean())
+    kernel = centred @ centred.T + penalty * np.eye(len(labels))
+    coefficients = centred.T @ np.linalg.solve(kernel, labels - labels.mean())
     return coefficients, labels.mean() - means @ coefficients
 
 

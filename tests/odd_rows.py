@@ -72,7 +72,8 @@ ODD_ROWS = {
     + [{"record_id": -2, "state": "Lonely", "cluster_id": -5}],
     "raw_listings": _RAW_LISTINGS + _RAW_LISTINGS[6:10] * 2,
     "attribute_guesses": [
-        {"record_id": _FIRST_ID, "mode": mode, "target": target, "fold": "fill", "structured_guess": first, "text_guess": second}
+        {"record_id": _FIRST_ID, "mode": mode, "target": target, "fold": "fill"}
+        | {"structured_guess": first, "text_guess": second}
         for mode, target, first, second in [
             ("analysis_safe", "beds", -0.3, 2.5),
             ("analysis_safe", "beds", -0.3, 2.5),
@@ -100,3 +101,18 @@ ODD_ROWS = {
     "hint_phrases": [{"rule_no": -1, "target": "beds", "phrase": "2.25 ", "token": "hint_first"}],
     "state_info": [{"state": "Oddland", "fips": 123}, {"state": "Lonely", "abbr": "LO"}],
 }
+
+
+def as_listings(texts) -> list[dict]:
+    return [{"record_id": number, "state": "Oddland", "text": text, **_ORIGIN} for number, text in enumerate(texts)]
+
+
+def version(file_id: int, name: str, content: bytes, day: int = 1) -> dict:
+    """A row of download_files."""
+    return {
+        "file_id": file_id,
+        "source_dataset": "odd",
+        "source_file": name,
+        "fetched_at": datetime(2026, 1, day, tzinfo=UTC),
+        "file_bytes": content,
+    }

@@ -4,7 +4,6 @@ import csv
 import io
 import json
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +19,7 @@ from hearthmill.schema import CELL_COLUMNS
 from hearthmill.sources import downloads
 from hearthmill.sources.file_formats import delimited_records
 from tests.comparing import assert_same_rows, assert_same_table, duckdb_over
+from tests.odd_rows import version
 
 
 def parquet_bytes() -> bytes:
@@ -54,11 +54,6 @@ SHAPES = {
 }
 
 
-def version(file_id: int, name: str, content: bytes, day: int = 1) -> dict:
-    fetched_at = datetime(2026, 1, day, tzinfo=UTC)
-    return {"file_id": file_id, "source_dataset": "odd", "source_file": name, "fetched_at": fetched_at, "file_bytes": content}
-
-
 @given(
     st.lists(st.lists(st.text('ab ,"\r\n\\é', max_size=6), min_size=3, max_size=3), min_size=1, max_size=5),
     st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
@@ -72,8 +67,10 @@ def test_any_written_table_is_read_back(table, quoting):
 
 
 def test_every_file_gets_a_shape_or_a_reason(spark, small_folder, caplog):
-    folder = small_folder(download_files=[version(n, name, content) for n, (name, (content, _)) in enumerate(SHAPES.items())])
-    found = {row.source_file: (row.status, row.row_count, row.column_names) for row in files.inspect_downloads(spark, folder).collect()}
+    versions = [version(number, name, content) for number, (name, (content, _)) in enumerate(SHAPES.items())]
+    folder = small_folder(download_files=versions)
+    inventory = files.inspect_downloads(spark, folder).collect()
+    found = {row.source_file: (row.status, row.row_count, row.column_names) for row in inventory}
     broken = files.unreadable_downloads(spark, folder).collect()
     previews = files.download_previews(spark, folder).where("source_file = 'objects.json'").orderBy("row_no").collect()
 
@@ -93,7 +90,8 @@ def test_only_the_latest_version_counts_even_if_it_is_unreadable(spark, small_fo
         version(6, "c.csv", b'text\n"', day=2),
         version(7, "d.CSV", b"text\nwrong suffix"),
     ])
-    records = files.read_listing_files(spark, folder).select("source_file", "row_no", "state", "text", "list_price", "beds")
+    shown = ["source_file", "row_no", "state", "text", "list_price", "beds"]
+    records = files.read_listing_files(spark, folder).select(shown)
 
     assert_same_rows(records.collect(), [
         ("a.csv", 1, "odd", "newest", None, None),
@@ -114,14 +112,15 @@ def test_further_columns_tell_records_apart_whatever_their_name(spark, small_fol
     folder = small_folder(download_files=[version(1, "a.csv", content), version(2, "b.csv", b"beds,text\n3,Same.")])
     listings = files.unify_downloaded_listings(spark, folder).select("record_id", "source_file", "state")
 
-    assert_same_rows(listings.collect(), [(1, "a.csv", "odd"), (2, "a.csv", "odd"), (3, "a.csv", "odd"), (4, "b.csv", "odd")])
+    assert_same_rows(listings.collect(), [*[(number, "a.csv", "odd") for number in (1, 2, 3)], (4, "b.csv", "odd")])
 
 
 def test_jobs_stop_when_there_is_nothing_to_read(rows_of, output):
     with pytest.raises(InputError, match="no files"):
         ingestion.inspect_files(rows_of("download_files", []), output)
     with pytest.raises(InputError, match="no CSV file"):
-        ingestion.unify_files(rows_of("download_files", [version(1, "notes.md", b"")]), rows_of("dataset_labels", []), output)
+        notes = rows_of("download_files", [version(1, "notes.md", b"")])
+        ingestion.unify_files(notes, rows_of("dataset_labels", []), output)
 
 
 @pytest.fixture(scope="module")
@@ -134,7 +133,7 @@ def parsed_by_hand(folder) -> dict[tuple[str, str, str], list[list[str]]]:
     parsed = {}
     for (dataset, name), content in sorted(current.items()):
         try:
-            table = [row for row in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True) if row]
+            table = list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)))
         except (UnicodeDecodeError, csv.Error):
             continue
         if name.endswith(".csv") and table and max(map(len, table)) == len(table[0]):
@@ -161,7 +160,8 @@ def test_records_are_those_parsed_by_hand(spark, folder, parsed_by_hand):
 
 
 def test_unified_table_is_the_cleaning_of_those_records(spark, folder, small_folder, parsed_by_hand):
-    expected = duckdb_over(small_folder(raw_listings=lines_by_hand(parsed_by_hand))).sql(duckdb_sql("clean_raw_listings"))
+    as_landed_lines = small_folder(raw_listings=lines_by_hand(parsed_by_hand))
+    expected = duckdb_over(as_landed_lines).sql(duckdb_sql("clean_raw_listings"))
 
     assert_same_table(files.unify_downloaded_listings(spark, folder).toArrow(), expected.to_arrow_table())
 
@@ -170,7 +170,9 @@ def test_inventory_and_presence_count_the_same_files(spark, folder, parsed_by_ha
     by_state = defaultdict(dict)
     for (state, dataset, name), table in parsed_by_hand.items():
         by_state[state][dataset, name] = table
-    headers = {state: Counter(name for table in own.values() for name in set(table[0])) for state, own in by_state.items()}
+    headers = {
+        state: Counter(name for table in own.values() for name in set(table[0])) for state, own in by_state.items()
+    }
     every_name = {name for names in headers.values() for name in names}
 
     assert_same_rows(files.state_file_inventory(spark, folder).collect(), [

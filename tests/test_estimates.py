@@ -24,7 +24,8 @@ def test_stratified_sample_gives_each_state_its_share(result, by_sql):
 
 def test_stratified_sample_drops_the_excess_and_ignores_the_input_order(spark):
     listings = spark.range(1000).selectExpr("id AS record_id", "if(id < 30, string(id), 'large') AS state")
-    first, second = (sorted(listing_profiles.stratified_sample(rows, 50).collect()) for rows in (listings, listings.repartition(5)))
+    first = sorted(listing_profiles.stratified_sample(listings, 50).collect())
+    second = sorted(listing_profiles.stratified_sample(listings.repartition(5), 50).collect())
 
     assert first == second and len(first) == 50
 
@@ -73,7 +74,8 @@ def test_bootstrap_matches_many_plain_resamples(result, by_sql):
     for row in result("bootstrap_price_metrics").itertuples():
         errors = rows[price_scores.MODEL_PRICES[row.model]].to_numpy()[picks] - actual
         squared = (errors**2).mean(axis=1)
-        values = {"mae": np.abs(errors).mean(axis=1), "rmse": squared**0.5, "r2": 1 - squared / actual.var(axis=1)}[row.metric]
+        metrics = {"mae": np.abs(errors).mean(axis=1), "rmse": squared**0.5, "r2": 1 - squared / actual.var(axis=1)}
+        values = metrics[row.metric]
         assert row.point_value == pytest.approx(points[row.metric][row.model]) and row.n_boot == 250
         assert abs(row.boot_mean - values.mean()) <= 0.35 * values.std()
         assert row.boot_std == pytest.approx(values.std(), rel=0.35)
@@ -82,8 +84,9 @@ def test_bootstrap_matches_many_plain_resamples(result, by_sql):
 
 
 def test_bootstrap_leaves_r2_undefined_when_prices_do_not_vary(rows_of):
-    guesses = [{"row_index": n, "actual_price": 0.1, "text_log_guess": 1.0, "structured_log_guess": 2.0} for n in range(7)]
-    figures = price_scores.bootstrap_metrics(price_scores.with_prices(rows_of("price_guesses", guesses), 0.5), "row_index")
+    same = {"actual_price": 0.1, "text_log_guess": 1.0, "structured_log_guess": 2.0}
+    guesses = rows_of("price_guesses", [{"row_index": number, **same} for number in range(7)])
+    figures = price_scores.bootstrap_metrics(price_scores.with_prices(guesses, 0.5), "row_index")
 
     assert {(row.metric, row.point_value is None, row.boot_mean is None) for row in figures.collect()} == {
         ("mae", False, False), ("rmse", False, False), ("r2", True, True),

@@ -20,9 +20,10 @@ from tests.comparing import assert_same_rows
 def test_any_text_survives_the_csv_twin(spark, tmp_path):
     # Random strings of the characters that trouble CSV, made up for this test.
     rng = random.Random(1)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}", "é", "🏡", "a", "null"]
-    rows = [("".join(rng.choices(pieces, k=rng.randint(1, 6))), number, rng.random() * 1e9, None) for number in range(3000)]
-    tables.write_twins(local_table(spark, rows, "text string, record_id bigint, sqft double, beds double"), f"{tmp_path}/t")
+    pieces = [*'",\\\n\r \t#\0\N{ZERO WIDTH NO-BREAK SPACE}é🏡a', "\r\n", "null"]
+    rows = [("".join(rng.choices(pieces, k=rng.randint(1, 6))), n, rng.random() * 1e9, None) for n in range(3000)]
+    table = local_table(spark, rows, "text string, record_id bigint, sqft double, beds double")
+    tables.write_twins(table, f"{tmp_path}/t")
 
     assert sorted(tables.read_table(spark, f"{tmp_path}/t.csv").collect()) == sorted(rows)
 
@@ -30,13 +31,26 @@ def test_any_text_survives_the_csv_twin(spark, tmp_path):
 def test_the_feature_table_reads_the_same_from_either_twin(spark, small_features, tmp_path):
     tables.write_twins(small_features.limit(5), f"{tmp_path}/features")
     tables.write_twins(small_features, f"{tmp_path}/features")
-    parquet, csv = (tables.read_listings(spark, f"{tmp_path}/features.{end}", FEATURE_TABLE_COLUMNS) for end in ("parquet", "csv"))
+    parquet = tables.read_listings(spark, f"{tmp_path}/features.parquet", FEATURE_TABLE_COLUMNS)
+    csv = tables.read_listings(spark, f"{tmp_path}/features.csv", FEATURE_TABLE_COLUMNS)
 
     assert parquet.dtypes == csv.dtypes == small_features.dtypes
     assert_same_rows(csv.collect(), small_features.collect())
     assert_same_rows(parquet.collect(), small_features.collect())
 
 
+def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
+    own_files = [tmp_path / "a.csv", tmp_path / "b.parquet" / "particulars.txt"]
+    for path in own_files:
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("kept")
+
+    for stem in ("a", "b"):
+        with pytest.raises(InputError, match="is in the way"):
+            tables.write_twins(spark.range(1), f"{tmp_path}/{stem}")
+    assert [path.read_text() for path in own_files] == ["kept", "kept"]
+
+
 def test_absent_and_unsuitable_inputs_are_named(spark, tmp_path):
     tables.write_twins(spark.range(0), f"{tmp_path}/ids")
 
@@ -54,10 +68,14 @@ def test_absent_optional_outputs_are_empty(spark, output):
 
 
 def test_report_rows_nest_by_their_keys(spark):
-    figures = local_table(spark, [("b", "x", 1, None), ("a", "y", 2, 0.5)], "part string, item string, n int, mean double")
+    rows = [("b", "x", 1, None), ("a", "y", 2, 0.5)]
+    figures = local_table(spark, rows, "part string, item string, n int, mean double")
 
     assert reports.as_nested(figures.drop("mean"), ["part", "item"]) == {"a": {"y": 2}, "b": {"x": 1}}
-    assert reports.as_nested(figures.drop("part"), ["item"]) == {"x": {"n": 1, "mean": None}, "y": {"n": 2, "mean": 0.5}}
+    assert reports.as_nested(figures.drop("part"), ["item"]) == {
+        "x": {"n": 1, "mean": None},
+        "y": {"n": 2, "mean": 0.5},
+    }
 
 
 def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
@@ -65,7 +83,8 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "odd [name]"), StructType.fromDDL(schema))
     assert table.read().count() == 0
 
-    for batch, rows in [(0, [(1, "old"), (2, "kept")]), (1, [(1, "retried")]), (1, [(1, "new")]), (2, [(1, "cut off")])]:
+    writes = [(0, [(1, "old"), (2, "kept")]), (1, [(1, "retried")]), (1, [(1, "new")]), (2, [(1, "cut off")])]
+    for batch, rows in writes:
         table.write(local_table(spark, rows, schema), batch)
     (Path(table.path) / "batch=2" / "_SUCCESS").unlink()
 
@@ -77,9 +96,11 @@ def test_merges_keep_ids_and_can_be_repeated(spark, rows_of, tmp_path):
     table = CleanTable(spark, str(tmp_path / "clean"))
 
     def merge(lines: dict[int, str]) -> list[tuple]:
-        records = [{"line_id": n, "source_dataset": "odd", "source_file": "a.csv", "text": text} for n, text in lines.items()]
+        origin = {"source_dataset": "odd", "source_file": "a.csv"}
+        records = [{"line_id": number, "text": text, **origin} for number, text in lines.items()]
         table.merge(with_state(rows_of("raw_listings", records), rows_of("dataset_labels", [])))
-        return sorted(table.listings().select("record_id", "text", "has_duplicate_text_within_state", "merge_action").collect())
+        shown = ["record_id", "text", "has_duplicate_text_within_state", "merge_action"]
+        return sorted(table.listings().select(shown).collect())
 
     merge({10: "Copied.", 11: "Echoed.", 12: "Alone.", 13: ""})
     second = {1: "New.", 20: " Copied. ", 21: "ECHOED.", 22: None}

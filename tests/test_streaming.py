@@ -14,7 +14,7 @@ from hearthmill.queries.inputs import Inputs
 from hearthmill.streaming import files, lines
 from hearthmill.streaming.feeds import read_feed
 from tests.comparing import assert_same_rows, assert_same_table, duckdb_over
-from tests.test_downloads import version
+from tests.odd_rows import version
 
 JOBS = {
     "stream_clean_listings": lambda feed, labels, rules, folder: lines.clean_listings(feed, labels, folder),
@@ -57,7 +57,8 @@ def test_a_newer_version_replaces_a_file_and_an_older_one_does_not(spark, rows_o
 
     def deliver(*versions: dict) -> list:
         pq.write_table(pa.Table.from_pylist(versions), feed / f"{versions[0]['file_id']}.parquet")
-        job = files.current_records(read_feed(spark, str(feed), "download_files"), rows_of("dataset_labels", []), str(folder))
+        stream = read_feed(spark, str(feed), "download_files")
+        job = files.current_records(stream, rows_of("dataset_labels", []), str(folder))
         return sorted(job.catch_up().select("source_file", "file_id", "text").collect())
 
     assert len(deliver(*[version(n, f"{name}.csv", b"text\none\ntwo", day=5) for n, name in enumerate("abcd")])) == 8
@@ -74,7 +75,8 @@ def test_a_newer_version_replaces_a_file_and_an_older_one_does_not(spark, rows_o
 
 
 def test_streamed_files_give_the_records_of_a_batch_read(spark, folder):
-    streamed, read = (named_queries()[name](spark, folder) for name in ("stream_upsert_refetched_files", "read_listing_files"))
+    streamed = named_queries()["stream_upsert_refetched_files"](spark, folder)
+    read = named_queries()["read_listing_files"](spark, folder)
 
     assert_same_rows(streamed.drop("file_id").collect(), read.collect())
 

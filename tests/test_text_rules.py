@@ -15,7 +15,7 @@ from hearthmill.schema import TARGETS
 from hearthmill.sources.catalog import Catalog
 from hearthmill.sources.phrases import DEFAULT_AMENITY_RULES, DEFAULT_HINT_RULES
 from tests.comparing import assert_same_rows, assert_same_table, duckdb_over
-from tests.odd_rows import ODD_TEXTS
+from tests.odd_rows import ODD_TEXTS, as_listings
 
 STATEMENTS = {
     "3 bedrooms, 2 bath": {"beds": (3, 0.95), "baths": (2, 0.95)},
@@ -41,10 +41,12 @@ STATEMENTS = {
 }
 
 FRAGMENTS = (
-    "1", "2.5", "3", "12", "450", "1,450", "1890", "1999", "2024", "2039", "25000", ".", ",", "-", "_", "é", "𝒜", "🏡", "\n",
-    "bed", "beds", "BEDROOM", "br", "bd", "bath", "ba", "full", "half bath", "sq ft", "sq.ft.", "SF", "square feet", "car garage",
-    "garage for", "bay garage", "two", "one", "story", "stories", "built", "built in", "year built:", "circa", "century", "old",
-    "craftsman home", "roof", "ac", "new construction", "finish", "unit", "acre", "pool", "view", "mountain", "s",
+    "1", "2.5", "3", "12", "450", "1,450", "1890", "1999", "2024", "2039", "25000",
+    ".", ",", "-", "_", "é", "𝒜", "🏡", "\n",
+    "bed", "beds", "BEDROOM", "br", "bd", "bath", "ba", "full", "half bath", "sq ft", "sq.ft.", "SF", "square feet",
+    "car garage", "garage for", "bay garage", "two", "one", "story", "stories",
+    "built", "built in", "year built:", "circa", "century", "old", "craftsman home", "roof", "ac", "new construction",
+    "finish", "unit", "acre", "pool", "view", "mountain", "s",
     "buyer to verify", "copyright", "[redacted name]", "a stretch of plain words that says nothing",
 )
 
@@ -53,21 +55,20 @@ EVIDENCE = {
     "baths": [r"[0-9]+(\.[0-9]+)? ?bath(room)?s?", "half bath", "full bath"],
     "sqft": [r"[0-9]{3,5} ?(sq\.? ?ft\.?|square feet)", "[0-9]{3,5} ?sf"],
     "year_built": [
-        "built in [0-9]{4}", "circa [0-9]{4}", "historic|antique|colonial|victorian|prewar|century-old|century", "[0-9]{4}",
+        "built in [0-9]{4}",
+        "circa [0-9]{4}",
+        "historic|antique|colonial|victorian|prewar|century-old|century",
+        "[0-9]{4}",
     ],
 }
 BORDER = r"(?:(?<=[\p{L}\p{N}_])(?![\p{L}\p{N}_])|(?<![\p{L}\p{N}_])(?=[\p{L}\p{N}_]))"
 
 
-def as_listings(texts) -> list[dict]:
-    origin = {"state": "Oddland", "source_dataset": "odd", "source_file": "odd.csv"}
-    return [{"record_id": number, "text": own, **origin} for number, own in enumerate(texts)]
-
-
 def random_texts(count: int) -> list[str]:
     rng = random.Random(7)
     return [
-        "".join(rng.choice(FRAGMENTS) + rng.choice(("", " ", " ")) for _ in range(rng.randint(1, 40))) for _ in range(count)
+        "".join(rng.choice(FRAGMENTS) + rng.choice(("", " ", " ")) for _ in range(rng.randint(1, 40)))
+        for _ in range(count)
     ]
 
 
@@ -80,7 +81,14 @@ def test_stated_values_follow_the_order_of_precedence(rows_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["extract_beds_baths", "extract_sqft", "extract_garage_stories", "extract_year_built", "model_text_corpus", "text_counters"],
+    [
+        "extract_beds_baths",
+        "extract_sqft",
+        "extract_garage_stories",
+        "extract_year_built",
+        "model_text_corpus",
+        "text_counters",
+    ],
 )
 def test_patterns_agree_with_sql_on_random_texts(spark, small_folder, name):
     folder = small_folder(listings=as_listings(random_texts(3000)))
@@ -134,7 +142,8 @@ def test_amenity_phrases_may_overlap_and_share_a_start(rows_of):
     }
     listings = rows_of("listings", as_listings(cases))
 
-    assert {row[0]: set(row[1]) for row in listings.select("text", mentioned_amenities("text", rules)).collect()} == cases
+    found = listings.select("text", mentioned_amenities("text", rules)).collect()
+    assert {description: set(amenities) for description, amenities in found} == cases
     assert listings.select(mentioned_amenities("text", [])).distinct().collect() == [([],)]
 
 
@@ -148,7 +157,8 @@ def test_quality_score_steps_at_the_word_count_borders(rows_of):
 
 def test_hint_tokens_keep_their_order_and_repeats(rows_of):
     description = "Mid century, mid-century 14 unit duplex of 1987 and 1962. Buyer to verify 1999. [Redacted Name]"
-    corpora = model_corpus.corpus_by_target(with_tidy_text(rows_of("listings", as_listings([description]))), DEFAULT_HINT_RULES)
+    listings = with_tidy_text(rows_of("listings", as_listings([description])))
+    corpora = model_corpus.corpus_by_target(listings, DEFAULT_HINT_RULES)
 
     assert corpora.where("target = 'year_built'").first().corpus == (
         "mid century, mid-century 14 unit duplex of 1987 and 1962. hint_midcentury hint_midcentury unit_count_10 "
