@@ -188,7 +188,7 @@ def _at_least_one(text: str) -> int:
 
 _OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "--input": {"required": True, "help": "the folder or table to read; a table is CSV unless it ends in .parquet"},
+    "--input": {"required": True, "help": "the folder to read, or a table: .parquet, .csv, .tsv, .json or .jsonl"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--save-in": {"help": "a folder in which to store the result as NAME.parquet"},
     "--labels": {"help": "a table of source_dataset and state (default: a folder's name is its state)"},

@@ -1,6 +1,7 @@
 """A batch of sparse rows inside a task, with the few products that the models need."""
 
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,15 +54,23 @@ class SparseRows:
         result[filled] = operation.reduceat(per_entry, self.starts[:-1][filled])
         return result
 
-    def dot(self, dense: np.ndarray) -> np.ndarray:
-        if dense.ndim == 2:
-            return np.column_stack([self.dot(column) for column in np.ascontiguousarray(dense.T)])
-        return self.reduce_rows(dense.take(self.columns) * self.values)
+    def dot(self, vector: np.ndarray) -> np.ndarray:
+        return self.reduce_rows(vector.take(self.columns) * self.values)
 
-    def transposed_dot(self, dense: np.ndarray) -> np.ndarray:
-        if dense.ndim == 2:
-            return np.column_stack([self.transposed_dot(column) for column in dense.T])
-        return np.bincount(self.columns, self.spread(dense) * self.values, self.width)
+    def transposed_dot(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.spread(vector) * self.values, self.width)
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix. Row by row, the operands stay in the processor's cache."""
+        matrix, product = np.ascontiguousarray(matrix), np.empty((self.height, matrix.shape[1]))
+        for row, (start, end) in zip(product, pairwise(self.starts)):
+            row[:] = self.values[start:end] @ matrix.take(self.columns[start:end], axis=0)
+        return product
+
+    def transposed(self) -> "SparseRows":
+        order = np.argsort(_narrow(self.columns), kind="stable")
+        starts = _starts(np.bincount(self.columns, minlength=self.width))
+        return SparseRows(starts, self.spread(_narrow(np.arange(self.height)))[order], self.values[order], self.height)
 
     def with_values(self, values: np.ndarray) -> "SparseRows":
         return replace(self, values=values)

@@ -1,5 +1,7 @@
 """Keep a stored clean table current as new lines arrive, without renumbering or rewriting it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +17,11 @@ _BOOKKEEPING = {"row_key": "binary", "text_key": "binary", "first_position": "bi
 
 
 class CleanTable:
-    """The clean listings at a path. Each merge stores only the listings that it adds or changes."""
+    """The clean listings at a path. Each merge stores only the listings that it adds or changes.
+
+    The only change is that a text becomes repeated. So a listing has the version that added it
+    (is_new) and at most one more.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._batches = BatchTable(spark, path, StructType.fromDDL(ddl(types_of(CLEAN_COLUMNS) | _BOOKKEEPING)))
@@ -25,43 +31,54 @@ class CleanTable:
 
         The first load is the starting point, so it leaves every listing 'unchanged'.
         """
-        last_change = self._batches.read().select(F.max("batch")).scalar()
+        versions = self._batches.read()
+        updates = versions.where("NOT is_new")
+        current = versions.where("is_new").join(updates, "record_id", "left_anti").unionByName(updates)
         action = (
-            F.when((F.col("batch") == 0) | (F.col("batch") < last_change), "unchanged")
+            F.when((F.col("batch") == 0) | (F.col("batch") < versions.select(F.max("batch")).scalar()), "unchanged")
             .when(F.col("is_new"), "inserted")
             .otherwise("updated")
         )
-        return self._batches.latest(["record_id"]).select(*CLEAN_COLUMNS, action.alias("merge_action"))
+        return current.select(*CLEAN_COLUMNS, action.alias("merge_action"))
 
     def merge(self, lines: DataFrame, layout: LineLayout = LANDED_LINES) -> None:
         """Add the listings that are new, and flag stored ones whose text is now repeated.
 
         A merge takes effect as a whole or not at all, and merging the same lines again changes nothing.
+        What changes is decided on fingerprints alone.
         """
-        stored = self._batches.latest(["record_id"])
-        # Ids and fingerprints never change, so each listing's first version serves without a shuffle.
-        known = self._batches.read().where("is_new")
+        versions = self._batches.read()
+        known = versions.where("is_new")
         keyed = cleaning.keyed_lines(lines, layout)
 
-        arrived = materialize(
-            cleaning.duplicate_groups(keyed, layout).join(
-                known.selectExpr("row_key", "record_id", "first_position AS stored_position"), "row_key", "left"
-            ),
-            "arrived-groups",
-        )
+        identities = known.selectExpr("row_key", "record_id", "first_position AS stored_position")
+        arrived = materialize(cleaning.duplicate_groups(keyed, layout).join(identities, "row_key", "left"), "arrived")
         added = numbered(arrived.where("record_id IS NULL"), LISTING_ORDER, "record_id", start=known.count() + 1)
-        # The line that a listing was made from is not a copy of it, should it be merged once more.
-        further_copies = arrived.where("record_id IS NOT NULL").withColumn(
-            "copies", F.expr("copies - int(first_position = stored_position)")
-        )
-        tally = ["record_id", "state", "text_key", "copies"]
-        all_lines = known.withColumn("copies", F.lit(1)).select(*tally)
-        all_lines = all_lines.union(added.select(*tally)).union(further_copies.select(*tally))
+        to_flag = materialize(_newly_repeated(versions, added, arrived.where("record_id IS NOT NULL")), "to-flag")
 
+        flagged = added.join(to_flag, "record_id", "left").fillna(False, [REPEATED_TEXT])
         inserted = keyed.dropDuplicates(["row_key"]).join(
-            added.select("row_key", "record_id", "text_key", "first_position"), "row_key"
+            flagged.select("row_key", "record_id", "text_key", "first_position", REPEATED_TEXT), "row_key"
         )
-        unflagged = stored.where(~F.col(REPEATED_TEXT)).drop(REPEATED_TEXT, "batch").withColumn("is_new", F.lit(False))
-        candidates = unflagged.union(inserted.withColumn("is_new", F.lit(True)).select(*unflagged.columns))
-        flagged = cleaning.with_repeat_flag(candidates, cleaning.sole_text_owners(all_lines, "text_key", "copies"))
-        self._batches.write(flagged.where(f"is_new OR {REPEATED_TEXT}"), batch=len(self._batches.finished_batches()))
+        updated = known.drop(REPEATED_TEXT).join(to_flag, "record_id")
+        changes = inserted.withColumn("is_new", F.lit(True)).unionByName(
+            updated.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+        )
+        self._batches.write(changes, batch=len(self._batches.finished_batches()))
+
+
+def _newly_repeated(versions: DataFrame, added: DataFrame, seen_again: DataFrame) -> DataFrame:
+    """The ids of stored and added listings whose text is repeated, but that are not stored as such."""
+    known = versions.where("is_new")
+    lines_per_listing = [
+        known.withColumn("copies", F.lit(1)),
+        added,
+        # The line that a listing was made from is not a copy of it, should it be merged once more.
+        seen_again.withColumn("copies", F.expr("copies - int(first_position = stored_position)")),
+    ]
+    tallies = [part.select("record_id", "state", "text_key", "copies") for part in lines_per_listing]
+    sole_owners = cleaning.sole_text_owners(reduce(DataFrame.union, tallies), "text_key", "copies")
+    settled = sole_owners.union(versions.where(REPEATED_TEXT).select("record_id"))
+    described = [part.where("NOT is_blank_text").select("record_id") for part in (known, added)]
+    unsettled = reduce(DataFrame.union, described).join(settled, "record_id", "left_anti")
+    return unsettled.withColumn(REPEATED_TEXT, F.lit(True))

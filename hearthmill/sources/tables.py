@@ -19,6 +19,13 @@ _CSV_OPTIONS = {
 }
 # Left unset, this character is NUL, which the reader would then drop from quoted cells.
 _CSV_READ_OPTIONS = _CSV_OPTIONS | {"charToEscapeQuoteEscaping": '"'}
+_READERS = {
+    "parquet": ("parquet", {}),
+    "csv": ("csv", _CSV_READ_OPTIONS),
+    "tsv": ("csv", _CSV_READ_OPTIONS | {"sep": "\t"}),
+    "json": ("json", {"multiLine": True, "mode": "FAILFAST"}),
+    "jsonl": ("json", {"mode": "FAILFAST"}),
+}
 
 # A glob for the names that start with none of 'part-', '_' and '.'.
 _NOT_WRITTEN_BY_SPARK = "{[^p_.],p[^a],pa[^r],par[^t],part[^-]}*"
@@ -93,10 +100,9 @@ def write_twins(rows: DataFrame, stem: str, order_by: Sequence[str] = ()) -> Dat
 def read_table(
     spark: SparkSession, path: str, required: Iterable[str] = (), types: Mapping[str, str] = COLUMN_TYPES
 ) -> DataFrame:
-    """Read Parquet if the path ends in .parquet, else CSV, and give the known columns their types."""
-    pattern = require_path(spark, path)
-    is_parquet = path.rstrip("/").lower().endswith(".parquet")
-    rows = spark.read.parquet(pattern) if is_parquet else spark.read.options(**_CSV_READ_OPTIONS).csv(pattern)
+    """Read a table in the format that its suffix names, CSV by default, and give known columns their types."""
+    source, options = _READERS.get(path.rstrip("/").rpartition(".")[2].lower(), _READERS["csv"])
+    rows = spark.read.format(source).options(**options).load(require_path(spark, path))
     require_columns(rows, required, path)
     return rows.withColumns(
         {name: _converted(name, types[name]) for name, kind in rows.dtypes if types.get(name, kind) != kind}

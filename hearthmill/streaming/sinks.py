@@ -1,17 +1,35 @@
 """Streams that maintain a stored table and can be stopped and resumed at any point."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # State grows with every key ever seen, so it belongs on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session lacks, for just as long as a stream takes to copy them."""
+    with _STARTING:
+        added = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in added:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -24,16 +42,9 @@ class StreamJob:
     table: Callable[[], DataFrame]
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume with a trigger such as processingTime='1 minute'. The session's own settings win."""
-        conf = self.spark.conf
-        added = {name: value for name, value in _STATE_SETTINGS.items() if conf.get(name, None) is None}
-        for name, value in added.items():
-            conf.set(name, value)
-        try:
+        """Start or resume with a trigger such as processingTime='1 minute'."""
+        with _state_on_disk(self.spark):
             return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
-        finally:
-            for name in added:
-                conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived so far, stop, and return the stored table."""

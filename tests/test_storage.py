@@ -39,6 +39,21 @@ def test_the_feature_table_reads_the_same_from_either_twin(spark, small_features
     assert_same_rows(parquet.collect(), small_features.collect())
 
 
+@pytest.mark.parametrize(
+    ("name", "content"),
+    [
+        ("t.txt", 'beds,text\r\n3,"a, b"\r\n'),
+        ("t.TSV", "text\tbeds\na, b\t3\n"),
+        ("t.json", '[\n{"text": "a, b", "beds": 3}\n]'),
+        ("t.jsonl", '{"text": "a, b", "beds": 3}\n'),
+    ],
+)
+def test_the_suffix_chooses_the_reader(spark, tmp_path, name, content):
+    (tmp_path / name).write_bytes(content.encode())
+
+    assert_same_rows(tables.read_table(spark, str(tmp_path / name)).select("text", "beds").collect(), [("a, b", 3.0)])
+
+
 def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
     own_files = [tmp_path / "a.csv", tmp_path / "b.parquet" / "particulars.txt"]
     for path in own_files:
