@@ -1,7 +1,7 @@
 """What is known about each recoverable attribute, and the arithmetic of blended guesses.
 
-The target is a column in every function here, so one expression serves a table with a row
-per listing and target. For a fixed target pass `F.lit(name)`; the lookups then fold away.
+The expressions read the column `target`, so that one of them serves a table with a row per
+listing and target.
 """
 
 from typing import NamedTuple
@@ -9,8 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthmill.functions.literals import constant
-
 
 class TargetTraits(NamedTuple):
     label: str
@@ -41,35 +39,40 @@ LOWEST_CONFIDENCE = 0.12
 _SQL_TYPES = {str: "string", int: "int", float: "double"}
 
 
-def per_target(table: dict[str, NamedTuple], field: str, target: Column | str = "target") -> Column:
+def per_target(table: dict[str, NamedTuple], field: str) -> Column:
     """One field of the row's entry in a table of named tuples; null for a target without an entry."""
-    sql_type = _SQL_TYPES[type(next(iter(table.values()))).__annotations__[field]]
-    values = {name: getattr(entry, field) for name, entry in table.items()}
-    return F.try_element_at(constant(values, f"map<string,{sql_type}>"), target)
+    cases = [
+        f"WHEN '{target}' THEN {_SQL_TYPES[type(entry).__annotations__[field]]}({getattr(entry, field)!r})"
+        for target, entry in table.items()
+    ]
+    return F.expr(f"CASE target {' '.join(cases)} END")
 
 
-def trait(field: str, target: Column | str = "target") -> Column:
-    return per_target(TARGET_TRAITS, field, target)
+def trait(field: str) -> Column:
+    return per_target(TARGET_TRAITS, field)
 
 
-def clamp(value: Column, target: Column | str = "target") -> Column:
-    """The nearest plausible value of the target, halves going to the even step. Null stays null."""
-    step = trait("step", target)
-    bounded = F.least(F.greatest(F.rint(value / step) * step, trait("lowest", target)), trait("highest", target))
+def clamp(value: Column, target: str | None = None) -> Column:
+    """The nearest plausible value of the named target, or else of the row's. Halves go to even; null stays null."""
+    step, lowest, highest = (
+        F.lit(getattr(TARGET_TRAITS[target], field)) if target else trait(field)
+        for field in ("step", "lowest", "highest")
+    )
+    bounded = F.least(F.greatest(F.rint(value / step) * step, lowest), highest)
     # Adding zero turns the -0.0 of a small negative guess into 0.0.
     return F.when(value.isNotNull(), bounded + 0.0)
 
 
-def blend(structured: Column, text: Column, weight_step: Column, target: Column | str = "target") -> Column:
+def blend(structured: Column, text: Column, weight_step: Column) -> Column:
     """The clamped weighted mean of two guesses. Whole-number weights keep exact halves exact."""
-    return clamp((weight_step * structured + (WEIGHT_STEPS - weight_step) * text) / WEIGHT_STEPS, target)
+    return clamp((weight_step * structured + (WEIGHT_STEPS - weight_step) * text) / WEIGHT_STEPS)
 
 
-def blend_confidence(model_gap: Column, validation_mae: Column, target: Column | str = "target") -> Column:
+def blend_confidence(model_gap: Column, validation_mae: Column) -> Column:
     """Trust in a blended fill: less where the models disagree, and where they validated badly."""
-    scale = F.greatest(validation_mae, trait("error_scale", target))
+    scale = F.greatest(validation_mae, trait("error_scale"))
     return F.greatest(0.88 - model_gap / (2.5 * scale) - validation_mae / (6 * scale), F.lit(LOWEST_CONFIDENCE))
 
 
-def is_within_tolerance(error: Column, target: Column | str = "target") -> Column:
-    return F.abs(error) <= trait("tolerance", target)
+def is_within_tolerance(error: Column) -> Column:
+    return F.abs(error) <= trait("tolerance")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmill.distributed.lookups import collect_bounded, local_table
+from hearthmill.functions.literals import constant
 from hearthmill.functions.metrics import mean_absolute_error, root_mean_squared_error, share
 from hearthmill.functions.targets import (
     EVEN_STEP,
@@ -76,19 +77,19 @@ def tune_blends(cases: DataFrame) -> Blends:
     return blends | {(mode, target): Blend(*figures) for mode, target, *figures in worst_first}
 
 
-def blend_table(spark: SparkSession, blends: Blends) -> DataFrame:
-    rows = [(*key, *chosen, chosen.weight_step / WEIGHT_STEPS) for key, chosen in blends.items()]
-    return local_table(
-        spark,
-        rows,
-        "mode string, target string, weight_step int, validation_mae double, case_count bigint, "
-        "structured_weight double",
+def with_blends(cells: DataFrame, blends: Blends) -> DataFrame:
+    """Add the fields of each row's blend, and its structured_weight."""
+    by_name = constant(
+        {f"{mode}/{target}": chosen._asdict() for (mode, target), chosen in blends.items()},
+        "map<string,struct<weight_step:int,validation_mae:double,case_count:bigint>>",
     )
+    own = by_name[F.concat_ws("/", "mode", "target")]
+    with_fields = cells.withColumns({field: own[field] for field in Blend._fields})
+    return with_fields.withColumn("structured_weight", F.col("weight_step") / WEIGHT_STEPS)
 
 
-def with_blends(cells: DataFrame, blends: Blends) -> DataFrame:
-    """Add each cell's blend. There is at most one per mode and target, so they are broadcast."""
-    return cells.join(F.broadcast(blend_table(cells.sparkSession, blends)), ["mode", "target"])
+def blend_table(spark: SparkSession, blends: Blends) -> DataFrame:
+    return with_blends(local_table(spark, blends.keys(), "mode string, target string"), blends)
 
 
 def fill_gaps(cells: DataFrame, blends: Blends) -> DataFrame:

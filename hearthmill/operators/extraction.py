@@ -44,7 +44,7 @@ def with_statements(listings: DataFrame, targets: Sequence[str] = TARGETS) -> Da
 
 def stated_value(target: str) -> Column:
     """The plausible value of the statement that `with_statements` added."""
-    return clamp(F.col(f"{target}_statement.value"), F.lit(target))
+    return clamp(F.col(f"{target}_statement.value"), target)
 
 
 def listed_and_stated(listings: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:

@@ -17,7 +17,7 @@ DELIMITERS = {"csv": ",", "txt": ",", "tsv": "\t"}
 FORMATS = (*DELIMITERS, "parquet", "json", "jsonl")
 
 # Everything that bad content can raise. Decoding and JSON errors are ValueErrors.
-CONTENT_ERRORS = (ValueError, csv.Error, RecursionError, OSError, pa.ArrowException)
+CONTENT_ERRORS = (ValueError, csv.Error, OverflowError, RecursionError, OSError, pa.ArrowException)
 
 
 class FileShape(NamedTuple):
@@ -53,9 +53,7 @@ def file_shape(content: bytes, file_format: str, preview_rows: int) -> FileShape
         header, records = delimited_records(content, DELIMITERS[file_format])
         return _shape_of(header, (dict(zip(header, cells)) for cells in records), preview_rows)
     if file_format == "parquet":
-        parquet = pq.ParquetFile(pa.BufferReader(content))
-        rows = (row for batch in parquet.iter_batches(use_threads=False) for row in batch.to_pylist())
-        return _shape_of(parquet.schema_arrow.names, rows, preview_rows)
+        return _parquet_shape(content, preview_rows)
     if file_format == "jsonl":
         lines = (line for line in _decoded(content, newline="\n") if line.strip())
         return _shape_of((), map(json.loads, lines), preview_rows)
@@ -69,6 +67,15 @@ def _decoded(content: bytes, newline: str) -> io.TextIOWrapper:
     return io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=newline)
 
 
+def _parquet_shape(content: bytes, preview_rows: int) -> FileShape:
+    """Every page is decoded, since a sound footer proves little, but only the preview becomes Python objects."""
+    parquet, row_count, first_records = pq.ParquetFile(pa.BufferReader(content)), 0, []
+    for batch in parquet.iter_batches(use_threads=False):
+        first_records += batch.slice(0, preview_rows - len(first_records)).to_pylist()
+        row_count += batch.num_rows
+    return _shape_of(parquet.schema_arrow.names, first_records, preview_rows)._replace(row_count=row_count)
+
+
 def _shape_of(declared_names: Iterable[str], records: Iterable[object], preview_rows: int) -> FileShape:
     names, preview, row_count = set(declared_names), [], 0
     for row_count, record in enumerate(records, start=1):
