@@ -18,7 +18,7 @@ from hearthmill.plans.outputs import OutputFolder
 from hearthmill.queries import named_queries
 from hearthmill.schema import FEATURE_TABLE_COLUMNS
 from hearthmill.session import build_session
-from hearthmill.sources import downloads, phrases, tables
+from hearthmill.sources import download_folder, phrases, tables
 from hearthmill.sources.catalog import SCHEMAS
 from hearthmill.streaming import feeds, files, lines
 from hearthmill.streaming.sinks import StreamJob
@@ -33,8 +33,8 @@ class Call:
     def output(self) -> OutputFolder:
         return OutputFolder(self.spark, self.options.output)
 
-    def downloads(self) -> DataFrame:
-        return downloads.read_download_folder(self.spark, self.options.input)
+    def exports(self) -> DataFrame:
+        return download_folder.read_csv_exports(self.spark, self.options.input)
 
     def features(self) -> DataFrame:
         return tables.read_listings(self.spark, self.options.input, FEATURE_TABLE_COLUMNS)
@@ -69,12 +69,13 @@ class Call:
 
 def inspect(call: Call) -> DataFrame:
     """Take stock of a download folder: formats, shapes, first records and unreadable files."""
-    return ingestion.inspect_files(call.downloads(), call.output(), call.options.preview_rows)
+    found = download_folder.read_all_files(call.spark, call.options.input)
+    return ingestion.inspect_files(found, call.output(), call.options.preview_rows)
 
 
 def unify(call: Call) -> DataFrame:
     """Turn a folder tree of CSV exports into the clean listing table."""
-    return ingestion.unify_files(call.downloads(), call.labels(), call.output()).groupBy("state").count()
+    return ingestion.unify_files(call.exports(), call.labels(), call.output()).groupBy("state").count()
 
 
 def merge(call: Call) -> DataFrame:
@@ -135,7 +136,7 @@ def similar(call: Call) -> DataFrame:
 
 def rebuild(call: Call) -> DataFrame:
     """Run every stage from a download folder on, reusing the stages that an earlier run finished."""
-    chain = stages.all_stages(call.downloads(), call.labels(), call.amenities(), call.hints())
+    chain = stages.all_stages(call.exports(), call.labels(), call.amenities(), call.hints())
     finished = stages.run_stages(chain, call.output(), call.options.until, call.options.redo)
     return stages.stored_tables([stage for stage in chain if stage.name in finished], call.output())
 

@@ -38,15 +38,14 @@ def unreadable_downloads(spark: SparkSession, folder: str) -> DataFrame:
 def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw cells of all current CSV files in one table, matched by header name."""
     inputs = Inputs(spark, folder)
-    parsed = downloads.parse_csv_files(downloads.current_csv_files(inputs.spread("download_files")))
+    parsed = downloads.parse_csv_files(inputs.exports())
     return inputs.with_state(parsed.records).select(*FILE_KEY, "row_no", "state", *CELL_COLUMNS)
 
 
 def unify_downloaded_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The clean, de-duplicated and numbered listing table of the current CSV files, as stored."""
     inputs = Inputs(spark, folder)
-    files, labels = inputs.spread("download_files"), inputs.table("dataset_labels")
-    return ingestion.unify_files(files, labels, OutputFolder.temporary(spark))
+    return ingestion.unify_files(inputs.exports(), inputs.table("dataset_labels"), OutputFolder.temporary(spark))
 
 
 def state_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,5 +59,5 @@ def schema_presence_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _usable_files(inputs: Inputs) -> DataFrame:
-    described = downloads.describe_files(downloads.current_csv_files(inputs.spread("download_files")), preview_rows=0)
+    described = downloads.describe_files(inputs.exports(), preview_rows=0)
     return materialize(inputs.with_state(described.where("status = 'ok'")), "usable-files")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from hearthmill.distributed.scratch import materialize
 from hearthmill.operators import cleaning, text_features
 from hearthmill.operators.guess_log import LoggedRecovery
+from hearthmill.sources import downloads
 from hearthmill.sources.catalog import Catalog
 
 
@@ -14,6 +15,10 @@ class Inputs(Catalog):
     def with_state(self, rows: DataFrame) -> DataFrame:
         return cleaning.with_state(rows, self.table("dataset_labels"))
 
+    def exports(self) -> DataFrame:
+        """The latest version of each downloaded CSV file."""
+        return downloads.current_csv_files(self.spread("download_files"))
+
     def lines(self) -> DataFrame:
         """The raw lines with their state."""
         return self.with_state(self.spread("raw_listings"))

@@ -1,25 +1,22 @@
 """Downloaded export files as DataFrames: their versions, their shapes and their records.
 
 A table of files has one row per fetched version: file_id, source_dataset (the folder),
-source_file, fetched_at and file_bytes.
+source_file, fetched_at and file_bytes. Tables from `download_folder` may have size_bytes and piece too.
 """
 
 import logging
 from collections.abc import Iterator
 from itertools import batched
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hearthmill.distributed.lookups import local_table
 from hearthmill.distributed.scratch import materialize
 from hearthmill.schema import CELL_COLUMNS, FILE_KEY
 from hearthmill.sources.file_formats import CONTENT_ERRORS, FORMATS, delimited_records, describe_error, file_shape
-from hearthmill.sources.tables import require_path
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +24,8 @@ log = logging.getLogger(__name__)
 CELL_HEADERS = {column: column for column in CELL_COLUMNS} | {"list_price": "listPrice"}
 
 _RECORDS_PER_BATCH = 10_000
+# More records than the bytes of one row can hold.
+_ROWS_PER_PIECE = 1 << 31
 _LOGGED_FILES = 20
 
 _IDENTITY = {"file_id": pa.int64(), "source_dataset": pa.string(), "source_file": pa.string()}
@@ -54,25 +53,6 @@ class ParsedFiles(NamedTuple):
     unreadable: DataFrame
 
 
-def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder, at any depth, as a table of files. Names that start with '_' or '.' are hidden."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(require_path(spark, folder))
-    # Spark lists empty files but gives them no row, and an empty export is worth reporting.
-    as_empty = [(uri, unquote(uri), b"") for uri in found.inputFiles()]
-    listed = local_table(spark, as_empty, "uri string, path string, content binary")
-    scheme = "^[^/]*/+"
-    has_row = found.select(F.regexp_replace("_metadata.file_path", scheme, "").alias("uri"))
-    empty = listed.withColumn("uri", F.regexp_replace("uri", scheme, "")).join(has_row, "uri", "left_anti")
-    parts = F.split("path", "/")
-    return found.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("path").alias("file_id"),
-        F.element_at(parts, -2).alias("source_dataset"),
-        F.element_at(parts, -1).alias("source_file"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
 def csv_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("source_file").endswith(".csv"))
 
@@ -95,6 +75,8 @@ def describe_files(files: DataFrame, preview_rows: int = 3) -> DataFrame:
         content = file.pop("file_bytes")
         if file["file_format"] is None:
             return {**file, "status": "skipped"}
+        if content is None:
+            return {**file, "status": "skipped", "reason": "too large to inspect"}
         try:
             return {**file, "status": "ok", **file_shape(content, file["file_format"], preview_rows)._asdict()}
         except CONTENT_ERRORS as error:
@@ -108,28 +90,35 @@ def describe_files(files: DataFrame, preview_rows: int = 3) -> DataFrame:
     return files.select(
         *_IDENTITY,
         "file_bytes",
-        F.length("file_bytes").cast("bigint").alias("size_bytes"),
+        "size_bytes" if "size_bytes" in files.columns else F.length("file_bytes").cast("bigint").alias("size_bytes"),
         F.when(suffix.isin(*FORMATS), suffix).alias("file_format"),
     ).mapInArrow(describe, from_arrow_schema(_SHAPE))
 
 
 def split_into_records(files: DataFrame) -> DataFrame:
-    """One row per record of each CSV file, read by its own header; one row with a reason per unreadable file."""
+    """One row per record of each CSV file, read by its own header; one row with a reason per unreadable file.
+
+    row_no counts from 1. In a file that comes in pieces it keeps rising, but jumps from piece to piece.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [part for file in _one_by_one(batch) for part in _parse(file)]
             yield from pa.Table.from_batches(parts, _RECORD).combine_chunks().to_batches(_RECORDS_PER_BATCH)
 
-    return files.select(*_IDENTITY, "file_bytes").mapInArrow(split, from_arrow_schema(_RECORD))
+    piece = "piece" if "piece" in files.columns else F.lit(0).alias("piece")
+    return files.select(*_IDENTITY, "file_bytes", piece).mapInArrow(split, from_arrow_schema(_RECORD))
 
 
 def parse_csv_files(files: DataFrame) -> ParsedFiles:
     """Parse the files once. Unreadable ones give no records; they are logged and listed."""
     parsed = materialize(split_into_records(files), "file-records")
-    unreadable = parsed.where("reason IS NOT NULL").select(*_IDENTITY, "reason")
+    faults = parsed.where("reason IS NOT NULL").groupBy(*_IDENTITY).agg(F.min("reason").alias("reason"))
+    # Stored, the list has a known size, so the join below broadcasts it whenever that is safe.
+    unreadable = materialize(faults, "unreadable-files")
     log_unreadable(unreadable)
-    return ParsedFiles(parsed.where("reason IS NULL").drop("reason"), unreadable)
+    # One damaged piece rejects the records of all pieces of its file.
+    return ParsedFiles(parsed.join(unreadable, "file_id", "left_anti").drop("reason"), unreadable)
 
 
 def log_unreadable(unreadable: DataFrame) -> None:
@@ -144,11 +133,11 @@ def _one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
 
 def _parse(file: dict) -> list[pa.RecordBatch]:
     """All records of a file or none: damage may only show at its end."""
-    content = file.pop("file_bytes")
+    content, rows_before = file.pop("file_bytes"), file.pop("piece") * _ROWS_PER_PIECE
     try:
         header, records = delimited_records(content)
         return [
-            _record_batch(file, header, chunk, first_row=1 + index * _RECORDS_PER_BATCH)
+            _record_batch(file, header, chunk, first_row=rows_before + 1 + index * _RECORDS_PER_BATCH)
             for index, chunk in enumerate(batched(records, _RECORDS_PER_BATCH))
         ]
     except CONTENT_ERRORS as error:

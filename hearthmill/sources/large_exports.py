@@ -1,0 +1,132 @@
+"""Cut CSV files of any size into pieces that tasks can parse independently.
+
+Quoted cells may span lines, so Spark reads such a file in one task. Here it is read as plain lines,
+in parallel blocks. A block cannot know whether it starts inside a quoted cell, so it works out how it
+would end in either case. A running pass over those two answers per block settles every start, and
+each block then hands the end of a record that it did not begin back to the block that did.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched, chain, groupby
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from hearthmill.distributed.scratch import materialize
+from hearthmill.sources import filesystem
+
+LINES_PER_BLOCK = 20_000
+
+# A whole quoted cell, or a quote inside an unquoted cell, where it is an ordinary character.
+_QUOTING = rb'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
+_CLOSED_TEXT = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTING)
+_FIRST_RECORD = re.compile(rb'(?:[^"\n]++|%b)*+\n' % _QUOTING)
+
+_BLOCK = pa.schema({
+    "path": pa.string(),
+    "split_start": pa.int64(),
+    "serial": pa.int64(),
+    "content": pa.binary(),
+    "ends_quoted": pa.bool_(),
+    "ends_quoted_if_continued": pa.bool_(),
+    "continued_bytes": pa.int32(),
+    "header": pa.binary(),
+})
+_PLACE = ["path", "split_start", "serial"]
+
+
+def read_in_pieces(spark: SparkSession, paths: Sequence[str], lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Rows of path, piece (rising through the file) and content: the file's header and some whole records."""
+    lines = spark.read.text([filesystem.as_pattern(path) for path in paths], lineSep="\n").selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "binary(value) AS line"
+    )
+    as_blocks = partial(_as_blocks, lines_per_block=lines_per_block)
+    blocks = materialize(lines.mapInArrow(as_blocks, from_arrow_schema(_BLOCK)), "export-blocks")
+    placed = blocks.select(*_PLACE, "content").join(_settle_starts(blocks), _PLACE)
+
+    sound = placed.where("header IS NOT NULL AND NOT is_cut_off")
+    handed_back = (
+        sound.where("is_continued")
+        .selectExpr(*_PLACE, "piece - int(begins_a_record) AS piece", "substring(content, 1, foreign_bytes) AS part")
+        .groupBy("path", "piece")
+        .agg(F.expr("listagg(part) WITHIN GROUP (ORDER BY split_start, serial) AS ending"))
+    )
+    pieces = sound.where("begins_a_record").join(handed_back, ["path", "piece"], "left").selectExpr(
+        "path",
+        "piece",
+        "concat(header, substring(content, foreign_bytes + 1), coalesce(ending, X'')) AS content",
+    )
+    # A file without a header, or one that ends inside a quoted cell, is replaced by a stub with the same fault.
+    stubs = placed.where("header IS NULL OR is_cut_off").select(
+        "path", F.lit(1), F.when(F.col("is_cut_off"), F.lit(b'"')).otherwise(F.lit(b""))
+    )
+    return pieces.union(stubs.distinct())
+
+
+def _as_blocks(batches: Iterator[pa.RecordBatch], lines_per_block: int) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (uri, split_start), own_rows in groupby(rows, key=lambda row: row[:2]):
+        lines = (line + b"\n" for *_, line in own_rows)
+        header = _take_header(lines) if split_start == 0 else None
+        # The empty first item makes a block, to carry the header, even if no line is left.
+        for serial, block_lines in enumerate(batched(chain([b""], lines), lines_per_block)):
+            content = b"".join(block_lines)
+            continued_record = _FIRST_RECORD.match(b'"' + content)
+            block = {
+                "path": unquote(uri),
+                "split_start": split_start,
+                "serial": serial,
+                "content": content,
+                "ends_quoted": _ends_quoted(content, starts_quoted=False),
+                "ends_quoted_if_continued": _ends_quoted(content, starts_quoted=True),
+                "continued_bytes": continued_record.end() - 1 if continued_record else None,
+                "header": header,
+            }
+            yield pa.RecordBatch.from_pylist([block], _BLOCK)
+
+
+def _ends_quoted(lines: bytes, starts_quoted: bool) -> bool:
+    return not _CLOSED_TEXT.fullmatch(b'"' + lines if starts_quoted else lines)
+
+
+def _take_header(lines: Iterator[bytes]) -> bytes | None:
+    """Consume the lines up to the end of the first record that is not empty."""
+    taken, is_quoted = [], False
+    for line in lines:
+        taken.append(line)
+        is_quoted = _ends_quoted(line, is_quoted)
+        if not is_quoted and line.strip(b"\r\n"):
+            return b"".join(taken)
+    return None
+
+
+def _settle_starts(blocks: DataFrame) -> DataFrame:
+    """For each block, whether it continues a quoted cell, and its piece. The windows see no content."""
+    so_far = Window.partitionBy("path").orderBy("split_start", "serial")
+    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    # A block either fixes the state at its end whatever came before, or keeps the state, or flips it.
+    flips = F.count_if(F.expr("ends_quoted AND NOT ends_quoted_if_continued")).over(so_far)
+    fixed = F.expr("if(ends_quoted = ends_quoted_if_continued, int(ends_quoted) - flips, NULL)")
+    flips_since_fixed = F.coalesce(F.last(fixed, ignorenulls=True).over(so_far), F.lit(0)) + F.col("flips")
+    return (
+        blocks.drop("content")
+        .withColumn("flips", flips)
+        .withColumn("is_open", flips_since_fixed.bitwiseAND(1) == 1)
+        .withColumn("is_continued", F.lag("is_open", default=False).over(so_far))
+        .withColumn("begins_a_record", F.expr("NOT is_continued OR continued_bytes IS NOT NULL"))
+        .select(
+            *_PLACE,
+            "is_continued",
+            "begins_a_record",
+            F.expr(f"if(is_continued, coalesce(continued_bytes, {2**31 - 1}), 0) AS foreign_bytes"),
+            F.count_if("begins_a_record").over(so_far).alias("piece"),
+            F.first("header", ignorenulls=True).over(so_far).alias("header"),
+            F.last("is_open").over(whole_file).alias("is_cut_off"),
+        )
+    )

@@ -13,7 +13,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from hearthmill.errors import InputError
-from hearthmill.plans import ingestion
 from hearthmill.queries import duckdb_sql, files
 from hearthmill.schema import CELL_COLUMNS
 from hearthmill.sources import downloads
@@ -115,12 +114,11 @@ def test_further_columns_tell_records_apart_whatever_their_name(spark, small_fol
     assert_same_rows(listings.collect(), [*[(number, "a.csv", "odd") for number in (1, 2, 3)], (4, "b.csv", "odd")])
 
 
-def test_jobs_stop_when_there_is_nothing_to_read(rows_of, output):
+def test_jobs_stop_when_there_is_nothing_to_read(spark, small_folder):
     with pytest.raises(InputError, match="no files"):
-        ingestion.inspect_files(rows_of("download_files", []), output)
+        files.inspect_downloads(spark, small_folder(download_files=[]))
     with pytest.raises(InputError, match="no CSV file"):
-        notes = rows_of("download_files", [version(1, "notes.md", b"")])
-        ingestion.unify_files(notes, rows_of("dataset_labels", []), output)
+        files.unify_downloaded_listings(spark, small_folder(download_files=[version(1, "notes.md", b"")]))
 
 
 @pytest.fixture(scope="module")
