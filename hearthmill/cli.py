@@ -127,7 +127,8 @@ def cluster(call: Call) -> DataFrame:
 def similar(call: Call) -> DataFrame:
     """In the feature table: find the listings most like one listing or a text."""
     request = (1, call.options.record_id, call.options.query_text, call.options.top_k)
-    result = search.search(call.features(), local_table(call.spark, [request], SCHEMAS["search_requests"]))
+    requests = local_table(call.spark, [request], SCHEMAS["search_requests"])
+    result = search.search(call.features(), requests, [*search.SHOWN_COLUMNS, "text"])
     problem = result.unanswerable.first()
     if problem is not None:
         raise InputError(f"The search has no answer: {problem.reason.replace('_', ' ')}.")
@@ -135,9 +136,10 @@ def similar(call: Call) -> DataFrame:
 
 
 def rebuild(call: Call) -> DataFrame:
-    """Run every stage from a download folder on, reusing the stages that an earlier run finished."""
+    """Run every stage from a download folder on, reusing those that were finished for the same files."""
     chain = stages.all_stages(call.exports(), call.labels(), call.amenities(), call.hints())
-    finished = stages.run_stages(chain, call.output(), call.options.until, call.options.redo)
+    version = download_folder.exports_version(call.spark, call.options.input)
+    finished = stages.run_stages(chain, call.output(), call.options.until, call.options.redo, version)
     return stages.stored_tables([stage for stage in chain if stage.name in finished], call.output())
 
 

@@ -1,5 +1,6 @@
-"""Row numbers and per-group leaders without sorting a table or a group in one task."""
+"""Row numbers, per-group leaders and repeatable layouts, without sorting a table or a group in one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -53,3 +54,13 @@ def top_lists(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     """One row per group, in which the column `item` is an array of its first `limit` values in order."""
     ranked = top_per_group(rows, keys, order, limit, "_rank")
     return ranked.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_rank", item)))[item].alias(item))
+
+
+def in_stable_layout(rows: DataFrame, row_count: int, fits_at_once: int) -> DataFrame:
+    """Partition and order listings by id alone, since MLlib draws its samples by position.
+
+    Every partition sends a full set of statistics in every pass. So larger inputs get larger
+    partitions, and so do fits that run side by side and keep the executors busy together.
+    """
+    partitions = max(math.ceil(math.sqrt(row_count / (1000 * fits_at_once))), math.ceil(row_count / 1_000_000), 2)
+    return rows.repartition(partitions, "record_id").sortWithinPartitions("record_id")

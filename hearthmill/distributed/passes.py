@@ -33,27 +33,27 @@ def matrix_passes(rows: DataFrame, to_blocks: Callable[[pa.RecordBatch], Iterabl
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in to_blocks(batch):
-                yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
+            yield pa.record_batch({"blocks": [cloudpickle.dumps(list(to_blocks(batch)))]})
 
-    blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-    partitions = blocks.persist(StorageLevel.MEMORY_AND_DISK).getNumPartitions()
+    bundles = rows.mapInArrow(pack, "blocks binary").rdd.map(lambda row: pickle.loads(row.blocks))
+    partitions = bundles.persist(StorageLevel.MEMORY_AND_DISK).getNumPartitions()
     depth = max(1, math.ceil(math.log(max(partitions, 1), _FAN_IN)))
 
     def total(contribution: Callable[[Any, Any], Sums], argument: Any) -> Sums:
-        shared = blocks.context.broadcast(argument)
+        shared = bundles.context.broadcast(argument)
+
+        def partial_sums(own: Iterator[list]) -> list[Sums]:
+            return [reduce(_add, (contribution(block, shared.value) for bundle in own for block in bundle), {})]
+
         try:
-            partial = blocks.mapPartitions(
-                lambda own: [reduce(_add, (contribution(block, shared.value) for block in own), {})]
-            )
-            return partial.treeReduce(_add, depth) if partitions else {}
+            return bundles.mapPartitions(partial_sums).treeReduce(_add, depth) if partitions else {}
         finally:
             shared.destroy()
 
     try:
         yield total
     finally:
-        blocks.unpersist()
+        bundles.unpersist()
 
 
 def _add(sums: Sums, more: Sums) -> Sums:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthmill.distributed.lookups import join_lookup
 
-# The share of listings that is kept out of a fit in order to judge it.
+# The share of listings that is kept out of a fit in order to test it.
 HOLDOUT_SHARE = 0.2
 
 

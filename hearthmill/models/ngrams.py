@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hearthmill.models.sparse import SparseRows
+from hearthmill.distributed.sparse import SparseRows
 
 CHAR_GRAM_SIZES = (3, 4, 5)
 # Texts are counted in portions of about this many bytes, which bounds a task's working memory.

@@ -38,6 +38,12 @@ def read_csv_exports(
     return _as_files(files)
 
 
+def exports_version(spark: SparkSession, folder: str) -> str:
+    """A value that changes whenever a CSV file is added, replaced or removed. No content is read."""
+    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return str(_scan(spark, folder, "*.csv").agg(combined).first()[0])
+
+
 def _scan(spark: SparkSession, folder: str, names: str) -> DataFrame:
     return spark.read.load(require_path(spark, folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
 

@@ -51,6 +51,24 @@ def test_a_crash_and_a_redelivery_change_nothing(spark, data_root, tmp_path, nam
     assert_same_table(catch_up().toArrow(), duckdb_over(inputs.folder).sql(duckdb_sql(name)).to_arrow_table())
 
 
+def test_a_running_stream_keeps_its_state_on_disk_and_leaves_the_session_alone(spark, rows_of, data_root, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    settings = spark.conf.getAll
+    stream = read_feed(spark, str(feed), "raw_listings")
+    job = lines.clean_listings(stream, rows_of("dataset_labels", []), str(tmp_path / "job"))
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        pq.write_table(pq.read_table(data_root / "sf0.001" / "raw_listings.parquet")[:1], tmp_path / "line.parquet")
+        (feed / "line.parquet").hardlink_to(tmp_path / "line.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert job.table().count() == 1 and spark.conf.getAll == settings
+    assert "RocksDB" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
+
+
 def test_a_newer_version_replaces_a_file_and_an_older_one_does_not(spark, rows_of, tmp_path):
     feed, folder = tmp_path / "feed", tmp_path / "job"
     feed.mkdir()
