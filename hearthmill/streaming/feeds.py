@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmill.distributed.scratch import scratch_path
+from hearthmill.sources import filesystem
 from hearthmill.sources.catalog import SCHEMAS, Catalog
 
 
@@ -18,12 +19,14 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 def backfill(catalog: Catalog, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches. It is copied only if it has fewer files than that."""
-    stored, folder = catalog.table(table), catalog.path(table)
+    spark, stored, folder = catalog.spark, catalog.table(table), catalog.path(table)
     files = len(stored.inputFiles())
     if files < batches:
-        folder, files = scratch_path(catalog.spark, table), batches
+        megabytes = math.ceil(filesystem.size_in_bytes(spark, folder) / 2**20)
+        tasks_per_batch = max(1, min(megabytes, spark.sparkContext.defaultParallelism))
+        folder, files = scratch_path(spark, table), batches * tasks_per_batch
         stored.repartition(files).write.parquet(folder)
-    return read_feed(catalog.spark, folder, table, math.ceil(files / batches))
+    return read_feed(spark, folder, table, math.ceil(files / batches))
 
 
 def once_each(stream: DataFrame, key: str) -> DataFrame:
