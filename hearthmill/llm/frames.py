@@ -1,7 +1,7 @@
 """DataFrame and Column helpers that the corpus operators share. None of them runs Python on an executor."""
 
 import string
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +32,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
-def packed(rows: DataFrame, **working: Column) -> DataFrame:
+def packed(rows: DataFrame, keep: Sequence[str] = ("*",), /, **working: Column) -> DataFrame:
     """The caller's columns in one struct, `row`, where their names cannot clash with the working columns."""
-    return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in working.items()])
+    return rows.select(F.struct(*keep).alias("row"), *[column.alias(name) for name, column in working.items()])
 
 
 def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:

@@ -29,20 +29,23 @@ def schedules_in_turn(documents: DataFrame, schedules: Sequence[Sequence[float]]
     return sources.select("source", choices[(F.col("turn") % len(schedules)).cast("int")].alias("schedule"))
 
 
-def plan_mix(documents: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 3) -> DataFrame:
+def plan_mix(
+    documents: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 3, keep: Sequence[str] = ("*",)
+) -> DataFrame:
     """Add to each document its `size` in words, its `source_size` and source's `target`, `positions` and `taken`.
 
     `schedules` has one row per `source` with its `schedule`. The targets share `budget` times all words by
     weight, but stop at `max_epochs` times a source's size; the excess goes to the others, again by weight.
     `positions` says after how many words of training the document is read, once for each time, and `taken` is
     the words that this makes. Documents stay whole, so a source misses its target by half a document at most.
+    Only the columns in `keep` are shuffled and returned.
 
     Null is a source like any other. Documents without words, and those of a source without a schedule, are not
     taken. Repeated rows are separate documents. The result depends on neither partitioning nor row order.
     """
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # In a struct, null sources are equal. Buckets are ranges of the queue, which spread a hot source over tasks.
-    rows = packed(documents, key=F.struct("source"), size=word_count("text"), lot=draw("mix", "doc_id", "text"))
+    rows = packed(documents, keep, key=F.struct("source"), size=word_count("text"), lot=draw("mix", "doc_id", "text"))
     rows = rows.withColumn("bucket", F.floor(F.col("lot") * buckets))
     bucket_sizes = stored(rows.groupBy("key", "bucket").agg(F.sum("size").alias("size")), "queue-buckets")
     sources = _with_targets(bucket_sizes, schedules, budget, max_epochs)

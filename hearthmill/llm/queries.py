@@ -20,6 +20,24 @@ URL_RULES = (
     url_filter.Rule("net", "/es/", "block"),
     url_filter.Rule("net", "/fr/", "block"),
 )
+# For DuckDB: the part of `url_verdicts` that the rules decide.
+URL_RULINGS_SQL = """
+    WITH rules(host, path, verdict) AS (
+        VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+               ('net', '/es/', 'block'), ('net', '/fr/', 'block')
+    ), located AS (
+        SELECT page_id, regexp_extract(coalesce(url, ''), '://([^?#]*)', 1) AS location FROM pages
+    ), urls AS (
+        SELECT page_id,
+               translate(split_part(location, '/', 1),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+               regexp_replace(location, '^[^/]*', '') AS path
+        FROM located
+    )
+    SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, verdict
+    FROM urls LEFT JOIN rules ON suffix('.' || urls.host, '.' || rules.host) AND prefix(urls.path, rules.path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rules.host || rules.path) DESC) = 1
+"""
 # Overall weights of 5, 2 and 1: the heavy sources fade as training goes on, and the light ones are phased in.
 CURRICULUM = ((7, 5, 3), (2, 2, 2), (0, 1, 2))
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -58,7 +76,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document, in the order in which training first reads them."""
     documents = table(spark, folder, "documents")
-    plan = mixing.plan_mix(documents, mixing.schedules_in_turn(documents, CURRICULUM))
+    plan = mixing.plan_mix(documents, mixing.schedules_in_turn(documents, CURRICULUM), keep=["doc_id", "source"])
     first_position = F.get("positions", 0).alias("first_position")
     report = plan.select("doc_id", "size", "source_size", "target", "taken", "source", first_position)
     return report.orderBy(F.asc_nulls_last("first_position"), "doc_id")
