@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,15 @@ from hearthmill.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a one-machine session may leave it unset."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise InputError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write.")
 
@@ -40,4 +43,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.as_pattern(path))
+    table = rows.sparkSession.read.schema(rows.schema).parquet(filesystem.as_pattern(path))
+    _table_paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        filesystem.remove_temporary(table.sparkSession, _table_paths.pop(table))

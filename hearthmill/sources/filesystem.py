@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -61,4 +63,13 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _temporary_folders.add(path)
     return path
+
+
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove one entry of a folder that `make_temporary_folder` made in this run. Any other path is refused."""
+    if path.rpartition("/")[0] not in _temporary_folders:
+        raise ValueError(f"{path} is not a temporary file of this run.")
+    system, location = _locate(spark, path)
+    system.delete(location, True)
