@@ -11,6 +11,8 @@ from hearthmill.llm.batches import code_points, ranges
 
 # An automaton's states for one number of edits are the bits of one 64-bit number.
 MAX_WORD_LENGTH = 62
+# At the end of a term, this stands for any ending.
+STEM_MARK = "-"
 
 _STATES_AT_ONCE = 1 << 19
 
@@ -33,6 +35,7 @@ class LexiconTrie:
         self.alphabet, self.symbol = np.unique([0, *(ord(node[-1]) for node in nodes[1:])], return_inverse=True)
         self.children = np.bincount([number[node[:-1]] for node in nodes[1:]], minlength=len(nodes))
         self.first_child = 1 + np.cumsum(self.children) - self.children
+        self.is_ending = np.isin(nodes, [term for term in terms if term.endswith(STEM_MARK)]) & (self.children == 0)
         self.widest_level = np.bincount([len(node) for node in nodes]).max()
 
         self.tolerance = np.array(tolerances, np.int64)
@@ -44,7 +47,9 @@ class LexiconTrie:
             path = [number[term[:length]] for length in range(len(term) + 1)]
             self.term[path[-1]] = index
             self.edits_below[path] = np.maximum(self.edits_below[path], edits)
-            self.lengths_below[path] |= (2 << len(term) + edits) - (1 << max(len(term) - edits, 0))
+            is_stem = bool(self.is_ending[path[-1]])
+            longest = MAX_WORD_LENGTH if is_stem else len(term) + edits
+            self.lengths_below[path] |= (2 << longest) - (1 << max(len(term) - is_stem - edits, 0))
 
     def matches(self, words: pa.Array) -> Matches:
         """Every pair of a word and a term whose Levenshtein distance the term tolerates."""
@@ -84,6 +89,10 @@ class LexiconTrie:
             states = [before[0] << 1 & equal]
             for fewer, same in zip(before, before[1:]):
                 states.append(same << 1 & equal | fewer | (fewer | states[-1]) << 1)
+            # An ending reads the rest of the word for free: it sets all bits from the lowest that was set.
+            endings = np.flatnonzero(self.is_ending[node])
+            for state, last in zip(states, before):
+                state[endings] = -(last[endings] & -last[endings])
 
             alive = np.flatnonzero(np.stack(states)[self.edits_below[node], np.arange(len(node))])
             word, node, states = word[alive], node[alive], [state[alive] for state in states]

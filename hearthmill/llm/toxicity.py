@@ -11,14 +11,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmill.distributed.ordering import top_per_group
 from hearthmill.llm.batches import Tokens, in_chunks, ranges, run_starts, tokenize
 from hearthmill.llm.examples import labelled_texts
 from hearthmill.llm.frames import stored, valid_text, with_fields
-from hearthmill.llm.levenshtein import MAX_WORD_LENGTH, LexiconTrie
+from hearthmill.llm.levenshtein import MAX_WORD_LENGTH, STEM_MARK, LexiconTrie
 
 # Second-person words and words that report speech, in English, German, French and Spanish.
 ADDRESSING_WORDS = (
@@ -38,6 +37,9 @@ _SHARE_PER_EDIT = 0.8
 
 _STANDARD_ERRORS = 2.5
 _TERMS_PER_TEXT = 3
+_MIN_LEADERS = 3
+_STEM_LENGTHS = range(4, 10)
+_MIN_WORDS_PER_STEM = 3
 _CHUNK_BYTES = 4 << 20
 
 # Symbols that stand in for letters belong to a word, unless they are at its edge.
@@ -50,14 +52,16 @@ _RESULT = "toxicity_score double, toxic_terms array<string>"
 class ToxicityModel:
     """Terms with weights from 0 to 1, and the ordinary words that merely look like one of them.
 
-    Terms tolerate one edit from four characters on, and two from nine. Ordinary words are never hits, and the
-    more of them lie near a term, the less an unknown word near it counts, unless it is disguised by non-letters.
+    Words tolerate one edit from four characters on, and two from nine. A stem, such as "dimwit-", takes any
+    ending but no edit. Ordinary words are never hits, and the more of them lie near a term, the less an unknown
+    word near it counts, unless it is disguised by non-letters.
     """
 
     def __init__(self, lexicon: Mapping[str, float], ordinary_words: Collection[str] = ()):
         self.terms = [term.lower() for term in lexicon]
         self.weights = np.array(list(lexicon.values()), float)
-        self.trie = LexiconTrie(self.terms, [(len(term) >= 4) + (len(term) >= 9) for term in self.terms])
+        edits = [0 if term.endswith(STEM_MARK) else (len(term) >= 4) + (len(term) >= 9) for term in self.terms]
+        self.trie = LexiconTrie(self.terms, edits)
         self.ordinary_words = pa.array(sorted(set(ordinary_words) - set(self.terms)), pa.string())
         self.lookalikes = np.bincount(self.trie.matches(self.ordinary_words).term, minlength=len(self.terms))
 
@@ -113,9 +117,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn a lexicon from at most `max_examples` labelled documents; `labels` has `doc_id` and `label`, 1 for toxic.
 
-    A word's weight is how much likelier it makes toxicity, at a cautious estimate. A word becomes a term only
-    if it is among the weightiest of some toxic text, which leaves out words that merely keep bad company. The
-    other two bounds are the size of the model. Without toxic examples the lexicon is empty.
+    The weight of a word, or of a stem that several words share, is how much likelier it makes toxicity, at a
+    cautious estimate. The other two bounds are the size of the model. Without toxic examples the lexicon is empty.
     """
     examples = labelled_texts(documents, labels, max_examples).select("text", (F.col("label") >= 0.5).alias("toxic"))
     base_rate = examples.agg(F.count_if("toxic") / (F.count("*") + 1)).first()[0]
@@ -125,13 +128,10 @@ def fit_toxicity_model(
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")),
         "word-counts",
     )
-    weight = (_wilson_lower_bound(F.col("toxic"), F.col("texts")) - base_rate) / (1 - base_rate)
-    candidates = counts.where("toxic > 1 AND 2 * toxic > texts").select("word", weight.alias("weight"))
     used = examples.where("toxic").select(F.xxhash64("text").alias("example"), "text")
-    in_texts = used.mapInArrow(_words_by_example, "example bigint, word string").join(candidates, "word")
-    by_weight = [F.desc("weight"), "word"]
-    chosen = top_per_group(in_texts.where("weight > 0"), ["example"], by_weight, _TERMS_PER_TEXT, "rank")
-    lexicon = dict(chosen.select("word", "weight").distinct().orderBy(*by_weight).limit(max_terms).collect())
+    in_texts = used.mapInArrow(_words_by_example, "example bigint, word string")
+    terms = _telling_terms(in_texts.join(_candidates(counts, base_rate), "word"))
+    lexicon = dict(terms.orderBy(F.desc("weight"), "term").limit(max_terms).collect())
 
     clean = counts.select("word", (F.col("texts") - F.col("toxic")).alias("clean")).where("2 * clean >= texts")
     near = clean.mapInArrow(partial(_near_terms, ToxicityModel(lexicon).trie), clean.schema)
@@ -139,6 +139,40 @@ def fit_toxicity_model(
     return ToxicityModel(lexicon, [row.word for row in ordinary])
 
 
+def _candidates(counts: DataFrame, base_rate: float) -> DataFrame:
+    """For each word that points to toxicity, its `best` term, itself or a stem, and its `own` term if it has one."""
+    stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in _STEM_LENGTHS]
+    short = counts.where(F.length("word") <= MAX_WORD_LENGTH - 2)
+    forms = short.withColumn("term", F.explode(F.array("word", *stems))).where("term IS NOT NULL")
+    totals = forms.groupBy("term").agg(
+        F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") > 0).alias("words")
+    )
+    weight = (_wilson_lower_bound(F.col("toxic"), F.col("texts")) - base_rate) / (1 - base_rate)
+    is_supported = ~F.col("term").endswith(STEM_MARK) | (F.col("words") >= _MIN_WORDS_PER_STEM)
+    weighted = totals.where("toxic > 1 AND 2 * toxic > texts").where(is_supported).select("term", weight.alias("weight"))
+    entry = F.struct("weight", "term")
+    return (
+        forms.where("toxic > 0")
+        .join(stored(weighted.where("weight > 0"), "candidate-terms"), "term")
+        .groupBy("word")
+        .agg(F.max(entry).alias("best"), F.max(F.when(F.col("term") == F.col("word"), entry)).alias("own"))
+    )
+
+
+def _telling_terms(hits: DataFrame) -> DataFrame:
+    """The terms that lead some toxic text by weight, or are among the first behind several different leaders.
+
+    That leaves out words which merely keep bad company, such as the rare words of an often copied toxic page.
+    """
+    by_weight = Window.partitionBy("example").orderBy(F.desc("best"))
+    ranked = hits.withColumns({"rank": F.dense_rank().over(by_weight), "leader": F.first("best.term").over(by_weight)})
+    foremost = stored(ranked.where(F.col("rank") <= _TERMS_PER_TEXT).drop("example").distinct(), "foremost-terms")
+    is_telling = (F.min("rank") == 1) | (F.countDistinct("leader") >= _MIN_LEADERS)
+    telling = foremost.groupBy("best").agg(is_telling.alias("is_telling")).where("is_telling")
+    both = foremost.join(telling, "best").select(F.inline(F.array_compact(F.array("best", "own"))))
+    return both.select("term", "weight").distinct()
+
+
 def _words(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased words in distinct tokens, and the token of each. Most tokens are one word as they stand."""
     trimmed = pc.utf8_trim(pc.utf8_lower(vocabulary), ".,;:?*!$@")
