@@ -12,69 +12,107 @@ MAX_RULES = 20_000
 AMENITY_TABLE_TYPES = {"phrase": "string", "amenity": "string", "whole_word": "boolean"}
 HINT_TABLE_TYPES = {"rule_no": "bigint", "target": "string", "phrase": "string", "token": "string"}
 
-# The default phrases of each amenity. A final '*' lets the last word go on, as in 'walk-in closets'.
-_AMENITY_PHRASES = {
-    "has_fireplace": ("fireplace",),
-    "has_granite": ("granite",),
-    "has_stainless_steel": ("stainless steel",),
-    "has_hardwood": ("hardwood",),
-    "has_quartz": ("quartz",),
-    "has_walk_in_closet": ("walk-in closet*", "walk in closet*"),
-    "has_finished_basement": ("finished basement*", "walk-out basement*", "walkout basement*"),
-    "has_lake_access": ("lake access*", "lakefront*", "lake view*", "waterfront*"),
-    "has_pool": ("pool", "in-ground pool*", "inground pool*"),
-    "has_garage": ("garage",),
-    "has_deck": ("deck",),
-    "has_patio": ("patio",),
-    "has_fenced_yard": ("fenced yard*", "fully fenced*", "fenced in yard*"),
-    "has_acreage": ("acre", "acres", "acreage"),
-    "has_new_construction": ("new construction*", "brand-new*", "brand new*", "to be built*", "new build*"),
-    "has_investor_angle": ("investor", "investment opportunity*", "flip", "flipper"),
-    "has_fixer_upper_angle": ("fixer", "needs work", "handyman", "tlc", "as is"),
-    "has_hoa": ("hoa", "homeowners association"),
-    "has_views": ("view", "views", "mountain view*", "sweeping view*", "scenic view*"),
-    "has_updated_kitchen": ("updated kitchen*", "remodeled kitchen*", "renovated kitchen*"),
-    "has_open_floor_plan": ("open floor plan*", "open-concept*", "open concept*"),
-    "has_primary_suite": ("primary suite*", "owner's suite*", "owners suite*", "ensuite*", "en suite*"),
-}
-
-# The default hints of each target: phrase and token.
-_HINT_PHRASES = {
-    "beds": {
-        "primary suite": "hint_primary_suite", "guest room": "hint_guest_room", "office": "hint_office",
-        "bonus room": "hint_bonus_room", "bunk room": "hint_bunk_room",
-    },
-    "baths": {
-        "half bath": "hint_half_bath", "powder room": "hint_powder_room", "ensuite": "hint_ensuite",
-        "en suite": "hint_ensuite", "jack and jill": "hint_jack_jill", "full bath": "hint_full_bath",
-    },
-    "sqft": {
-        "open floor plan": "hint_open_floor_plan", "spacious": "hint_spacious", "large": "hint_large",
-        "expansive": "hint_expansive", "cozy": "hint_cozy", "acre": "hint_acreage",
-    },
-    "garage": {
-        "attached garage": "hint_attached_garage", "detached garage": "hint_detached_garage",
-        "workshop": "hint_workshop", "barn": "hint_barn", "carport": "hint_carport",
-    },
-    "stories": {
-        "main level": "hint_main_level", "upper level": "hint_upper_level", "walkout basement": "hint_walkout",
-        "split level": "hint_split_level", "loft": "hint_loft",
-    },
-    "year_built": {
-        "antique": "hint_antique", "historic": "hint_historic", "colonial": "hint_colonial",
-        "mid-century": "hint_midcentury", "mid century": "hint_midcentury", "craftsman": "hint_craftsman",
-        "new construction": "hint_new_construction", "brand new": "hint_brand_new",
-        "to be built": "hint_to_be_built", "fully renovated": "hint_fully_renovated",
-    },
-}
-
-DEFAULT_AMENITY_RULES = tuple(
-    AmenityRule(phrase.removesuffix("*"), amenity, whole_word=not phrase.endswith("*"))
-    for amenity, own_phrases in _AMENITY_PHRASES.items()
-    for phrase in own_phrases
+# The phrases that mark each amenity, and whether the phrase must end where a word ends.
+DEFAULT_AMENITY_RULES = (
+    AmenityRule("fireplace", "has_fireplace", whole_word=True),
+    AmenityRule("granite", "has_granite", whole_word=True),
+    AmenityRule("stainless steel", "has_stainless_steel", whole_word=True),
+    AmenityRule("hardwood", "has_hardwood", whole_word=True),
+    AmenityRule("quartz", "has_quartz", whole_word=True),
+    AmenityRule("walk-in closet", "has_walk_in_closet", whole_word=False),
+    AmenityRule("walk in closet", "has_walk_in_closet", whole_word=False),
+    AmenityRule("finished basement", "has_finished_basement", whole_word=False),
+    AmenityRule("walk-out basement", "has_finished_basement", whole_word=False),
+    AmenityRule("walkout basement", "has_finished_basement", whole_word=False),
+    AmenityRule("lake access", "has_lake_access", whole_word=False),
+    AmenityRule("lakefront", "has_lake_access", whole_word=False),
+    AmenityRule("lake view", "has_lake_access", whole_word=False),
+    AmenityRule("waterfront", "has_lake_access", whole_word=False),
+    AmenityRule("pool", "has_pool", whole_word=True),
+    AmenityRule("in-ground pool", "has_pool", whole_word=False),
+    AmenityRule("inground pool", "has_pool", whole_word=False),
+    AmenityRule("garage", "has_garage", whole_word=True),
+    AmenityRule("deck", "has_deck", whole_word=True),
+    AmenityRule("patio", "has_patio", whole_word=True),
+    AmenityRule("fenced yard", "has_fenced_yard", whole_word=False),
+    AmenityRule("fully fenced", "has_fenced_yard", whole_word=False),
+    AmenityRule("fenced in yard", "has_fenced_yard", whole_word=False),
+    AmenityRule("acre", "has_acreage", whole_word=True),
+    AmenityRule("acres", "has_acreage", whole_word=True),
+    AmenityRule("acreage", "has_acreage", whole_word=True),
+    AmenityRule("new construction", "has_new_construction", whole_word=False),
+    AmenityRule("brand-new", "has_new_construction", whole_word=False),
+    AmenityRule("brand new", "has_new_construction", whole_word=False),
+    AmenityRule("to be built", "has_new_construction", whole_word=False),
+    AmenityRule("new build", "has_new_construction", whole_word=False),
+    AmenityRule("investor", "has_investor_angle", whole_word=True),
+    AmenityRule("investment opportunity", "has_investor_angle", whole_word=False),
+    AmenityRule("flip", "has_investor_angle", whole_word=True),
+    AmenityRule("flipper", "has_investor_angle", whole_word=True),
+    AmenityRule("fixer", "has_fixer_upper_angle", whole_word=True),
+    AmenityRule("needs work", "has_fixer_upper_angle", whole_word=True),
+    AmenityRule("handyman", "has_fixer_upper_angle", whole_word=True),
+    AmenityRule("tlc", "has_fixer_upper_angle", whole_word=True),
+    AmenityRule("as is", "has_fixer_upper_angle", whole_word=True),
+    AmenityRule("hoa", "has_hoa", whole_word=True),
+    AmenityRule("homeowners association", "has_hoa", whole_word=True),
+    AmenityRule("view", "has_views", whole_word=True),
+    AmenityRule("views", "has_views", whole_word=True),
+    AmenityRule("mountain view", "has_views", whole_word=False),
+    AmenityRule("sweeping view", "has_views", whole_word=False),
+    AmenityRule("scenic view", "has_views", whole_word=False),
+    AmenityRule("updated kitchen", "has_updated_kitchen", whole_word=False),
+    AmenityRule("remodeled kitchen", "has_updated_kitchen", whole_word=False),
+    AmenityRule("renovated kitchen", "has_updated_kitchen", whole_word=False),
+    AmenityRule("open floor plan", "has_open_floor_plan", whole_word=False),
+    AmenityRule("open-concept", "has_open_floor_plan", whole_word=False),
+    AmenityRule("open concept", "has_open_floor_plan", whole_word=False),
+    AmenityRule("primary suite", "has_primary_suite", whole_word=False),
+    AmenityRule("owner's suite", "has_primary_suite", whole_word=False),
+    AmenityRule("owners suite", "has_primary_suite", whole_word=False),
+    AmenityRule("ensuite", "has_primary_suite", whole_word=False),
+    AmenityRule("en suite", "has_primary_suite", whole_word=False),
 )
-DEFAULT_HINT_RULES = tuple(
-    HintRule(target, phrase, token) for target, hints in _HINT_PHRASES.items() for phrase, token in hints.items()
+
+# The phrases that add a hint token to a target's model text.
+DEFAULT_HINT_RULES = (
+    HintRule("beds", "primary suite", "hint_primary_suite"),
+    HintRule("beds", "guest room", "hint_guest_room"),
+    HintRule("beds", "office", "hint_office"),
+    HintRule("beds", "bonus room", "hint_bonus_room"),
+    HintRule("beds", "bunk room", "hint_bunk_room"),
+    HintRule("baths", "half bath", "hint_half_bath"),
+    HintRule("baths", "powder room", "hint_powder_room"),
+    HintRule("baths", "ensuite", "hint_ensuite"),
+    HintRule("baths", "en suite", "hint_ensuite"),
+    HintRule("baths", "jack and jill", "hint_jack_jill"),
+    HintRule("baths", "full bath", "hint_full_bath"),
+    HintRule("sqft", "open floor plan", "hint_open_floor_plan"),
+    HintRule("sqft", "spacious", "hint_spacious"),
+    HintRule("sqft", "large", "hint_large"),
+    HintRule("sqft", "expansive", "hint_expansive"),
+    HintRule("sqft", "cozy", "hint_cozy"),
+    HintRule("sqft", "acre", "hint_acreage"),
+    HintRule("garage", "attached garage", "hint_attached_garage"),
+    HintRule("garage", "detached garage", "hint_detached_garage"),
+    HintRule("garage", "workshop", "hint_workshop"),
+    HintRule("garage", "barn", "hint_barn"),
+    HintRule("garage", "carport", "hint_carport"),
+    HintRule("stories", "main level", "hint_main_level"),
+    HintRule("stories", "upper level", "hint_upper_level"),
+    HintRule("stories", "walkout basement", "hint_walkout"),
+    HintRule("stories", "split level", "hint_split_level"),
+    HintRule("stories", "loft", "hint_loft"),
+    HintRule("year_built", "antique", "hint_antique"),
+    HintRule("year_built", "historic", "hint_historic"),
+    HintRule("year_built", "colonial", "hint_colonial"),
+    HintRule("year_built", "mid-century", "hint_midcentury"),
+    HintRule("year_built", "mid century", "hint_midcentury"),
+    HintRule("year_built", "craftsman", "hint_craftsman"),
+    HintRule("year_built", "new construction", "hint_new_construction"),
+    HintRule("year_built", "brand new", "hint_brand_new"),
+    HintRule("year_built", "to be built", "hint_to_be_built"),
+    HintRule("year_built", "fully renovated", "hint_fully_renovated"),
 )
 
 
