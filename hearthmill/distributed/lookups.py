@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,7 @@ from hearthmill.errors import InputError
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 64
+_SALTED_KEYS = 1000
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -36,11 +37,18 @@ def join_lookup(
     """Inner or left join of a large, possibly skewed table with a much smaller one.
 
     The lookup is measured first. If it is small it is broadcast and `rows` is not shuffled at all.
-    Otherwise it is repeated once per salt, which spreads the rows of a hot key over that many tasks.
+    Otherwise the rows of the commonest keys are spread over several tasks, and only their entries are repeated.
     """
     head = lookup.limit(max_rows + 1).toArrow()
     if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    commonest = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    salts = commonest.select(*on, F.least("count", F.lit(SALTS)).cast("int").alias("_salts"))
+    hot = F.broadcast(rows.sparkSession.createDataFrame(salts.toArrow(), salts.schema))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(hot, list(on), "left").fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(rows, F.spark_partition_id() % F.col("_salts"))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -15,8 +15,11 @@ from hearthmill.schema import AMENITY_FLAGS
 
 def with_counters(listings: DataFrame, rules: Sequence[AmenityRule]) -> DataFrame:
     """Add the tidy text forms, the array amenities and the five counters."""
-    tagged = with_tidy_text(listings).withColumn("amenities", mentioned_amenities("text_clean", rules))
-    return tagged.withColumns(quality.text_counters())
+    return _counted(with_tidy_text(listings), rules)
+
+
+def _counted(tidy: DataFrame, rules: Sequence[AmenityRule]) -> DataFrame:
+    return tidy.withColumn("amenities", mentioned_amenities("text_clean", rules)).withColumns(quality.text_counters())
 
 
 def with_quality(listings: DataFrame, rules: Sequence[AmenityRule]) -> DataFrame:
@@ -25,9 +28,9 @@ def with_quality(listings: DataFrame, rules: Sequence[AmenityRule]) -> DataFrame
     A repeated-text flag that the listings bring along is kept, because cleaning set it while the
     duplicates were still there. Otherwise it is worked out from the listings at hand.
     """
-    counted = with_counters(listings, rules)
-    flagged = counted if REPEATED_TEXT in listings.columns else flag_repeated_texts(counted)
-    return flagged.withColumn("quality_score", quality.quality_score()).withColumns({
+    tidy = with_tidy_text(listings)
+    flagged = tidy if REPEATED_TEXT in listings.columns else flag_repeated_texts(tidy)
+    return _counted(flagged, rules).withColumn("quality_score", quality.quality_score()).withColumns({
         "quality_label": quality.quality_label(),
         "is_quality_filtered_text": F.col("quality_score") >= quality.USABLE_FROM,
     })
