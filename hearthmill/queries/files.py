@@ -14,8 +14,8 @@ from hearthmill.sources import downloads
 
 def inspect_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every fetched file version with its size, format, status, number of records and column names."""
-    inventory = ingestion.inspect_files(Inputs(spark, folder).spread("download_files"), OutputFolder.temporary(spark))
-    return inventory.drop("preview", "reason")
+    described = downloads.describe_files(Inputs(spark, folder).spread("download_files"))
+    return ingestion.store_inventory(described, OutputFolder.temporary(spark)).drop("preview", "reason")
 
 
 def download_previews(spark: SparkSession, folder: str) -> DataFrame:

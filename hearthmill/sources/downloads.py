@@ -1,7 +1,7 @@
 """Downloaded export files as DataFrames: their versions, their shapes and their records.
 
 A table of files has one row per fetched version: file_id, source_dataset (the folder),
-source_file, fetched_at and file_bytes. Tables from `download_folder` may have size_bytes and piece too.
+source_file, fetched_at and file_bytes. Those of `download_folder` have one version, which may come in pieces.
 """
 
 import logging
@@ -10,10 +10,12 @@ from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hearthmill.distributed.lookups import join_lookup
+from hearthmill.distributed.ordering import top_lists
 from hearthmill.distributed.scratch import materialize
 from hearthmill.schema import CELL_COLUMNS, FILE_KEY
 from hearthmill.sources.file_formats import CONTENT_ERRORS, FORMATS, delimited_records, describe_error, file_shape
@@ -24,8 +26,6 @@ log = logging.getLogger(__name__)
 CELL_HEADERS = {column: column for column in CELL_COLUMNS} | {"list_price": "listPrice"}
 
 _RECORDS_PER_BATCH = 10_000
-# More records than the bytes of one row can hold.
-_ROWS_PER_PIECE = 1 << 31
 _LOGGED_FILES = 20
 
 _IDENTITY = {"file_id": pa.int64(), "source_dataset": pa.string(), "source_file": pa.string()}
@@ -53,6 +53,12 @@ class ParsedFiles(NamedTuple):
     unreadable: DataFrame
 
 
+def format_of(name: str) -> Column:
+    """The format that a file name's suffix stands for, or null."""
+    suffix = F.lower(F.regexp_extract(name, r"\.([^.]*)\z", 1))
+    return F.when(suffix.isin(*FORMATS), suffix)
+
+
 def csv_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("source_file").endswith(".csv"))
 
@@ -70,13 +76,12 @@ def current_csv_files(files: DataFrame) -> DataFrame:
 
 def describe_files(files: DataFrame, preview_rows: int = 3) -> DataFrame:
     """Each file's size, format and status, with its shape and first records, or why it cannot be read."""
+    identity, schema = _with_piece(files, _SHAPE)
 
     def findings(file: dict) -> dict:
         content = file.pop("file_bytes")
         if file["file_format"] is None:
             return {**file, "status": "skipped"}
-        if content is None:
-            return {**file, "status": "skipped", "reason": "too large to inspect"}
         try:
             return {**file, "status": "ok", **file_shape(content, file["file_format"], preview_rows)._asdict()}
         except CONTENT_ERRORS as error:
@@ -84,30 +89,44 @@ def describe_files(files: DataFrame, preview_rows: int = 3) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([findings(file) for file in _one_by_one(batch)], _SHAPE)
-
-    suffix = F.lower(F.regexp_extract("source_file", r"\.([^.]*)\z", 1))
-    return files.select(
-        *_IDENTITY,
-        "file_bytes",
-        "size_bytes" if "size_bytes" in files.columns else F.length("file_bytes").cast("bigint").alias("size_bytes"),
-        F.when(suffix.isin(*FORMATS), suffix).alias("file_format"),
-    ).mapInArrow(describe, from_arrow_schema(_SHAPE))
+            yield pa.RecordBatch.from_pylist([findings(file) for file in _one_by_one(batch)], schema)
+
+    size = F.length("file_bytes").cast("bigint").alias("size_bytes")
+    contents = files.select(*identity, "file_bytes", size, format_of("source_file").alias("file_format"))
+    return contents.mapInArrow(describe, from_arrow_schema(schema))
+
+
+def combine_pieces(described: DataFrame, preview_rows: int) -> DataFrame:
+    """Each file's findings from those on its pieces. One damaged piece makes the file unreadable."""
+    totals = described.groupBy("file_id").agg(F.sum("row_count").alias("row_count"), F.min("reason").alias("reason"))
+    names = described.select("file_id", F.explode("column_names").alias("name"))
+    previews = described.select("file_id", "piece", F.posexplode("preview").alias("place", "preview"))
+    lists = [
+        names.groupBy("file_id").agg(F.sort_array(F.collect_set("name")).alias("column_names")),
+        top_lists(previews, ["file_id"], ["piece", "place"], preview_rows, "preview"),
+    ]
+    return totals.join(lists[0], "file_id", "left").join(lists[1], "file_id", "left").selectExpr(
+        "file_id",
+        "reason",
+        "if(reason IS NULL, 'ok', 'unreadable') AS status",
+        "if(reason IS NULL, row_count, NULL) AS row_count",
+        *[f"if(reason IS NULL, coalesce({name}, array()), NULL) AS {name}" for name in ("column_names", "preview")],
+    )
 
 
 def split_into_records(files: DataFrame) -> DataFrame:
     """One row per record of each CSV file, read by its own header; one row with a reason per unreadable file.
 
-    row_no counts from 1. In a file that comes in pieces it keeps rising, but jumps from piece to piece.
+    row_no counts from 1 in each file, or in each piece of one.
     """
+    identity, schema = _with_piece(files, _RECORD)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [part for file in _one_by_one(batch) for part in _parse(file)]
-            yield from pa.Table.from_batches(parts, _RECORD).combine_chunks().to_batches(_RECORDS_PER_BATCH)
+            parts = [part for file in _one_by_one(batch) for part in _parse(file, schema)]
+            yield from pa.Table.from_batches(parts, schema).combine_chunks().to_batches(_RECORDS_PER_BATCH)
 
-    piece = "piece" if "piece" in files.columns else F.lit(0).alias("piece")
-    return files.select(*_IDENTITY, "file_bytes", piece).mapInArrow(split, from_arrow_schema(_RECORD))
+    return files.select(*identity, "file_bytes").mapInArrow(split, from_arrow_schema(schema))
 
 
 def parse_csv_files(files: DataFrame) -> ParsedFiles:
@@ -118,7 +137,8 @@ def parse_csv_files(files: DataFrame) -> ParsedFiles:
     unreadable = materialize(faults, "unreadable-files")
     log_unreadable(unreadable)
     # One damaged piece rejects the records of all pieces of its file.
-    return ParsedFiles(parsed.join(unreadable, "file_id", "left_anti").drop("reason"), unreadable)
+    records = parsed.join(unreadable, "file_id", "left_anti").drop("reason")
+    return ParsedFiles(_numbered_across_pieces(records) if "piece" in files.columns else records, unreadable)
 
 
 def log_unreadable(unreadable: DataFrame) -> None:
@@ -127,24 +147,40 @@ def log_unreadable(unreadable: DataFrame) -> None:
         log.warning("Unreadable file %s/%s: %s", *file)
 
 
+def _with_piece(files: DataFrame, schema: pa.Schema) -> tuple[list[str], pa.Schema]:
+    """The columns that identify a row of the table, and a result schema that has them all."""
+    if "piece" in files.columns:
+        return [*_IDENTITY, "piece"], schema.append(pa.field("piece", pa.int64()))
+    return list(_IDENTITY), schema
+
+
+def _numbered_across_pieces(records: DataFrame) -> DataFrame:
+    keys = ["file_id", "piece"]
+    before = F.sum("count").over(Window.partitionBy("file_id").orderBy("piece")) - F.col("count")
+    starts = records.groupBy(*keys).count().select(*keys, before.alias("before"))
+    return join_lookup(records, starts, keys).withColumn("row_no", F.expr("before + row_no")).drop("piece", "before")
+
+
 def _one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
     return (batch.slice(index, 1).to_pylist()[0] for index in range(batch.num_rows))
 
 
-def _parse(file: dict) -> list[pa.RecordBatch]:
+def _parse(file: dict, schema: pa.Schema) -> list[pa.RecordBatch]:
     """All records of a file or none: damage may only show at its end."""
-    content, rows_before = file.pop("file_bytes"), file.pop("piece") * _ROWS_PER_PIECE
+    content = file.pop("file_bytes")
     try:
         header, records = delimited_records(content)
         return [
-            _record_batch(file, header, chunk, first_row=rows_before + 1 + index * _RECORDS_PER_BATCH)
+            _record_batch(file, header, chunk, schema, first_row=1 + index * _RECORDS_PER_BATCH)
             for index, chunk in enumerate(batched(records, _RECORDS_PER_BATCH))
         ]
     except CONTENT_ERRORS as error:
-        return [pa.RecordBatch.from_pylist([{**file, "reason": describe_error(error)}], _RECORD)]
+        return [pa.RecordBatch.from_pylist([{**file, "reason": describe_error(error)}], schema)]
 
 
-def _record_batch(file: dict, header: list[str], records: tuple[list[str], ...], first_row: int) -> pa.RecordBatch:
+def _record_batch(
+    file: dict, header: list[str], records: tuple[list[str], ...], schema: pa.Schema, first_row: int
+) -> pa.RecordBatch:
     size = len(records)
     places = {column: header.index(name) for column, name in CELL_HEADERS.items() if name in header}
     further = [place for place in range(len(header)) if place not in places.values()]
@@ -156,5 +192,5 @@ def _record_batch(file: dict, header: list[str], records: tuple[list[str], ...],
             "row_no": range(first_row, first_row + size),
             "further_cells": [[record[place] for place in further] for record in records],
         },
-        _RECORD,
+        schema,
     )

@@ -7,6 +7,7 @@ single records where a damaged file has to be rejected as a whole.
 import csv
 import io
 import json
+import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,10 @@ FORMATS = (*DELIMITERS, "parquet", "json", "jsonl")
 # Everything that bad content can raise. Decoding and JSON errors are ValueErrors.
 CONTENT_ERRORS = (ValueError, csv.Error, OverflowError, RecursionError, OSError, pa.ArrowException)
 
+# The csv module ends a record at any CR. So one that is no part of CRLF passes through it as half a
+# surrogate pair, which no decoded text can hold.
+_LONE_CR, _CR_STAND_IN = re.compile(r"\r(?!\n)"), "\ud800"
+
 
 class FileShape(NamedTuple):
     row_count: int
@@ -32,8 +37,7 @@ def describe_error(error: Exception) -> str:
 
 def delimited_records(content: bytes, delimiter: str = ",") -> tuple[list[str], Iterator[list[str]]]:
     """The header and the data records, short ones padded with empty cells."""
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    records = filter(None, csv.reader(_decoded(content, newline=""), delimiter=delimiter, strict=True))
+    records = _split_cells(content, delimiter)
     header = next(records, None)
     if header is None:
         raise ValueError("the file has no header")
@@ -47,24 +51,49 @@ def delimited_records(content: bytes, delimiter: str = ",") -> tuple[list[str],
     return header, padded()
 
 
+def _split_cells(content: bytes, delimiter: str) -> Iterator[list[str]]:
+    """Records end at LF or CRLF. Text after a closing quote continues its cell, but every quote must be closed."""
+    has_lone_cr, is_exhausted = content.count(b"\r") > content.count(b"\r\n"), False
+
+    def lines() -> Iterator[str]:
+        nonlocal is_exhausted
+        decoded = _decoded(content)
+        yield from (_LONE_CR.sub(_CR_STAND_IN, line) for line in decoded) if has_lone_cr else decoded
+        is_exhausted = True
+
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    for cells in filter(None, csv.reader(lines(), delimiter=delimiter)):
+        if is_exhausted:
+            raise ValueError("a quote is never closed")
+        yield [cell.replace(_CR_STAND_IN, "\r") for cell in cells] if has_lone_cr else cells
+
+
 def file_shape(content: bytes, file_format: str, preview_rows: int) -> FileShape:
     """Read the whole file, record by record. Previews are JSON objects."""
     if file_format in DELIMITERS:
         header, records = delimited_records(content, DELIMITERS[file_format])
-        return _shape_of(header, (dict(zip(header, cells)) for cells in records), preview_rows)
+        places = {name: header.index(name) for name in header}
+        return _shape_of(header, ({name: cells[at] for name, at in places.items()} for cells in records), preview_rows)
     if file_format == "parquet":
         return _parquet_shape(content, preview_rows)
     if file_format == "jsonl":
-        lines = (line for line in _decoded(content, newline="\n") if line.strip())
-        return _shape_of((), map(json.loads, lines), preview_rows)
-    document = json.load(_decoded(content, newline=""))
+        lines = (line for line in _decoded(content) if line.strip())
+        return _shape_of((), map(_parse_json, lines), preview_rows)
+    document = _parse_json(content.decode("utf-8-sig"))
     if not isinstance(document, list):
         raise ValueError("the document is not an array")
     return _shape_of((), document, preview_rows)
 
 
-def _decoded(content: bytes, newline: str) -> io.TextIOWrapper:
-    return io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=newline)
+def _parse_json(text: str) -> object:
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+    return json.loads(text, parse_constant=refuse)
+
+
+def _decoded(content: bytes) -> io.TextIOWrapper:
+    return io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
 
 
 def _parquet_shape(content: bytes, preview_rows: int) -> FileShape:

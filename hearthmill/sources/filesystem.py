@@ -2,12 +2,23 @@
 
 import re
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Names that start with '_' and that Spark reads all the same.
+_VISIBLE_NAME = re.compile(r"_(?:.*=|(?:common_)?metadata)")
 
 _temporary_folders: set[str] = set()
 
 
+class Entry(NamedTuple):
+    path: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -39,6 +50,40 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def hidden_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """The files and folders, at any depth, that Spark's readers pass over because of their names."""
+
+    def matches(pattern: str):
+        system, location = _locate(spark, pattern)
+        return system.globStatus(location) or []
+
+    found, level = [], as_pattern(folder)
+    while len(matches(f"{level}/*")):
+        found += [own for own in matches(f"{level}/[_.]*") if not _VISIBLE_NAME.match(own.getPath().getName())]
+        level += "/*"
+    return sorted(
+        Entry(own.getPath().toString(), own.isDirectory(), own.getLen(), own.getModificationTime()) for own in found
+    )
+
+
+def file_count(scan: DataFrame) -> int:
+    return len(scan._jdf.inputFiles())
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file that a scan has listed. The list stays in the JVM, which holds it anyway."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("uri")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that is still free."""
+    ends = (*_locate(spark, source), *_locate(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
@@ -48,15 +93,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_start(spark: SparkSession, path: str, size: int = 1 << 16) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readNBytes(size))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_start(spark, path, 2**31 - 1).decode("utf-8")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder under `parent`. That folder alone is removed when Spark exits."""
     path = f"{parent.rstrip('/')}/hearthmill-{uuid.uuid4().hex}"

@@ -7,26 +7,23 @@ each block then hands the end of a record that it did not begin back to the bloc
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from itertools import batched, chain, groupby
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hearthmill.distributed.lookups import join_lookup
 from hearthmill.distributed.scratch import materialize
-from hearthmill.sources import filesystem
 
+# Larger files are shared among tasks.
+MAX_WHOLE_BYTES = 64 << 20
 LINES_PER_BLOCK = 20_000
 
-# A whole quoted cell, or a quote inside an unquoted cell, where it is an ordinary character.
-_QUOTING = rb'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
-_CLOSED_TEXT = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTING)
-_FIRST_RECORD = re.compile(rb'(?:[^"\n]++|%b)*+\n' % _QUOTING)
-
 _BLOCK = pa.schema({
     "path": pa.string(),
     "split_start": pa.int64(),
@@ -40,14 +37,27 @@ _BLOCK = pa.schema({
 _PLACE = ["path", "split_start", "serial"]
 
 
-def read_in_pieces(spark: SparkSession, paths: Sequence[str], lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Rows of path, piece (rising through the file) and content: the file's header and some whole records."""
-    lines = spark.read.text([filesystem.as_pattern(path) for path in paths], lineSep="\n").selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "binary(value) AS line"
-    )
-    as_blocks = partial(_as_blocks, lines_per_block=lines_per_block)
-    blocks = materialize(lines.mapInArrow(as_blocks, from_arrow_schema(_BLOCK)), "export-blocks")
-    placed = blocks.select(*_PLACE, "content").join(_settle_starts(blocks), _PLACE)
+class _Quoting:
+    """Where quoted cells and records end, given the delimiter."""
+
+    def __init__(self, delimiter: str):
+        # A whole quoted cell, or a quote inside an unquoted cell, where it is an ordinary character.
+        quoting = rf'(?<![^{delimiter}\n])"(?:[^"]++|"")*+"|(?<=[^{delimiter}\n])"'.encode()
+        self._closed_text = re.compile(rb'(?:[^"]++|%b)*+' % quoting)
+        self.record = re.compile(rb'(?:[^"\n]++|%b)*+\n' % quoting)
+
+    def ends_quoted(self, lines: bytes, starts_quoted: bool) -> bool:
+        return not self._closed_text.fullmatch(b'"' + lines if starts_quoted else lines)
+
+
+def read_in_pieces(text_scan: DataFrame, lines_per_block: int = LINES_PER_BLOCK, delimiter: str = ",") -> DataFrame:
+    """Rows of path, piece (rising through the file) and content: the file's header and some whole records.
+
+    `text_scan` reads the files as text, with LF alone as the line separator.
+    """
+    as_blocks = partial(_as_blocks, lines_per_block=lines_per_block, quoting=_Quoting(delimiter))
+    blocks = materialize(_placed_lines(text_scan).mapInArrow(as_blocks, from_arrow_schema(_BLOCK)), "export-blocks")
+    placed = join_lookup(blocks.select(*_PLACE, "content"), _settle_starts(blocks), _PLACE)
 
     sound = placed.where("header IS NOT NULL AND NOT is_cut_off")
     handed_back = (
@@ -68,39 +78,70 @@ def read_in_pieces(spark: SparkSession, paths: Sequence[str], lines_per_block: i
     return pieces.union(stubs.distinct())
 
 
-def _as_blocks(batches: Iterator[pa.RecordBatch], lines_per_block: int) -> Iterator[pa.RecordBatch]:
+def read_records(text_scan: DataFrame, lines_per_block: int = LINES_PER_BLOCK, delimiter: str = ",") -> DataFrame:
+    """The text of every data `record` of the files, without its line end."""
+    quoting = _Quoting(delimiter)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, content in (row for batch in batches for row in zip(batch["path"], batch["content"])):
+            if quoting.ends_quoted(content.as_py(), starts_quoted=False):
+                raise ValueError(f"{path} ends inside a quoted cell.")
+            records = (record[:-1].removesuffix(b"\r") for record in quoting.record.findall(content.as_py()))
+            yield pa.record_batch({"record": pa.array(list(filter(None, records))[1:], pa.binary())})
+
+    pieces = read_in_pieces(text_scan, lines_per_block, delimiter)
+    return pieces.mapInArrow(split, "record binary").selectExpr("string(record) AS record")
+
+
+def read_in_blocks(text_scan: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Rows of path, piece and content for files in which every line stands alone."""
+
+    def as_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, split_start, lines in _splits(batches):
+            for piece, own in enumerate(batched(lines, lines_per_block), start=split_start):
+                yield pa.record_batch({"path": [path], "piece": [piece], "content": [b"".join(own)]})
+
+    return _placed_lines(text_scan).mapInArrow(as_pieces, "path string, piece bigint, content binary")
+
+
+def _placed_lines(text_scan: DataFrame) -> DataFrame:
+    return text_scan.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value) AS line")
+
+
+def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Iterator[bytes]]]:
+    """The path, the first offset and the lines of each part of a file that a task reads."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for (uri, split_start), own_rows in groupby(rows, key=lambda row: row[:2]):
-        lines = (line + b"\n" for *_, line in own_rows)
-        header = _take_header(lines) if split_start == 0 else None
+        yield unquote(uri), split_start, (line + b"\n" for *_, line in own_rows)
+
+
+def _as_blocks(batches: Iterator[pa.RecordBatch], lines_per_block: int, quoting: _Quoting) -> Iterator[pa.RecordBatch]:
+    for path, split_start, lines in _splits(batches):
+        header = _take_header(lines, quoting) if split_start == 0 else None
         # The empty first item makes a block, to carry the header, even if no line is left.
         for serial, block_lines in enumerate(batched(chain([b""], lines), lines_per_block)):
             content = b"".join(block_lines)
-            continued_record = _FIRST_RECORD.match(b'"' + content)
+            continued_record = quoting.record.match(b'"' + content)
             block = {
-                "path": unquote(uri),
+                "path": path,
                 "split_start": split_start,
                 "serial": serial,
                 "content": content,
-                "ends_quoted": _ends_quoted(content, starts_quoted=False),
-                "ends_quoted_if_continued": _ends_quoted(content, starts_quoted=True),
+                "ends_quoted": quoting.ends_quoted(content, starts_quoted=False),
+                "ends_quoted_if_continued": quoting.ends_quoted(content, starts_quoted=True),
                 "continued_bytes": continued_record.end() - 1 if continued_record else None,
                 "header": header,
             }
             yield pa.RecordBatch.from_pylist([block], _BLOCK)
 
 
-def _ends_quoted(lines: bytes, starts_quoted: bool) -> bool:
-    return not _CLOSED_TEXT.fullmatch(b'"' + lines if starts_quoted else lines)
-
-
-def _take_header(lines: Iterator[bytes]) -> bytes | None:
+def _take_header(lines: Iterator[bytes], quoting: _Quoting) -> bytes | None:
     """Consume the lines up to the end of the first record that is not empty."""
     taken, is_quoted = [], False
     for line in lines:
         taken.append(line)
-        is_quoted = _ends_quoted(line, is_quoted)
-        if not is_quoted and line.strip(b"\r\n"):
+        is_quoted = quoting.ends_quoted(line, is_quoted)
+        if not is_quoted and line not in (b"\n", b"\r\n"):
             return b"".join(taken)
     return None
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthmill.errors import InputError
 from hearthmill.schema import COLUMN_TYPES
 from hearthmill.sources import filesystem
+from hearthmill.sources.large_exports import MAX_WHOLE_BYTES, read_records
 
 # RFC 4180 quoting, and no trimming, so that text comes back exactly as it was written.
 _CSV_OPTIONS = {
@@ -58,7 +59,7 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Give every core a share of a table with too few files to go round. Large tables stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = filesystem.size_in_bytes(rows.sparkSession, path)
-    if not _MIN_BYTES_TO_SPREAD <= size < cores * _SPLIT_BYTES or len(rows.inputFiles()) >= cores:
+    if not _MIN_BYTES_TO_SPREAD <= size < cores * _SPLIT_BYTES or filesystem.file_count(rows) >= cores:
         return rows
     # Later joins on the id reuse a partitioning by it.
     return rows.repartition(cores, "record_id") if "record_id" in rows.columns else rows.repartition(cores)
@@ -98,12 +99,21 @@ def write_twins(rows: DataFrame, stem: str, order_by: Sequence[str] = ()) -> Dat
 
 
 def read_table(
-    spark: SparkSession, path: str, required: Iterable[str] = (), types: Mapping[str, str] = COLUMN_TYPES
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str] = (),
+    types: Mapping[str, str] = COLUMN_TYPES,
+    max_whole_bytes: int = MAX_WHOLE_BYTES,
 ) -> DataFrame:
     """Read a table in the format that its suffix names, CSV by default, and give known columns their types."""
     source, options = _READERS.get(path.rstrip("/").rpartition(".")[2].lower(), _READERS["csv"])
     rows = spark.read.format(source).options(**options).load(require_path(spark, path))
     require_columns(rows, required, path)
+    if source == "csv" and _has_file_above(spark, path, max_whole_bytes):
+        # Spark would read each file in one task, since cells may span lines.
+        lines = spark.read.text(filesystem.as_pattern(path), lineSep="\n")
+        cells = F.from_csv("record", rows.schema.toDDL(), options | {"header": False, "multiLine": False})
+        rows = read_records(lines, delimiter=options.get("sep", ",")).select(F.inline(F.array(cells)))
     return rows.withColumns(
         {name: _converted(name, types[name]) for name, kind in rows.dtypes if types.get(name, kind) != kind}
     )
@@ -123,6 +133,14 @@ def read_optional_table(spark: SparkSession, path: str, types: Mapping[str, str]
     return spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in types.items()])
 
 
+def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether one of a table's files is larger. Tables whose folder names hold columns are left to Spark."""
+    if filesystem.size_in_bytes(spark, path) <= size:
+        return False
+    files = spark.read.load(filesystem.as_pattern(path), "binaryFile")
+    return files.columns[-1] == "content" and not files.where(F.col("length") > size).isEmpty()
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

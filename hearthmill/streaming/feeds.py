@@ -20,7 +20,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def backfill(catalog: Catalog, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches. It is copied only if it has fewer files than that."""
     spark, stored, folder = catalog.spark, catalog.table(table), catalog.path(table)
-    files = len(stored.inputFiles())
+    files = filesystem.file_count(stored)
     if files < batches:
         megabytes = math.ceil(filesystem.size_in_bytes(spark, folder) / 2**20)
         tasks_per_batch = max(1, min(megabytes, spark.sparkContext.defaultParallelism))

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from hearthmill.errors import InputError
 from hearthmill.queries import duckdb_sql, files
 from hearthmill.schema import CELL_COLUMNS
 from hearthmill.sources import downloads
-from hearthmill.sources.file_formats import delimited_records
+from hearthmill.sources.file_formats import delimited_records, file_shape
 from tests.comparing import assert_same_rows, assert_same_table, duckdb_over
 from tests.odd_rows import version
 
@@ -39,6 +40,8 @@ SHAPES = {
     "too-long.csv": (b"a,b\n1,2,\n", UNREADABLE),
     "latin.csv": (b"a\n" + b"1\n" * 20_000 + b"caf\xe9", UNREADABLE),
     "objects.json": (b'[{"a": 1}, {"b": {"c": 2}}, {}]', ("ok", 3, ["a", "b"])),
+    "not-a-number.json": (b'[{"a": NaN}]', UNREADABLE),
+    "infinite.jsonl": (b'{"a": -Infinity}', UNREADABLE),
     "none.json": (b"[]", ("ok", 0, [])),
     "object.json": (b'{"a": 1}', UNREADABLE),
     "numbers.json": (b"[1]", UNREADABLE),
@@ -65,6 +68,21 @@ def test_any_written_table_is_read_back(table, quoting):
     assert [header, *records] == table
 
 
+@pytest.mark.parametrize(("content", "expected"), [
+    (b"text,beds\na\rb,3\n", [["a\rb", "3"]]),
+    (b'text,beds\r\n\r"a,\r\r\n"x\ry"\rz,1\r', [['\r"a', "\r"], ["x\ry\rz", "1\r"]]),
+    (b'text,beds\n"Big" house,3\n"a,"b "c,4', [["Big house", "3"], ['a,b "c', "4"]]),
+])
+def test_only_a_line_feed_ends_a_record_and_text_may_follow_a_quote(content, expected):
+    header, records = delimited_records(content)
+
+    assert (header, list(records)) == (["text", "beds"], expected)
+
+
+def test_a_preview_shows_the_first_column_of_a_repeated_name():
+    assert file_shape(b"a,b,a\n1,2,3", "csv", 3).preview == ['{"a": "1", "b": "2"}']
+
+
 def test_every_file_gets_a_shape_or_a_reason(spark, small_folder, caplog):
     versions = [version(number, name, content) for number, (name, (content, _)) in enumerate(SHAPES.items())]
     folder = small_folder(download_files=versions)
@@ -121,6 +139,22 @@ def test_jobs_stop_when_there_is_nothing_to_read(spark, small_folder):
         files.unify_downloaded_listings(spark, small_folder(download_files=[version(1, "notes.md", b"")]))
 
 
+def split_by_hand(text: str) -> list[list[str]]:
+    """Cell by cell: an optional quoted part, an unquoted part, and what ends the cell."""
+    cell = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!"))([^,\n]*?)(,|\r?\n|\Z)')
+    records, cells, position = [], [], 0
+    while position < len(text) or cells:
+        if not (found := cell.match(text, position)):
+            raise ValueError("a quote is not closed")
+        quoted, unquoted, end = found.groups()
+        if cells or quoted is not None or unquoted or end == ",":
+            cells.append((quoted or "").replace('""', '"') + unquoted)
+        if cells and end != ",":
+            records, cells = [*records, cells], []
+        position = found.end()
+    return records
+
+
 @pytest.fixture(scope="module")
 def parsed_by_hand(folder) -> dict[tuple[str, str, str], list[list[str]]]:
     """The header and the records of each current, readable CSV file, by state, folder and name."""
@@ -131,8 +165,8 @@ def parsed_by_hand(folder) -> dict[tuple[str, str, str], list[list[str]]]:
     parsed = {}
     for (dataset, name), content in sorted(current.items()):
         try:
-            table = list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)))
-        except (UnicodeDecodeError, csv.Error):
+            table = split_by_hand(content.decode("utf-8-sig"))
+        except ValueError:
             continue
         if name.endswith(".csv") and table and max(map(len, table)) == len(table[0]):
             parsed[labels.get(dataset, dataset), dataset, name] = table
