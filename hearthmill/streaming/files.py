@@ -1,6 +1,7 @@
 """Keep the records of the latest version of every CSV file while versions arrive in any order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthmill.operators.cleaning import with_state
 from hearthmill.schema import CELL_COLUMNS, FILE_KEY
@@ -8,33 +9,35 @@ from hearthmill.sources import downloads
 from hearthmill.sources.batch_table import BatchTable
 from hearthmill.streaming.sinks import StreamJob, updating
 
-_VERSION = ("file_id", *FILE_KEY, "fetched_at")
-
 
 def current_records(files: DataFrame, labels: DataFrame, folder: str) -> StreamJob:
     """A newer version replaces all records of its file, even if it is empty or unreadable.
 
-    Each batch stores the records of its newer versions, and then the versions themselves. That
-    second write switches a file over in one step, and no other file's records are rewritten.
+    Keyed state holds each file's latest version, so a batch reads nothing that earlier ones wrote.
+    It stores the records of its newer versions, and then the versions themselves. That second write
+    switches a file over in one step, and no other file's records are rewritten.
     Unreadable versions are logged, and listed under <folder>/unreadable.
     """
     spark, exports = files.sparkSession, downloads.csv_files(files)
     parsed = downloads.split_into_records(exports)
     records = BatchTable(spark, f"{folder}/records", parsed.schema)
     unreadable = BatchTable(spark, f"{folder}/unreadable", parsed.select("file_id", *FILE_KEY, "reason").schema)
-    versions = BatchTable(spark, f"{folder}/versions", exports.select(*_VERSION).schema)
-
-    def apply_batch(arrived: DataFrame, batch: int) -> None:
-        known = versions.read(before=batch).select(*_VERSION)
-        latest = downloads.current_ids(known.union(arrived.select(*_VERSION)))
-        newer = arrived.join(latest.join(known, "file_id", "left_anti"), "file_id", "left_semi")
-        stored = records.write(downloads.split_into_records(newer), batch)
-        downloads.log_unreadable(unreadable.write(stored.where("reason IS NOT NULL"), batch))
-        versions.write(newer, batch)
+    versions = BatchTable(spark, f"{folder}/versions", exports.select("file_id", *FILE_KEY).schema)
+    latest = downloads.current_ids(exports).withColumn("is_latest", F.lit(True))
+
+    def apply_batch(changes: DataFrame, batch: int) -> None:
+        changes.persist()
+        try:
+            newer = changes.where("is_latest IS NULL").join(changes.where("is_latest"), "file_id", "left_semi")
+            stored = records.write(downloads.split_into_records(newer), batch)
+            downloads.log_unreadable(unreadable.write(stored.where("reason IS NOT NULL"), batch))
+            versions.write(newer, batch)
+        finally:
+            changes.unpersist()
 
     def table() -> DataFrame:
-        current_ids = downloads.current_ids(versions.read())
-        current = records.read().where("reason IS NULL").join(current_ids, "file_id", "left_semi")
+        readable = records.read().where("reason IS NULL")
+        current = readable.join(versions.latest(FILE_KEY), ["file_id", "batch"], "left_semi")
         return with_state(current, labels).select(*FILE_KEY, "row_no", "file_id", "state", *CELL_COLUMNS)
 
-    return updating(exports, folder, apply_batch, table)
+    return updating(exports.unionByName(latest, allowMissingColumns=True), folder, apply_batch, table)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmill.functions import text
@@ -77,41 +77,27 @@ def daily_quality(lines: DataFrame, labels: DataFrame, folder: str) -> StreamJob
 def repeated_texts(lines: DataFrame, labels: DataFrame, folder: str) -> StreamJob:
     """Keep the list of descriptions that occur in at least two lines of a state.
 
-    A streaming aggregation would hold every text ever seen as state. Instead each batch stores its
-    tallies by fingerprint, and a text itself is stored only once it has been repeated.
+    Keyed state holds the tallies by fingerprint, but no text. Each batch passes on its own texts
+    next to the tallies that it changed, and stores those that are repeated.
     """
     keys = ["state", "text_key"]
-    texts = with_state(once_each(lines.select("line_id", "source_dataset", "seen_at", "text"), "line_id"), labels)
-    sightings = texts.withColumn("text_clean", text.clean("text")).select(
-        "state",
-        text.fingerprint("text_clean").alias("text_key"),
-        "text_clean",
-        F.lit(1).cast("bigint").alias("line_count"),
-        F.col("line_id").alias("first_line_id"),
-        F.col("seen_at").alias("first_seen_at"),
-        F.col("seen_at").alias("last_seen_at"),
+    texts = with_state(lines, labels).withColumn("text_clean", text.clean("text"))
+    keyed = texts.withColumn("text_key", text.fingerprint("text_clean"))
+    tally = F.struct(
+        F.count("*").alias("line_count"),
+        F.min("line_id").alias("first_line_id"),
+        F.min("seen_at").alias("first_seen_at"),
+        F.max("seen_at").alias("last_seen_at"),
     )
-    tallies = BatchTable(lines.sparkSession, f"{folder}/tallies", sightings.drop("text_clean").schema)
-    repeated = BatchTable(lines.sparkSession, f"{folder}/table", sightings.schema)
-
-    def apply_batch(arrived: DataFrame, batch: int) -> None:
-        fresh = arrived.groupBy(*keys).agg(*_combined_sightings()).where("text_clean != ''").persist()
-        try:
-            tallies.write(fresh, batch)
-            earlier = tallies.read(before=batch).join(fresh, keys, "left_semi")
-            totals = fresh.unionByName(earlier, allowMissingColumns=True).groupBy(*keys).agg(*_combined_sightings())
-            repeated.write(totals.where("line_count >= 2"), batch)
-        finally:
-            fresh.unpersist()
-
-    return updating(sightings, folder, apply_batch, lambda: repeated.latest(keys).drop("text_key", "batch"))
-
-
-def _combined_sightings() -> list[Column]:
-    return [
-        F.max("text_clean").alias("text_clean"),
-        F.sum("line_count").alias("line_count"),
-        F.min("first_line_id").alias("first_line_id"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-    ]
+    tallies = once_each(keyed.select(*keys, "line_id", "seen_at"), "line_id").groupBy(*keys).agg(tally.alias("tally"))
+    changes = tallies.unionByName(keyed.select(*keys, "text_clean"), allowMissingColumns=True)
+
+    def repeats(rows: DataFrame) -> DataFrame:
+        named = rows.groupBy(*keys).agg(F.max("text_clean").alias("text_clean"), F.max("tally").alias("tally"))
+        return named.where("tally.line_count >= 2 AND text_clean != ''").select(*keys, "text_clean", "tally.*")
+
+    def apply_batch(changed: DataFrame, batch: int) -> None:
+        table.write(repeats(changed), batch)
+
+    table = BatchTable(lines.sparkSession, f"{folder}/table", repeats(changes).schema)
+    return updating(changes, folder, apply_batch, lambda: table.latest(keys).drop("text_key", "batch"))

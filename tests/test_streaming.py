@@ -11,8 +11,9 @@ from hearthmill.operators.cleaning import with_tidy_text
 from hearthmill.plans import pricing
 from hearthmill.queries import duckdb_sql, named_queries
 from hearthmill.queries.inputs import Inputs
+from hearthmill.sources.batch_table import BatchTable
 from hearthmill.streaming import files, lines
-from hearthmill.streaming.feeds import read_feed
+from hearthmill.streaming.feeds import backfill, read_feed
 from tests.comparing import assert_same_rows, assert_same_table, duckdb_over
 from tests.odd_rows import version
 
@@ -92,6 +93,18 @@ def test_a_newer_version_replaces_a_file_and_an_older_one_does_not(spark, rows_o
     assert [row.file_id for row in spark.read.parquet(str(folder / "unreadable")).collect()] == [12]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(lines.repeated_texts, "raw_listings"), (files.current_records, "download_files")]
+)
+def test_no_batch_reads_what_earlier_ones_stored(spark, data_root, tmp_path, monkeypatch, job, table):
+    inputs = Inputs(spark, str(data_root / "sf0.001"))
+    monkeypatch.delattr(BatchTable, "read")
+    query = job(backfill(inputs, table), inputs.table("dataset_labels"), str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+
+    assert query.lastProgress.batchId == 2
+
+
 def test_streamed_files_give_the_records_of_a_batch_read(spark, folder):
     streamed = named_queries()["stream_upsert_refetched_files"](spark, folder)
     read = named_queries()["read_listing_files"](spark, folder)
