@@ -11,6 +11,8 @@ from hearthmill.distributed.lookups import SALTS
 from hearthmill.distributed.scratch import materialize
 from hearthmill.functions.literals import constant
 
+ROWS_PER_FIT_TASK = 10_000
+
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -56,11 +58,10 @@ def top_lists(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return ranked.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_rank", item)))[item].alias(item))
 
 
-def in_stable_layout(rows: DataFrame, row_count: int, fits_at_once: int) -> DataFrame:
+def in_stable_layout(rows: DataFrame, row_count: int) -> DataFrame:
     """Partition and order listings by id alone, since MLlib draws its samples by position.
 
-    Every partition sends a full set of statistics in every pass. So larger inputs get larger
-    partitions, and so do fits that run side by side and keep the executors busy together.
+    The number of tasks follows the number of rows and nothing else, so any cluster fits the same model.
     """
-    partitions = max(math.ceil(math.sqrt(row_count / (1000 * fits_at_once))), math.ceil(row_count / 1_000_000), 2)
+    partitions = max(math.ceil(row_count / ROWS_PER_FIT_TASK), 2)
     return rows.repartition(partitions, "record_id").sortWithinPartitions("record_id")
