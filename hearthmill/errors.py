@@ -3,3 +3,7 @@
 
 class InputError(ValueError):
     """An input is absent, lacks columns, or is not usable as given."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iteration used up its steps before it reached the accuracy that it promises. Allow it more."""

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmill.distributed.lookups import local_table
-from hearthmill.models.embedding import with_embedding
+from hearthmill.errors import ConvergenceError
+from hearthmill.models.clustering import with_cluster_id
+from hearthmill.models.embedding import leading_directions, with_embedding
 from hearthmill.operators import neighbors, search
 from hearthmill.plans import themes
 from hearthmill.queries import clusters
@@ -108,11 +110,35 @@ def test_a_flood_of_copies_is_cut_into_runs(spark):
     assert_same_rows(found.agg(F.count("*"), F.min("record_id"), F.min("similarity")).collect(), [(15_000, 0, 1.0)])
 
 
-def test_too_many_queries_to_broadcast_are_joined(spark):
+def random_vectors(spark, count: int, width: int):
     rng = np.random.default_rng(5)
-    rows = [(n, sorted(rng.choice(12, 2, replace=False).tolist()), [1, 1], [0.6, 0.8]) for n in range(60)]
-    index = local_table(spark, rows, VECTORS)
-    queries = index.where("record_id < 6").selectExpr("*", "record_id AS request_id", "int(record_id * 9 + 1) AS top_k")
-    joined = search.best_matches(index, queries, 12, max_broadcast=5)
-
-    assert_same_rows(joined.collect(), search.best_matches(index, queries, 12).collect())
+    rows = [(n, sorted(rng.choice(width, 2, replace=False).tolist()), [1, 1], [0.6, 0.8]) for n in range(count)]
+    return local_table(spark, rows, VECTORS)
+
+
+def test_queries_in_several_blocks_get_their_exact_matches(spark):
+    index = random_vectors(spark, 60, 12)
+    queries = index.where("record_id < 7").selectExpr("*", "record_id AS request_id", "int(record_id * 3 + 1) AS top_k")
+    dense = np.array([np.bincount(row.term_ids, row.weights, 12) for row in index.collect()])
+    exact = (dense @ dense.T).round(9)
+    expected = [
+        (query, rank, match, float(exact[query, match]))
+        for query in range(7)
+        for rank, match in enumerate(np.argsort(-exact[query], kind="stable")[: query * 3 + 1].tolist(), start=1)
+        if exact[query, match] > 0
+    ]
+
+    assert_same_rows(search.best_matches(index, queries, 12, block_size=2).collect(), expected)
+    assert_same_rows(search.best_matches(index, queries, 12).collect(), expected)
+
+
+def test_iterations_that_run_out_of_steps_are_errors(spark):
+    vectors = random_vectors(spark, 1500, 300)
+    points = spark.range(300).selectExpr("id AS record_id", "array(sin(id), cos(3 * id)) AS embedding")
+
+    with pytest.raises(ConvergenceError, match="after 2 passes"):
+        leading_directions(vectors, 300, max_passes=2)
+    with pytest.raises(ConvergenceError, match="after 1 iterations"):
+        with_cluster_id(points, 10, max_iterations=1)
+    with pytest.raises(ConvergenceError, match="from 1 sort orders"):
+        neighbors.nearest_neighbors(vectors, 300, min_quality=0.999, max_orders=1)
