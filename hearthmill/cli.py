@@ -11,12 +11,14 @@ from hearthmill.distributed.lookups import local_table
 from hearthmill.errors import InputError
 from hearthmill.functions.amenities import AmenityRule
 from hearthmill.functions.model_text import HintRule
-from hearthmill.operators import cleaning, price_scores, search, text_features
+from hearthmill.models.explainer import DEFAULT_TERM_COUNT, Explainer
+from hearthmill.operators import cleaning, price_scores, recovery_examples, recovery_reports, search, text_features
+from hearthmill.operators.blending import MODEL_SOURCE, STATED_SOURCE
 from hearthmill.operators.merging import CleanTable
-from hearthmill.plans import ingestion, pricing, recovery, stages, themes
+from hearthmill.plans import ingestion, outputs, pricing, recovery, review, stages, themes
 from hearthmill.plans.outputs import OutputFolder
 from hearthmill.queries import named_queries
-from hearthmill.schema import FEATURE_TABLE_COLUMNS
+from hearthmill.schema import CORE_TARGETS, FEATURE_TABLE_COLUMNS, MODES, PRICE_SAFE_MODE, TARGETS
 from hearthmill.session import build_session
 from hearthmill.sources import download_folder, phrases, tables
 from hearthmill.sources.catalog import SCHEMAS
@@ -31,7 +33,14 @@ class Call:
         self.spark, self.options = spark, options
 
     def output(self) -> OutputFolder:
-        return OutputFolder(self.spark, self.options.output)
+        return self.folder(self.options.output)
+
+    def folder(self, path: str) -> OutputFolder:
+        return OutputFolder(self.spark, path)
+
+    def saved(self, name: str, result: DataFrame) -> DataFrame:
+        """The result, stored first if the call asks for that."""
+        return result if self.options.save_in is None else self.folder(self.options.save_in).write_parquet(name, result)
 
     def exports(self) -> DataFrame:
         return download_folder.read_csv_exports(self.spark, self.options.input)
@@ -69,8 +78,8 @@ class Call:
 
 def inspect(call: Call) -> DataFrame:
     """Take stock of a download folder: formats, shapes, first records and unreadable files."""
-    found = download_folder.read_all_files(call.spark, call.options.input)
-    return ingestion.inspect_files(found, call.output(), call.options.preview_rows)
+    described = download_folder.inspect_folder(call.spark, call.options.input, call.options.preview_rows)
+    return ingestion.store_inventory(described, call.output())
 
 
 def unify(call: Call) -> DataFrame:
@@ -104,6 +113,53 @@ def impute(call: Call) -> DataFrame:
     return recovery.read_fill_report(call.output())
 
 
+def fit_imputer(call: Call) -> DataFrame:
+    """From the feature table: fit one mode's imputer, by default the price-safe one, and store its models."""
+    return recovery.store_imputer(call.features(), call.hints(), call.options.mode or PRICE_SAFE_MODE, call.output())
+
+
+def fill_new(call: Call) -> DataFrame:
+    """Fill the feature table of new listings with a stored imputer, by default the price-safe one."""
+    mode, models = call.options.mode or PRICE_SAFE_MODE, call.folder(call.options.models)
+    cells = recovery.fill_new_listings(call.features(), mode, models, call.output()).cells
+    return recovery_reports.fill_summary(cells).where(f"mode = '{mode}'")
+
+
+def audit(call: Call) -> DataFrame:
+    """From an output folder: review its imputed tables in one of several views."""
+    stored = review.StoredImputation(call.folder(call.options.input))
+    return call.saved(f"audit_{call.options.view}", _AUDIT_VIEWS[call.options.view](stored, call.options))
+
+
+def audit_prices(call: Call) -> DataFrame:
+    """From an output folder: score its price comparison, with 95 percent intervals."""
+    intervals = review.price_intervals(call.folder(call.options.input), call.options.resamples, call.options.seed)
+    return call.saved("price_intervals", intervals)
+
+
+def fit_explainer(call: Call) -> DataFrame:
+    """From a listing table: fit and store the text models of the four core attributes."""
+    listings = tables.read_listings(call.spark, call.options.input, ["record_id", "type", "text", *CORE_TARGETS])
+    explainer = Explainer.fit(listings, call.hints())
+    explainer.save(call.spark, call.output().path(outputs.EXPLAINER))
+    sizes = [(target, len(model.coefficients), model.intercept) for target, model in explainer.models.items()]
+    return local_table(call.spark, sizes, "target string, features bigint, intercept double")
+
+
+def explain(call: Call) -> DataFrame:
+    """With the text models of an output folder: explain the guesses for one text, or for a table of texts."""
+    options = call.options
+    if (options.texts is None) == (options.query_text is None):
+        raise InputError("Give either --query-text or --texts.")
+    if options.texts is None:
+        texts = local_table(call.spark, [(1, options.query_text)], "record_id bigint, text string")
+    else:
+        texts = tables.read_listings(call.spark, options.texts, ["record_id", "text"])
+    explainer = Explainer.load(call.spark, call.folder(options.input).path(outputs.EXPLAINER))
+    targets = [options.target] if options.target else CORE_TARGETS
+    return call.saved("explanations", explainer.explain(texts, targets, options.terms))
+
+
 def evaluate(call: Call) -> DataFrame:
     """From the feature table: hide known values and measure how well they are recovered."""
     return recovery.evaluate_imputer(call.features(), call.hints(), call.output(), call.options.hidden_count)
@@ -177,10 +233,7 @@ def stream_files(call: Call) -> DataFrame:
 
 def query(call: Call) -> DataFrame:
     """Run one named query on a data folder."""
-    result = named_queries()[call.options.name](call.spark, call.options.input)
-    if call.options.save_in is None:
-        return result
-    return OutputFolder(call.spark, call.options.save_in).write_parquet(call.options.name, result)
+    return call.saved(call.options.name, named_queries()[call.options.name](call.spark, call.options.input))
 
 
 def _at_least_one(text: str) -> int:
@@ -189,11 +242,25 @@ def _at_least_one(text: str) -> int:
     return int(text)
 
 
+_AUDIT_VIEWS: dict[str, Callable[[review.StoredImputation, Namespace], DataFrame]] = {
+    "fills": lambda stored, _: stored.audit(),
+    "confident": lambda stored, options: recovery_examples.confident_fills(
+        stored.fills, stored.listings, options.min_confidence, options.mode, options.target, options.source
+    ),
+    "listings": lambda stored, options: recovery_examples.explore_listings(
+        stored.repaired_listings(), options.mode, options.state, quality_only=not options.any_text
+    ),
+    "influence": lambda stored, _: recovery_examples.text_influence_examples(stored.fills, stored.listings),
+    "report": lambda stored, _: recovery_reports.fill_summary(stored.fills),
+    "missingness": lambda stored, _: recovery_reports.missingness_before_after(stored.fills),
+    "modes": lambda stored, _: recovery_reports.mode_fill_difference(stored.fills),
+}
+
 _OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--input": {"required": True, "help": "the folder to read, or a table: .parquet, .csv, .tsv, .json or .jsonl"},
     "--output": {"required": True, "help": "the folder to write to"},
-    "--save-in": {"help": "a folder in which to store the result as NAME.parquet"},
+    "--save-in": {"help": "a folder in which to store the result as a Parquet table"},
     "--labels": {"help": "a table of source_dataset and state (default: a folder's name is its state)"},
     "--amenities": {"help": "a table of phrase, amenity and whole_word (default: the built-in phrases)"},
     "--hints": {"help": "a table of rule_no, target, phrase and token (default: the built-in hints)"},
@@ -202,8 +269,20 @@ _OPTIONS = {
     "--hidden-count": {"type": _at_least_one, "default": recovery.DEFAULT_HIDDEN_COUNT, "help": "values to hide"},
     "--clusters": {"type": _at_least_one, "default": themes.DEFAULT_CLUSTER_COUNT, "help": "the number of themes"},
     "--record-id": {"type": int, "help": "the listing to compare with"},
-    "--query-text": {"help": "the text to compare with"},
+    "--query-text": {"help": "the text to compare with or to explain"},
     "--top-k": {"type": _at_least_one, "default": search.DEFAULT_TOP_K, "help": "the number of matches"},
+    "--models": {"required": True, "help": "the output folder that holds the stored imputer"},
+    "--view": {"choices": list(_AUDIT_VIEWS), "default": "fills", "help": "what to show (default: every fill)"},
+    "--mode": {"choices": MODES, "help": "with or without the price"},
+    "--target": {"choices": TARGETS, "help": "only this attribute"},
+    "--source": {"choices": (STATED_SOURCE, MODEL_SOURCE), "help": "confident view: only fills from this source"},
+    "--min-confidence": {"type": float, "default": 0.8, "help": "confident view: the lowest confidence"},
+    "--state": {"help": "listings view: only this state"},
+    "--any-text": {"action": "store_true", "help": "listings view: also those with a poor description"},
+    "--resamples": {"type": _at_least_one, "default": price_scores.RESAMPLES, "help": "bootstrap resamples"},
+    "--seed": {"type": int, "default": 0, "help": "the seed of the resamples"},
+    "--texts": {"help": "a table of record_id and text to explain"},
+    "--terms": {"type": _at_least_one, "default": DEFAULT_TERM_COUNT, "help": "features to list for each guess"},
     "--until": {"metavar": "STAGE", "help": "stop after this stage"},
     "--redo": {"metavar": "STAGE", "nargs": "+", "default": (), "help": "run these again, and all built on them"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute' (default: catch up and stop)"},
@@ -216,6 +295,12 @@ _COMMANDS: dict[Callable[[Call], DataFrame], tuple[str, ...]] = {
     features: ("--output", "--amenities"),
     price_table: ("--output",),
     impute: ("--output", "--hints"),
+    fit_imputer: ("--output", "--hints", "--mode"),
+    fill_new: ("--output", "--models", "--mode"),
+    audit: ("--view", "--mode", "--target", "--source", "--min-confidence", "--state", "--any-text", "--save-in"),
+    audit_prices: ("--resamples", "--seed", "--save-in"),
+    fit_explainer: ("--output", "--hints"),
+    explain: ("--query-text", "--texts", "--target", "--terms", "--save-in"),
     evaluate: ("--output", "--hints", "--hidden-count"),
     examples: ("--output", "--hints"),
     compare: ("--output",),

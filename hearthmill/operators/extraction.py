@@ -99,6 +99,15 @@ def extraction_accuracy(listings: DataFrame) -> DataFrame:
     return for_every(figures, zero=["known_rows", "missing_rows", "compared_rows", "recoverable_rows"], target=TARGETS)
 
 
+def _evidence_pattern(target: str) -> str:
+    return f"(?i){WORD_START}(?:{'|'.join(EVIDENCE_PATTERNS[target])}){WORD_BORDER}"
+
+
+def clue_phrases(target: str) -> Column:
+    """The distinct clues to the target in a tidy text, in the order in which they first appear."""
+    return F.array_distinct(text.all_matches("text", _evidence_pattern(target)))
+
+
 def evidence_spans(listings: DataFrame) -> DataFrame:
     """Where in the tidy text the clues to each target stand, without overlaps.
 
@@ -107,8 +116,7 @@ def evidence_spans(listings: DataFrame) -> DataFrame:
     """
 
     def pieces(target: str) -> Column:
-        pattern = f"(?i){WORD_START}(?:{'|'.join(EVIDENCE_PATTERNS[target])}){WORD_BORDER}"
-        cut = F.split(F.regexp_replace("text", pattern, "\n$0\n"), "\n")
+        cut = F.split(F.regexp_replace("text", _evidence_pattern(target), "\n$0\n"), "\n")
         cues = _EVIDENCE_CUES.get(target)
         worth_a_scan = text.contains_any("text_clean", cues) if cues else F.lit(True)
         return F.struct(F.lit(target).alias("target"), F.when(worth_a_scan, cut).alias("pieces"))

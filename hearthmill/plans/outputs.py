@@ -21,12 +21,21 @@ KNOWN_EXAMPLES = "known_value_examples"
 PRICE_COMPARISON = "price_comparison"
 PRICE_TEXT_MODEL = "price_text_model"
 CLUSTERS = "listing_clusters"
+EXPLAINER = "explainer"
 
 
 def imputed_listings(mode: str) -> str:
     return f"imputed_{mode}"
 
 
+def imputer(mode: str) -> str:
+    return f"imputer_{mode}"
+
+
+def newly_filled_listings(mode: str) -> str:
+    return f"new_listings_{mode}"
+
+
 @dataclass(frozen=True)
 class OutputFolder:
     """Outputs are <name>.parquet, <name>.csv and <name>.json. Writing one replaces its earlier version."""

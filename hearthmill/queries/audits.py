@@ -1,11 +1,11 @@
-"""Queries that audit recovery on the archive, from logged guesses, without training anything."""
+"""Queries that audit recovery: on the archive from logged guesses, and on the imputer's own stored tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmill.operators import blending, guess_log, recovery_examples, recovery_reports
-from hearthmill.plans import recovery
+from hearthmill.plans import recovery, review
 from hearthmill.plans.outputs import OutputFolder
 from hearthmill.queries.inputs import Inputs
 from hearthmill.schema import PROVENANCE_TYPES
@@ -115,3 +115,10 @@ def rank_known_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Fifty hidden known values per mode and core attribute that an even blend recovers best."""
     logged = Inputs(spark, folder).logged_recovery()
     return recovery_examples.known_value_examples(logged.cases("holdout"), logged.listings)
+
+
+def audit_imputed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fill in the imputer's stored tables: how sure it is, how the modes differ, and what the text did."""
+    inputs, output = Inputs(spark, folder), OutputFolder.temporary(spark)
+    recovery.impute_listings(inputs.stored_features(), inputs.hint_rules(), output)
+    return review.StoredImputation(output).audit()

@@ -48,6 +48,7 @@ PROVENANCE_TYPES = {
     "structured_prediction": "double",
     "text_prediction": "double",
 }
+PROVENANCE_COLUMNS = tuple(f"{target}_{field}" for target in TARGETS for field in PROVENANCE_TYPES)
 
 COLUMN_TYPES = {
     "record_id": "bigint",
