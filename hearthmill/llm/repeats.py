@@ -14,15 +14,17 @@ A *window* is a string of `min_bytes` bytes in one document. The job finds all w
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthmill.distributed.scratch import discard
 from hearthmill.errors import InputError
 from hearthmill.llm.batches import differs_from_previous, offsets_of, ranges, run_starts, scrambled
 from hearthmill.llm.frames import packed, stored, unpacked
@@ -34,19 +36,19 @@ _KEY_TYPES = "id bigint, text_hash bigint"
 _ANCHOR_FIELDS = ["start", "stop", "anchor", "hits", "corpus_hits"]
 _ANCHORS = f"{_KEY_TYPES}, start bigint, stop bigint, anchor bigint, hits bigint"
 _STRETCHES = (
-    f"{_KEY_TYPES}, start bigint, home bigint, home_hits bigint, bytes binary,"
+    f"{_KEY_TYPES}, start bigint, home bigint, home_hits bigint, least bigint, bytes binary,"
     f" anchors array<struct<{', '.join(f'{name}: bigint' for name in _ANCHOR_FIELDS)}>>"
 )
-_PLACE_FIELDS = [*_KEY, "start", "stop"]
 _PLACES = f"{_KEY_TYPES}, start bigint, stop bigint"
-_FINDINGS = (
-    f"key_range bigint, digests binary, places array<struct<{', '.join(f'{name}: bigint' for name in _PLACE_FIELDS)}>>"
-)
+# The binary columns are packed arrays. A shard's directory says where its stretches came from.
+_DIRECTORY = "directory array<struct<id: bigint, text_hash: bigint, start: bigint, offset: bigint>>"
+_FINDINGS = f"shard bigint, key_range bigint, digests binary, positions binary, is_repeat binary, {_DIRECTORY}"
 _CUT = "spans array<struct<start: bigint, stop: bigint>>, kept binary, mended string"
 
 _PIECE_WINDOWS = 1 << 15  # the most windows in one stretch
-_COPIES_TOGETHER = 64  # stretches with one anchor are salted into groups of about this many
-_RANGE_WINDOWS = 1 << 20  # the most windows that one merge can expect
+_COPIES_TOGETHER = 64  # documents with one home are salted into groups of about this many
+_TASK_WINDOWS = 1 << 22
+_RANGE_WINDOWS = 1 << 21  # the most windows that one merge can expect
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 18) -> DataFrame:
@@ -63,8 +65,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, shard_bytes: int
         raise InputError("min_bytes must be positive, and together with shard_bytes below 2,000,000.")
     rows = packed(documents, id=F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), text_hash=F.xxhash64("text"))
     whole = F.coalesce("row.text", F.lit("")).cast("binary")
-    found = _repeated_places(rows.select(*_KEY, whole.alias("bytes")), min_bytes, shard_bytes)
-    places = stored(found.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("places")), "repeats")
+    places = _repeated_places(rows.select(*_KEY, whole.alias("bytes")), min_bytes, shard_bytes)
 
     cut = F.arrow_udf(_cut, _CUT)(F.when(F.col("places").isNotNull(), whole), "places")
     return unpacked(
@@ -78,35 +79,43 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, shard_bytes: int
 
 
 def _repeated_places(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    """Byte ranges, possibly overlapping, that together cover exactly the repeated windows."""
-    anchors = stored(texts.mapInArrow(partial(_anchor_rows, width), _ANCHORS), "anchors")
-    counts = anchors.groupBy("anchor").agg(F.sum("hits").alias("corpus_hits")).where("corpus_hits > 1")
-    suspects = stored(
-        anchors.join(stored(counts, "repeated-anchors").hint("shuffle_hash"), "anchor")
-        .groupBy(*_KEY)
-        .agg(
-            F.sort_array(F.collect_set(F.struct(*_ANCHOR_FIELDS))).alias("anchors"),
-            F.sum(F.col("stop") - F.col("start")).alias("windows"),
-        ),
-        "suspects",
-    )
+    """For each text with repeats, byte ranges that may overlap and together cover exactly its repeated windows."""
+    suspects = _suspects(texts, width)
     windows = suspects.agg(F.sum("windows")).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(windows / (16 * _RANGE_WINDOWS)) * 3)
-    key_ranges = max(cores, math.ceil(windows / _RANGE_WINDOWS))
+    joined = texts.join(suspects.drop("windows").hint("shuffle_hash"), _KEY)
+    stretches = stored(joined.mapInArrow(partial(_stretch_rows, width), _STRETCHES), "stretches")
 
-    salt = F.pmod(F.xxhash64(*_KEY, "start"), F.ceil(F.col("home_hits") / _COPIES_TOGETHER))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks, key_ranges = (max(cores, math.ceil(windows / most)) for most in (_TASK_WINDOWS, _RANGE_WINDOWS))
+    salt = F.pmod(F.xxhash64(*_KEY), F.ceil(F.col("home_hits") / _COPIES_TOGETHER))
     findings = stored(
-        texts.join(suspects.drop("windows").hint("shuffle_hash"), _KEY)
-        .mapInArrow(partial(_stretch_rows, width), _STRETCHES)
-        .repartition(tasks, "home", salt)
-        .sortWithinPartitions("home", *_KEY, "start")
+        stretches.repartition(tasks, "home", salt)
+        .sortWithinPartitions("home", "least")
         .mapInArrow(partial(_search_shards, width, shard_bytes, key_ranges), _FINDINGS),
         "shard-findings",
     )
-    within_shards = findings.where("key_range IS NULL").select(F.inline("places"))
-    between_shards = findings.where("key_range IS NOT NULL").groupBy("key_range").applyInArrow(_merge_runs, _PLACES)
-    return within_shards.unionByName(between_shards)
+    discard(suspects, stretches)
+
+    runs = findings.where("key_range IS NOT NULL").drop("is_repeat", "directory")
+    between_shards = runs.groupBy("key_range").applyInArrow(_merge_runs, "shard bigint, positions binary")
+    within_shards = findings.where("key_range IS NULL").select("shard", "is_repeat", "directory")
+    by_shard = within_shards.unionByName(between_shards, allowMissingColumns=True).groupBy("shard")
+    found = by_shard.applyInArrow(lambda shard: _in_documents(shard, width), _PLACES)
+    places = stored(found.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("places")), "repeats")
+    discard(findings)
+    return places
+
+
+def _suspects(texts: DataFrame, width: int) -> DataFrame:
+    """For each text that has any, its runs of windows whose anchor occurs more than once in the corpus."""
+    anchors = stored(texts.mapInArrow(partial(_anchor_rows, width), _ANCHORS), "anchors")
+    counts = anchors.groupBy("anchor").agg(F.sum("hits").alias("corpus_hits"))
+    repeated = stored(counts.where("corpus_hits > 1"), "repeated-anchors")
+    by_text = anchors.join(repeated.hint("shuffle_hash"), "anchor").groupBy(*_KEY)
+    runs = F.sort_array(F.collect_set(F.struct(*_ANCHOR_FIELDS)))
+    suspects = stored(by_text.agg(runs.alias("anchors"), F.expr("sum(stop - start) AS windows")), "suspects")
+    discard(anchors, repeated)
+    return suspects
 
 
 def _anchor_runs(piece: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,21 +159,25 @@ def _flat_anchors(lists: pa.ListArray) -> list[np.ndarray]:
 
 
 def _stretch_rows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join adjacent suspect runs into stretches. Near copies mostly share `home`, their least anchor."""
+    """Join adjacent suspect runs into stretches.
+
+    A document's `home` is its most widely shared anchor, boilerplate aside, which its near copies mostly pick too.
+    """
     for batch in batches:
         row, start, stop, anchor, _, corpus_hits = _flat_anchors(batch["anchors"])
-        firsts = np.flatnonzero(differs_from_previous(row) | (start != np.roll(stop, 1)) | (start % _PIECE_WINDOWS == 0))
+        is_first = differs_from_previous(row) | (start != np.roll(stop, 1)) | (start % _PIECE_WINDOWS == 0)
+        firsts = np.flatnonzero(is_first)
         borders = np.append(firsts, len(row))
-        home = np.minimum.reduceat(anchor, firsts)
-        home_hits = np.maximum.reduceat(corpus_hits * (anchor == np.repeat(home, np.diff(borders))), firsts)
+        home = np.lexsort((anchor, -corpus_hits, corpus_hits > _COPIES_TOGETHER, row))[run_starts(row)][row[firsts]]
         texts = batch["bytes"]
         extents = zip(row[firsts].tolist(), start[firsts].tolist(), (stop[borders[1:] - 1] + width - 1).tolist())
         yield pa.record_batch(
             {name: batch[name].take(row[firsts]) for name in _KEY}
             | {
                 "start": start[firsts],
-                "home": home,
-                "home_hits": home_hits,
+                "home": anchor[home],
+                "home_hits": corpus_hits[home],
+                "least": np.minimum.reduceat(anchor, firsts),
                 "bytes": [texts[index].as_buffer()[low:high].to_pybytes() for index, low, high in extents],
                 "anchors": pa.ListArray.from_arrays(borders, batch["anchors"].flatten()),
             }
@@ -174,13 +187,14 @@ def _stretch_rows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _search_shards(
     width: int, shard_bytes: int, key_ranges: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    numbers = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch["bytes"]).to_numpy())
         for first, stop in pairwise([*run_starts(offsets[:-1] // shard_bytes), len(batch)]):
-            yield _search_shard(batch[first:stop], width, key_ranges)
+            yield _search_shard(batch[first:stop], next(numbers), width, key_ranges)
 
 
-def _search_shard(shard: pa.RecordBatch, width: int, key_ranges: int) -> pa.RecordBatch:
+def _search_shard(shard: pa.RecordBatch, number: int, width: int, key_ranges: int) -> pa.RecordBatch:
     """One row for each key range of the shard's sorted run, and a last one with the repeats inside the shard."""
     stretches = shard["bytes"].to_pylist()
     offsets = offsets_of(np.array([len(stretch) for stretch in stretches]))
@@ -201,40 +215,58 @@ def _search_shard(shard: pa.RecordBatch, width: int, key_ranges: int) -> pa.Reco
     real = is_window[order]
     windows, is_first = order[real], differs_from_previous(string_number[real])
     is_repeat = np.zeros(len(data) + 1, bool)
-    is_repeat[windows] = ~(is_first & np.append(is_first[1:], True))
-    # With windows of one byte, a run of repeats could go on into the next stretch.
-    is_edge = differs_from_previous(is_repeat)
-    is_edge[offsets] = True
-    edges = np.flatnonzero(is_edge)
-    repeats = is_repeat[edges[:-1]]
+    is_repeat[windows] = _has_an_equal(is_first)
 
     sent = windows[is_first & is_shared[windows]]
     digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(text[at : at + width]) for at in sent.tolist()]), "S16")
     by_digest = np.argsort(digests)
-    sent, digests = sent[by_digest], digests[by_digest]
+    sent, digests = sent[by_digest].astype(np.int32), digests[by_digest]
     key_range = digests.view(">u4")[::4].astype(np.int64) * key_ranges >> 32
     borders = [*run_starts(key_range), len(sent)]
 
-    first, last = np.append(sent, edges[:-1][repeats]), np.append(sent, edges[1:][repeats] - 1)
-    owner = np.searchsorted(offsets, first, side="right") - 1
-    extents = [first + to_document[owner], last + to_document[owner] + width]
-    places = pa.StructArray.from_arrays([*shard.select(_KEY).take(owner).columns, *extents], _PLACE_FIELDS)
+    origins = shard.select([*_KEY, "start"]).append_column("offset", pa.array(offsets[:-1]))
     return pa.record_batch(
         {
+            "shard": np.full(len(borders), number),
             "key_range": pa.array([*key_range[borders[:-1]], None], pa.int64()),
-            "digests": pa.array([*(digests[low:high].tobytes() for low, high in pairwise(borders)), None], pa.binary()),
-            "places": pa.ListArray.from_arrays([*borders, len(places)], places),
+            "digests": [*(digests[low:high].tobytes() for low, high in pairwise(borders)), b""],
+            "positions": [*(sent[low:high].tobytes() for low, high in pairwise(borders)), b""],
+            "is_repeat": [b""] * (len(borders) - 1) + [np.packbits(is_repeat).tobytes()],
+            "directory": pa.ListArray.from_arrays([0] * len(borders) + [len(shard)], origins.to_struct_array()),
         }
     )
 
 
 def _merge_runs(runs: pa.Table) -> pa.Table:
-    """The places of the windows that several shards have sent."""
+    """For each shard, the positions of its windows that another shard has sent too."""
+    positions = [np.frombuffer(run, np.int32) for run in runs["positions"].to_pylist()]
+    offsets = offsets_of(np.array([len(run) for run in positions]))
     digests = np.frombuffer(b"".join(runs["digests"].to_pylist()), "S16")
-    order = merged_order(digests, offsets_of(pc.list_value_length(runs["places"]).to_numpy()))
-    is_first = differs_from_previous(digests[order])
-    repeated = order[~(is_first & np.append(is_first[1:], True))]
-    return pa.table(pc.list_flatten(runs["places"]).take(repeated).flatten(), _PLACE_FIELDS)
+    order = merged_order(digests, offsets)
+    is_repeat = np.empty(len(order), bool)
+    is_repeat[order] = _has_an_equal(differs_from_previous(digests[order]))
+    repeats = [run[own].tobytes() for run, own in zip(positions, np.split(is_repeat, offsets[1:]))]
+    return pa.table({"shard": runs["shard"], "positions": repeats}).filter([bool(some) for some in repeats])
+
+
+def _in_documents(shard: pa.Table, width: int) -> pa.Table:
+    """A shard's repeated positions, with adjacent ones joined, as byte ranges of the documents they came from."""
+    ids, text_hashes, starts, offsets = (field.to_numpy() for field in pc.list_flatten(shard["directory"]).flatten())
+    is_repeat = np.unpackbits(np.frombuffer(shard["is_repeat"].drop_null()[0].as_py(), np.uint8)).astype(bool)
+    is_repeat[np.frombuffer(b"".join(shard["positions"].drop_null().to_pylist()), np.int32)] = True
+    is_edge = differs_from_previous(is_repeat)
+    # With windows of one byte, a run of repeats could go on into the next stretch.
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    first, stop = edges[:-1][is_repeat[edges[:-1]]], edges[1:][is_repeat[edges[:-1]]]
+    owner = np.searchsorted(offsets, first, side="right") - 1
+    shift = starts[owner] - offsets[owner]
+    extents = {"start": first + shift, "stop": stop - 1 + shift + width}
+    return pa.table({"id": ids[owner], "text_hash": text_hashes[owner]} | extents)
+
+
+def _has_an_equal(is_first: np.ndarray) -> np.ndarray:
+    return ~(is_first & np.append(is_first[1:], True))
 
 
 def _cut(texts: pa.Array, places: pa.Array) -> pa.Array:
