@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,13 +42,9 @@ def join_lookup(
     head = lookup.limit(max_rows + 1).toArrow()
     if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(on), how)
-    commonest = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(_SALTED_KEYS)
-    salts = commonest.select(*on, F.least("count", F.lit(SALTS)).cast("int").alias("_salts"))
-    hot = F.broadcast(rows.sparkSession.createDataFrame(salts.toArrow(), salts.schema))
-
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        return table.join(hot, list(on), "left").fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_salts")
-
-    spread = salted(rows, F.spark_partition_id() % F.col("_salts"))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    commonest = rows.groupBy(key_hash).count().where(F.col("count") > SALTS).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    salts = F.when(key_hash.isin([hot for hot, _ in commonest]), SALTS).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
