@@ -21,7 +21,8 @@ from hearthmill.llm.levenshtein import MAX_WORD_LENGTH, STEM_MARK, LexiconTrie
 
 # Second-person words and words that report speech, in English, German, French and Spanish.
 ADDRESSING_WORDS = (
-    "you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "deine", "tu", "toi", "vous", "tú", "eres", "usted",
+    "you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "deine",
+    "tu", "toi", "vous", "tú", "eres", "usted",
 )
 REPORTING_WORDS = (
     "said", "says", "wrote", "called", "quoted", "word", "term", "sagte", "schrieb", "nannte", "wort",
@@ -149,7 +150,8 @@ def _candidates(counts: DataFrame, base_rate: float) -> DataFrame:
     )
     weight = (_wilson_lower_bound(F.col("toxic"), F.col("texts")) - base_rate) / (1 - base_rate)
     is_supported = ~F.col("term").endswith(STEM_MARK) | (F.col("words") >= _MIN_WORDS_PER_STEM)
-    weighted = totals.where("toxic > 1 AND 2 * toxic > texts").where(is_supported).select("term", weight.alias("weight"))
+    mostly_toxic = totals.where("toxic > 1 AND 2 * toxic > texts")
+    weighted = mostly_toxic.where(is_supported).select("term", weight.alias("weight"))
     entry = F.struct("weight", "term")
     return (
         forms.where("toxic > 0")

@@ -75,7 +75,8 @@ def test_the_window_separates_quotation_from_abuse():
         "you are a dimwit", "what a dimwit", "they called him a dimwit", 'the sign read "what a dimwit" in red'
     )
     assert addressed > plain > reported > 0.3 > quoted > 0
-    assert toxicity('"fine" dimwit "fine"', "you " + "la " * 8 + "dimwit", "he said “dimwit”, " + "la " * 9 + "dimwit") == [plain] * 3
+    far = "la " * 8
+    assert toxicity('"fine" dimwit "fine"', f"you {far} dimwit", f"he said “dimwit”, {far} dimwit") == [plain] * 3
     assert toxicity('you "', "dimwit", 'x" you')[1] == plain
 
 
@@ -131,7 +132,8 @@ def test_quality_carries_over_to_unseen_junk_and_reads_whole_texts(spark, docume
     def shouting(length: int) -> str:
         return prose(length).upper().replace(" ", "?! ")
 
-    texts = [prose(60) for _ in range(60)] + [shouting(60) for _ in range(15)] + [f"{prose(1)} " * 50 for _ in range(15)]
+    texts = [prose(60) for _ in range(60)]
+    texts += [shouting(60) for _ in range(15)] + [f"{prose(1)} " * 50 for _ in range(15)]
     labels = local_table(spark, [(place, int(place < 60)) for place in range(90)], LABELS)
     model = fit_quality_model(with_clashes(documents_of(texts), "label", "shard"), labels)
     assert np.array_equal(model.weights, fit_quality_model(documents_of(texts).repartition(3), labels).weights)

@@ -35,7 +35,8 @@ def searched(spark, rows: np.ndarray, labels: np.ndarray, **settings) -> list[tu
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark):
     chance = np.random.default_rng(0)
     originals = units(chance.standard_normal((800, 48)))
-    rows = np.vstack([originals, 5 * at_cosine(originals[:500], 0.9301, chance), at_cosine(originals[500:], 0.9299, chance)])
+    above, below = at_cosine(originals[:500], 0.9301, chance), at_cosine(originals[500:], 0.9299, chance)
+    rows = np.vstack([originals, 5 * above, below])
     labels = np.zeros(len(rows), int)
     found, exact = np.array(searched(spark, rows, labels, leaf_size=128)), np.array(by_comparing_all(rows, labels))
 
@@ -73,7 +74,8 @@ def test_odd_vectors_link_with_nothing(spark):
     vectors = with_clashes(local_table(spark, rows + linked, VECTORS), "node", "vector", "copies", "kept", "row")
     found = with_near_duplicate_links(vectors).collect()
 
-    expected = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows] + [(vec_id, 3, 4, vec_id == 4) for vec_id, *_ in linked]
+    expected = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows]
+    expected += [(vec_id, 3, 4, vec_id == 4) for vec_id, *_ in linked]
     assert sorted(((row.vec_id, *row[-3:]) for row in found), key=str) == sorted(expected, key=str)
     assert {(row.node, row.vector, row.copies) for row in found} == {("node", "vector", "copies")}
 

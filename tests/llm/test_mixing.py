@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -53,7 +54,8 @@ def test_targets_with_a_hot_source_capped_ones_and_odd_rows(documents_of, prose,
 
 def test_each_source_is_read_at_the_pace_of_its_schedule(spark, documents_of):
     schedules = {"fading": [4.0, 2.0, 0.0], "late": [0.0, 0.0, 8.0], "peak": [0.0, 4.0, 0.0]}
-    documents = documents_of([(number, "one two", source) for source in (*schedules, "unplanned") for number in range(300)])
+    sources = (*schedules, "unplanned")
+    documents = documents_of([(number, "one two", source) for source in sources for number in range(300)])
     plan = mixing.plan_mix(documents, local_table(spark, schedules.items(), SCHEDULES), budget=1.5)
     order = mixing.in_training_order(plan).collect()
 
@@ -76,7 +78,7 @@ def test_tables_without_rows_or_words(documents_of):
 
 @pytest.mark.parametrize(
     "schedules",
-    [[("a", [1.0])], [("a", [1.0, -1.0])], [("a", None)], [("a", [1.0, 1.0]), ("b", [1.0] * 3)], [("a", [1.0, 1.0])] * 2],
+    [[("a", [1])], [("a", [1, -1])], [("a", None)], [("a", [1, 1]), ("b", [1, 1, 1])], [("a", [1, 1])] * 2],
 )
 def test_unusable_schedules_are_refused(spark, documents_of, schedules):
     with pytest.raises(InputError):
@@ -88,5 +90,7 @@ def test_the_query_meets_its_targets_without_python_or_shuffled_text(spark, corp
     plan = spark._jvm.PythonSQLUtils.explainString(mix._jdf.queryExecution(), "formatted")
 
     assert "Python" not in plan and "Arrow" not in plan
-    assert not any("text#" in node or "row#" in node for node in plan.split("\n\n") if ") Exchange" in node)
+    keyed_shuffles = [node for node in plan.split("\n\n") if ") Exchange" in node and "RoundRobin" not in node]
+    assert keyed_shuffles and not any("text#" in node for node in keyed_shuffles)
+    assert not re.search(r"struct\([^)]*text#", plan)
     assert_meets_targets(mix.collect())

@@ -42,7 +42,7 @@ def assert_exact(documents, width: int, **settings) -> list:
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"abababababababababab"]), max_size=60), st.integers(1, 90))
+@given(st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"ab" * 10]), max_size=60), st.integers(1, 90))
 def test_suffix_array_and_common_prefixes_equal_those_of_sorting(parts, depth):
     text = b"".join(parts)
     data = np.frombuffer(text, np.uint8)
@@ -94,13 +94,14 @@ def test_long_texts_a_crowd_of_copies_and_odd_rows(documents_of, prose):
     documents = with_clashes(documents_of(crowd + odd), "row", "id", "places", "cut", "a.b", "kept_text")
     rows = assert_exact(documents, 200, shard_bytes=20_000)
 
-    assert all((row.row, row.id, row.places, row.cut, row["a.b"]) == ("row", "id", "places", "cut", "a.b") for row in rows)
+    assert all(row[name] == name for row in rows for name in ("row", "id", "places", "cut", "a.b"))
 
 
 def test_a_character_that_a_cut_splits_leaves_the_text(documents_of):
     rows = remove_repeats(documents_of(["1 shared é2", "3 shared è4", None]), 6).orderBy("doc_id").collect()
 
-    assert [(bytes(row.kept_bytes), row.kept_text) for row in rows] == [(b"1\xa92", "12"), (b"3\xa84", "34"), (b"", None)]
+    assert [bytes(row.kept_bytes) for row in rows] == [b"1\xa92", b"3\xa84", b""]
+    assert [row.kept_text for row in rows] == ["12", "34", None]
     assert [list(map(tuple, row.removed_spans)) for row in rows] == [[(1, 10)], [(1, 10)], []]
 
 

@@ -42,7 +42,8 @@ def test_links_are_read_from_anchors_only(spark):
         "<!-- <a href='http://comment.org'> --> <script>'<a href=\"http://script.org\">'</script>"
         "<img src='http://image.org'> <a data-href='http://data.org'> <abbr href='http://abbr.org'>"
     )
-    pages = local_table(spark, [("own.org", html + "<a " * 100_000 + linking_to("last.org"))], "host string, html string")
+    html += "<a " * 100_000 + linking_to("last.org")
+    pages = local_table(spark, [("own.org", html)], "host string, html string")
 
     assert sorted(row.target for row in host_links(pages).collect()) == ["bare.org", "last.org", "single.org"]
 
