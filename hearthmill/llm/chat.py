@@ -4,6 +4,8 @@ A turn is `<s>`, the role, a line break, the text and `</s>`. The text of anybod
 between `[INST] ` and ` [/INST]`. Control strings inside roles and texts are escaped, and `parse_turns` undoes that.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,18 +100,20 @@ def _paths(nodes: DataFrame, replies: DataFrame) -> DataFrame:
     """One narrow row for each leaf and message on the way up from it, with the message's `height` above the leaf.
 
     `jumps` leads from a message to its ancestor at some distance. Each round extends the paths by that distance
-    and joins `jumps` with itself, which doubles it, so the rounds grow with the logarithm of the depth.
+    and joins `jumps` with itself, which doubles it, so the rounds grow with the logarithm of the depth. A row
+    that is too near its root to jump takes no part in later rounds.
     """
     leaves = nodes.join(replies.select("tree", F.col("ancestor").alias("node")).distinct(), _MESSAGE, "left_anti")
-    paths = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("bigint").alias("height"))
+    growing = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("bigint").alias("height"))
     largest_tree = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    jumps, distance = replies, 1
+    found, jumps, distance = [growing], replies, 1
     while distance < largest_tree and not jumps.isEmpty():
-        both = F.expr(f"stack(2, node, height, ancestor, height + {distance}) AS (node, height)")
-        paths = paths.join(jumps, _MESSAGE, "left").select(*_BRANCH, both).where("node IS NOT NULL")
+        jumped = stored(growing.join(jumps, _MESSAGE), "path-steps")
+        found.append(jumped.selectExpr(*_BRANCH, "ancestor AS node", f"height + {distance} AS height"))
+        growing = jumped.drop("ancestor").unionByName(found[-1])
         first, second = jumps.withColumnRenamed("ancestor", "via"), jumps.withColumnRenamed("node", "via")
         jumps, distance = stored(first.join(second, ["tree", "via"]).drop("via"), "jumps"), 2 * distance
-    return paths
+    return reduce(DataFrame.union, found)
 
 
 def _formatted(steps: DataFrame) -> DataFrame:
