@@ -1,14 +1,14 @@
-"""Connected components of a graph of links, and the tiles in which large groups are compared."""
+"""Connected components of a graph of links."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmill.llm.frames import broadcast_if_small, stored
+from hearthmill.llm.frames import stored
 
 LINKS = "node bigint, parent bigint"
 LINKS_PER_TASK = 500_000
@@ -70,26 +70,3 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labelled = nodes.join(members.join(stored(least, "component-ids"), "group"), "node", "left")
     alone = {"group": F.coalesce("group", "node"), "component_id": F.coalesce("component_id", "first_id")}
     return stored(labelled.withColumns(alone), "components")
-
-
-def in_tiles(members: DataFrame, sizes: DataFrame, keys: Sequence[str], part_size: int) -> DataFrame:
-    """Deal the members of groups into tiles of bounded size, so that any two of a group share exactly one tile.
-
-    `sizes` is a stored table with each group's `count`. A group is split into parts by the hash of `node`.
-    Tile (`low`, `high`) compares part `low` with part `high`; a small group is the one tile (0, 0).
-    """
-    parts = F.ceil(F.col("count") / part_size)
-    return (
-        members.join(broadcast_if_small(sizes), list(keys))
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-        .drop("count", "partner")
-    )
-
-
-def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows on each side of a tile, and the matrix of those pairs that this tile has to judge."""
-    part, low, high = tile["part"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    return left, right, (left[:, None] < right) | (low != high)

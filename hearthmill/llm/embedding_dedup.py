@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmill.errors import InputError
-from hearthmill.llm.components import LINKS, in_tiles, spanning_links, tile_sides, with_component_ids
-from hearthmill.llm.frames import packed, stored, unpacked
+from hearthmill.llm.components import LINKS, spanning_links, with_component_ids
+from hearthmill.llm.frames import broadcast_if_small, packed, stored, unpacked
 
 # The width of the band that spills, as a share of the distance between two vectors at the threshold.
 _SPILL = 0.55
@@ -57,7 +57,7 @@ def with_near_duplicate_links(
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, min_cosine)
 
-    tiles = in_tiles(members.withColumn("cell", F.explode("leaves")), sizes, ["cell"], _PART_SIZE)
+    tiles = _in_tiles(members.withColumn("cell", F.explode("leaves")), sizes)
     found = tiles.groupBy("label", "length", "cell", "low", "high").applyInArrow(compare, f"{LINKS}, links bigint")
     found = stored(found, "leaf-findings")
     counted = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -124,6 +124,22 @@ def _best_cuts(bands: DataFrame, leaf_size: int) -> DataFrame:
     return worthwhile.groupBy("cell").agg(F.min(F.struct("pairs_left", "band"))["band"].alias("cut"))
 
 
+def _in_tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Deal the members of leaves into tiles of bounded size, so that any two of a leaf share exactly one tile.
+
+    A leaf is split into parts by hash. Tile (`low`, `high`) compares part `low` with part `high`, and a leaf of
+    the usual size is the one tile (0, 0).
+    """
+    parts = F.ceil(F.col("count") / _PART_SIZE)
+    return (
+        members.join(broadcast_if_small(sizes), "cell")
+        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+        .drop("count", "partner")
+    )
+
+
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
@@ -145,9 +161,10 @@ def _project(trees: int, levels: int, width: float, batches: Iterator[pa.RecordB
 
 def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     """A spanning forest of the links in one tile of a leaf, followed by each vector's number of them."""
-    left, right, judged = tile_sides(tile)
+    part, low, high = tile["part"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
     units = _unit_rows(tile["vector"])
-    close = judged & (units[left] @ units[right].T >= min_cosine)
+    close = ((left[:, None] < right) | (low != high)) & (units[left] @ units[right].T >= min_cosine)
     if close.any():
         close &= ~_share_an_earlier_leaf(tile, left, right)
     rows, columns = np.nonzero(close)

@@ -1,5 +1,6 @@
 """Near-duplicate texts by SimHash, found through pigeonhole blocks of the fingerprints."""
 
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -9,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmill.errors import InputError
-from hearthmill.llm.components import LINKS, in_tiles, spanning_links, tile_sides, with_component_ids
+from hearthmill.functions.literals import constant
+from hearthmill.llm.components import LINKS, spanning_links, with_component_ids
 from hearthmill.llm.frames import packed, stored, unpacked
 
 HASH_SEED = 42
+LARGEST_BUCKET = 2048
 
 _BUCKET = ["mask", "bits"]
-_PART_SIZE = 1024
+_CROWDED_FROM = 32
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _MOST_BLOCKS_IN_KEY = 4
 
@@ -78,30 +81,28 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     return unpacked(kept, {})
 
 
-def close_links(fingerprints: DataFrame, max_distance: int, crowded_from: int = 32) -> DataFrame:
+def close_links(fingerprints: DataFrame, max_distance: int, largest_bucket: int = LARGEST_BUCKET) -> DataFrame:
     """Links that connect all those distinct fingerprints (`node`) which differ in at most `max_distance` bits.
 
     Small buckets are joined with themselves. A crowded one, such as near copies of one page fill, is compared
-    in tiles, each of which gives a spanning forest of its close pairs instead of the pairs.
+    inside a task, which gives a spanning forest of its close pairs instead of the pairs.
     """
-    masks = F.array(*[F.lit(mask).cast("bigint") for mask in block_masks(fingerprints.count(), max_distance)])
-    members = fingerprints.withColumn("mask", F.explode(masks)).withColumn("bits", F.expr("node & mask"))
-    sizes = stored(members.groupBy(*_BUCKET).count().where("count > 1"), "simhash-buckets")
-
-    few = members.join(sizes.where(F.col("count") < crowded_from), _BUCKET, "left_semi")
+    if not 0 <= max_distance < largest_bucket.bit_length():
+        raise InputError(f"max_distance must be between 0 and {largest_bucket.bit_length() - 1}.")
+    members = _in_buckets(fingerprints, max_distance, largest_bucket)
+    few = members.where(F.col("count") < _CROWDED_FROM)
     joined = few.join(few.withColumnRenamed("node", "parent"), _BUCKET).where(
         (F.col("parent") < F.col("node")) & (F.bit_count(F.expr("node ^ parent")) <= max_distance)
     )
-    tiles = in_tiles(members, sizes.where(F.col("count") >= crowded_from), _BUCKET, _PART_SIZE)
 
-    def tile_links(tile: pa.Table) -> pa.Table:
-        left, right, judged = tile_sides(tile)
-        nodes = tile["node"].to_numpy()
-        distances = np.bitwise_count((nodes[left, None] ^ nodes[right]).view(np.uint64))
-        rows, columns = np.nonzero(judged & (distances <= max_distance))
-        return pa.table(list(spanning_links(nodes[left[rows]], nodes[right[columns]])), ["node", "parent"])
+    def forest(bucket: pa.Table) -> pa.Table:
+        nodes = bucket["node"].to_numpy()
+        distances = np.bitwise_count((nodes[:, None] ^ nodes).view(np.uint64))
+        one, other = np.nonzero(np.triu(distances <= max_distance, 1))
+        return pa.table(list(spanning_links(nodes[one], nodes[other])), ["node", "parent"])
 
-    return joined.select("node", "parent").union(tiles.groupBy(*_BUCKET, "low", "high").applyInArrow(tile_links, LINKS))
+    crowds = members.where(F.col("count") >= _CROWDED_FROM).groupBy(*_BUCKET)
+    return joined.select("node", "parent").union(crowds.applyInArrow(forest, LINKS))
 
 
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
@@ -110,11 +111,33 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     Cut into `max_distance + k` blocks, close fingerprints agree in at least k of them. Each choice of k blocks
     is a mask. k grows with the corpus, so that unrelated fingerprints seldom share a bucket.
     """
-    if not 0 <= max_distance <= 64 - _MOST_BLOCKS_IN_KEY:
-        raise InputError(f"max_distance must be between 0 and {64 - _MOST_BLOCKS_IN_KEY}.")
     agreeing = 1
     while agreeing < _MOST_BLOCKS_IN_KEY and 4 << (64 * agreeing // (max_distance + agreeing)) < fingerprints:
         agreeing += 1
-    count = max_distance + agreeing
-    blocks = [sum(1 << bit for bit in range(64 * index // count, 64 * (index + 1) // count)) for index in range(count)]
-    return [int.from_bytes(sum(chosen).to_bytes(8), signed=True) for chosen in combinations(blocks, agreeing)]
+    return [sum(chosen) for chosen in combinations(_blocks_outside(0, max_distance + agreeing), agreeing)]
+
+
+def _blocks_outside(mask: int, count: int) -> list[int]:
+    free = [bit for bit in (*(1 << place for place in range(63)), -1 << 63) if not bit & mask]
+    return [sum(free[len(free) * index // count : len(free) * (index + 1) // count]) for index in range(count)]
+
+
+def _in_buckets(fingerprints: DataFrame, max_distance: int, largest: int) -> DataFrame:
+    """The members of buckets with a `count` from 2 to `largest`, such that close fingerprints share a bucket.
+
+    The pigeonhole argument also holds for the bits outside a mask. So a larger bucket is split again by blocks
+    of those bits, as often as it takes.
+    """
+    masks = constant(block_masks(fingerprints.count(), max_distance), "array<bigint>")
+    members, settled = fingerprints.select("node", F.explode(masks).alias("mask")), []
+    while True:
+        members = members.withColumn("bits", F.expr("node & mask"))
+        sizes = stored(members.groupBy(*_BUCKET).count().where("count > 1"), "bucket-sizes")
+        counted = stored(members.join(sizes, _BUCKET), "bucket-members")
+        settled.append(counted.where(F.col("count") <= largest))
+        overfull = [row.mask for row in sizes.where(F.col("count") > largest).select("mask").distinct().collect()]
+        if not overfull:
+            return reduce(DataFrame.union, settled)
+        finer = {mask: [mask | block for block in _blocks_outside(mask, max_distance + 1)] for mask in overfull}
+        masks = constant(finer, "map<string, array<bigint>>")[F.col("mask").cast("string")]
+        members = counted.where(F.col("count") > largest).select("node", F.explode(masks).alias("mask")).distinct()

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from hearthmill.distributed.lookups import local_table
+from hearthmill.errors import InputError
 from hearthmill.llm import queries, simhash
 from hearthmill.llm.components import LINKS, connected_components
 from tests.llm.brute_force import least_reachable, with_clashes
@@ -43,14 +44,15 @@ def test_close_fingerprints_share_a_block_at_every_size(flipped, corpus_size):
     assert any(mask & difference == 0 for mask in simhash.block_masks(corpus_size, 3))
 
 
-def test_a_crowded_bucket_loses_no_link_and_gives_no_flood_of_pairs(spark):
+@pytest.mark.parametrize("largest_bucket", [2048, 1000])
+def test_a_crowded_bucket_loses_no_link_and_gives_no_flood_of_pairs(spark, largest_bucket):
     chance = random.Random(3)
-    crowd = {-(1 << 62) | chance.getrandbits(14) for _ in range(1500)}
+    crowd = {-(1 << 62) | chance.getrandbits(56) & int("1" * 14, 16) for _ in range(1500)}
     loose = {1 << 50 | chance.getrandbits(24) for _ in range(700)}
     apart = [chance.getrandbits(63) for _ in range(50)]
     near = [node ^ sum(1 << bit for bit in chance.sample(range(63), 3 + place % 2)) for place, node in enumerate(apart)]
     nodes = crowd | loose | {*apart, *near}
-    links = simhash.close_links(local_table(spark, [(node,) for node in nodes], "node bigint"), 3).collect()
+    links = simhash.close_links(local_table(spark, zip(nodes), "node bigint"), 3, largest_bucket).collect()
 
     pairs = close_pairs({node: node for node in nodes})
     assert least_reachable(nodes, links) == least_reachable(nodes, pairs)
@@ -82,9 +84,10 @@ def test_an_empty_table(documents_of):
     assert simhash.drop_near_duplicates(documents_of([])).collect() == []
 
 
-def test_a_negative_distance_is_refused():
-    with pytest.raises(ValueError):
-        simhash.block_masks(10, -1)
+@pytest.mark.parametrize("max_distance", [-1, 12])
+def test_distances_that_blocks_cannot_serve_are_refused(spark, max_distance):
+    with pytest.raises(InputError):
+        simhash.close_links(spark.range(1).toDF("node"), max_distance)
 
 
 def test_the_query_equals_comparing_all_pairs(spark, corpus_folder):
