@@ -110,7 +110,7 @@ class PieceTransducer:
         places = ranges(initial, lengths)
         symbols = np.full(len(characters) + len(words), 0x1FFFFF)
         symbols[places] = characters
-        start, piece = self._shortest_paths(self._compose(symbols, places), initial, lengths, allows)
+        start, piece = self._shortest_paths(self._compose(symbols, places), len(symbols), allows)
 
         falls_back = piece == self.fallback
         unknown = symbols[start[falls_back]]
@@ -135,30 +135,35 @@ class PieceTransducer:
             start, state = start[alive], state[alive]
         return [np.concatenate(column) for column in zip(*arcs)]
 
-    def _shortest_paths(
-        self, arcs: list[np.ndarray], initial: np.ndarray, lengths: np.ndarray, allows: PairTest
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The start and piece of the arcs on each word's lightest path, in order. All words advance together.
+    def _shortest_paths(self, arcs: list[np.ndarray], size: int, allows: PairTest) -> tuple[np.ndarray, np.ndarray]:
+        """The start and piece of the arcs on each word's lightest path, in order.
 
-        Merging gives each prefix one encoding, so at each place only one state of the filter has a finite weight.
+        Every path visits the places that no arc passes over, so the lattice falls apart there, even in scripts
+        without spaces, and all its parts advance together. Merging gives each prefix one encoding, so at each
+        place only one state of the filter has a finite weight.
         """
-        depth = ranges(0, lengths + 1).astype(np.min_scalar_type(lengths.max()))
+        places, reach = np.arange(size), np.zeros(size, np.int64)
+        np.maximum.at(reach, arcs[0] + 1, arcs[1])
+        depth = places - np.maximum.accumulate(places * (np.maximum.accumulate(reach) <= places))
+        depth = depth.astype(np.min_scalar_type(depth.max()))
         order = np.argsort(depth[arcs[0]], kind="stable")
         starts, stops, pieces = (column[order] for column in arcs)
-        distance = np.where(depth == 0, 0, np.inf)
-        last_piece, came_from = np.full(len(depth), self.fallback, np.int32), np.zeros(len(depth), np.int64)
+
+        distance = np.full(size, np.inf)
+        last_piece, came_from = np.full(size, self.fallback, np.int32), np.zeros(size, np.int64)
         for low, high in pairwise(offsets_of(np.bincount(depth[starts])).tolist()):
             arc = low + np.flatnonzero(allows(last_piece[starts[low:high]], pieces[low:high]))
-            weight = distance[starts[arc]] + self.weights[pieces[arc]]
+            weight = self.weights[pieces[arc]] + (distance[starts[arc]] if low else 0)
             lighter = weight < distance[stops[arc]]
             arc = arc[lighter]
             stop = stops[arc]
             distance[stop], last_piece[stop], came_from[stop] = weight[lighter], pieces[arc], starts[arc]
 
-        on_path, place = np.zeros(len(depth), bool), initial + lengths
-        while len(place := place[depth[place] > 0]):
+        on_path, place = np.zeros(size, bool), np.flatnonzero((depth == 0) & (distance < np.inf))
+        while len(place):
             on_path[place] = True
             place = came_from[place]
+            place = place[depth[place] > 0]
         return came_from[on_path], last_piece[on_path]
 
 
