@@ -12,10 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every Column operation costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The jobs run many short queries of the same few shapes. Their generated code is kept, and is compiled
-    # without asking the application for every class that it names.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
