@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,10 +15,10 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """`[work(item) for item in items]`, from threads that inherit the caller's job group and tags."""
+    """`[work(item) for item in items]`, from threads with the caller's job group, tags and scratch scope."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each call is wrapped on its own: a wrapper holds one mutable copy of the job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]
 
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -13,6 +16,8 @@ from hearthmill.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# For each open scope, from the outermost in, the paths of the tables that it will free.
+_open_scopes: ContextVar[tuple[set[str], ...]] = ContextVar("open_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +47,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     prune columns, and tells the planner the true size.
     """
     path = scratch_path(rows.sparkSession, label)
+    for scope in _open_scopes.get():
+        scope.add(path)
     rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(filesystem.as_pattern(path))
     _table_paths[table] = path
@@ -52,3 +59,24 @@ def discard(*tables: DataFrame) -> None:
     """Free the space of tables that `materialize` returned, once nothing will read them again."""
     for table in tables:
         filesystem.remove_temporary(table.sparkSession, _table_paths.pop(table))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that `materialize` writes inside the block when it ends, whether or not it succeeds.
+
+    Yields `keep`, which lets one such table outlive this block, though not a scope around it.
+    """
+    own: set[str] = set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        own.discard(_table_paths[table])
+        return table
+
+    token = _open_scopes.set((*_open_scopes.get(), own))
+    try:
+        yield keep
+    finally:
+        _open_scopes.reset(token)
+        for path in own:
+            filesystem.remove_temporary(spark, path)
