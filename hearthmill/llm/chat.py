@@ -90,10 +90,12 @@ def parse_turns(formatted: Column) -> Column:
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     """All that a model is trained to say in a conversation, unescaped, with nothing between the turns."""
 
-    def cut(span: Column) -> Column:
-        return F.substr(formatted.cast("binary"), span["start"] + 1, span["stop"] - span["start"]).cast("string")
+    def cuts(whole: Column) -> Column:
+        return F.transform(
+            loss_spans, lambda span: F.substr(whole, span["start"] + 1, span["stop"] - span["start"]).cast("string")
+        )
 
-    return _unescaped(F.array_join(F.transform(loss_spans, cut), ""))
+    return _unescaped(F.array_join(let(formatted.cast("binary"), cuts), ""))
 
 
 def _paths(nodes: DataFrame, replies: DataFrame) -> DataFrame:
