@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found with a forest of random-projection trees whose branches overlap.
 
 The vectors of one label are the root of every tree. Level by level, each cell that is too large is split along
-a random direction, and the vectors in a band at the cut spill into both halves. Vectors that share a leaf are
-compared exactly. Pairs never leave a task: it counts each vector's links and passes on a spanning forest.
+a random direction, and the vectors in a band at the cut spill into both halves. Once a cell fits into a task,
+that task makes all its further cuts. Vectors that share a leaf are compared exactly. Pairs never leave a task: it
+counts each vector's links and passes on a spanning forest.
 """
 
 import math
@@ -13,9 +14,11 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthmill.distributed.scratch import scratch_scope
 from hearthmill.errors import InputError
 from hearthmill.llm.components import LINKS, spanning_links, with_component_ids
 from hearthmill.llm.frames import broadcast_if_small, packed, stored, unpacked
@@ -25,6 +28,7 @@ _SPILL = 0.55
 # A split has to leave at most this share of a cell's pairs. A dense clump has none that does, and stays a leaf.
 _MAX_PAIRS_LEFT = 0.9
 _PART_SIZE = 1024
+_TASK_CELL_SIZE = 1 << 16
 
 
 def with_near_duplicate_links(
@@ -74,8 +78,13 @@ def with_near_duplicate_links(
     )
 
 
-def forest_leaves(vectors: DataFrame, min_cosine: float, leaf_size: int, miss_rate: float) -> DataFrame:
-    """Each vector's `node` with every `cell` that is a leaf and holds it. Only projections are shuffled."""
+def forest_leaves(
+    vectors: DataFrame, min_cosine: float, leaf_size: int, miss_rate: float, task_size: int = _TASK_CELL_SIZE
+) -> DataFrame:
+    """Each vector's `node` with every `cell` that is a leaf and holds it. Only projections are shuffled.
+
+    Cells of more than `task_size` vectors are cut by all tasks together. The leaves are the same at any `task_size`.
+    """
     largest = vectors.groupBy("label", "length").count().agg(F.max("count")).first()[0] or 1
     distance = math.sqrt(2 - 2 * min_cosine)
     trees, levels = forest_shape(largest / leaf_size, distance, miss_rate)
@@ -87,20 +96,13 @@ def forest_leaves(vectors: DataFrame, min_cosine: float, leaf_size: int, miss_ra
         .select("node", "root", F.posexplode("bands").alias("tree", "bands"))
         .select("node", F.xxhash64("root", "tree").alias("cell"), "bands")
     )
-    leaves = []
-    for level in range(levels):
-        band = F.col("bands")[level]
-        cuts = stored(_best_cuts(growing.groupBy("cell", band.alias("band")).count(), leaf_size), "cuts")
-        if cuts.isEmpty():
-            break
-        cut, cell = F.col("cut"), F.col("cell")
-        lower, upper = F.when(band <= cut, F.xxhash64(cell, F.lit(0))), F.when(band >= cut, F.xxhash64(cell, F.lit(1)))
-        cells = F.explode(F.array(F.when(cut.isNull(), cell), lower, upper))
-        placed = growing.join(cuts, "cell", "left").select("node", cells.alias("cell"), "bands", "cut")
-        placed = stored(placed.where("cell IS NOT NULL"), "tree-level")
-        leaves.append(placed.where("cut IS NULL"))
-        growing = placed.where("cut IS NOT NULL").drop("cut")
-    return reduce(DataFrame.union, [part.select("node", "cell") for part in (*leaves, growing)])
+    if not levels:
+        return growing.drop("bands")
+    with scratch_scope(vectors.sparkSession) as keep:
+        cells = _cut_large_cells(growing, levels, max(task_size, leaf_size))
+        small = cells.where("NOT is_leaf").groupBy("cell")
+        grown = small.applyInArrow(lambda cell: _leaves_below(cell, leaf_size), "node bigint, cell bigint")
+        return keep(stored(grown.union(cells.where("is_leaf").select("node", "cell")), "leaves"))
 
 
 def forest_shape(leaves: float, distance: float, miss_rate: float) -> tuple[int, int]:
@@ -114,14 +116,57 @@ def forest_shape(leaves: float, distance: float, miss_rate: float) -> tuple[int,
     return math.ceil(math.log(miss_rate) / math.log1p(-((1 - parted) ** depth))), 2 * depth
 
 
-def _best_cuts(bands: DataFrame, leaf_size: int) -> DataFrame:
-    """For each cell that is worth splitting, the band that leaves the fewest pairs in the two halves."""
+def _cut_large_cells(growing: DataFrame, levels: int, largest: int) -> DataFrame:
+    """The members of cells, with the `bands` of the levels still to come. A cell above `largest` `is_leaf`."""
+    band, cut, cell = F.col("bands")[0], F.col("cut"), F.col("cell")
+    lower, upper = F.when(band <= cut, F.xxhash64(cell, F.lit(0))), F.when(band >= cut, F.xxhash64(cell, F.lit(1)))
+    settled = []
+    for _ in range(levels):
+        cuts = stored(_best_cuts(growing.groupBy("cell", band.alias("band")).count(), largest), "cuts")
+        if cuts.isEmpty():
+            break
+        placed = growing.join(broadcast_if_small(cuts), "cell", "left").select(
+            "node",
+            F.explode(F.array_compact(F.array(F.when(cut.isNull(), cell), lower, upper))).alias("cell"),
+            F.slice("bands", F.when(cut.isNull(), 1).otherwise(2), levels).alias("bands"),
+            F.col("size").isNotNull().alias("is_leaf"),
+            "cut",
+        )
+        placed = stored(placed, "tree-level")
+        settled.append(placed.where("cut IS NULL").drop("cut"))
+        growing = placed.where("cut IS NOT NULL").drop("is_leaf", "cut")
+    return reduce(DataFrame.union, settled, growing.withColumn("is_leaf", F.size("bands") == 0))
+
+
+def _best_cuts(bands: DataFrame, largest: int) -> DataFrame:
+    """Each cell above `largest` with its `size`, and the band that leaves the fewest pairs if a `cut` is worth it."""
     cell = Window.partitionBy("cell")
     size, lower = F.sum("count").over(cell), F.sum("count").over(cell.orderBy("band"))
     pairs_left = (F.pow(lower, 2) + F.pow(size - lower + F.col("count"), 2)) / F.pow(size, 2)
     choices = bands.withColumns({"size": size, "pairs_left": pairs_left})
-    worthwhile = choices.where((F.col("size") > leaf_size) & (F.col("pairs_left") <= _MAX_PAIRS_LEFT))
-    return worthwhile.groupBy("cell").agg(F.min(F.struct("pairs_left", "band"))["band"].alias("cut"))
+    worthwhile = F.when(F.col("pairs_left") <= _MAX_PAIRS_LEFT, F.struct("pairs_left", "band"))
+    return choices.where(F.col("size") > largest).groupBy("cell", "size").agg(F.min(worthwhile)["band"].alias("cut"))
+
+
+def _leaves_below(cell: pa.Table, leaf_size: int) -> pa.Table:
+    """The members of the leaves into which one cell falls, by the cuts that `_best_cuts` would choose."""
+    bands = pc.list_flatten(cell["bands"]).to_numpy().reshape(len(cell), -1)
+    leaves, growing = [], [(np.arange(len(cell)), 0)]
+    while growing:
+        members, level = growing.pop()
+        if len(members) > leaf_size and level < bands.shape[1]:
+            own = bands[members, level]
+            choices, counts = np.unique(own, return_counts=True)
+            lower = np.cumsum(counts)
+            pairs_left = (lower**2 + (len(own) - lower + counts) ** 2) / len(own) ** 2
+            if pairs_left.min() <= _MAX_PAIRS_LEFT:
+                cut = choices[pairs_left.argmin()]
+                growing += [(members[own <= cut], level + 1), (members[own >= cut], level + 1)]
+                continue
+        leaves.append(members)
+    names = b"".join(xxhash.xxh64_digest(f"{cell['cell'][0]}/{number}".encode()) for number in range(len(leaves)))
+    cells = np.repeat(np.frombuffer(names, np.int64), [len(leaf) for leaf in leaves])
+    return pa.table({"node": cell["node"].take(np.concatenate(leaves)), "cell": cells})
 
 
 def _in_tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:

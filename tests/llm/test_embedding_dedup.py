@@ -66,6 +66,20 @@ def test_leaves_are_small_and_overlap(spark):
     assert leaves.node.nunique() == 600 < len(leaves) and leaves.cell.value_counts().max() <= 200
 
 
+def test_a_task_makes_the_same_cuts_as_the_cluster(spark, many_partitions):
+    chance = np.random.default_rng(3)
+    spread = units(chance.standard_normal((500, 16)))
+    rows = np.vstack([spread, at_cosine(np.repeat(spread[:1], 300, axis=0), 0.99999, chance)])
+    schema = "node bigint, vector array<double>, label int, length int"
+    vectors = local_table(spark, [(place, row, int(place < 30), 16) for place, row in enumerate(rows.tolist())], schema)
+
+    def leaves(task_size: int) -> list[list[int]]:
+        members = forest_leaves(vectors, 0.93, 100, 0.5, task_size).toArrow().to_pandas()
+        return sorted(sorted(nodes) for _, nodes in members.groupby("cell").node)
+
+    assert leaves(1) == leaves(250) == leaves(1000)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(10 + place, vector, 1) for place, vector in enumerate(unusable * 2)]
