@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmill.distributed.scratch import discard, scratch_scope
 from hearthmill.llm import mixing, quality, queries, repeats, simhash, tokenization
 from hearthmill.llm.frames import packed, stored, unpacked
 
@@ -55,10 +56,17 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = queries.table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again.
+
+    Once a stage is written, its working tables and the result before it are freed.
+    """
+    docs = given = queries.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark) as keep:
+            result = keep(stored(stage(spark, docs, sf_dir), name))
+        if docs is not given:
+            discard(docs)
+        docs = result
     return docs
 
 

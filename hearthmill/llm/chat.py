@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmill.distributed.ordering import top_per_group
+from hearthmill.distributed.scratch import scratch_scope
 from hearthmill.llm.frames import let, or_empty, stored
 
 LEARNED_ROLE = "assistant"
@@ -61,7 +62,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     replies = nodes.join(nodes.select("tree", F.col("node").alias("ancestor")), ["tree", "ancestor"], "left_semi")
     replies = stored(replies.select(*_MESSAGE, "ancestor"), "replies")
 
-    steps = stored(_paths(nodes, replies), "paths")
+    with scratch_scope(messages.sparkSession) as keep:
+        steps = keep(stored(_paths(nodes, replies), "paths"))
     scored = (
         steps.join(nodes.select(*_MESSAGE, "score"), _MESSAGE)
         .join(replies, _MESSAGE, "left")

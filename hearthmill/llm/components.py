@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthmill.distributed.scratch import scratch_scope
 from hearthmill.llm.frames import stored
 
 LINKS = "node bigint, parent bigint"
@@ -64,9 +65,10 @@ def _are_separate_stars(links: DataFrame) -> bool:
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to `nodes` (`node`, `first_id`, ...) the least of each that links reach: `group` and `component_id`."""
-    stars = connected_components(links).withColumnRenamed("parent", "group")
-    members = stars.union(stars.select("group", "group").distinct())
-    least = members.join(nodes, "node").groupBy("group").agg(F.min("first_id").alias("component_id"))
-    labelled = nodes.join(members.join(stored(least, "component-ids"), "group"), "node", "left")
     alone = {"group": F.coalesce("group", "node"), "component_id": F.coalesce("component_id", "first_id")}
-    return stored(labelled.withColumns(alone), "components")
+    with scratch_scope(nodes.sparkSession) as keep:
+        stars = connected_components(links).withColumnRenamed("parent", "group")
+        members = stars.union(stars.select("group", "group").distinct())
+        least = members.join(nodes, "node").groupBy("group").agg(F.min("first_id").alias("component_id"))
+        labelled = nodes.join(members.join(stored(least, "component-ids"), "group"), "node", "left")
+        return keep(stored(labelled.withColumns(alone), "components"))

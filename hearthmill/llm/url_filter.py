@@ -7,6 +7,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmill.distributed.scratch import scratch_scope
 from hearthmill.errors import InputError
 from hearthmill.functions.literals import constant
 from hearthmill.llm.frames import ascii_lower, broadcast_if_small, let, or_empty, packed, stored, unpacked
@@ -47,7 +48,8 @@ def judge_urls(
 
     kind = F.when(mostly("allow"), "trust").when(mostly("block"), "distrust")
     seeds = hosted.groupBy("host").agg(kind.alias("kind")).where("kind IS NOT NULL")
-    scores = propagate(host_links(hosted.select("host", "row.html")), seeds, damping, tolerance)
+    with scratch_scope(pages.sparkSession) as keep:
+        scores = keep(propagate(host_links(hosted.select("host", "row.html")), seeds, damping, tolerance))
 
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     by_links = F.when((distrust >= min_distrust) & (distrust > trust), "block").otherwise("allow")
