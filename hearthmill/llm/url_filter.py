@@ -7,7 +7,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmill.distributed.scratch import scratch_scope
+from hearthmill.distributed.scratch import discard, scratch_scope
 from hearthmill.errors import InputError
 from hearthmill.functions.literals import constant
 from hearthmill.llm.frames import ascii_lower, broadcast_if_small, let, or_empty, packed, stored, unpacked
@@ -18,6 +18,8 @@ _LINKED_HOST = (
     r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
     r"""|<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?(?:[a-z][a-z0-9+.-]*+:)?//([^/?#"'\s<>]+)"""
 )
+# So many steps of a propagation are kept as tables of their own before they are summed into one.
+_STEPS_HELD = 8
 
 
 class Rule(NamedTuple):
@@ -78,7 +80,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
 
     Every seed starts with one unit, and each host passes `damping` of what it receives on in equal shares. The
     sums are the PageRank before it is normalised, so a threshold means the same in a graph of any size. Only the
-    mass still moving is joined in each step, until that is below `tolerance` of the seeds' mass.
+    mass still moving is joined in each step, until it can add no more than `tolerance` to any host's score. That
+    bound ignores the number of seeds, and the steps grow at most with its logarithm.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise InputError("damping must be from 0 to below 1, and tolerance positive.")
@@ -87,19 +90,24 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         "host-links",
     )
     degrees = stored(both_ways.groupBy("kind", "host").count(), "host-degrees")
-    steps = [stored(seeds.select("kind", "host", F.lit(1.0).alias("mass")), "seeds")]
-    seeded = moving = _mass_by_kind(steps[0])
-    while any(mass > tolerance * seeded[kind] for kind, mass in moving.items()):
-        shares = steps[-1].join(degrees, ["kind", "host"]).withColumn("mass", damping * F.col("mass") / F.col("count"))
-        sent = both_ways.join(stored(shares, "shares"), ["kind", "host"])
-        steps.append(stored(sent.groupBy("kind", F.col("next").alias("host")).agg(F.sum("mass").alias("mass")), "step"))
-        moving = _mass_by_kind(steps[-1])
-    received = reduce(DataFrame.union, steps).groupBy("host")
+    moving, passed_on = stored(seeds.select("kind", "host", F.lit(1.0).alias("mass")), "seeds"), []
+    while (moving.agg(F.sum("mass")).first()[0] or 0) * damping / (1 - damping) > tolerance:
+        share = damping * F.col("mass") / F.col("count")
+        shares = stored(moving.join(degrees, ["kind", "host"]).withColumn("mass", share), "shares")
+        sent = both_ways.join(shares, ["kind", "host"]).select("kind", F.col("next").alias("host"), "mass")
+        passed_on.append(moving)
+        moving = stored(_summed(sent), "step")
+        discard(shares)
+        if len(passed_on) == _STEPS_HELD:
+            so_far = stored(_summed(*passed_on), "steps")
+            discard(*passed_on)
+            passed_on = [so_far]
+    received = reduce(DataFrame.union, passed_on, moving).groupBy("host")
     return stored(received.pivot("kind", ["trust", "distrust"]).sum("mass").fillna(0.0), "host-ranks")
 
 
-def _mass_by_kind(step: DataFrame) -> dict[str, float]:
-    return dict(step.groupBy("kind").sum("mass").collect())
+def _summed(*masses: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, masses).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
 
 
 def _longest_fit(rules: Sequence[Rule]) -> Column:
