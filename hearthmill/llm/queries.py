@@ -6,7 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmill.errors import InputError
-from hearthmill.llm import embedding_dedup, mixing, quality, repeats, simhash, tokenization, toxicity, url_filter
+from hearthmill.llm import (
+    divergence,
+    embedding_dedup,
+    mixing,
+    quality,
+    repeats,
+    simhash,
+    tokenization,
+    top_k,
+    toxicity,
+    url_filter,
+)
 from hearthmill.llm.examples import in_fold
 from hearthmill.llm.frames import or_empty
 from hearthmill.llm.piece_model import read_piece_model
@@ -38,6 +49,62 @@ URL_RULINGS_SQL = """
     FROM urls LEFT JOIN rules ON suffix('.' || urls.host, '.' || rules.host) AND prefix(urls.path, rules.path)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rules.host || rules.path) DESC) = 1
 """
+# For DuckDB: `nearest_vectors`, by scoring every pair.
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(1024 * value::DOUBLE)::BIGINT FOR value IN embedding] AS steps
+        FROM embeddings
+        WHERE len([value FOR value IN embedding IF isfinite(value)]) = len(embedding)
+    ), scores AS (
+        SELECT asking.vec_id AS query_id, other.vec_id,
+               coalesce(list_sum([two[1] * two[2] FOR two IN list_zip(asking.steps, other.steps)]), 0) AS score
+        FROM vectors asking JOIN vectors other ON asking.vec_id != other.vec_id
+        WHERE asking.vec_id % 100 = 0
+    )
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+           vec_id, score::BIGINT AS score
+    FROM scores
+    QUALIFY rank <= 10
+"""
+# For DuckDB: `source_divergence`, with a row for every group and term.
+SOURCE_DIVERGENCE_SQL = r"""
+    WITH texts AS (
+        SELECT coalesce(lang, '') AS lang, coalesce(source, '') AS source, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x40\x5B-\x60\x7B-\x7F]+'
+        ) AS terms
+        FROM documents
+    ), sources AS (
+        SELECT DISTINCT lang, source FROM texts
+    ), vocabulary AS (
+        SELECT * FROM (SELECT lang, unnest(list_distinct(terms)) AS term FROM texts) GROUP BY ALL HAVING count(*) >= 30
+    ), counts AS (
+        SELECT *, count(*) AS uses FROM (SELECT lang, source, unnest(terms) AS term FROM texts) GROUP BY ALL
+    ), grid AS (
+        SELECT lang, source, term, coalesce(uses, 0)::HUGEINT AS own,
+               sum(uses) OVER (PARTITION BY lang, term) AS overall
+        FROM sources JOIN vocabulary USING (lang) LEFT JOIN counts USING (lang, source, term)
+    ), shares AS (
+        SELECT lang, source, term, own,
+               1 + 1000000000 * (own + 5) // sum(own + 5) OVER (PARTITION BY lang, source) AS share,
+               1 + 1000000000 * (overall + 5) // sum(overall + 5) OVER (PARTITION BY lang, source) AS lang_share
+        FROM grid
+    ), distances AS (
+        SELECT lang, one.source, other.source AS item, sum(abs(one.share - other.share)) AS distance
+        FROM shares one JOIN shares other USING (lang, term)
+        GROUP BY ALL
+    ), items AS (
+        SELECT lang, source, 'pair' AS part, item, coalesce(distance, 0)::BIGINT AS value
+        FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+        LEFT JOIN distances USING (lang, source, item)
+        WHERE item != source
+        UNION ALL
+        SELECT lang, source, 'term', term, (share - lang_share)::BIGINT FROM shares WHERE own > 0 AND share > lang_share
+    )
+    SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+    FROM items
+    QUALIFY part = 'pair' OR rank <= 50
+"""
 # Overall weights of 5, 2 and 1: the heavy sources fade as training goes on, and the light ones are phased in.
 CURRICULUM = ((7, 5, 3), (2, 2, 2), (0, 1, 2))
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -119,6 +186,18 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For the vectors whose id is a multiple of 100, the ten others with the highest inner product."""
+    vectors = table(spark, folder, "embeddings")
+    asking = vectors.where("vec_id % 100 = 0").selectExpr("vec_id AS query_id", "embedding")
+    return top_k.top_inner_products(asking, vectors)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's wording lies from the others of its language, and the fifty terms that it overuses most."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
 def _training_labels(spark: SparkSession, folder: str, column: str, held_out: Column) -> DataFrame:
     return table(spark, folder, "labels").where(~held_out).select("doc_id", F.col(column).alias("label"))
 

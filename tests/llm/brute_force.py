@@ -1,7 +1,9 @@
 """Slow and plain versions of what several operators compute."""
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Hashable, Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +27,45 @@ def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns that each hold their own name, called like an operator's working or output columns."""
     return rows.select("*", *[F.lit(name).alias(name) for name in names])
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_leaf(row: dict) -> str:
+    values = [row[name] for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(hashes: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """What remains of the hashes, and for each of them the siblings before and after it on every level."""
+    places, proofs = list(range(len(hashes))), [[] for _ in hashes]
+    while len(hashes) > 1:
+        runs = list(batched(hashes, arity))
+        for proof, place in zip(proofs, places):
+            run, slot = runs[place // arity], place % arity
+            proof.append(("".join(run[:slot]), "".join(run[slot + 1 :])))
+        hashes, places = [sha256("".join(run)) for run in runs], [place // arity for place in places]
+    return hashes[0], proofs
+
+
+def merkle_proofs(rows: list[dict], arity: int = 3) -> list[tuple[dict, str, str, list]]:
+    """Each row with its subroot, the root and its proof."""
+    sources = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row["doc_id"] is not None, row["doc_id"] or 0, merkle_leaf(row))):
+        sources[row["source"] is not None, (row["source"] or "").encode()].append(row)
+    members = [sources[key] for key in sorted(sources)]
+    trees = [merkle_tree(list(map(merkle_leaf, own)), arity) for own in members]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (row, subroot, root, proof + upper)
+        for own, (subroot, proofs), upper in zip(members, trees, upper_proofs)
+        for row, proof in zip(own, proofs)
+    ]
+
+
+def merkle_fold(node: str, proof: list[tuple[str, str]]) -> str:
+    for before, after in proof:
+        node = sha256(before + node + after)
+    return node

@@ -7,3 +7,17 @@ def test_urls_are_split_and_ruled_as_sql_states(spark, corpus_folder):
     ruled = verdicts.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict) AS verdict")
 
     assert_same_table(ruled.toArrow(), duckdb_over(corpus_folder).sql(queries.URL_RULINGS_SQL).to_arrow_table())
+
+
+def test_the_nearest_vectors_are_those_that_sql_finds(spark, corpus_folder):
+    expected = duckdb_over(corpus_folder).sql(queries.NEAREST_VECTORS_SQL).to_arrow_table()
+
+    assert expected.num_rows == 50
+    assert_same_table(queries.nearest_vectors(spark, corpus_folder).toArrow(), expected)
+
+
+def test_sources_diverge_as_sql_states(spark, corpus_folder):
+    expected = duckdb_over(corpus_folder).sql(queries.SOURCE_DIVERGENCE_SQL).to_arrow_table()
+
+    assert set(expected["part"].to_pylist()) == {"pair", "term"}
+    assert_same_table(queries.source_divergence(spark, corpus_folder).toArrow(), expected)
