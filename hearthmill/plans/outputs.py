@@ -10,6 +10,7 @@ from hearthmill.sources import reports, tables
 
 UNREADABLE_FILES = "unreadable_files"
 FILE_INVENTORY = "file_inventory"
+DOWNLOADED_CELLS = "downloaded_cells"
 REJECTED_CELLS = "rejected_cells"
 CLEAN_LISTINGS = "clean_listings"
 LISTING_FEATURES = "listing_features"
@@ -21,6 +22,11 @@ KNOWN_EXAMPLES = "known_value_examples"
 PRICE_COMPARISON = "price_comparison"
 PRICE_TEXT_MODEL = "price_text_model"
 CLUSTERS = "listing_clusters"
+THEME_MODEL = "theme_model"
+ASSIGNED_THEMES = "assigned_themes"
+SEARCH_INDEX = "search_index"
+SEARCH_MATCHES = "search_matches"
+COMPARABLES = "comparable_listings"
 EXPLAINER = "explainer"
 
 
@@ -54,8 +60,10 @@ class OutputFolder:
     def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:
         return tables.write_parquet(rows, self.path(f"{name}.parquet"))
 
-    def write_twins(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
-        return tables.write_twins(rows, self.path(name), order_by)
+    def write_twins(
+        self, name: str, rows: DataFrame, order_by: Sequence[str] = (), buckets: int | None = None
+    ) -> DataFrame:
+        return tables.write_twins(rows, self.path(name), order_by, buckets)
 
     def write_report(self, name: str, report: dict) -> None:
         reports.write_report(self.spark, self.path(f"{name}.json"), report)

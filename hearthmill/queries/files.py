@@ -35,6 +35,12 @@ def unreadable_downloads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_downloaded_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of every readable file version, whatever its format, by file, record and column name."""
+    files, output = Inputs(spark, folder).spread("download_files"), OutputFolder.temporary(spark)
+    return ingestion.store_cells(downloads.describe_files(files), downloads.split_into_cells(files), output)
+
+
 def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw cells of all current CSV files in one table, matched by header name."""
     inputs = Inputs(spark, folder)

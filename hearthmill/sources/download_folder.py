@@ -1,149 +1,71 @@
-"""A folder tree of downloads as a table of files, whatever their names and sizes."""
+"""A folder tree of downloads as a table of files, whatever their names and sizes.
 
-import re
-import zlib
-from functools import reduce
+Tasks list the tree and read the files. A large file comes as several rows, numbered by `piece`, each of which is
+decoded like a small file.
+"""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthmill.distributed.concurrency import map_concurrently
-from hearthmill.distributed.lookups import collect_bounded, local_table
-from hearthmill.distributed.scratch import materialize, scratch_path
-from hearthmill.functions.literals import constant
-from hearthmill.sources import downloads, filesystem
-from hearthmill.sources.file_formats import DELIMITERS
-from hearthmill.sources.large_exports import LINES_PER_BLOCK, MAX_WHOLE_BYTES, read_in_blocks, read_in_pieces
+from hearthmill.distributed.scratch import materialize
+from hearthmill.sources import downloads
+from hearthmill.sources.downloads import PREVIEW_ROWS
+from hearthmill.sources.pieces import BLOCK_BYTES, among_tasks, cut_into_pieces
+from hearthmill.sources.storage import list_files
 from hearthmill.sources.tables import require_path
 
-_SCHEME = "^[^/]*/+"
-_MAX_LARGE_DOCUMENTS = 100_000
-_FINDINGS = (
-    "file_id bigint, status string, reason string, row_count bigint, column_names array<string>, preview array<string>"
-)
-# The conditions by which Spark's readers blame a file's content.
-_BAD_CONTENT = re.compile(r"\[((?:FAILED_READ_FILE|CANNOT_READ_FILE|PARQUET_TYPE|MALFORMED_RECORD|INVALID_JSON)[\w.]*)")
-
 
-class _Tree:
-    """The files under a folder whose names end with `suffix`.
+class LoadedFolder(NamedTuple):
+    inventory: DataFrame
+    cells: DataFrame
 
-    Spark's readers pass over names that start with '_' or '.'. So such folders are given to them as further
-    roots, and such files are read from copies in the shared folder.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str, suffix: str = ""):
-        self.spark, self._names, self._roots = spark, f"*{suffix}", [require_path(spark, folder)]
-        hidden = filesystem.hidden_entries(spark, folder)
-        self._roots += [filesystem.as_pattern(entry.path) for entry in hidden if entry.is_folder]
-        self.hidden_files = [entry for entry in hidden if not entry.is_folder and entry.path.endswith(suffix)]
-        self._copies = scratch_path(spark, "unhidden")
-
-    def unhidden(self) -> "_Tree":
-        def copy(number: int) -> None:
-            path = self.hidden_files[number].path
-            filesystem.copy_file(self.spark, path, f"{self._copies}/{number}-{path.rpartition('/')[2]}")
-
-        if map_concurrently(self.spark, copy, range(len(self.hidden_files))):
-            self._roots.append(filesystem.as_pattern(self._copies))
-        return self
-
-    def scan(self, source: str = "binaryFile", **options: str) -> DataFrame:
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self._names, **options)
-        return reader.load(self._roots, source)
-
-    def lines_above(self, size: int) -> DataFrame:
-        return self.scan("text", lineSep="\n").where(F.col("_metadata.file_size") > size)
-
-    def as_files(self, found: DataFrame) -> DataFrame:
-        copy_number = F.regexp_extract("path", f"/{self._copies.rpartition('/')[2]}/([0-9]+)-", 1).try_cast("int")
-        original = F.get(constant([entry.path for entry in self.hidden_files], "array<string>"), copy_number)
-        path = F.regexp_replace(F.coalesce(original, "path"), _SCHEME, "")
-        named = found.withColumns({
-            "file_id": F.xxhash64(path),
-            "source_dataset": F.element_at(F.split(path, "/"), -2),
-            "source_file": F.element_at(F.split(path, "/"), -1),
-        })
-        return named.withColumnsRenamed({"content": "file_bytes", "length": "size_bytes"})
-
-
-def read_csv_exports(
-    spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_BYTES, lines_per_block: int = LINES_PER_BLOCK
-) -> DataFrame:
-    """Every CSV file. A large one comes as several rows, each a readable file of its own, numbered by `piece`."""
-    tree = _Tree(spark, folder, ".csv").unhidden()
-    found = tree.scan()
-    files = _whole_files(found, max_whole_bytes)
-    if not found.where(F.col("length") > max_whole_bytes).isEmpty():
-        pieces = read_in_pieces(tree.lines_above(max_whole_bytes), lines_per_block)
-        files = files.withColumn("piece", F.lit(0)).unionByName(pieces, allowMissingColumns=True)
-    return tree.as_files(files)
+def read_csv_exports(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The pieces of every CSV file, for `downloads.parse_csv_files`."""
+    return among_tasks(cut_into_pieces(downloads.csv_files(_files(spark, folder)), block_bytes))
 
 
 def inspect_folder(
-    spark: SparkSession,
-    folder: str,
-    preview_rows: int = 3,
-    max_whole_bytes: int = MAX_WHOLE_BYTES,
-    lines_per_block: int = LINES_PER_BLOCK,
+    spark: SparkSession, folder: str, preview_rows: int = PREVIEW_ROWS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """`downloads.describe_files` for every file of a folder. Large files are shared among tasks."""
-    tree = _Tree(spark, folder).unhidden()
-    found = tree.scan()
-    whole = downloads.describe_files(tree.as_files(_whole_files(found, max_whole_bytes)), preview_rows)
-    large = tree.as_files(found.where(F.col("length") > max_whole_bytes).drop("content"))
-    large = large.withColumn("file_format", downloads.format_of("source_file"))
-
-    def describe(file_format: str | None) -> DataFrame:
-        own = large.where(F.col("file_format").eqNullSafe(file_format))
-        if file_format is None:
-            return own.withColumn("status", F.lit("skipped"))
-        if file_format in ("parquet", "json"):
-            listed = collect_bounded(own.select("file_id", "path"), _MAX_LARGE_DOCUMENTS, f"large {file_format} files")
-            shapes = map_concurrently(spark, lambda file: _scanned(spark, *file, file_format, preview_rows), listed)
-            return own.join(local_table(spark, shapes, _FINDINGS), "file_id")
-        lines = tree.lines_above(max_whole_bytes).where(downloads.format_of("_metadata.file_name") == file_format)
-        if file_format in DELIMITERS:
-            pieces = read_in_pieces(lines, lines_per_block, DELIMITERS[file_format])
-        else:
-            pieces = read_in_blocks(lines, lines_per_block)
-        described = materialize(downloads.describe_files(tree.as_files(pieces), preview_rows), "piece-shapes")
-        return own.join(downloads.combine_pieces(described, preview_rows), "file_id")
-
-    parts = [whole, *(describe(row.file_format) for row in large.select("file_format").distinct().collect())]
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts).select(whole.columns)
+    """`downloads.describe_files` for every file of a folder."""
+    pieces = cut_into_pieces(_files(spark, folder), block_bytes)
+    return downloads.combine_pieces(_described(pieces, preview_rows), preview_rows)
+
+
+def load_folder(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> LoadedFolder:
+    """The findings on every file of a folder, and `downloads.split_into_cells` of the readable ones.
+
+    A first pass tells each piece whether its file is sound, which columns it has, and how many records come before.
+    """
+    pieces = cut_into_pieces(_files(spark, folder), block_bytes)
+    described = _described(pieces, PREVIEW_ROWS)
+    inventory = materialize(downloads.combine_pieces(described, PREVIEW_ROWS), "inventory")
+
+    before = F.sum("row_count").over(Window.partitionBy("file_id").orderBy("piece")) - F.col("row_count")
+    placed = pieces.join(described.select("file_id", "piece", before.alias("rows_before")), ["file_id", "piece"])
+    readable = placed.join(inventory.where("status = 'ok'").select("file_id", "column_names"), "file_id")
+    return LoadedFolder(inventory, downloads.split_into_cells(among_tasks(materialize(readable, "readable-pieces"))))
 
 
 def exports_version(spark: SparkSession, folder: str) -> str:
     """A value that changes whenever a CSV file is added, replaced or removed. No content is read."""
-    tree = _Tree(spark, folder, ".csv")
-    visible = tree.scan().agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return f"{visible}/{zlib.crc32(repr(tree.hidden_files).encode())}"
-
-
-def _whole_files(found: DataFrame, max_bytes: int) -> DataFrame:
-    """Spark lists empty files but gives them no row. They are added, since an empty export is worth reporting."""
-    has_row = found.select(F.regexp_replace("_metadata.file_path", _SCHEME, "").alias("key"))
-    listed = filesystem.listed_files(found).withColumn("key", F.regexp_replace("uri", _SCHEME, ""))
-    empty = listed.join(has_row, "key", "left_anti").selectExpr(
-        "url_decode(replace(uri, '+', '%2B')) AS path", "0L AS length", "X'' AS content"
-    )
-    return found.where(F.col("length") <= max_bytes).select(empty.columns).union(empty)
-
-
-def _scanned(spark: SparkSession, file_id: int, path: str, file_format: str, preview_rows: int) -> tuple:
-    """The findings on a large file that is not made of lines. Spark's own reader decodes all of it."""
-    if file_format == "json" and not filesystem.read_start(spark, path).lstrip(b"\xef\xbb\xbf \t\r\n").startswith(b"["):
-        return file_id, "unreadable", "the document is not an array"
-    strict = {"multiLine": True, "mode": "FAILFAST", "allowNonNumericNumbers": False, "allowSingleQuotes": False}
-    try:
-        records = spark.read.load(filesystem.as_pattern(path), file_format, **strict)
-        records.write.format("noop").mode("append").save()
-        preview = [row[0] for row in records.select(F.to_json(F.struct("*"))).take(preview_rows)]
-        return file_id, "ok", None, records.count(), sorted(records.columns), preview
-    except (PySparkException, Py4JJavaError) as error:
-        if not (condition := _BAD_CONTENT.search(str(error))):
-            raise
-        return file_id, "unreadable", condition[1]
+    exports = downloads.csv_files(_files(spark, folder))
+    return str(exports.agg(F.bit_xor(F.xxhash64("path", "size_bytes", "modified"))).first()[0])
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    require_path(spark, folder)
+    path = F.regexp_replace("path", "^[^/]*/+", "")
+    named = list_files(spark, folder).withColumns({
+        "file_id": F.xxhash64(path),
+        "source_dataset": F.element_at(F.split("path", "/"), -2),
+        "source_file": F.element_at(F.split("path", "/"), -1),
+    })
+    return named.withColumn("file_format", downloads.format_of("source_file"))
+
+
+def _described(pieces: DataFrame, preview_rows: int) -> DataFrame:
+    return materialize(downloads.describe_files(among_tasks(pieces), preview_rows), "piece-shapes")

@@ -1,7 +1,7 @@
 """Downloaded export files as DataFrames: their versions, their shapes and their records.
 
-A table of files has one row per fetched version: file_id, source_dataset (the folder),
-source_file, fetched_at and file_bytes. Those of `download_folder` have one version, which may come in pieces.
+A table of files has one row per fetched version: file_id, source_dataset (the folder), source_file, fetched_at and
+file_bytes. The rows of `download_folder` have no bytes, but say which piece of a stored file they stand for.
 """
 
 import logging
@@ -18,13 +18,24 @@ from hearthmill.distributed.lookups import join_lookup
 from hearthmill.distributed.ordering import top_lists
 from hearthmill.distributed.scratch import materialize
 from hearthmill.schema import CELL_COLUMNS, FILE_KEY
-from hearthmill.sources.file_formats import CONTENT_ERRORS, FORMATS, delimited_records, describe_error, file_shape
+from hearthmill.sources.file_formats import (
+    CELL,
+    CONTENT_ERRORS,
+    FORMATS,
+    delimited_records,
+    describe_error,
+    file_cells,
+    file_shape,
+)
+from hearthmill.sources.pieces import content_of, one_by_one
 
 log = logging.getLogger(__name__)
 
 # The header under which exports carry each cell.
 CELL_HEADERS = {column: column for column in CELL_COLUMNS} | {"list_price": "listPrice"}
 
+PREVIEW_ROWS = 3
+
 _RECORDS_PER_BATCH = 10_000
 _LOGGED_FILES = 20
 
@@ -74,59 +85,86 @@ def current_csv_files(files: DataFrame) -> DataFrame:
     return exports.join(current_ids(exports), "file_id", "left_semi")
 
 
-def describe_files(files: DataFrame, preview_rows: int = 3) -> DataFrame:
+def describe_files(files: DataFrame, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
     """Each file's size, format and status, with its shape and first records, or why it cannot be read."""
-    identity, schema = _with_piece(files, _SHAPE)
+    schema = _with_piece(files, _SHAPE)
 
     def findings(file: dict) -> dict:
-        content = file.pop("file_bytes")
         if file["file_format"] is None:
-            return {**file, "status": "skipped"}
+            return {"status": "skipped"}
         try:
-            return {**file, "status": "ok", **file_shape(content, file["file_format"], preview_rows)._asdict()}
+            with content_of(file) as content:
+                return {"status": "ok", **file_shape(content, file["file_format"], preview_rows)._asdict()}
         except CONTENT_ERRORS as error:
-            return {**file, "status": "unreadable", "reason": describe_error(error)}
+            return {"status": "unreadable", "reason": _reason(file, error)}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([findings(file) for file in _one_by_one(batch)], schema)
+            described = [_known_of(file, schema) | findings(file) for file in one_by_one([batch])]
+            yield pa.RecordBatch.from_pylist(described, schema)
 
-    size = F.length("file_bytes").cast("bigint").alias("size_bytes")
-    contents = files.select(*identity, "file_bytes", size, format_of("source_file").alias("file_format"))
-    return contents.mapInArrow(describe, from_arrow_schema(schema))
+    return _to_decode(files).mapInArrow(describe, from_arrow_schema(schema))
 
 
 def combine_pieces(described: DataFrame, preview_rows: int) -> DataFrame:
     """Each file's findings from those on its pieces. One damaged piece makes the file unreadable."""
-    totals = described.groupBy("file_id").agg(F.sum("row_count").alias("row_count"), F.min("reason").alias("reason"))
+    totals = described.groupBy(*_IDENTITY, "size_bytes", "file_format").agg(
+        F.sum("row_count").alias("row_count"),
+        F.expr("min_by(reason, piece) FILTER (WHERE reason IS NOT NULL) AS reason"),
+    )
     names = described.select("file_id", F.explode("column_names").alias("name"))
+    names = names.groupBy("file_id").agg(F.sort_array(F.collect_set("name")).alias("column_names"))
     previews = described.select("file_id", "piece", F.posexplode("preview").alias("place", "preview"))
-    lists = [
-        names.groupBy("file_id").agg(F.sort_array(F.collect_set("name")).alias("column_names")),
-        top_lists(previews, ["file_id"], ["piece", "place"], preview_rows, "preview"),
-    ]
-    return totals.join(lists[0], "file_id", "left").join(lists[1], "file_id", "left").selectExpr(
-        "file_id",
-        "reason",
-        "if(reason IS NULL, 'ok', 'unreadable') AS status",
-        "if(reason IS NULL, row_count, NULL) AS row_count",
-        *[f"if(reason IS NULL, coalesce({name}, array()), NULL) AS {name}" for name in ("column_names", "preview")],
+    status = "CASE WHEN file_format IS NULL THEN 'skipped' WHEN reason IS NULL THEN 'ok' ELSE 'unreadable' END"
+    lists = {name: F.coalesce(name, F.array()) for name in ("column_names", "preview")}
+    shape = {"row_count": F.col("row_count"), **lists}
+    return (
+        totals.join(names, "file_id", "left")
+        .join(top_lists(previews, ["file_id"], ["piece", "place"], preview_rows, "preview"), "file_id", "left")
+        .withColumn("status", F.expr(status))
+        .withColumns({name: F.when(F.col("status") == "ok", value) for name, value in shape.items()})
+        .select(_SHAPE.names)
     )
 
 
+def split_into_cells(files: DataFrame) -> DataFrame:
+    """One row per record of every readable file and per column of that file, without a shuffle.
+
+    Returns file_id, row_no (from 1), column_name, and the value: as cell_text if it is a string, and else as
+    other_value. Both are null if it is absent or null, or an empty cell of a delimited file. A piece must bring
+    along the `column_names` of its file, which has to be sound, and the number of `rows_before` it.
+    """
+    schema = CELL.insert(0, pa.field("file_id", pa.int64()))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in one_by_one(batches):
+            with content_of(file) as content:
+                file_format, first_row = file["file_format"], 1 + file.get("rows_before", 0)
+                if (names := file.get("column_names")) is None:
+                    # Damage may only show at the end, and so may a column.
+                    try:
+                        names = file_shape(content, file_format, 0).column_names
+                    except CONTENT_ERRORS:
+                        continue
+                for cells in file_cells(content, file_format, names, first_row):
+                    yield cells.add_column(0, "file_id", pa.repeat(file["file_id"], len(cells)))
+
+    return _to_decode(files).where("file_format IS NOT NULL").mapInArrow(split, from_arrow_schema(schema))
+
+
 def split_into_records(files: DataFrame) -> DataFrame:
     """One row per record of each CSV file, read by its own header; one row with a reason per unreadable file.
 
     row_no counts from 1 in each file, or in each piece of one.
     """
-    identity, schema = _with_piece(files, _RECORD)
+    schema = _with_piece(files, _RECORD)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [part for file in _one_by_one(batch) for part in _parse(file, schema)]
+            parts = [part for file in one_by_one([batch]) for part in _parse(file, schema)]
             yield from pa.Table.from_batches(parts, schema).combine_chunks().to_batches(_RECORDS_PER_BATCH)
 
-    return files.select(*identity, "file_bytes").mapInArrow(split, from_arrow_schema(schema))
+    return _to_decode(files).mapInArrow(split, from_arrow_schema(schema))
 
 
 def parse_csv_files(files: DataFrame) -> ParsedFiles:
@@ -147,11 +185,25 @@ def log_unreadable(unreadable: DataFrame) -> None:
         log.warning("Unreadable file %s/%s: %s", *file)
 
 
-def _with_piece(files: DataFrame, schema: pa.Schema) -> tuple[list[str], pa.Schema]:
-    """The columns that identify a row of the table, and a result schema that has them all."""
+def _to_decode(files: DataFrame) -> DataFrame:
+    """What a task needs of each row. A piece has just that already."""
     if "piece" in files.columns:
-        return [*_IDENTITY, "piece"], schema.append(pa.field("piece", pa.int64()))
-    return list(_IDENTITY), schema
+        return files
+    size = F.length("file_bytes").cast("bigint").alias("size_bytes")
+    return files.select(*_IDENTITY, "file_bytes", size, format_of("source_file").alias("file_format"))
+
+
+def _with_piece(files: DataFrame, schema: pa.Schema) -> pa.Schema:
+    return schema.append(pa.field("piece", pa.int64())) if "piece" in files.columns else schema
+
+
+def _known_of(file: dict, schema: pa.Schema) -> dict:
+    return {name: file[name] for name in schema.names if name in file}
+
+
+def _reason(file: dict, error: Exception) -> str:
+    is_later_text = file.get("piece") and file["file_format"] != "parquet"
+    return describe_error(error) + (f" (counting from byte {file['piece']:,})" if is_later_text else "")
 
 
 def _numbered_across_pieces(records: DataFrame) -> DataFrame:
@@ -161,21 +213,18 @@ def _numbered_across_pieces(records: DataFrame) -> DataFrame:
     return join_lookup(records, starts, keys).withColumn("row_no", F.expr("before + row_no")).drop("piece", "before")
 
 
-def _one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
-    return (batch.slice(index, 1).to_pylist()[0] for index in range(batch.num_rows))
-
-
 def _parse(file: dict, schema: pa.Schema) -> list[pa.RecordBatch]:
     """All records of a file or none: damage may only show at its end."""
-    content = file.pop("file_bytes")
+    identity = _known_of(file, schema)
     try:
-        header, records = delimited_records(content)
+        with content_of(file) as content:
+            header, records = delimited_records(content)
         return [
-            _record_batch(file, header, chunk, schema, first_row=1 + index * _RECORDS_PER_BATCH)
+            _record_batch(identity, header, chunk, schema, first_row=1 + index * _RECORDS_PER_BATCH)
             for index, chunk in enumerate(batched(records, _RECORDS_PER_BATCH))
         ]
     except CONTENT_ERRORS as error:
-        return [pa.RecordBatch.from_pylist([{**file, "reason": describe_error(error)}], schema)]
+        return [pa.RecordBatch.from_pylist([identity | {"reason": _reason(file, error)}], schema)]
 
 
 def _record_batch(

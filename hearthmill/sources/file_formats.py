@@ -1,4 +1,4 @@
-"""Decode the bytes of one downloaded file. This runs inside tasks.
+"""Decode one downloaded file, or one piece of a large one. This runs inside tasks.
 
 Spark's own readers do not fit here: they apply one header to all files, and they repair or drop
 single records where a damaged file has to be rejected as a whole.
@@ -8,9 +8,11 @@ import csv
 import io
 import json
 import re
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
+from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -20,9 +22,25 @@ FORMATS = (*DELIMITERS, "parquet", "json", "jsonl")
 # Everything that bad content can raise. Decoding and JSON errors are ValueErrors.
 CONTENT_ERRORS = (ValueError, csv.Error, OverflowError, RecursionError, OSError, pa.ArrowException)
 
+CELL = pa.schema({"row_no": pa.int64(), **dict.fromkeys(("column_name", "cell_text", "other_value"), pa.string())})
+
 # The csv module ends a record at any CR. So one that is no part of CRLF passes through it as half a
 # surrogate pair, which no decoded text can hold.
 _LONE_CR, _CR_STAND_IN = re.compile(r"\r(?!\n)"), "\ud800"
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+_STRING_TYPES = (pa.string(), pa.large_string(), pa.string_view())
+_CELLS_PER_BATCH = 1 << 16
+
+
+class RowGroups(NamedTuple):
+    """A part of a Parquet file."""
+
+    file: BinaryIO
+    first: int = 0
+    stop: int | None = None
+
+
+Content = bytes | RowGroups
 
 
 class FileShape(NamedTuple):
@@ -36,8 +54,21 @@ def describe_error(error: Exception) -> str:
 
 
 def delimited_records(content: bytes, delimiter: str = ",") -> tuple[list[str], Iterator[list[str]]]:
+    """The header and the data records of a download, in which only LF and CRLF end a record."""
+    lines = _decoded(content)
+    if content.count(b"\r") == content.count(b"\r\n"):
+        return records_of_lines(lines, delimiter)
+
+    def restored(cells: list[str]) -> list[str]:
+        return [cell.replace(_CR_STAND_IN, "\r") for cell in cells]
+
+    header, records = records_of_lines((_LONE_CR.sub(_CR_STAND_IN, line) for line in lines), delimiter)
+    return restored(header), map(restored, records)
+
+
+def records_of_lines(lines: Iterable[str], delimiter: str) -> tuple[list[str], Iterator[list[str]]]:
     """The header and the data records, short ones padded with empty cells."""
-    records = _split_cells(content, delimiter)
+    records = _split_cells(lines, delimiter)
     header = next(records, None)
     if header is None:
         raise ValueError("the file has no header")
@@ -51,38 +82,66 @@ def delimited_records(content: bytes, delimiter: str = ",") -> tuple[list[str],
     return header, padded()
 
 
-def _split_cells(content: bytes, delimiter: str) -> Iterator[list[str]]:
-    """Records end at LF or CRLF. Text after a closing quote continues its cell, but every quote must be closed."""
-    has_lone_cr, is_exhausted = content.count(b"\r") > content.count(b"\r\n"), False
+def json_records(content: bytes, file_format: str) -> Iterator[dict]:
+    """The objects of a JSON array, or of JSON lines. Of a repeated key the last counts."""
+    if file_format == "jsonl":
+        records = (_parse_json(line) for line in _decoded(content) if line.strip())
+    elif not isinstance(records := _parse_json(content.decode("utf-8-sig")), list):
+        raise ValueError("the document is not an array")
+    for number, record in enumerate(records, start=1):
+        if not isinstance(record, dict):
+            raise ValueError(f"record {number} is not an object")
+        yield record
+
+
+def file_shape(content: Content, file_format: str, preview_rows: int) -> FileShape:
+    """Read all of the content, record by record. Previews are JSON objects."""
+    if file_format == "parquet":
+        return _parquet_shape(content, preview_rows)
+    return _shape_of(*_named_records(content, file_format), preview_rows)
+
+
+def file_cells(content: Content, file_format: str, names: Sequence[str], first_row: int) -> Iterator[pa.RecordBatch]:
+    """A row of `CELL` for each record of sound content and each name. Values other than strings are `other_value`."""
+    if not names:
+        return
+    height = _CELLS_PER_BATCH // len(names) + 1
+    if file_format == "parquet":
+        chunks = (_parquet_values(batch, names) for batch in _parquet_batches(content, height)[1])
+    else:
+        records = _named_records(content, file_format)[1]
+        chunks = (_plain_values(chunk, names, file_format in DELIMITERS) for chunk in batched(records, height))
+    for texts, others in chunks:
+        column, row = np.divmod(np.arange(len(texts)), len(texts) // len(names))
+        yield pa.record_batch([first_row + row, pa.array(names).take(column), texts, others], schema=CELL)
+        first_row += len(texts) // len(names)
 
-    def lines() -> Iterator[str]:
+
+def _split_cells(lines: Iterable[str], delimiter: str) -> Iterator[list[str]]:
+    """Text after a closing quote continues its cell, but every quote must be closed."""
+    is_exhausted = False
+
+    def watched() -> Iterator[str]:
         nonlocal is_exhausted
-        decoded = _decoded(content)
-        yield from (_LONE_CR.sub(_CR_STAND_IN, line) for line in decoded) if has_lone_cr else decoded
+        yield from lines
         is_exhausted = True
 
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    for cells in filter(None, csv.reader(lines(), delimiter=delimiter)):
+    csv.field_size_limit(2**31 - 1)
+    for cells in filter(None, csv.reader(watched(), delimiter=delimiter)):
         if is_exhausted:
             raise ValueError("a quote is never closed")
-        yield [cell.replace(_CR_STAND_IN, "\r") for cell in cells] if has_lone_cr else cells
+        yield cells
 
 
-def file_shape(content: bytes, file_format: str, preview_rows: int) -> FileShape:
-    """Read the whole file, record by record. Previews are JSON objects."""
-    if file_format in DELIMITERS:
-        header, records = delimited_records(content, DELIMITERS[file_format])
-        places = {name: header.index(name) for name in header}
-        return _shape_of(header, ({name: cells[at] for name, at in places.items()} for cells in records), preview_rows)
-    if file_format == "parquet":
-        return _parquet_shape(content, preview_rows)
-    if file_format == "jsonl":
-        lines = (line for line in _decoded(content) if line.strip())
-        return _shape_of((), map(_parse_json, lines), preview_rows)
-    document = _parse_json(content.decode("utf-8-sig"))
-    if not isinstance(document, list):
-        raise ValueError("the document is not an array")
-    return _shape_of((), document, preview_rows)
+def _named_records(content: bytes, file_format: str) -> tuple[list[str], Iterator[dict]]:
+    """The names that a text file declares, and its records. Of a repeated header name the first counts."""
+    if file_format not in DELIMITERS:
+        return [], json_records(content, file_format)
+    header, records = delimited_records(content, DELIMITERS[file_format])
+    places: dict[str, int] = {}
+    for place, name in enumerate(header):
+        places.setdefault(name, place)
+    return header, ({name: cells[place] for name, place in places.items()} for cells in records)
 
 
 def _parse_json(text: str) -> object:
@@ -96,22 +155,69 @@ def _decoded(content: bytes) -> io.TextIOWrapper:
     return io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
 
 
-def _parquet_shape(content: bytes, preview_rows: int) -> FileShape:
-    """Every page is decoded, since a sound footer proves little, but only the preview becomes Python objects."""
-    parquet, row_count, first_records = pq.ParquetFile(pa.BufferReader(content)), 0, []
-    for batch in parquet.iter_batches(use_threads=False):
-        first_records += batch.slice(0, preview_rows - len(first_records)).to_pylist()
-        row_count += batch.num_rows
-    return _shape_of(parquet.schema_arrow.names, first_records, preview_rows)._replace(row_count=row_count)
-
-
-def _shape_of(declared_names: Iterable[str], records: Iterable[object], preview_rows: int) -> FileShape:
+def _shape_of(declared_names: Iterable[str], records: Iterable[dict], preview_rows: int) -> FileShape:
     names, preview, row_count = set(declared_names), [], 0
     for row_count, record in enumerate(records, start=1):
-        if not isinstance(record, dict):
-            raise ValueError(f"record {row_count} is not an object")
         names.update(record)
         if row_count <= preview_rows:
             preview.append(json.dumps(record, default=str))
     # A JSON key may hold half a surrogate pair, which is not text. Encoding it rejects the file.
     return FileShape(row_count, sorted(names, key=str.encode), preview)
+
+
+def _plain_values(records: Sequence[dict], names: Sequence[str], empty_is_null: bool) -> tuple[pa.Array, pa.Array]:
+    """The strings and the other values of some records, name by name."""
+    values = [record.get(name) for name in names for record in records]
+    if empty_is_null:
+        return pa.array([value or None for value in values], pa.string()), pa.nulls(len(values), pa.string())
+    texts = [_HALF_CHARACTER.sub("�", value) if isinstance(value, str) else None for value in values]
+    others = [None if value is None or isinstance(value, str) else json.dumps(value) for value in values]
+    return pa.array(texts, pa.string()), pa.array(others, pa.string())
+
+
+def _parquet_batches(content: Content, height: int = 8192) -> tuple[list[str], Iterator[pa.RecordBatch]]:
+    file, first, stop = RowGroups(pa.BufferReader(content)) if isinstance(content, bytes) else content
+    # With a buffer, pages are read as they are needed, and not a whole row group at once.
+    parquet = pq.ParquetFile(file, buffer_size=1 << 20, pre_buffer=False)
+    groups = list(range(parquet.num_row_groups)[first:stop])
+    return parquet.schema_arrow.names, parquet.iter_batches(height, groups, use_threads=False)
+
+
+def _parquet_shape(content: Content, preview_rows: int) -> FileShape:
+    """Every page is decoded, since a sound footer proves little, but only the preview becomes Python objects."""
+    (names, batches), row_count, first_records = _parquet_batches(content), 0, []
+    for batch in batches:
+        batch.validate(full=True)
+        for row in range(min(preview_rows - len(first_records), batch.num_rows)):
+            first_records.append({name: _python_value(batch.column(names.index(name)), row) for name in names})
+        row_count += batch.num_rows
+    return _shape_of(names, first_records, preview_rows)._replace(row_count=row_count)
+
+
+def _parquet_values(batch: pa.RecordBatch, names: Sequence[str]) -> tuple[pa.Array, pa.Array]:
+    texts, others = [], []
+    for column in (batch.column(batch.schema.get_all_field_indices(name)[0]) for name in names):
+        plain = column.dictionary_decode() if pa.types.is_dictionary(column.type) else column
+        filled, empty = (texts, others) if plain.type in _STRING_TYPES else (others, texts)
+        filled.append(_spelled(plain))
+        empty.append(pa.nulls(len(plain), pa.string()))
+    return pa.concat_arrays(texts), pa.concat_arrays(others)
+
+
+def _spelled(column: pa.Array) -> pa.Array:
+    """Values as Arrow writes them, or as JSON if it does not: lists, structs and bytes that are no text."""
+    if "binary" not in str(column.type):
+        try:
+            return column.cast(pa.string())
+        except pa.ArrowException:
+            pass
+    values = (_python_value(column, row) for row in range(len(column)))
+    return pa.array([None if value is None else json.dumps(value, default=str) for value in values], pa.string())
+
+
+def _python_value(column: pa.Array, row: int) -> object:
+    """A value that Python has no type for, such as a date after the year 9999, is given as Arrow prints it."""
+    try:
+        return column[row].as_py()
+    except (OverflowError, ValueError):
+        return column.slice(row, 1).to_string(skip_new_lines=True)

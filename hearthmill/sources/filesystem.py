@@ -2,21 +2,12 @@
 
 import re
 import uuid
-from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Names that start with '_' and that Spark reads all the same.
-_VISIBLE_NAME = re.compile(r"_(?:.*=|(?:common_)?metadata)")
-
 _temporary_folders: set[str] = set()
-
-
-class Entry(NamedTuple):
-    path: str
-    is_folder: bool
-    size: int
-    modified: int
+_own_folders: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,6 +20,12 @@ def as_pattern(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -50,38 +47,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def hidden_entries(spark: SparkSession, folder: str) -> list[Entry]:
-    """The files and folders, at any depth, that Spark's readers pass over because of their names."""
-
-    def matches(pattern: str):
-        system, location = _locate(spark, pattern)
-        return system.globStatus(location) or []
-
-    found, level = [], as_pattern(folder)
-    while len(matches(f"{level}/*")):
-        found += [own for own in matches(f"{level}/[_.]*") if not _VISIBLE_NAME.match(own.getPath().getName())]
-        level += "/*"
-    return sorted(
-        Entry(own.getPath().toString(), own.isDirectory(), own.getLen(), own.getModificationTime()) for own in found
-    )
-
-
 def file_count(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of each file that a scan has listed. The list stays in the JVM, which holds it anyway."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(strings.toDF(), spark).toDF("uri")
-
-
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file to a path that is still free."""
-    ends = (*_locate(spark, source), *_locate(spark, target))
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+def first_file(scan: DataFrame) -> str | None:
+    """The path of one file that the rows are read from. The list stays in the JVM, which holds it anyway."""
+    files = scan._jdf.inputFiles()
+    return unquote(files[0]) if len(files) else None
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -122,3 +95,18 @@ def remove_temporary(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} is not a temporary file of this run.")
     system, location = _locate(spark, path)
     system.delete(location, True)
+
+
+def make_own_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that this run may remove again. If something is at the path already, it never may."""
+    system, location = _locate(spark, path)
+    if not system.exists(location) and system.mkdirs(location):
+        _own_folders.add(path)
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `make_own_folder` made in this run. Any other is left as it is."""
+    if path in _own_folders:
+        _own_folders.remove(path)
+        system, location = _locate(spark, path)
+        system.delete(location, True)

@@ -2,31 +2,17 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmill.errors import InputError
 from hearthmill.schema import COLUMN_TYPES
-from hearthmill.sources import filesystem
-from hearthmill.sources.large_exports import MAX_WHOLE_BYTES, read_records
+from hearthmill.sources import filesystem, text_tables
+from hearthmill.sources.buckets import buckets_at, can_hold_buckets, read_buckets, write_buckets
+from hearthmill.sources.pieces import BLOCK_BYTES
 
 # RFC 4180 quoting, and no trimming, so that text comes back exactly as it was written.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# Left unset, this character is NUL, which the reader would then drop from quoted cells.
-_CSV_READ_OPTIONS = _CSV_OPTIONS | {"charToEscapeQuoteEscaping": '"'}
-_READERS = {
-    "parquet": ("parquet", {}),
-    "csv": ("csv", _CSV_READ_OPTIONS),
-    "tsv": ("csv", _CSV_READ_OPTIONS | {"sep": "\t"}),
-    "json": ("json", {"multiLine": True, "mode": "FAILFAST"}),
-    "jsonl": ("json", {"mode": "FAILFAST"}),
-}
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A glob for the names that start with none of 'part-', '_' and '.'.
 _NOT_WRITTEN_BY_SPARK = "{[^p_.],p[^a],pa[^r],par[^t],part[^-]}*"
@@ -65,34 +51,36 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(cores, "record_id") if "record_id" in rows.columns else rows.repartition(cores)
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier table at the path. Anything else there is left alone, and an error."""
-    spark = rows.sparkSession
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """An earlier table at the path may be replaced. Anything else there is left alone, and an error."""
     foreign_files = filesystem.matching_paths(spark, filesystem.as_pattern(path) + "/" + _NOT_WRITTEN_BY_SPARK)
     if foreign_files or filesystem.is_file(spark, path):
         raise InputError(f"{path} is in the way: it is not a table from an earlier run.")
-    return rows.write.mode("overwrite")
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Store the rows in place of any earlier output, and return the stored table."""
-    _replacing(rows, path).parquet(path)
+def write_parquet(rows: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
+    """Store the rows in place of any earlier output, if wanted in buckets by record_id, and return the stored table."""
+    _require_replaceable(rows.sparkSession, path)
+    if buckets and can_hold_buckets(path):
+        return write_buckets(rows, path, buckets)
+    rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.as_pattern(path))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Store the rows in place of any earlier output. Arrays are written as JSON text."""
     flat = rows.withColumns({name: F.to_json(_quoted(name)) for name, kind in rows.dtypes if _is_nested(kind)})
-    _replacing(flat, path).options(**_CSV_OPTIONS).csv(path)
+    _require_replaceable(rows.sparkSession, path)
+    flat.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
 
 
-def write_twins(rows: DataFrame, stem: str, order_by: Sequence[str] = ()) -> DataFrame:
+def write_twins(rows: DataFrame, stem: str, order_by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Write <stem>.parquet and <stem>.csv, computing the rows once, and return the Parquet table."""
 
     def ordered(table: DataFrame) -> DataFrame:
         return table.orderBy(*order_by) if order_by else table
 
-    stored = write_parquet(ordered(rows), f"{stem}.parquet")
+    stored = write_parquet(ordered(rows), f"{stem}.parquet", buckets)
     # A scan does not keep the order of the part files, so an ordered twin is sorted again.
     write_csv(ordered(stored), f"{stem}.csv")
     return stored
@@ -103,18 +91,24 @@ def read_table(
     path: str,
     required: Iterable[str] = (),
     types: Mapping[str, str] = COLUMN_TYPES,
-    max_whole_bytes: int = MAX_WHOLE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Read a table in the format that its suffix names, CSV by default, and give known columns their types."""
-    source, options = _READERS.get(path.rstrip("/").rpartition(".")[2].lower(), _READERS["csv"])
-    rows = spark.read.format(source).options(**options).load(require_path(spark, path))
-    require_columns(rows, required, path)
-    if source == "csv" and _has_file_above(spark, path, max_whole_bytes):
-        # Spark would read each file in one task, since cells may span lines.
-        lines = spark.read.text(filesystem.as_pattern(path), lineSep="\n")
-        cells = F.from_csv("record", rows.schema.toDDL(), options | {"header": False, "multiLine": False})
-        rows = read_records(lines, delimiter=options.get("sep", ",")).select(F.inline(F.array(cells)))
-    return rows.withColumns(
+    """Read a table in the format that its suffix names, CSV by default, and give known columns their types.
+
+    Files above `block_bytes` are shared among tasks. They give the rows, or the error, that a small file would.
+    """
+    pattern, suffix = require_path(spark, path), path.rstrip("/").rpartition(".")[2].lower()
+    if suffix == "parquet":
+        rows = spark.read.parquet(pattern)
+        if can_hold_buckets(path) and (buckets := buckets_at(spark, path)):
+            rows = read_buckets(spark, path, rows.schema, buckets)
+    elif suffix == "jsonl":
+        rows = spark.read.json(pattern, mode="FAILFAST")
+    elif suffix == "json":
+        rows = text_tables.read_json_arrays(spark, path, block_bytes)
+    else:
+        rows = text_tables.read_delimited(spark, path, "tsv" if suffix == "tsv" else "csv", block_bytes)
+    return require_columns(rows, required, path).withColumns(
         {name: _converted(name, types[name]) for name, kind in rows.dtypes if types.get(name, kind) != kind}
     )
 
@@ -133,14 +127,6 @@ def read_optional_table(spark: SparkSession, path: str, types: Mapping[str, str]
     return spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in types.items()])
 
 
-def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether one of a table's files is larger. Tables whose folder names hold columns are left to Spark."""
-    if filesystem.size_in_bytes(spark, path) <= size:
-        return False
-    files = spark.read.load(filesystem.as_pattern(path), "binaryFile")
-    return files.columns[-1] == "content" and not files.where(F.col("length") > size).isEmpty()
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -97,6 +97,32 @@ def test_every_file_gets_a_shape_or_a_reason(spark, small_folder, caplog):
     assert [json.loads(row.record) for row in previews] == [{"a": 1}, {"b": {"c": 2}}, {}]
 
 
+def test_every_format_is_loaded_into_the_same_cells(spark, small_folder, caplog):
+    typed = io.BytesIO()
+    columns = {"s": pa.array([""]).dictionary_encode(), "l": [[1, None]], "raw": [b"\xff"], "no": [False]}
+    pq.write_table(pa.table(columns), typed)
+    contents = {
+        "a.csv": b'a,A,a\n" x\r\n","",hidden\n\n1\n',
+        "b.json": b'[{"a": 1, "a": "", "n": null}, {"late": [1.5, {"x": true}]}]',
+        "c.jsonl": b'{"a": "1"}\n{"a": 1}\n',
+        "d.parquet": typed.getvalue(),
+        "e.tsv": b"a\n1\n2\t3",
+        "f.json": b"[{}, {}]",
+        "g.md": b"a\n1",
+    }
+    folder = small_folder(download_files=[version(number, *file) for number, file in enumerate(contents.items())])
+
+    assert_same_rows(files.load_downloaded_tables(spark, folder).collect(), [
+        (0, 1, "a", " x\r\n", None), (0, 1, "A", None, None), (0, 2, "a", "1", None), (0, 2, "A", None, None),
+        (1, 1, "a", "", None), (1, 1, "n", None, None), (1, 1, "late", None, None),
+        (1, 2, "a", None, None), (1, 2, "n", None, None), (1, 2, "late", None, '[1.5, {"x": true}]'),
+        (2, 1, "a", "1", None), (2, 2, "a", None, "1"),
+        (3, 1, "s", "", None), (3, 1, "l", None, "[1, null]"), (3, 1, "no", None, "false"),
+        (3, 1, "raw", None, json.dumps(str(b"\xff"))),
+    ])
+    assert "e.tsv" in caplog.text
+
+
 def test_only_the_latest_version_counts_even_if_it_is_unreadable(spark, small_folder):
     folder = small_folder(download_files=[
         version(1, "a.csv", b"text\nnewest", day=3),
@@ -191,6 +217,30 @@ def test_records_are_those_parsed_by_hand(spark, folder, parsed_by_hand):
     assert_same_rows(files.read_listing_files(spark, folder).collect(), expected)
 
 
+def records_by_hand(content: bytes, file_format: str) -> list[dict]:
+    if file_format == "parquet":
+        return pq.read_table(pa.BufferReader(content)).to_pylist()
+    text = content.decode("utf-8-sig")
+    if file_format.startswith("json"):
+        return json.loads(text) if file_format == "json" else [json.loads(own) for own in text.split("\n") if own]
+    header, *rows = filter(None, csv.reader(io.StringIO(text, ""), delimiter="\t" if file_format == "tsv" else ","))
+    return [{name: cell or None for name, cell in zip(header, row)} for row in rows]
+
+
+def test_loaded_cells_are_those_of_the_standard_parsers(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    contents = pq.read_table(f"{folder}/download_files.parquet").to_pandas().set_index("file_id").file_bytes
+    expected = [
+        (file.file_id, row_no, name, value if isinstance(value, str) else None, not isinstance(value, str | None))
+        for file in files.inspect_downloads(spark, folder).where("status = 'ok'").collect()
+        for row_no, record in enumerate(records_by_hand(contents[file.file_id], file.file_format), start=1)
+        for name, value in (dict.fromkeys(file.column_names) | record).items()
+    ]
+    cells = files.load_downloaded_tables(spark, folder).selectExpr("* EXCEPT (other_value)", "other_value IS NOT NULL")
+
+    assert_same_rows(cells.collect(), expected)
+
+
 def test_unified_table_is_the_cleaning_of_those_records(spark, folder, small_folder, parsed_by_hand):
     as_landed_lines = small_folder(raw_listings=lines_by_hand(parsed_by_hand))
     expected = duckdb_over(as_landed_lines).sql(duckdb_sql("clean_raw_listings"))

@@ -1,20 +1,36 @@
 """A file that is read in pieces gives the records that it gives whole. All contents are made up for the tests."""
 
+import gzip
+import io
+import json
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
-from hearthmill.sources import download_folder, downloads, tables
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import PythonException
+
+from hearthmill.errors import InputError
+from hearthmill.sources import download_folder, downloads, filesystem, pieces, tables
+from hearthmill.sources.borders import DIALECTS, passages
+from hearthmill.sources.file_formats import CONTENT_ERRORS, file_shape
+from hearthmill.sources.storage import StoredFile, list_files
 from tests.comparing import assert_same_rows
+from tests.odd_rows import version
 
 CELLS = (
     "", "3", "plain", "5' 3\"", 'a""b', '""', '""""', '"a, b"', '"say ""hi"""', '"\n"', '"ends in a comma,"',
     '"one\r\ntwo\n\n""three"",\n"', '"' + "a line without any quote\n" * 40 + '"', '"é\n,"', "a\rb", '\r"c',
     '"Big\n" "house',
 )
+MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+TRICKY_TEXTS = st.text('a\\",[]{}é\n', max_size=8)
+VALUES = st.recursive(TRICKY_TEXTS, lambda own: st.lists(own) | st.dictionaries(TRICKY_TEXTS, own), max_leaves=4)
+OBJECTS = st.dictionaries(TRICKY_TEXTS, st.none() | VALUES, max_size=3)
 
 
 def random_export(seed: int, line_end: str) -> bytes:
@@ -23,17 +39,66 @@ def random_export(seed: int, line_end: str) -> bytes:
     return line_end.join(['"text",beds,"further\ncolumn"', *records]).encode()
 
 
+def json_array(count: int) -> bytes:
+    return json.dumps([{"n": n, "text": 'a \\"},{" b\\', "in": [{}, {"x": "]"}]} for n in range(count)]).encode()
+
+
+def parquet_bytes(columns: dict) -> bytes:
+    sink = io.BytesIO()
+    pq.write_table(pa.table(columns), sink, row_group_size=10)
+    return sink.getvalue()
+
+
+class InMemory(bytes):
+    def between(self, start: int, stop: int) -> bytes:
+        return self[start:stop]
+
+
+def findings(content: bytes, file_format: str, block_bytes: int) -> tuple | None:
+    """The names and records of a file that is cut without Spark, or None if it is unreadable."""
+    dialect, size = DIALECTS[file_format], len(content)
+    blocks = [passages(dialect, content[start : start + block_bytes], start) for start in range(0, size, block_bytes)]
+    borders = list(pieces.settled_borders(dialect, blocks, size)) if size > block_bytes else []
+    try:
+        ranges = pairwise([0, *borders, size]) if borders else []
+        parts = [dialect.framed(InMemory(content), start, stop, stop == size) for start, stop in ranges] or [content]
+        shapes = [file_shape(part, file_format, size) for part in parts]
+    except CONTENT_ERRORS:
+        return None
+    return {name for own in shapes for name in own.column_names}, [record for own in shapes for record in own.preview]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.sampled_from(["", MARK, "a,b,c\n", f'{MARK}"a\n",b\r\n']), st.text(f'aé,""\n\n\r{MARK}'), st.integers(4, 9))
+def test_any_delimited_text_reads_the_same_in_pieces(header, body, block_bytes):
+    content = (header + body).encode()
+
+    assert findings(content, "csv", block_bytes) == findings(content, "csv", 1 << 20)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(OBJECTS, max_size=6), st.text(f',[]{{}}"\\ {MARK}', max_size=2), st.integers(4, 9), st.data())
+def test_any_json_reads_the_same_in_pieces_however_it_is_damaged(objects, damage, block_bytes, data):
+    texts = {"json": json.dumps(objects, ensure_ascii=False), "jsonl": "\n".join(map(json.dumps, objects))}
+    for file_format, text in texts.items():
+        place, lost = data.draw(st.integers(0, len(text))), data.draw(st.integers(0, 2))
+        sound, damaged = text.encode(), (text[:place] + damage + text[place + lost :]).encode()
+
+        assert list(map(json.loads, findings(sound, file_format, block_bytes)[1])) == objects
+        assert findings(damaged, file_format, block_bytes) == findings(damaged, file_format, 1 << 20)
+
+
 @pytest.fixture
 def exports(tmp_path) -> Path:
     sound = random_export(1, "\n")
     contents = {
         "lf.csv": sound,
         "crlf [1] +%20.csv": b"\xef\xbb\xbf" + random_export(2, "\r\n") + b"\r\n",
-        "late header.csv": b"\n" * 10 + sound,
+        "late header.csv": b"\n" * 1000 + sound,
         "cut off.csv": sound + b'\n"never closed' + b"\nmore" * 500,
         "long record.csv": sound + b"\n1,2,3,4\n" + sound,
         "latin.csv": sound + b"\ncaf\xe9\n",
-        "blank.csv": b"\n" * 50,
+        "blank.csv": b"\n" * 500,
     }
     (tmp_path / "north").mkdir()
     for name, content in contents.items():
@@ -41,72 +106,140 @@ def exports(tmp_path) -> Path:
     return tmp_path
 
 
-@pytest.fixture
-def small_splits(with_settings):
-    with_settings({"spark.sql.files.maxPartitionBytes": "20000"})
-
-
-@pytest.mark.parametrize("lines_per_block", [4, 13])
-def test_pieces_give_the_records_of_the_whole_file_in_order(spark, exports, small_splits, lines_per_block):
-    def read(max_whole_bytes: int):
-        files = download_folder.read_csv_exports(spark, str(exports), max_whole_bytes, lines_per_block)
+@pytest.mark.parametrize("block_bytes", [97, 700])
+def test_pieces_give_the_records_of_the_whole_file_in_order(spark, exports, block_bytes):
+    def read(size: int):
+        files = download_folder.read_csv_exports(spark, str(exports), size)
         records, unreadable = downloads.parse_csv_files(files)
         in_order = records.orderBy("source_file", "row_no").drop("file_id").collect()
         return files.count(), in_order, sorted(row.source_file for row in unreadable.collect())
 
-    (file_count, *whole), (piece_count, *pieced) = read(1 << 30), read(10)
+    (file_count, *whole), (piece_count, *pieced) = read(pieces.BLOCK_BYTES), read(block_bytes)
 
     assert file_count == 7 and piece_count > 300
     assert whole[1] == ["blank.csv", "cut off.csv", "latin.csv", "long record.csv"] and len(whole[0]) > 1000
     assert pieced == whole
 
 
-def test_large_files_of_every_format_are_inspected_like_small_ones(spark, exports, small_splits):
-    further = {
-        "tabs.TSV": b'a\tb\n' + b'"x\t\n"\t,"y\n' * 99,
+def test_large_files_of_every_format_are_inspected_and_loaded_like_small_ones(spark, rows_of, exports):
+    array, table = json_array(50), parquet_bytes({"b": list(range(60)), "a": ["x", None] * 30})
+    last_page = pq.read_metadata(pa.BufferReader(table)).row_group(5).column(0).data_page_offset
+    readable = {
+        "tabs.TSV": b"a\tb\n" + b'"x\t\n"\t,"y\n' * 99,
         "lines.jsonl": b'{"a": 1}\n' * 99 + b'{"b": 2}',
+        "array.json": b"\xef\xbb\xbf " + array[:-1] + b', {"late": "\\ud800"}] \n',
+        "cases.json": b"[" + b'{"a": 1, "A": 2, "a": "last"},' * 20 + b"{}]",
+        "none.json": b"[" + b" " * 200 + b"]",
+        "table.parquet": table,
+        "nanoseconds.parquet": parquet_bytes({"at": pa.array(range(1, 40), pa.timestamp("ns"))}),
+        "far future.parquet": parquet_bytes({"day": pa.array([0] * 30 + [4_000_000], pa.date32())}),
+    }
+    damaged = {
         "broken.jsonl": b'{"a": 1}\n' * 99 + b"{",
-        "array.json": b' [{"b": 1}, {"a": "x"}]',
-        "object.json": b'{"b": 1, "a": "x"}',
-        "cut off.json": b'[{"b": 1}, {"a": ',
-        "not.parquet": b"no Parquet file at all",
-        "notes.md": b"Not an export.",
+        "object.json": b'{"rows": ' + array + b', "more": ' + array + b"}",
+        "cut off.json": array[:-1],
+        "junk.json": array + b" junk",
+        "two arrays.json": array + array,
+        "last comma.json": array[:-1] + b" " * 200 + b",]",
+        "number.json": array[:-1] + b", 1]",
+        "not.parquet": b"no Parquet file at all" * 9,
+        "bad page.parquet": table[:last_page] + b"\xff" * 9 + table[last_page + 9 :],
     }
-    for name, content in further.items():
+    for name, content in (readable | damaged | {"notes.md": b"Not an export." * 9}).items():
         (exports / "north" / name).write_bytes(content)
-    pq.write_table(pa.table({"b": [1, 2], "a": ["x", None]}), exports / "north" / "table.parquet")
 
-    def inspected(max_whole_bytes: int) -> list:
-        rows = download_folder.inspect_folder(spark, str(exports), 3, max_whole_bytes, lines_per_block=40)
-        previews = "if(file_format IN ('json', 'parquet'), array(string(size(preview))), preview)"
-        return rows.selectExpr("* EXCEPT (reason, preview)", "reason IS NULL", previews).collect()
+    inventory, cells = download_folder.load_folder(spark, str(exports), block_bytes=101)
+    found = {row.source_file: row for row in inventory.collect()}
+    versions = [version(row.file_id, name, (exports / "north" / name).read_bytes()) for name, row in found.items()]
+    whole, shown = rows_of("download_files", versions), ["* EXCEPT (source_dataset, reason)", "reason IS NULL"]
+
+    assert {found[name].status for name in readable} == {"ok"} and found["notes.md"].status == "skipped"
+    assert {found[name].status for name in damaged} == {"unreadable"}
+    assert "counting from byte" in found["long record.csv"].reason
+    assert_same_rows(inventory.selectExpr(shown).collect(), downloads.describe_files(whole).selectExpr(shown).collect())
+    assert_same_rows(cells.collect(), downloads.split_into_cells(whole).collect())
+
+
+@pytest.mark.parametrize(
+    ("name", "content"),
+    [("one line.json", json_array(400)), ("groups.parquet", parquet_bytes({"n": list(range(4000))}))],
+    ids=["json", "parquet"],
+)
+def test_many_tasks_share_one_file(spark, tmp_path, name, content):
+    (tmp_path / name).write_bytes(content)
+    files = list_files(spark, str(tmp_path)).withColumn("file_format", downloads.format_of("path"))
+    shared = pieces.among_tasks(pieces.cut_into_pieces(files, 500))
+
+    assert shared.count() > 40
+    assert shared.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+
+
+def test_a_record_that_no_task_could_hold_is_reported_and_not_read(tmp_path):
+    (tmp_path / "a.json").write_text("[]")
+    piece = {"path": f"file:{tmp_path}/a.json", "file_format": "json", "size_bytes": 1 << 40, "piece": 0, "stop": None}
+
+    with pytest.raises(ValueError, match="a record goes on"), pieces.content_of(piece):
+        pass
 
-    assert_same_rows(inspected(10), inspected(1 << 30))
 
+def test_a_store_that_cannot_be_reached_is_not_the_fault_of_a_file():
+    with pytest.raises(RuntimeError, match="Cannot open") as failure:
+        StoredFile("nowhere://host/a.csv")
 
-@pytest.mark.parametrize("max_whole_bytes", [3, 1 << 20])
-def test_no_name_hides_a_file(spark, tmp_path, max_whole_bytes):
+    assert not isinstance(failure.value, CONTENT_ERRORS)
+
+
+@pytest.mark.parametrize("block_bytes", [4, 1 << 20])
+def test_no_name_hides_a_file_and_only_tasks_list_and_read(spark, tmp_path, monkeypatch, block_bytes):
     names = ["ny/a.csv", "ny/_b.csv", "ny/.c.csv", "_old/d.csv", "_old/.x/_e.csv", "ny/_k=v.csv", "ny/_empty+%.csv"]
     for name in names:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("" if "empty" in name else f"text\n{name}")
-    version = download_folder.exports_version(spark, str(tmp_path))
-    records, unreadable = downloads.parse_csv_files(
-        download_folder.read_csv_exports(spark, str(tmp_path), max_whole_bytes)
-    )
+    for on_the_driver in ("matching_paths", "read_start", "size_in_bytes"):
+        monkeypatch.delattr(filesystem, on_the_driver)
+    earlier = download_folder.exports_version(spark, str(tmp_path))
+    records, unreadable = downloads.parse_csv_files(download_folder.read_csv_exports(spark, str(tmp_path), block_bytes))
 
     found = records.select("source_dataset", "source_file", "text").collect()
     assert_same_rows(found, [(*name.split("/")[-2:], name) for name in names[:-1]])
     assert [(row.source_dataset, row.source_file) for row in unreadable.collect()] == [("ny", "_empty+%.csv")]
     (tmp_path / "ny/_b.csv").write_text("text\nchanged")
-    assert download_folder.exports_version(spark, str(tmp_path)) != version
+    assert download_folder.exports_version(spark, str(tmp_path)) != earlier
 
 
-def test_one_large_csv_table_is_read_by_many_tasks(spark, folder, tmp_path, small_splits, many_partitions):
+def test_one_large_csv_table_is_read_by_many_tasks(spark, folder, tmp_path):
     path = str(tmp_path / "listings.csv")
     tables.write_csv(spark.read.parquet(f"{folder}/listings.parquet").coalesce(1), path)
-    whole, pieced = tables.read_table(spark, path), tables.read_table(spark, path, max_whole_bytes=1000)
+    whole, pieced = tables.read_table(spark, path), tables.read_table(spark, path, block_bytes=20_000)
 
     assert (whole.rdd.getNumPartitions(), whole.dtypes) == (1, pieced.dtypes)
-    assert pieced.selectExpr("spark_partition_id()").distinct().count() >= 8
+    assert pieced.selectExpr("spark_partition_id()").distinct().count() >= spark.sparkContext.defaultParallelism
     assert_same_rows(pieced.collect(), whole.collect())
+
+
+@pytest.mark.parametrize("block_bytes", [5, 1 << 20])
+def test_a_table_has_the_same_rows_or_the_same_error_at_any_size(spark, tmp_path, block_bytes):
+    def read(name: str, content: bytes) -> list:
+        (tmp_path / name).write_bytes(content)
+        return tables.read_table(spark, str(tmp_path / name), block_bytes=block_bytes).select("text", "beds").collect()
+
+    expected = [("a\rb", 1.0), ("c", 2.0)]
+    assert_same_rows(read("old.csv", b'text,beds\r"a\rb",1\r"c",2\r'), expected)
+    assert_same_rows(read("array.json", b'[{"text": "a\\rb", "beds": 1}, {"beds": 2, "text": "c"}]'), expected)
+    with pytest.raises(PythonException, match="open.csv cannot be read: a quote is never closed"):
+        read("open.csv", b'text,beds\na,1\n"b,2\nc,3\n')
+    with pytest.raises(PythonException, match="junk.json cannot be read: Extra data"):
+        read("junk.json", b'[{"text": "a"}, {"beds": 1}] junk')
+    with pytest.raises(InputError, match="is not a table"):
+        read("cases.json", b'[{"text": "a"}, {"a": 1, "A": 2}]')
+
+
+def test_a_table_may_be_packed_and_partitioned_and_its_files_may_order_their_columns(spark, tmp_path):
+    contents = {"state=A/a.csv": b",text,beds\n0,one,1\n", "state=B/b.csv.gz": gzip.compress(b"beds,text\n2,two\n")}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(content)
+    table = tables.read_table(spark, str(tmp_path), block_bytes=8)
+
+    assert table.columns == ["_c0", "text", "beds", "state"]
+    assert_same_rows(table.collect(), [("0", "one", 1.0, "A"), (None, "two", 2.0, "B")])
