@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from hearthmill.distributed.scratch import materialize
+from hearthmill.distributed.scratch import materialize, scratch_path
 from hearthmill.operators import cleaning, text_features
 from hearthmill.operators.guess_log import LoggedRecovery
 from hearthmill.sources import downloads
+from hearthmill.sources.buckets import buckets_for
 from hearthmill.sources.catalog import Catalog
+from hearthmill.sources.tables import write_parquet
 
 
 class Inputs(Catalog):
@@ -33,5 +35,14 @@ class Inputs(Catalog):
         """The feature table, worked out once for the many passes of a model."""
         return materialize(self.features().drop(*without), "features")
 
+    def bucketed_features(self) -> DataFrame:
+        """The stored feature table for a job that joins its results back to the descriptions."""
+        return write_parquet(self.features(), scratch_path(self.spark, "features"), buckets_for(self.table("listings")))
+
+    def landed_features(self) -> DataFrame:
+        """The stored feature table of the listings that the raw lines hold."""
+        landed = cleaning.clean_listings(self.lines(), cleaning.LANDED_LINES)
+        return materialize(text_features.with_text_features(landed, self.amenity_rules()), "new-features")
+
     def logged_recovery(self) -> LoggedRecovery:
         return LoggedRecovery(self.spread("archived_listings"), self.table("attribute_guesses"))
