@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
@@ -63,11 +64,12 @@ def choose_vocabulary(documents: DataFrame, rule: VocabularyRule) -> DataFrame:
 class TermWeighter:
     """Weighs any text by the vocabulary of a corpus. The vocabulary is bounded by its rule, and broadcast."""
 
-    def __init__(self, corpus: DataFrame, rule: VocabularyRule):
-        vocabulary = choose_vocabulary(corpus, rule).select("term", "idf").toArrow().sort_by("term")
+    def __init__(self, vocabulary: pa.Table):
+        vocabulary = vocabulary.sort_by("term")
         self.terms: list[str] = vocabulary["term"].to_pylist()
+        self.idf: list[float] = vocabulary["idf"].to_pylist()
         # MLlib needs at least one term. No document has the empty one.
-        terms, idf = (self.terms, vocabulary["idf"].to_numpy()) if self.terms else ([""], [1.0])
+        terms, idf = (self.terms, self.idf) if self.terms else ([""], [1.0])
         self.width = len(terms)
         self._pipeline = PipelineModel([
             CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="_counts"),
@@ -75,6 +77,10 @@ class TermWeighter:
             Normalizer(inputCol="_scaled", outputCol="_unit"),
         ])
 
+    @classmethod
+    def fit(cls, corpus: DataFrame, rule: VocabularyRule) -> "TermWeighter":
+        return cls(choose_vocabulary(corpus, rule).select("term", "idf").toArrow())
+
     def vectors(self, documents: DataFrame) -> DataFrame:
         """Replace text_clean by the parallel arrays term_ids, occurrences and weights (of unit length)."""
         return self._pipeline.transform(with_terms(documents)).select(
