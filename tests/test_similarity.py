@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from hearthmill.distributed.lookups import local_table
 from hearthmill.errors import ConvergenceError
-from hearthmill.models.clustering import with_cluster_id
 from hearthmill.models.embedding import leading_directions, with_embedding
+from hearthmill.models.kmeans import fit_centres
 from hearthmill.operators import neighbors, search
 from hearthmill.plans import themes
 from hearthmill.queries import clusters
@@ -139,6 +139,6 @@ def test_iterations_that_run_out_of_steps_are_errors(spark):
     with pytest.raises(ConvergenceError, match="after 2 passes"):
         leading_directions(vectors, 300, max_passes=2)
     with pytest.raises(ConvergenceError, match="after 1 iterations"):
-        with_cluster_id(points, 10, max_iterations=1)
+        fit_centres(points, 10, max_iterations=1)
     with pytest.raises(ConvergenceError, match="from 1 sort orders"):
         neighbors.nearest_neighbors(vectors, 300, min_quality=0.999, max_orders=1)
