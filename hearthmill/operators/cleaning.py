@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmill.distributed.lookups import MAX_BROADCAST_ROWS, join_lookup
+from hearthmill.distributed.membership import flag_members
 from hearthmill.distributed.ordering import numbered
 from hearthmill.distributed.scratch import materialize
 from hearthmill.functions import cells, text
@@ -111,14 +112,14 @@ def with_repeat_flag(listings: DataFrame, sole_owners: DataFrame) -> DataFrame:
 def flag_repeated_texts(listings: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Flag every listing whose non-blank text_clean occurs more than once in its state. The texts must be tidy.
 
-    Only fingerprints are counted. If few are repeated they are broadcast, and no description moves.
-    Otherwise the listings are shuffled with their hot keys split, and text_clean is derived afterwards.
+    Only fingerprints are counted. If few are repeated they are broadcast, and no description moves. Otherwise
+    only the listings that a Bloom filter cannot rule out are shuffled, and text_clean is derived afterwards.
     """
     keys = ["state", "_text_key"]
     keyed = listings.drop("text_clean").withColumn("_text_key", text.fingerprint(F.lower("text")))
-    repeated = keyed.groupBy(*keys).count().where("count > 1").select(*keys, F.lit(True).alias("_is_repeated"))
-    marked = with_text_forms(join_lookup(keyed, materialize(repeated, "repeated-texts"), keys, "left", max_broadcast))
-    flagged = marked.withColumn(REPEATED_TEXT, F.expr("_is_repeated IS NOT NULL AND NOT is_blank_text"))
+    repeated = materialize(keyed.groupBy(*keys).count().where("count > 1"), "repeated-texts")
+    marked = with_text_forms(flag_members(keyed, repeated, keys, "_is_repeated", max_broadcast))
+    flagged = marked.withColumn(REPEATED_TEXT, F.expr("_is_repeated AND NOT is_blank_text"))
     return flagged.select(*dict.fromkeys([*listings.columns, REPEATED_TEXT]))
 
 

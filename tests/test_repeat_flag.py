@@ -1,7 +1,9 @@
 """The plans by which listings learn that their text is repeated."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from hearthmill.distributed.membership import BloomFilter
 from hearthmill.operators.cleaning import REPEATED_TEXT, flag_repeated_texts, with_tidy_text
 
 
@@ -28,5 +30,17 @@ def test_with_many_repeats_a_hot_text_is_spread_over_the_tasks(spark, many_parti
     per_task = flagged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(REPEATED_TEXT)).collect()
 
     assert flagged.where(f"{REPEATED_TEXT} = (record_id % 3 < 2)").count() == flagged.count() == 6000
-    assert len(per_task) == 8 and max(size for _, size, _ in per_task) < 2 * 6000 / 8
+    assert len(per_task) == 16 + 8 and max(size for _, size, _ in per_task) < 2 * 6000 / 8
+    # Only the last eight tasks follow a shuffle. They get the pairs, but neither the hot text nor the sole ones.
+    assert 2000 <= sum(size for task, size, _ in per_task if task >= 16) < 2000 + 2000 / 50
     assert not any("text_clean" in node for node in shuffles(flagged, capsys))
+
+
+@pytest.mark.parametrize(("max_bytes", "passing_share"), [(1 << 20, 0.006), (25_000, 0.2)])
+def test_a_bloom_filter_keeps_its_size_and_lets_every_member_pass(spark, max_bytes, passing_share):
+    bloom = BloomFilter(spark.range(50_000), ["id"], 50_000, max_bytes)
+    probed = bloom.probe(spark.range(250_000).selectExpr("int(id) AS id"), "may")
+    shares = dict(probed.groupBy(F.col("id") < 50_000).agg(F.avg(F.col("may").cast("int"))).collect())
+
+    assert 8 * bloom.words == min(max_bytes, 100_000)
+    assert shares[True] == 1 and shares[False] < passing_share
