@@ -64,7 +64,7 @@ class CleanTable:
         changes = inserted.withColumn("is_new", F.lit(True)).unionByName(
             updated.withColumn("is_new", F.lit(False)), allowMissingColumns=True
         )
-        self._batches.write(changes, batch=len(self._batches.finished_batches()))
+        self._batches.write(changes, self._batches.next_batch())
 
 
 def _newly_repeated(versions: DataFrame, added: DataFrame, seen_again: DataFrame) -> DataFrame:

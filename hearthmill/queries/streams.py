@@ -6,8 +6,9 @@ from hearthmill.distributed.scratch import scratch_path
 from hearthmill.plans import pricing
 from hearthmill.plans.outputs import OutputFolder
 from hearthmill.queries.inputs import Inputs
-from hearthmill.streaming import files, lines
-from hearthmill.streaming.feeds import backfill
+from hearthmill.sources import filesystem
+from hearthmill.streaming import files, intake, lines
+from hearthmill.streaming.feeds import backfill, in_stored_order, read_feed
 
 
 def stream_clean_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +51,15 @@ def stream_upsert_refetched_files(spark: SparkSession, folder: str) -> DataFrame
     inputs = Inputs(spark, folder)
     feed, labels = backfill(inputs, "download_files"), inputs.table("dataset_labels")
     return files.current_records(feed, labels, scratch_path(spark, "files-stream")).catch_up()
+
+
+def stream_intake_with_late_lines(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Each raw line once, with the batch that first brought it and whether it was accepted, late or undated."""
+    inputs, feed = Inputs(spark, folder), scratch_path(spark, "deliveries")
+    filesystem.make_own_folder(spark, feed)
+    stream, labels = read_feed(spark, feed, "raw_listings", files_per_batch=None), inputs.table("dataset_labels")
+    job = intake.take_in(stream, labels, scratch_path(spark, "intake"), max_folders=3)
+    for delivery in in_stored_order(inputs.table("raw_listings"), batches):
+        delivery.write.parquet(feed, mode="append")
+        job.catch_up()
+    return job.table()

@@ -1,45 +1,152 @@
 """A Parquet table that grows by numbered batches, for writers that may be stopped and repeated."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+import time
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hearthmill.distributed.ordering import top_per_group
+from hearthmill.errors import InputError
 from hearthmill.sources import filesystem
-from hearthmill.sources.tables import write_parquet
+from hearthmill.sources.ledger import Ledger
+from hearthmill.sources.tables import is_complete, write_parquet
+
+MAX_FOLDERS = 16
+GRACE_SECONDS = 3600.0
+
+_FOLDER_NAME = re.compile(r"batch=(\d+)|merged-\d+-(\d+)-\w+")
+
+
+class Part(NamedTuple):
+    """A folder that holds the batches from `first` to `last`."""
+
+    first: int
+    last: int
+    folder: str
+
+    @property
+    def span(self) -> int:
+        return self.last - self.first + 1
+
+
+def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last batch that has it."""
+    return top_per_group(rows, keys, [F.desc("batch")], 1, "_rank").drop("_rank")
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Rows partitioned as <path>/batch=<n>.
+    """New batches lie in <path>/batch=<n>, and older ones in merged folders that a manifest names.
+
+    A batch counts only once its write has finished, and writing the last one again replaces it, so a writer
+    that is repeated after a failure doubles nothing. A reader opens at most `max_folders` folders, however many
+    batches there were. `condense` may leave out of a merge the rows that no reader needs, such as replaced ones.
 
-    A batch counts only once its write has finished, and writing it again replaces it. Earlier
-    batches are never touched, so a writer that is repeated after a failure doubles nothing.
+    Folders that a merge replaces stay for `grace_seconds`, for readers that are under way. Then the writer removes
+    those that it made itself. Any others are never read again, and `obsolete_folders` lists them.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    condense: Callable[[DataFrame], DataFrame] | None = None
+    max_folders: int = MAX_FOLDERS
+    grace_seconds: float = GRACE_SECONDS
+    _replaced_at: dict[str, float] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def finished_batches(self) -> list[int]:
-        markers = filesystem.matching_paths(self.spark, f"{filesystem.as_pattern(self.path)}/batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+    def __post_init__(self) -> None:
+        if self.max_folders < 2:
+            raise InputError("A table needs at least two folders: one for its last batch and one for the others.")
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        return write_parquet(rows.select(*self.schema.names), f"{self.path}/batch={batch}")
+    def parts(self) -> list[Part]:
+        """The folders that a reader opens, oldest first."""
+        merged = self._merged_parts()
+        done = merged[-1].last if merged else -1
+        loose = [Part(last, last, name) for name, last in self._folders() if last > done and name.startswith("batch=")]
+        return merged + sorted(part for part in loose if is_complete(self.spark, self._at(part.folder)))
+
+    def next_batch(self) -> int:
+        return max((part.last + 1 for part in self.parts()), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those before a given one, with the column batch."""
-        schema = StructType([*self.schema, StructField("batch", LongType())])
-        folders = [f"{self.path}/batch={n}" for n in self.finished_batches() if before is None or n < before]
-        if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-        patterns = map(filesystem.as_pattern, folders)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*patterns)
+        rows = self._rows_of(self.parts())
+        return rows if before is None else rows.where(F.col("batch") < before)
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from the last batch that has it: the table, if batches are upserts."""
-        return top_per_group(self.read(), keys, [F.desc("batch")], 1, "_rank").drop("_rank")
+        """The table, if batches are upserts."""
+        return latest_rows(self.read(), keys)
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch after making room for it. Earlier batches are final from now on."""
+        if any(batch <= part.last for part in self._merged_parts()):
+            raise InputError(f"Batch {batch} of {self.path} is final. The table belongs to a run that got further.")
+        self.compact(before=batch)
+        filesystem.make_own_folder(self.spark, self._at(f"batch={batch}"))
+        return write_parquet(rows.select(*self.schema.names), self._at(f"batch={batch}"))
+
+    def compact(self, before: int) -> None:
+        """Merge the youngest folders of the batches before the given one, if another would be too many.
+
+        A merge also takes in older folders until the next holds more batches than it does, so a row is rewritten
+        only a few times. It goes to a new folder, and takes effect with the manifest or not at all.
+        """
+        parts = [part for part in self.parts() if part.last < before]
+        if len(parts) >= self.max_folders:
+            kept = self.max_folders - 2
+            while kept and parts[kept - 1].span <= sum(part.span for part in parts[kept:]):
+                kept -= 1
+            merged = [*parts[:kept], self._merge(parts[kept:])]
+            merged += [part for part in self._merged_parts() if part.last >= before]
+            self._manifest().append({"parts": merged})
+            self._replaced_at.update({part.folder: time.monotonic() for part in parts[kept:]})
+        for folder, replaced_at in list(self._replaced_at.items()):
+            if time.monotonic() - replaced_at >= self.grace_seconds:
+                filesystem.remove_if_own(self.spark, self._at(folder))
+                del self._replaced_at[folder]
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that merges have replaced or left unfinished. No reader that starts now opens them."""
+        merged = self._merged_parts()
+        needed, done = {part.folder for part in merged}, merged[-1].last if merged else -1
+        return sorted(self._at(name) for name, last in self._folders() if last <= done and name not in needed)
+
+    def _at(self, folder: str) -> str:
+        return f"{self.path}/{folder}"
+
+    def _manifest(self) -> Ledger:
+        return Ledger(self.spark, self._at("_manifest"))
+
+    def _merged_parts(self) -> list[Part]:
+        entry = self._manifest().latest()
+        return [Part(*part) for part in entry.content["parts"]] if entry else []
+
+    def _folders(self) -> list[tuple[str, int]]:
+        """The name and the last batch of every folder. None of them is opened."""
+        paths = filesystem.matching_paths(self.spark, f"{filesystem.as_pattern(self.path)}/*")
+        matches = [_FOLDER_NAME.fullmatch(path.rpartition("/")[2]) for path in paths]
+        return [(match[0], int(match[1] or match[2])) for match in matches if match]
+
+    def _merge(self, parts: Sequence[Part]) -> Part:
+        first, last, rows = parts[0].first, parts[-1].last, self._rows_of(parts)
+        merged = Part(first, last, f"merged-{first}-{last}-{uuid.uuid4().hex[:12]}")
+        filesystem.make_own_folder(self.spark, self._at(merged.folder))
+        write_parquet(self.condense(rows) if self.condense else rows, self._at(merged.folder))
+        return merged
+
+    def _rows_of(self, parts: Sequence[Part]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("batch", LongType())])
+        scans = [self.spark.range(0).select(*[F.lit(None).cast(own.dataType).alias(own.name) for own in schema])]
+        # A single batch has its number in its folder's name, and merged ones have theirs in a column.
+        for is_single, options in ((True, {"basePath": self.path}), (False, {})):
+            if folders := [self._at(part.folder) for part in parts if (part.span == 1) == is_single]:
+                reader = self.spark.read.schema(schema).options(**options)
+                scans.append(reader.parquet(*map(filesystem.as_pattern, folders)))
+        return reduce(DataFrame.union, scans[1:] or scans)

@@ -6,15 +6,17 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmill.distributed.scratch import scratch_path
 from hearthmill.sources import filesystem
 from hearthmill.sources.catalog import SCHEMAS, Catalog
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = 1000) -> DataFrame:
     """The files that arrive in a folder, as a stream with the declared schema of the named table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def backfill(catalog: Catalog, table: str, batches: int = 3) -> DataFrame:
@@ -29,15 +31,36 @@ def backfill(catalog: Catalog, table: str, batches: int = 3) -> DataFrame:
     return read_feed(spark, folder, table, math.ceil(files / batches))
 
 
-def once_each(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each key, however late the others come. Rows with equal keys must be copies.
+def in_stored_order(stored: DataFrame, parts: int) -> list[DataFrame]:
+    """A plain scan of Parquet files cut into consecutive parts of equal size, or into fewer if it has fewer rows."""
+    path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    # The windows see one row per file.
+    sizes = stored.groupBy(path.alias("path")).count().selectExpr(
+        "*", "sum(count) OVER (ORDER BY path) - count AS before", "sum(count) OVER () AS total"
+    )
+    starts = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    starts = starts.withColumn("row", F.expr(f"total * part div {parts:d} - before"))
+    firsts = sorted(starts.where("row BETWEEN 0 AND count - 1").select("path", "row").distinct().collect())
+
+    # The conditions on the path alone let a scan skip whole files.
+    opened = [(path >= first) & ((path > first) | (row >= number)) for first, number in firsts]
+    closed = [(path <= first) & ((path < first) | (row < number)) for first, number in firsts[1:]]
+    return [stored.where(start & end) for start, end in zip(opened, [*closed, F.lit(True)])]
+
+
+def thinned_out(stream: DataFrame, key: str) -> DataFrame:
+    """The stream without most rows whose key came just before. Rows with equal keys must be copies.
 
-    There is no watermark, so only keys are kept as state. Streaming de-duplication has no map-side
-    step of its own, so copies are thinned out before the shuffle, or a flood of them would meet in one task.
+    Streaming de-duplication has no map-side step of its own, so without this a flood of copies would meet in one task.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each key, however late its copies come. There is no watermark, so all keys are kept as state."""
+    return thinned_out(stream, key).dropDuplicates([key])

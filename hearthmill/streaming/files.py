@@ -1,12 +1,15 @@
 """Keep the records of the latest version of every CSV file while versions arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmill.operators.cleaning import with_state
 from hearthmill.schema import CELL_COLUMNS, FILE_KEY
 from hearthmill.sources import downloads
-from hearthmill.sources.batch_table import BatchTable
+from hearthmill.sources.batch_table import BatchTable, latest_rows
+from hearthmill.sources.tables import write_parquet
 from hearthmill.streaming.sinks import StreamJob, updating
 
 
@@ -15,14 +18,17 @@ def current_records(files: DataFrame, labels: DataFrame, folder: str) -> StreamJ
 
     Keyed state holds each file's latest version, so a batch reads nothing that earlier ones wrote.
     It stores the records of its newer versions, and then the versions themselves. That second write
-    switches a file over in one step, and no other file's records are rewritten.
+    switches a file over in one step. Replaced records are dropped when their batches are merged.
     Unreadable versions are logged, and listed under <folder>/unreadable.
     """
     spark, exports = files.sparkSession, downloads.csv_files(files)
-    parsed = downloads.split_into_records(exports)
-    records = BatchTable(spark, f"{folder}/records", parsed.schema)
-    unreadable = BatchTable(spark, f"{folder}/unreadable", parsed.select("file_id", *FILE_KEY, "reason").schema)
-    versions = BatchTable(spark, f"{folder}/versions", exports.select("file_id", *FILE_KEY).schema)
+    version = exports.select("file_id", *FILE_KEY).schema
+    versions = BatchTable(spark, f"{folder}/versions", version, partial(latest_rows, keys=FILE_KEY))
+
+    def still_current(rows: DataFrame) -> DataFrame:
+        return rows.where("reason IS NULL").join(versions.latest(FILE_KEY), ["file_id", "batch"], "left_semi")
+
+    records = BatchTable(spark, f"{folder}/records", downloads.split_into_records(exports).schema, still_current)
     latest = downloads.current_ids(exports).withColumn("is_latest", F.lit(True))
 
     def apply_batch(changes: DataFrame, batch: int) -> None:
@@ -30,14 +36,15 @@ def current_records(files: DataFrame, labels: DataFrame, folder: str) -> StreamJ
         try:
             newer = changes.where("is_latest IS NULL").join(changes.where("is_latest"), "file_id", "left_semi")
             stored = records.write(downloads.split_into_records(newer), batch)
-            downloads.log_unreadable(unreadable.write(stored.where("reason IS NOT NULL"), batch))
+            unreadable = stored.where("reason IS NOT NULL").select("file_id", *FILE_KEY, "reason")
+            if not unreadable.isEmpty():
+                downloads.log_unreadable(write_parquet(unreadable, f"{folder}/unreadable/batch={batch}"))
             versions.write(newer, batch)
         finally:
             changes.unpersist()
 
     def table() -> DataFrame:
-        readable = records.read().where("reason IS NULL")
-        current = readable.join(versions.latest(FILE_KEY), ["file_id", "batch"], "left_semi")
+        current = still_current(records.read())
         return with_state(current, labels).select(*FILE_KEY, "row_no", "file_id", "state", *CELL_COLUMNS)
 
     return updating(exports.unionByName(latest, allowMissingColumns=True), folder, apply_batch, table)

@@ -1,6 +1,7 @@
 """Jobs on a stream of raw lines. None drops a line for being late, and none counts a line twice."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from hearthmill.models.text_model import TextModel, model_outputs
 from hearthmill.operators.cleaning import LANDED_LINES, keyed_lines, standardize_cells, with_state, with_text_forms
 from hearthmill.operators.extraction import stated_value, with_statements
 from hearthmill.schema import CELL_COLUMNS, FILE_KEY, TARGETS
-from hearthmill.sources.batch_table import BatchTable
+from hearthmill.sources.batch_table import BatchTable, latest_rows
 from hearthmill.streaming.feeds import once_each
 from hearthmill.streaming.sinks import StreamJob, appending, updating
 
@@ -70,7 +71,7 @@ def daily_quality(lines: DataFrame, labels: DataFrame, folder: str) -> StreamJob
         F.count_if(F.isnull("year_built")).alias("missing_year_count"),
         F.avg("list_price").alias("avg_list_price"),
     )
-    table = BatchTable(lines.sparkSession, f"{folder}/table", totals.schema)
+    table = BatchTable(lines.sparkSession, f"{folder}/table", totals.schema, partial(latest_rows, keys=keys))
     return updating(totals, folder, table.write, lambda: table.latest(keys).drop("batch"))
 
 
@@ -99,5 +100,5 @@ def repeated_texts(lines: DataFrame, labels: DataFrame, folder: str) -> StreamJo
     def apply_batch(changed: DataFrame, batch: int) -> None:
         table.write(repeats(changed), batch)
 
-    table = BatchTable(lines.sparkSession, f"{folder}/table", repeats(changes).schema)
+    table = BatchTable(lines.sparkSession, f"{folder}/table", repeats(changes).schema, partial(latest_rows, keys=keys))
     return updating(changes, folder, apply_batch, lambda: table.latest(keys).drop("text_key", "batch"))

@@ -1,7 +1,7 @@
 """Streams that maintain a stored table and can be stopped and resumed at any point."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,12 +19,12 @@ _STARTING = threading.Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session lacks, for just as long as a stream takes to copy them."""
+def _supplied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply the settings that the session lacks, for just as long as a stream takes to copy them."""
     with _STARTING:
-        added = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        added = [name for name in settings if spark.conf.get(name, None) is None]
         for name in added:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
@@ -40,10 +40,11 @@ class StreamJob:
     folder: str
     writer: DataStreamWriter
     table: Callable[[], DataFrame]
+    settings: Mapping[str, str] | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a trigger such as processingTime='1 minute'."""
-        with _state_on_disk(self.spark):
+        with _supplied(self.spark, {**_STATE_SETTINGS, **(self.settings or {})}):
             return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -60,7 +61,12 @@ def appending(rows: DataFrame, folder: str) -> StreamJob:
 
 
 def updating(
-    rows: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int], object], table: Callable[[], DataFrame]
+    rows: DataFrame,
+    folder: str,
+    apply_batch: Callable[[DataFrame, int], object],
+    table: Callable[[], DataFrame],
+    settings: Mapping[str, str] | None = None,
 ) -> StreamJob:
     """Hand each batch of new or changed rows to `apply_batch`, which must be safe to repeat."""
-    return StreamJob(rows.sparkSession, folder, rows.writeStream.outputMode("update").foreachBatch(apply_batch), table)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_batch)
+    return StreamJob(rows.sparkSession, folder, writer, table, settings)
