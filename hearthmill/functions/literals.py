@@ -1,6 +1,8 @@
 """Small Python values as Spark constants."""
 
 import json
+import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,14 @@ from pyspark.sql import functions as F
 def constant(value: list | tuple | dict, sql_type: str) -> Column:
     """A nested list or dict as one literal, instead of an expression with a node per element."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
+def place_among(values: Sequence[str], text: Column) -> Column:
+    """The index of a text among distinct values, or null, at a cost per row that does not grow with their number.
+
+    Spark searches an array or a map from its start. So the constant is a hash table: an array of very small maps.
+    """
+    slots: list[dict[str, int]] = [{} for _ in range(len(values) or 1)]
+    for place, value in enumerate(values):
+        slots[zlib.crc32(value.encode()) % len(slots)][value] = place
+    return constant(slots, "array<map<string,int>>")[(F.crc32(text) % len(slots)).cast("int")][text]
