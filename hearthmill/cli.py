@@ -4,6 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from hearthmill.schema import CORE_TARGETS, FEATURE_TABLE_COLUMNS, MODES, PRICE_
 from hearthmill.session import build_session
 from hearthmill.sources import download_folder, phrases, tables
 from hearthmill.sources.catalog import SCHEMAS
-from hearthmill.streaming import feeds, files, lines
+from hearthmill.streaming import feeds, files, intake, lines
 from hearthmill.streaming.sinks import StreamJob
 
 
@@ -59,12 +60,15 @@ class Call:
     def amenities(self) -> Sequence[AmenityRule]:
         if self.options.amenities is None:
             return phrases.DEFAULT_AMENITY_RULES
-        return phrases.amenity_rules(self._typed_table(self.options.amenities, phrases.AMENITY_TABLE_TYPES))
+        return phrases.amenity_rules(self.typed_table(self.options.amenities, phrases.AMENITY_TABLE_TYPES))
 
     def hints(self) -> Sequence[HintRule]:
         if self.options.hints is None:
             return phrases.DEFAULT_HINT_RULES
-        return phrases.hint_rules(self._typed_table(self.options.hints, phrases.HINT_TABLE_TYPES))
+        return phrases.hint_rules(self.typed_table(self.options.hints, phrases.HINT_TABLE_TYPES))
+
+    def search_index(self) -> search.SearchIndex:
+        return search.SearchIndex.load(self.spark, self.folder(self.options.models).path(outputs.SEARCH_INDEX))
 
     def follow(self, job: StreamJob) -> DataFrame:
         if self.options.every is None:
@@ -72,7 +76,7 @@ class Call:
         job.start(processingTime=self.options.every).awaitTermination()
         return job.table()
 
-    def _typed_table(self, path: str, types: dict[str, str]) -> DataFrame:
+    def typed_table(self, path: str, types: dict[str, str]) -> DataFrame:
         return tables.read_table(self.spark, path, required=types, types=types)
 
 
@@ -82,6 +86,11 @@ def inspect(call: Call) -> DataFrame:
     return ingestion.store_inventory(described, call.output())
 
 
+def load(call: Call) -> DataFrame:
+    """Load every readable file of a download folder, whatever its format and size, into one table of cells."""
+    return ingestion.store_cells(*download_folder.load_folder(call.spark, call.options.input), call.output())
+
+
 def unify(call: Call) -> DataFrame:
     """Turn a folder tree of CSV exports into the clean listing table."""
     return ingestion.unify_files(call.exports(), call.labels(), call.output()).groupBy("state").count()
@@ -180,6 +189,36 @@ def cluster(call: Call) -> DataFrame:
     return themes.cluster_listings(call.features(), call.output(), call.options.clusters).labels.drop("terms")
 
 
+def fit_themes(call: Call) -> DataFrame:
+    """From the feature table: fit the themes, and store their vocabulary, directions, centres and labels."""
+    return themes.store_themes(call.features(), call.output(), call.options.clusters)
+
+
+def assign_themes(call: Call) -> DataFrame:
+    """Place the feature table of new listings in stored themes."""
+    assigned = themes.assign_themes(call.features(), call.folder(call.options.models), call.output())
+    return assigned.groupBy("cluster_id", "cluster_label").count()
+
+
+def index(call: Call) -> DataFrame:
+    """From the feature table: build and store the search index."""
+    built = search.SearchIndex.build(call.features(), call.output().path(outputs.SEARCH_INDEX))
+    return built.texts.groupBy("state").count()
+
+
+def answer(call: Call) -> DataFrame:
+    """Answer a table of request_id, record_id, query_text and top_k from a stored search index."""
+    matches = call.search_index().search(call.typed_table(call.options.input, search.REQUEST_TYPES)).matches
+    return call.output().write_parquet(outputs.SEARCH_MATCHES, matches)
+
+
+def comparables(call: Call) -> DataFrame:
+    """For each listing of a table, find those of its state in a stored search index that are described most alike."""
+    listings = tables.read_listings(call.spark, call.options.input, ["record_id", "state", "text"])
+    matches = call.search_index().comparables(listings, call.options.top_k)
+    return call.output().write_parquet(outputs.COMPARABLES, matches)
+
+
 def similar(call: Call) -> DataFrame:
     """In the feature table: find the listings most like one listing or a text."""
     request = (1, call.options.record_id, call.options.query_text, call.options.top_k)
@@ -204,6 +243,12 @@ def stream_clean(call: Call) -> DataFrame:
     return call.follow(lines.clean_listings(call.feed(), call.labels(), call.options.output))
 
 
+def stream_intake(call: Call) -> DataFrame:
+    """Take in arriving raw lines with bounded state, and set those apart that are late or undated."""
+    delay = timedelta(hours=call.options.delay_hours)
+    return call.follow(intake.take_in(call.feed(), call.labels(), call.options.output, delay)).groupBy("status").count()
+
+
 def stream_quality(call: Call) -> DataFrame:
     """Keep daily quality totals of arriving raw lines."""
     return call.follow(lines.daily_quality(call.feed(), call.labels(), call.options.output))
@@ -271,7 +316,7 @@ _OPTIONS = {
     "--record-id": {"type": int, "help": "the listing to compare with"},
     "--query-text": {"help": "the text to compare with or to explain"},
     "--top-k": {"type": _at_least_one, "default": search.DEFAULT_TOP_K, "help": "the number of matches"},
-    "--models": {"required": True, "help": "the output folder that holds the stored imputer"},
+    "--models": {"required": True, "help": "the output folder that holds the stored imputer, themes or index"},
     "--view": {"choices": list(_AUDIT_VIEWS), "default": "fills", "help": "what to show (default: every fill)"},
     "--mode": {"choices": MODES, "help": "with or without the price"},
     "--target": {"choices": TARGETS, "help": "only this attribute"},
@@ -285,11 +330,15 @@ _OPTIONS = {
     "--terms": {"type": _at_least_one, "default": DEFAULT_TERM_COUNT, "help": "features to list for each guess"},
     "--until": {"metavar": "STAGE", "help": "stop after this stage"},
     "--redo": {"metavar": "STAGE", "nargs": "+", "default": (), "help": "run these again, and all built on them"},
+    "--delay-hours": {
+        "type": float, "default": intake.ALLOWED_DELAY / timedelta(hours=1), "help": "how late a line is still accepted"
+    },
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute' (default: catch up and stop)"},
 }
 
 _COMMANDS: dict[Callable[[Call], DataFrame], tuple[str, ...]] = {
     inspect: ("--output", "--preview-rows"),
+    load: ("--output",),
     unify: ("--output", "--labels"),
     merge: ("--output", "--labels"),
     features: ("--output", "--amenities"),
@@ -305,9 +354,15 @@ _COMMANDS: dict[Callable[[Call], DataFrame], tuple[str, ...]] = {
     examples: ("--output", "--hints"),
     compare: ("--output",),
     cluster: ("--output", "--clusters"),
+    fit_themes: ("--output", "--clusters"),
+    assign_themes: ("--output", "--models"),
+    index: ("--output",),
+    answer: ("--output", "--models"),
+    comparables: ("--output", "--models", "--top-k"),
     similar: ("--record-id", "--query-text", "--top-k"),
     rebuild: ("--output", "--labels", "--amenities", "--hints", "--until", "--redo"),
     stream_clean: ("--output", "--labels", "--every"),
+    stream_intake: ("--output", "--labels", "--delay-hours", "--every"),
     stream_quality: ("--output", "--labels", "--every"),
     stream_repeats: ("--output", "--labels", "--every"),
     stream_fill: ("--output", "--labels", "--amenities", "--every"),
