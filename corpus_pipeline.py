@@ -2,10 +2,12 @@
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder, and all but the last return the
 columns that they were given. Null and empty texts, null and repeated ids and empty tables pass through each
-stage as its operator defines, and further columns are carried along whatever their names.
+stage as its operator defines. Further columns are carried along, except that the result's own position,
+token_ids, n_tokens and round_trip replace any of those names.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +35,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that the curriculum reads a document, in training order. Empty ones are not read."""
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, with_position: bool = False) -> DataFrame:
+    """One row for each time that the curriculum reads a document, in training order. Empty ones are not read.
+
+    `with_position` adds the `position` of each reading, in words of training, in place of any column of that name.
+    """
     rows = _inputs(docs, "doc_id", "text", "source")
     plan = mixing.plan_mix(rows, mixing.schedules_in_turn(rows, queries.CURRICULUM))
-    return unpacked(mixing.in_training_order(plan), {})
+    return unpacked(mixing.in_training_order(plan), {"position": F.col("position")} if with_position else {})
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and record whether they decode to it."""
+    """Replace each text by its SentencePiece `token_ids`, `n_tokens`, and `round_trip`: whether they decode to it."""
     encoded = tokenization.with_token_ids(docs, queries.default_transducer())
     return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
@@ -58,16 +63,18 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again.
 
-    Once a stage is written, its working tables and the result before it are freed.
+    Once a stage is written, its working tables and the result before it are freed. A scan does not keep the order
+    of a table's files, so the position is stored along with the mix, and the result is sorted by it.
     """
     docs = given = queries.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        step = partial(stage, with_position=True) if stage is mix_sources else stage
         with scratch_scope(spark) as keep:
-            result = keep(stored(stage(spark, docs, sf_dir), name))
+            result = keep(stored(step(spark, docs, sf_dir), name))
         if docs is not given:
             discard(docs)
         docs = result
-    return docs
+    return docs.orderBy("position", "source", "doc_id")
 
 
 def _inputs(docs: DataFrame, *names: str) -> DataFrame:
