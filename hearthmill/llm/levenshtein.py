@@ -53,14 +53,17 @@ class LexiconTrie:
 
     def matches(self, words: pa.Array) -> Matches:
         """Every pair of a word and a term whose Levenshtein distance the term tolerates."""
-        lengths = np.minimum(pc.utf8_length(words).to_numpy(), MAX_WORD_LENGTH + 1)
-        candidates = np.flatnonzero(self.lengths_below[0] >> lengths & 1)
+        # Only a stem can match a longer word, and it has done so before the automaton's last place.
+        is_cut = pc.utf8_length(words).to_numpy() > MAX_WORD_LENGTH
+        words = pc.utf8_slice_codeunits(words, 0, MAX_WORD_LENGTH)
+        candidates = np.flatnonzero(self.lengths_below[0] >> pc.utf8_length(words).to_numpy() & 1)
         block = max(1, _STATES_AT_ONCE // max(len(self.alphabet), min(self.widest_level, 2048)))
         found = [np.empty((3, 0), np.int64)]
         for first in range(0, len(candidates), block):
             own = candidates[first : first + block]
             found += [np.stack([own[word], term, edits]) for word, term, edits in self._intersect(words.take(own))]
-        return Matches(*np.concatenate(found, axis=1))
+        word, term, _ = found = np.concatenate(found, axis=1)
+        return Matches(*found[:, ~is_cut[word] | np.isin(term, self.term[self.is_ending])])
 
     def _intersect(self, words: pa.Array) -> Iterator[Matches]:
         """Walk each word's automaton and the trie together, level by level, dropping pairs that die.

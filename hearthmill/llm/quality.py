@@ -22,7 +22,6 @@ from hearthmill.llm.examples import labelled_texts
 from hearthmill.llm.frames import valid_text
 
 _CHUNK_BYTES = 2 << 20
-_SHARD_EXAMPLES = 2_000
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
 
 SparseRow = tuple[np.ndarray, np.ndarray]
@@ -70,15 +69,20 @@ class QualityModel:
 
 
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, buckets: int = 1 << 20, ftrl: Ftrl = Ftrl()
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    buckets: int = 1 << 20,
+    ftrl: Ftrl = Ftrl(),
+    shard_examples: int = 2_000,
 ) -> QualityModel:
     """Learn from at most `max_examples` labelled documents; `labels` has `doc_id` and `label`, 1 for good.
 
-    Shards of the examples are trained side by side, and their weights are averaged. Without any usable
-    label every text scores 0.5.
+    Shards of about `shard_examples` are trained side by side, and their weights are averaged; set it to
+    `max_examples` for a single run over all. Without any usable label every text scores 0.5.
     """
     examples = labelled_texts(documents, labels, max_examples)
-    shards = math.ceil(examples.count() / _SHARD_EXAMPLES) or 1
+    shards = math.ceil(examples.count() / shard_examples) or 1
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         ordered = shard.sort_by("text")

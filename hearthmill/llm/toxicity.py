@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthmill.distributed.lookups import collect_bounded
 from hearthmill.llm.batches import Tokens, in_chunks, ranges, run_starts, tokenize
 from hearthmill.llm.examples import labelled_texts
 from hearthmill.llm.frames import stored, valid_text, with_fields
@@ -119,7 +120,8 @@ def fit_toxicity_model(
     """Learn a lexicon from at most `max_examples` labelled documents; `labels` has `doc_id` and `label`, 1 for toxic.
 
     The weight of a word, or of a stem that several words share, is how much likelier it makes toxicity, at a
-    cautious estimate. The other two bounds are the size of the model. Without toxic examples the lexicon is empty.
+    cautious estimate. Without toxic examples the lexicon is empty. The other two bounds are the size of the model:
+    one that would exceed them is an error, and is never cut short.
     """
     examples = labelled_texts(documents, labels, max_examples).select("text", (F.col("label") >= 0.5).alias("toxic"))
     base_rate = examples.agg(F.count_if("toxic") / (F.count("*") + 1)).first()[0]
@@ -132,19 +134,19 @@ def fit_toxicity_model(
     used = examples.where("toxic").select(F.xxhash64("text").alias("example"), "text")
     in_texts = used.mapInArrow(_words_by_example, "example bigint, word string")
     terms = _telling_terms(in_texts.join(_candidates(counts, base_rate), "word"))
-    lexicon = dict(terms.orderBy(F.desc("weight"), "term").limit(max_terms).collect())
+    lexicon = dict(collect_bounded(terms.orderBy(F.desc("weight"), "term"), max_terms, "toxic terms"))
 
     clean = counts.select("word", (F.col("texts") - F.col("toxic")).alias("clean")).where("2 * clean >= texts")
     near = clean.mapInArrow(partial(_near_terms, ToxicityModel(lexicon).trie), clean.schema)
-    ordinary = near.orderBy(F.desc("clean"), "word").limit(max_ordinary_words).collect()
+    ordinary = collect_bounded(near.orderBy("word"), max_ordinary_words, "ordinary words near toxic terms")
     return ToxicityModel(lexicon, [row.word for row in ordinary])
 
 
 def _candidates(counts: DataFrame, base_rate: float) -> DataFrame:
     """For each word that points to toxicity, its `best` term, itself or a stem, and its `own` term if it has one."""
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in _STEM_LENGTHS]
-    short = counts.where(F.length("word") <= MAX_WORD_LENGTH - 2)
-    forms = short.withColumn("term", F.explode(F.array("word", *stems))).where("term IS NOT NULL")
+    whole = F.when(F.length("word") <= MAX_WORD_LENGTH - 2, F.col("word"))
+    forms = counts.withColumn("term", F.explode(F.array(whole, *stems))).where("term IS NOT NULL")
     totals = forms.groupBy("term").agg(
         F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") > 0).alias("words")
     )
