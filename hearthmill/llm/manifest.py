@@ -27,15 +27,15 @@ _LEVELS, _SUBROOT_LEVEL = 256, 128
 _LEAVES_PER_LANE = 64
 _NODE = ("node_id", "level", "n_leaves", "source", "doc_id", "is_subroot", "hash")
 
-_FOLD = "(hash, step) -> sha2(concat(lower(hex(step.before)), hash, lower(hex(step.after))), 256)"
+_FOLD = "(node, step) -> unhex(sha2(lower(hex(concat(step.before, node, step.after))), 256))"
 # LIMIT ALL lifts Spark's default cap on the rows of a recursion.
 _CLIMB = f"""
-    WITH RECURSIVE climb(doc_id, source, leaf, lane, next_id, proof, folded, subroot, root) AS (
-        SELECT doc_id, source, hash, lane, next_id, proof, aggregate(proof, presented, {_FOLD}), subroot, root
+    WITH RECURSIVE climb(doc_id, source, leaf, lane, next_id, proof, folded, subroot) AS (
+        SELECT doc_id, source, hash, lane, next_id, proof, aggregate(proof, presented, {_FOLD}), subroot
         FROM {{starts}}
         UNION ALL
         SELECT climb.doc_id, climb.source, climb.leaf, climb.lane, flight.next_id, concat(climb.proof, flight.proof),
-               aggregate(flight.proof, climb.folded, {_FOLD}), coalesce(climb.subroot, flight.subroot), flight.root
+               aggregate(flight.proof, climb.folded, {_FOLD}), coalesce(climb.subroot, flight.subroot)
         FROM climb JOIN {{flights}} AS flight ON climb.next_id = flight.node_id AND climb.lane = flight.lane
     )
     SELECT * FROM climb WHERE next_id IS NULL LIMIT ALL
@@ -102,23 +102,28 @@ def verify_documents(
     first_lane = F.expr(f"node_id div {_LEVELS} div {_LEAVES_PER_LANE}")
     last_lane = F.expr(f"(node_id div {_LEVELS} + n_leaves - 1) div {_LEAVES_PER_LANE}")
 
-    flights = stored(_flights(manifest, levels_per_step), "flights")
-    presented = _with_presented(manifest.where("level = 0"), documents, fields)
-    starts = presented.join(flights.where("level = 0"), "node_id").withColumn("lane", first_lane % lanes)
+    root_id, root_hash = manifest.where("parent_id IS NULL").select("node_id", "hash").first() or (0, b"")
+    inner = _as_flights(manifest.where("level > 0"), root_id, "node_id", "level", "n_leaves")
+    flights = stored(_chained(inner, levels_per_step), "flights")
+    leaves = _with_presented(manifest.where("level = 0"), documents, fields).withColumn("lane", first_lane % lanes)
+    starts = _led_up_to(flights, _as_flights(leaves, root_id, "doc_id", "source", "hash", "presented", "lane"))
     # All leaves pass through the few nodes near the root. So they climb in lanes, and a node is copied to its leaves'.
     own_lanes = F.sequence(first_lane, F.least(last_lane, first_lane + lanes - 1))
-    upper = flights.where("level > 0").withColumn("lane", F.explode(F.transform(own_lanes, lambda lane: lane % lanes)))
+    upper = flights.where("level > 1").withColumn("lane", F.explode(F.transform(own_lanes, lambda lane: lane % lanes)))
 
     climbed = manifest.sparkSession.sql(_CLIMB, starts=starts, flights=stored(upper, "upper-flights"))
+    root = F.lit(root_hash)
     return climbed.select(
         "doc_id",
         "source",
-        *[_as_text(F.col(name)).alias(name) for name in ("leaf", "subroot", "root")],
+        _as_text(F.col("leaf")).alias("leaf"),
+        _as_text(F.coalesce("subroot", root)).alias("subroot"),
+        _as_text(root).alias("root"),
         F.transform(
             "proof", lambda step: F.struct(*[_as_text(step[side]).alias(side) for side in ("before", "after")])
         ).alias("proof"),
-        F.col("folded").alias("folded_root"),
-        F.col("folded").eqNullSafe(_as_text(F.col("root"))).alias("verified"),
+        _as_text(F.col("folded")).alias("folded_root"),
+        F.col("folded").eqNullSafe(root).alias("verified"),
     )
 
 
@@ -175,45 +180,40 @@ def _grow(nodes: DataFrame, level: int, widest: int, arity: int) -> tuple[list[D
     return linked, reduce(DataFrame.union, remaining)
 
 
-def _flights(manifest: DataFrame, length: int) -> DataFrame:
-    """For each node at which a step can start, the `proof` along `length` parent links and the `next_id` after them.
+def _as_flights(nodes: DataFrame, root_id: int, *kept: str) -> DataFrame:
+    """Nodes as flights of one link. A flight has a `proof`, any `subroot` on it, and the `next_id` below the root."""
+    return nodes.selectExpr(
+        *kept,
+        "if(parent_id IS NULL, array(), array(struct(before, after))) AS proof",
+        "if(is_subroot, hash, NULL) AS subroot",
+        f"nullif(parent_id, {root_id:d}) AS next_id",
+    )
 
-    A flight also names the subroot and the root, if it passes them.
-    """
 
-    def links(offset: int) -> DataFrame:
-        return manifest.where(f"level % {length} = {offset} OR level > {_SUBROOT_LEVEL}").selectExpr(
-            "node_id",
-            "level",
-            "n_leaves",
-            "if(parent_id IS NULL, array(), array(struct(before, after))) AS proof",
-            "parent_id AS next_id",
-            "if(is_subroot, hash, NULL) AS subroot",
-            "if(parent_id IS NULL, hash, NULL) AS root",
-        )
+def _led_up_to(high: DataFrame, low: DataFrame) -> DataFrame:
+    """Continue each of the `low` flights with the `high` one that starts where it ends."""
+    onward = high.select(F.col("node_id").alias("next_id"), F.struct("proof", "subroot", "next_id").alias("onward"))
+    return low.join(onward, "next_id", "left").withColumns({
+        "proof": F.expr("concat(proof, coalesce(onward.proof, array()))"),
+        "subroot": F.coalesce("subroot", "onward.subroot"),
+        "next_id": F.col("onward.next_id"),
+    }).drop("onward")
 
-    def led_up_to(high: DataFrame, low: DataFrame) -> DataFrame:
-        return low.alias("low").join(high.alias("high"), F.expr("low.next_id = high.node_id"), "left").selectExpr(
-            "low.node_id",
-            "low.level",
-            "low.n_leaves",
-            "concat(low.proof, coalesce(high.proof, array())) AS proof",
-            "high.next_id",
-            "coalesce(low.subroot, high.subroot) AS subroot",
-            "coalesce(low.root, high.root) AS root",
-        )
 
+def _chained(links: DataFrame, length: int) -> DataFrame:
+    """Flights of `length` links from level 1, from every level at which such a flight ends, and above the subroots."""
+    layers = [links.where(f"(level - 1) % {length} = {step} OR level > {_SUBROOT_LEVEL}") for step in range(length)]
     # From the top down, so that the widest level is joined only once.
-    return reduce(led_up_to, map(links, reversed(range(length))))
+    return reduce(_led_up_to, reversed(layers))
 
 
 def _with_presented(leaves: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The leaves with the hash, as text, that the documents have `presented` for each."""
+    """The leaves with the hash that the documents have `presented` for each."""
     delivered = _distinct_hashes(documents, fields).select("hash", F.struct("doc_id").alias("delivered"))
-    matched = stored(leaves.select("node_id", "doc_id", "source", "hash").join(delivered, "hash", "full"), "matched")
+    matched = stored(leaves.join(delivered, "hash", "full"), "matched")
     # In a struct, null ids are equal.
     unlisted = matched.where("node_id IS NULL").groupBy(F.col("delivered").alias("key"))
-    stand_ins = stored(unlisted.agg(F.min("hash").alias("stand_in")), "stand-ins")
-    listed = matched.where("node_id IS NOT NULL").withColumn("key", F.struct("doc_id"))
-    presented = _as_text(F.expr("if(delivered IS NULL, stand_in, hash)")).alias("presented")
-    return listed.join(stand_ins, "key", "left").select("node_id", "doc_id", "source", "hash", presented)
+    stand_ins = stored(unlisted.agg(F.min("hash").alias("presented")), "stand-ins")
+    changed = matched.where("delivered IS NULL").withColumn("key", F.struct("doc_id")).join(stand_ins, "key", "left")
+    intact = matched.where("node_id IS NOT NULL AND delivered IS NOT NULL").withColumn("presented", F.col("hash"))
+    return intact.unionByName(changed.drop("key"))
