@@ -11,7 +11,8 @@ from hearthmill.distributed.lookups import SALTS
 from hearthmill.distributed.scratch import materialize
 from hearthmill.functions.literals import constant
 
-ROWS_PER_FIT_TASK = 10_000
+# Every task of a forest shuffles a histogram for each node of a level, however few rows it has.
+ROWS_PER_FIT_TASK = 50_000
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -40,7 +40,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute `rows` once and continue from the written table.
 
     This cuts the lineage, and unlike a cache it survives lost executors, lets each later reader
@@ -49,7 +49,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     for scope in _open_scopes.get():
         scope.add(path)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(filesystem.as_pattern(path))
     _table_paths[table] = path
     return table

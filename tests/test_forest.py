@@ -44,7 +44,7 @@ def test_the_settings_ignore_the_number_of_rows(spark, size):
 def test_tasks_grow_in_proportion_to_the_rows(spark):
     rows = spark.range(1).toDF("record_id")
 
-    assert [in_stable_layout(rows, size).rdd.getNumPartitions() for size in (40_000, 4_000_000)] == [4, 400]
+    assert [in_stable_layout(rows, size).rdd.getNumPartitions() for size in (200_000, 20_000_000)] == [4, 400]
 
 
 def test_a_signal_in_the_rarest_of_600_categories_is_learned(spark):
