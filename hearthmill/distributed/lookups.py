@@ -14,6 +14,7 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 64
 _SALTED_KEYS = 1000
+_NARROW_ROW_BYTES = 256
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -39,12 +40,20 @@ def join_lookup(
     The lookup is measured first. If it is small it is broadcast and `rows` is not shuffled at all.
     Otherwise the rows of the commonest keys are spread over several tasks, and only their entries are repeated.
     """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(on), how)
+    if (entries := _fetched_if_small(lookup, max_rows)) is not None:
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(entries, lookup.schema)), list(on), how)
     key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
     commonest = rows.groupBy(key_hash).count().where(F.col("count") > SALTS).orderBy(F.desc("count")).take(_SALTED_KEYS)
     salts = F.when(key_hash.isin([hot for hot, _ in commonest]), SALTS).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _fetched_if_small(lookup: DataFrame, max_rows: int) -> pa.Table | None:
+    """The rows of a lookup that may be broadcast. Of a wide row only the size is fetched until the total is known."""
+    sized = lookup.select(F.struct("*").alias("row")).withColumn("size", F.octet_length(F.to_json("row")))
+    head = sized.selectExpr("size", f"if(size <= {_NARROW_ROW_BYTES}, row, NULL) AS row").limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head["size"].to_numpy().sum() > MAX_BROADCAST_BYTES:
+        return None
+    return lookup.toArrow() if head["row"].null_count else head.select(["row"]).flatten().rename_columns(lookup.columns)
