@@ -1,8 +1,9 @@
 """Toxicity scores from a lexicon that tolerates misspellings, and from the context in which a term stands.
 
-Every word within a few edits of a term is a hit. Its strength is the term's weight, lowered for each edit,
-and then raised or lowered by the words around it: abuse addresses somebody, whereas a quotation stands between
-quotation marks or near a word such as "said". A text is toxic unless each term's strongest hit fails to make it so.
+Every word within a few edits of a term is a hit. Its strength is the term's weight, lowered for each edit and by the
+chance that it is an ordinary word that only resembles the term. The words around it then raise or lower that: abuse
+addresses somebody, whereas a quotation is attributed to somebody by a word such as "said". A text is toxic unless each
+term's strongest hit fails to make it so.
 """
 
 from collections.abc import Collection, Iterator, Mapping
@@ -19,6 +20,7 @@ from hearthmill.llm.batches import Tokens, in_chunks, ranges, run_starts, tokeni
 from hearthmill.llm.examples import labelled_texts
 from hearthmill.llm.frames import stored, valid_text, with_fields
 from hearthmill.llm.levenshtein import MAX_WORD_LENGTH, STEM_MARK, LexiconTrie
+from hearthmill.llm.spelling import SpellingModel
 
 # Second-person words and words that report speech, in English, German, French and Spanish.
 ADDRESSING_WORDS = (
@@ -36,6 +38,13 @@ _ADDRESSED_EXPONENT = 1.5
 _REPORTED_SHARE = 0.5
 _QUOTED_SHARE = 0.15
 _SHARE_PER_EDIT = 0.8
+# The share of a term's uses that are taken to be misspelled, each by one of about so many edits per letter.
+_MISSPELLED_SHARE = 0.02
+_EDITS_PER_LETTER = 50
+# For a hand-made lexicon: about what is learned for a common insult.
+_DEFAULT_FREQUENCY = 0.001
+# Countless ordinary words begin almost like a stem, so such a word is no hit unless it is at least this credible.
+_MIN_STEM_CREDENCE = 0.1
 
 _STANDARD_ERRORS = 2.5
 _TERMS_PER_TEXT = 3
@@ -54,24 +63,36 @@ _RESULT = "toxicity_score double, toxic_terms array<string>"
 class ToxicityModel:
     """Terms with weights from 0 to 1, and the ordinary words that merely look like one of them.
 
-    Words tolerate one edit from four characters on, and two from nine. A stem, such as "dimwit-", takes any
-    ending but no edit. Ordinary words are never hits, and the more of them lie near a term, the less an unknown
-    word near it counts, unless it is disguised by non-letters.
+    Words tolerate one edit from four characters on, and two from nine. A stem, such as "dimwit-", takes any ending,
+    and one edit from four characters on. Ordinary words are never hits.
+
+    Any other word near a term is either the term misspelled or an ordinary word that was never seen. It counts by
+    the odds between the two: `frequencies` says how often each term comes for every such new word, and `spelling`,
+    by default that of the ordinary words, how likely a new word is this one. A disguise by non-letters counts in full.
     """
 
-    def __init__(self, lexicon: Mapping[str, float], ordinary_words: Collection[str] = ()):
+    def __init__(
+        self,
+        lexicon: Mapping[str, float],
+        ordinary_words: Collection[str] = (),
+        spelling: SpellingModel | None = None,
+        frequencies: Mapping[str, float] | None = None,
+    ):
         self.terms = [term.lower() for term in lexicon]
         self.weights = np.array(list(lexicon.values()), float)
-        edits = [0 if term.endswith(STEM_MARK) else (len(term) >= 4) + (len(term) >= 9) for term in self.terms]
-        self.trie = LexiconTrie(self.terms, edits)
+        self.frequencies = np.array([(frequencies or {}).get(term, _DEFAULT_FREQUENCY) for term in lexicon])
+        self.is_stem = np.array([term.endswith(STEM_MARK) for term in self.terms], bool)
+        self.lengths = np.array([len(term) for term in self.terms], int) - self.is_stem
+        edits = (self.lengths >= 4).astype(int) + ((self.lengths >= 9) & ~self.is_stem)
+        self.trie = LexiconTrie(self.terms, edits.tolist())
         self.ordinary_words = pa.array(sorted(set(ordinary_words) - set(self.terms)), pa.string())
-        self.lookalikes = np.bincount(self.trie.matches(self.ordinary_words).term, minlength=len(self.terms))
+        self.spelling = spelling or SpellingModel.of(self.ordinary_words)
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """Each text's score, and the terms that were found in it."""
         tokens = tokenize(texts)
         words, entry_of_word = _words(tokens.vocabulary)
-        word, term, strength = self._spelled_like_terms(words)
+        word, term, strength = self.spelled_like_terms(words)
         per_entry = np.bincount(entry_of_word[word], minlength=len(tokens.vocabulary))
         at = np.flatnonzero(per_entry[tokens.entry])
         hit = ranges((np.cumsum(per_entry) - per_entry)[tokens.entry[at]], per_entry[tokens.entry[at]])
@@ -87,22 +108,34 @@ class ToxicityModel:
         lists = pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(texts) + 1)), found)
         return pa.StructArray.from_arrays([1 - harmless, lists], ["toxicity_score", "toxic_terms"])
 
-    def _spelled_like_terms(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def spelled_like_terms(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words that are hits, in order, each with the term that makes it strongest and that strength."""
         word, term, distance = self.trie.matches(words)
         spelled = words.take(word)
-        is_plain = pc.utf8_is_alpha(spelled).to_numpy(zero_copy_only=False)
+        credence = np.where(distance > 0, self._credence(spelled, term, distance), 1)
+        strength = self.weights[term] * _SHARE_PER_EDIT**distance * credence
         is_ordinary = pc.is_in(spelled, self.ordinary_words).to_numpy(zero_copy_only=False)
-        doubt = 1 + self.lookalikes[term] * (is_plain & (distance > 0))
-        strength = self.weights[term] * _SHARE_PER_EDIT**distance / doubt**2
+        is_hit = ~is_ordinary & (~self.is_stem[term] | (credence >= _MIN_STEM_CREDENCE))
         order = np.lexsort((-strength, distance > 0, word))
-        order = order[~is_ordinary[order]]
+        order = order[is_hit[order]]
         best = order[run_starts(word[order])]
         return word[best], term[best], strength[best]
 
+    def _credence(self, words: pa.Array, term: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        """The probability that each word is its term misspelled. Against a stem, only its beginning is evidence."""
+        extents = np.where(self.is_stem[term], self.lengths[term], MAX_WORD_LENGTH).tolist()
+        evidence = pa.array([word[:extent] for word, extent in zip(words.to_pylist(), extents)], pa.string())
+        as_term = self.frequencies[term] * (_MISSPELLED_SHARE / (_EDITS_PER_LETTER * self.lengths[term])) ** distance
+        is_plain = pc.utf8_is_alpha(evidence).to_numpy(zero_copy_only=False)
+        return as_term / (as_term + is_plain * self.spelling.chances(evidence, ~self.is_stem[term]))
+
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `toxicity_score`, from 0 to 1, and `toxic_terms`. A text without hits, or a null one, scores 0."""
+    """Add `toxicity_score`, from 0 to 1, and `toxic_terms`, in place of any columns of those names.
+
+    Texts of any length are read whole. One without hits, or a null or empty one, scores 0. Every row is scored on its
+    own, so repeated rows stay and score alike, and an empty table stays empty.
+    """
 
     def assess(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.assess(chunk) for chunk in in_chunks(texts, _CHUNK_BYTES)])
@@ -134,12 +167,16 @@ def fit_toxicity_model(
     used = examples.where("toxic").select(F.xxhash64("text").alias("example"), "text")
     in_texts = used.mapInArrow(_words_by_example, "example bigint, word string")
     terms = _telling_terms(in_texts.join(_candidates(counts, base_rate), "word"))
-    lexicon = dict(collect_bounded(terms.orderBy(F.desc("weight"), "term"), max_terms, "toxic terms"))
+    learned = collect_bounded(terms.orderBy(F.desc("weight"), "term"), max_terms, "toxic terms")
+    lexicon = {row.term: row.weight for row in learned}
+    # As many examples again would bring about as many new words as these have words that come only once.
+    new_words = counts.where("texts = 1").count() + 1
+    frequencies = {row.term: row.texts / new_words for row in learned}
 
-    clean = counts.select("word", (F.col("texts") - F.col("toxic")).alias("clean")).where("2 * clean >= texts")
-    near = clean.mapInArrow(partial(_near_terms, ToxicityModel(lexicon).trie), clean.schema)
-    ordinary = collect_bounded(near.orderBy("word"), max_ordinary_words, "ordinary words near toxic terms")
-    return ToxicityModel(lexicon, [row.word for row in ordinary])
+    clean = counts.where("2 * toxic <= texts").select("word")
+    model = partial(ToxicityModel, lexicon, spelling=SpellingModel.fit(clean), frequencies=frequencies)
+    near = clean.mapInArrow(partial(_near_terms, model()), clean.schema)
+    return model([row.word for row in collect_bounded(near, max_ordinary_words, "ordinary words near toxic terms")])
 
 
 def _candidates(counts: DataFrame, base_rate: float) -> DataFrame:
@@ -153,10 +190,11 @@ def _candidates(counts: DataFrame, base_rate: float) -> DataFrame:
     weight = (_wilson_lower_bound(F.col("toxic"), F.col("texts")) - base_rate) / (1 - base_rate)
     is_supported = ~F.col("term").endswith(STEM_MARK) | (F.col("words") >= _MIN_WORDS_PER_STEM)
     mostly_toxic = totals.where("toxic > 1 AND 2 * toxic > texts")
-    weighted = mostly_toxic.where(is_supported).select("term", weight.alias("weight"))
-    entry = F.struct("weight", "term")
+    weighted = mostly_toxic.where(is_supported).select("term", weight.alias("weight"), "texts")
+    entry = F.struct("weight", "term", "texts")
     return (
         forms.where("toxic > 0")
+        .select("word", "term")
         .join(stored(weighted.where("weight > 0"), "candidate-terms"), "term")
         .groupBy("word")
         .agg(F.max(entry).alias("best"), F.max(F.when(F.col("term") == F.col("word"), entry)).alias("own"))
@@ -174,7 +212,7 @@ def _telling_terms(hits: DataFrame) -> DataFrame:
     is_telling = (F.min("rank") == 1) | (F.countDistinct("leader") >= _MIN_LEADERS)
     telling = foremost.groupBy("best").agg(is_telling.alias("is_telling")).where("is_telling")
     both = foremost.join(telling, "best").select(F.inline(F.array_compact(F.array("best", "own"))))
-    return both.select("term", "weight").distinct()
+    return both.distinct()
 
 
 def _words(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -190,33 +228,36 @@ def _words(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _in_context(strength: np.ndarray, at: np.ndarray, tokens: Tokens) -> np.ndarray:
-    """The strengths of the hits at the given tokens, after a look at the window around each."""
-    steps = np.arange(-WINDOW_TOKENS, WINDOW_TOKENS + 1)
-
-    def neighbours(step: int) -> np.ndarray:
-        """The entry of the token so far from each hit; outside the hit's text, one past the last entry."""
-        place = np.clip(at + step, 0, len(tokens.entry) - 1)
-        inside = (place == at + step) & (tokens.text[place] == tokens.text[at])
-        return np.where(inside, tokens.entry[place], len(tokens.vocabulary))
-
-    window = np.stack([neighbours(step) for step in steps], axis=1)
-    nearby = np.flatnonzero(np.bincount(window.ravel(), minlength=len(tokens.vocabulary) + 1)[:-1])
-
-    def marks(pattern: str) -> np.ndarray:
-        flags = np.zeros(len(tokens.vocabulary) + 1, bool)
-        flags[nearby] = pc.match_substring_regex(tokens.vocabulary.take(nearby), pattern, ignore_case=True)
-        return flags[window]
-
-    def has_any(cues: Collection[str]) -> np.ndarray:
-        return marks(rf"^\PL*({'|'.join(cues)})(\PL|$)").any(axis=1)
-
-    opens, closes = marks(_OPENING_QUOTE), marks(_CLOSING_QUOTE)
-    is_open = np.zeros(len(at), bool)
-    for column in range(WINDOW_TOKENS):
-        is_open = (is_open | opens[:, column]) & ~closes[:, column]
-    quoted = (is_open | opens[:, WINDOW_TOKENS]) & closes[:, WINDOW_TOKENS:].any(axis=1)
-    addressed = has_any(ADDRESSING_WORDS) & ~quoted
-    share = np.where(quoted, _QUOTED_SHARE, 1) * np.where(has_any(REPORTING_WORDS), _REPORTED_SHARE, 1)
+    """The strengths of the hits at the given tokens, after a look at the window around each.
+
+    A quotation of any length is *attributed* if a reporting word stands in the window before or after it, and then it
+    is somebody else's, whomever it addresses. Bare marks around a few words excuse only what addresses nobody.
+    """
+    first, stop = (np.searchsorted(tokens.text, tokens.text[at], side) for side in ("left", "right"))
+
+    def places(pattern: str) -> np.ndarray:
+        fits = pc.match_substring_regex(tokens.vocabulary, pattern, ignore_case=True).to_numpy(zero_copy_only=False)
+        return np.flatnonzero(fits[tokens.entry])
+
+    def any_within(marks: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return np.searchsorted(marks, np.minimum(high + 1, stop)) > np.searchsorted(marks, np.maximum(low, first))
+
+    addresses, reports = (places(rf"^\PL*({'|'.join(cues)})(\PL|$)") for cues in (ADDRESSING_WORDS, REPORTING_WORDS))
+    opens, closes = places(_OPENING_QUOTE), places(_CLOSING_QUOTE)
+    # A single word in marks of its own neither starts nor ends a longer quotation.
+    starts, ends = np.append(-1, np.setdiff1d(opens, closes)), np.append(np.setdiff1d(closes, opens), len(tokens.entry))
+    start = starts[np.searchsorted(starts, at, "right") - 1]
+    end = ends[np.searchsorted(ends, start)]
+    inside = (first <= start) & (at <= end) & (end < stop) & ~any_within(starts, at + 1, end)
+    alone = np.isin(at, np.intersect1d(opens, closes))
+
+    low, high = at - WINDOW_TOKENS, at + WINDOW_TOKENS
+    reported = any_within(reports, low, high)
+    framed = any_within(reports, start - WINDOW_TOKENS, start - 1) | any_within(reports, end + 1, end + WINDOW_TOKENS)
+    attributed = inside & framed | alone & reported
+    quoted = attributed | alone | inside & (low <= start) & (end <= high)
+    addressed = any_within(addresses, low, high) & ~attributed
+    share = np.where(quoted, _QUOTED_SHARE, 1) * np.where(reported | attributed, _REPORTED_SHARE, 1)
     return np.where(addressed, 1 - (1 - strength) ** _ADDRESSED_EXPONENT, strength * share)
 
 
@@ -253,8 +294,8 @@ def _words_by_example(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch([chunk["example"].take(text), words.take(word)], ["example", "word"])
 
 
-def _near_terms(trie: LexiconTrie, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.take(np.unique(trie.matches(batch["word"]).word)) for batch in batches)
+def _near_terms(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.take(model.spelled_like_terms(batch["word"])[0]) for batch in batches)
 
 
 def _wilson_lower_bound(successes: Column, trials: Column) -> Column:

@@ -1,7 +1,10 @@
 """The quality classifier and the toxicity scorer. All insults and junk here are made up for the tests."""
 
+import math
 import shutil
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +21,12 @@ from hearthmill.llm.examples import labelled_texts
 from hearthmill.llm.levenshtein import LexiconTrie
 from hearthmill.llm.quality import Ftrl, fit_quality_model, with_quality
 from hearthmill.llm.toxicity import ToxicityModel, fit_toxicity_model, with_toxicity
-from tests.llm.brute_force import with_clashes
+from tests.llm.brute_force import edit_distance, with_clashes
 
 LABELS = "doc_id bigint, label int"
 MODEL = ToxicityModel({"dimwit": 0.9, "blockhead": 0.8, "oaf": 0.7, "dolt": 0.9}, ordinary_words=["bolt", "doll"])
 
 
-def edit_distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for done, letter in enumerate(one, start=1):
-        above, row = row, [done]
-        for place, wanted in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != wanted)))
-    return row[-1]
-
-
 def toxicity(*texts: str) -> list[float]:
     return MODEL.assess(pa.array(texts)).field("toxicity_score").to_pylist()
 
@@ -72,7 +66,9 @@ def test_the_longest_words_fit_the_automaton():
 
 def test_misspelled_terms_count_but_ordinary_lookalikes_do_not():
     caught = toxicity("what a DIMWIT!!", "what a d1mwit", "such a blokhed.", "ok,dimwit,ok", "a d*lt")
-    assert caught == pytest.approx([0.9, 0.9 * 0.8, 0.8 * 0.8**2, 0.9, 0.9 * 0.8])
+    (as_ordinary,), as_term = MODEL.spelling.chances(pa.array(["blokhed"]), np.array([True])), 1e-3 * (0.02 / 450) ** 2
+    assert caught == pytest.approx([0.9, 0.9 * 0.8, 0.8 * 0.8**2 * as_term / (as_term + as_ordinary), 0.9, 0.9 * 0.8])
+    assert as_term > 100 * as_ordinary
     assert toxicity("a bolt and a doll", "an oak", "") == [0, 0, 0]
     assert 0 < toxicity("a colt")[0] < 0.1
 
@@ -137,6 +133,44 @@ def test_ftrl_takes_the_steps_of_its_definition():
     assert weights.tolist() == [pytest.approx((1 - 0.1) / ((1 + 1) / 0.5 + 2)), 0, 0]
 
 
+def test_the_quality_query_equals_plain_ftrl_on_unhashed_features(spark, documents_of, tmp_path):
+    texts = ["a fine day", "A day, so fine", "BUY!! BUY!! now", "x x x x", "so a day went", "now 99$ 99$", "é a", None]
+    labels = dict(enumerate([1, 1, 0, 0, 1, 0, 1, 0]))
+    documents_of([*texts, "a day", "BUY!! x x"]).write.parquet(str(tmp_path / "documents.parquet"))
+    local_table(spark, labels.items(), "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    kinds = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
+    rule, leader, squares = Ftrl(), Counter(), Counter()
+
+    def features(text: str | None) -> Counter:
+        tokens, counts, before = (text or "").split(), Counter(intercept=1), (None, None)
+        for token in tokens:
+            used = frozenset(next((kind for kind in kinds if letter in kind), None) for letter in token)
+            now = token.lower(), (used, token.lower() == before[0])
+            for side in (0, 1):
+                counts.update({(side, now[side]): 1 / len(tokens), (side, before[side], now[side]): 1 / len(tokens)})
+            before = now
+        return counts
+
+    def weight(name) -> float:
+        shrunk = math.copysign(max(abs(leader[name]) - rule.l1, 0), -leader[name])
+        return shrunk / ((rule.beta + math.sqrt(squares[name])) / rule.alpha + rule.l2)
+
+    def score(text: str | None) -> float:
+        return 1 / (1 + math.exp(-sum(weight(name) * value for name, value in features(text).items())))
+
+    examples = sorted((texts[at] or "", label) for at, label in labels.items() if zlib.crc32(str(at).encode()) % 5)
+    shuffler = np.random.default_rng(0)
+    for text, label in (examples[at] for _ in range(rule.epochs) for at in shuffler.permutation(len(examples))):
+        error = score(text) - label
+        for name, value in features(text).items():
+            after = squares[name] + (error * value) ** 2
+            leader[name] += error * value - (math.sqrt(after) - math.sqrt(squares[name])) / rule.alpha * weight(name)
+            squares[name] = after
+
+    found = queries.quality_scores(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(list(map(score, [*texts, "a day", "BUY!! x x"])))
+
+
 def test_quality_carries_over_to_unseen_junk_and_reads_whole_texts(spark, documents_of, prose):
     def shouting(length: int) -> str:
         return prose(length).upper().replace(" ", "?! ")
