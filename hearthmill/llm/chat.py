@@ -45,7 +45,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     A message whose parent is null or absent is a root. Messages on or below a cycle have no root and give no
     path. Of rows with one message id the best-scored counts, and a null id is replaced by a hash of the row.
     Null roles and texts are empty, and rows without a `conv_id` form one conversation. A tree may be of any size,
-    but a path becomes one value and must fit into a task's memory.
+    but a path becomes one value and must fit into a task's memory. Further columns are ignored, whatever their
+    names, and an empty table gives no rows.
     """
     node = F.coalesce(F.col("message_id").cast("bigint"), F.xxhash64("parent_id", "role", "text"))
     # Decimals add up to the same sum in any order, so ties between branches are real.
@@ -61,17 +62,16 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     nodes = stored(top_per_group(rows, _MESSAGE, [F.desc("score"), "role", "text", "ancestor"], 1, "copy"), "messages")
     replies = nodes.join(nodes.select("tree", F.col("node").alias("ancestor")), ["tree", "ancestor"], "left_semi")
     replies = stored(replies.select(*_MESSAGE, "ancestor"), "replies")
+    leaves = nodes.join(replies.select("tree", F.col("ancestor").alias("node")).distinct(), _MESSAGE, "left_anti")
 
     with scratch_scope(messages.sparkSession) as keep:
-        steps = keep(stored(_paths(nodes, replies), "paths"))
-    scored = (
-        steps.join(nodes.select(*_MESSAGE, "score"), _MESSAGE)
-        .join(replies, _MESSAGE, "left")
-        .groupBy(*_BRANCH)
-        .agg(F.avg("score").alias("branch_score"), F.bool_or(F.col("ancestor").isNull()).alias("has_root"))
-    )
-    best = top_per_group(scored.where("has_root"), ["tree"], [F.desc("branch_score"), "leaf"], branches, "branch_rank")
-    return _formatted(steps.join(best, _BRANCH).join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE))
+        rooted, jumps = _ascents(nodes, replies)
+        scored = rooted.join(leaves, _MESSAGE, "left_semi").select(
+            "tree", F.col("node").alias("leaf"), F.try_divide("total", "scores").alias("branch_score")
+        )
+        best = top_per_group(scored, ["tree"], [F.desc("branch_score"), "leaf"], branches, "branch_rank")
+        steps = keep(stored(_paths(stored(best, "branches"), jumps), "paths"))
+    return _formatted(steps.join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE))
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -100,24 +100,49 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     return _unescaped(F.array_join(let(formatted.cast("binary"), cuts), ""))
 
 
-def _paths(nodes: DataFrame, replies: DataFrame) -> DataFrame:
-    """One narrow row for each leaf and message on the way up from it, with the message's `height` above the leaf.
+def _ascents(nodes: DataFrame, replies: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Each message that has a root, with the `total` and the number of the `scores` on its way up there.
 
-    `jumps` leads from a message to its ancestor at some distance. Each round extends the paths by that distance
-    and joins `jumps` with itself, which doubles it, so the rounds grow with the logarithm of the depth. A row
-    that is too near its root to jump takes no part in later rounds.
+    A message knows those sums as far as some `ancestor`. Each round joins it with what that ancestor knows, which
+    doubles its reach, so the rounds grow with the logarithm of the depth and none has more rows than there are
+    messages. Also returns the jumps of the rounds: from a message to its ancestor at distance 1, 2, 4 and so on.
     """
-    leaves = nodes.join(replies.select("tree", F.col("ancestor").alias("node")).distinct(), _MESSAGE, "left_anti")
-    growing = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("bigint").alias("height"))
     largest_tree = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    found, jumps, distance = [growing], replies, 1
-    while distance < largest_tree and not jumps.isEmpty():
-        jumped = stored(growing.join(jumps, _MESSAGE), "path-steps")
-        found.append(jumped.selectExpr(*_BRANCH, "ancestor AS node", f"height + {distance} AS height"))
-        growing = jumped.drop("ancestor").unionByName(found[-1])
-        first, second = jumps.withColumnRenamed("ancestor", "via"), jumps.withColumnRenamed("node", "via")
-        jumps, distance = stored(first.join(second, ["tree", "via"]).drop("via"), "jumps"), 2 * distance
-    return reduce(DataFrame.union, found)
+    own = nodes.drop("ancestor").join(replies, _MESSAGE, "left").selectExpr(
+        *_MESSAGE, "ancestor", "coalesce(score, 0) AS total", "bigint(score IS NOT NULL) AS scores"
+    )
+    ascents = known = stored(own, "ascents")
+    rooted, jumps = [ascents.where("ancestor IS NULL")], []
+    while 1 << len(jumps) < largest_tree and not (climbing := ascents.where("ancestor IS NOT NULL")).isEmpty():
+        above = known.selectExpr("tree", "node AS ancestor", "struct(ancestor, total, scores) AS above")
+        met = stored(climbing.join(above, ["tree", "ancestor"]), "jumps")
+        ascents = met.selectExpr(
+            *_MESSAGE,
+            "above.ancestor",
+            "CAST(total + above.total AS decimal(37, 10)) AS total",
+            "scores + above.scores AS scores",
+        )
+        # Of the messages that have reached their root, only those that were landed on can be landed on again.
+        landings = met.where("above.ancestor IS NULL").selectExpr("tree", "ancestor AS node", "above.*")
+        known = ascents.union(landings.distinct())
+        rooted.append(ascents.where("ancestor IS NULL"))
+        jumps.append(met.select(*_MESSAGE, "ancestor"))
+    return reduce(DataFrame.union, rooted), jumps
+
+
+def _paths(chosen: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """One narrow row for each chosen branch and message on it, with the message's `height` above the leaf.
+
+    Each table of `jumps` doubles the part of a path that is known. A row too near its root to jump stays behind.
+    """
+    growing = chosen.withColumns({"node": F.col("leaf"), "height": F.lit(0).cast("bigint")})
+    found = [growing]
+    for level, jump in enumerate(jumps):
+        jumped = stored(growing.join(jump, _MESSAGE), "path-steps")
+        landed = jumped.withColumns({"node": F.col("ancestor"), "height": F.col("height") + (1 << level)})
+        found.append(landed.drop("ancestor"))
+        growing = jumped.union(landed).drop("ancestor")
+    return reduce(DataFrame.unionByName, found)
 
 
 def _formatted(steps: DataFrame) -> DataFrame:
