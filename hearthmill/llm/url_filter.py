@@ -1,9 +1,11 @@
 """Judge URLs by explicit rules, and where none fits, by the trust and distrust that links pass between hosts."""
 
+import math
 from collections.abc import Sequence
-from functools import reduce
+from contextlib import closing
 from typing import Literal, NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ _LINKED_HOST = (
     r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
     r"""|<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?(?:[a-z][a-z0-9+.-]*+:)?//([^/?#"'\s<>]+)"""
 )
-# So many steps of a propagation are kept as tables of their own before they are summed into one.
-_STEPS_HELD = 8
+_SENDER, _LANE = ["kind", "host"], ["kind", "host", "lane"]
+_LINKS_PER_LANE = 100_000
+_LINKS_PER_TASK = 2_000_000
+# So many hops make one plan, after which the scores are stored and measured.
+_HOPS_PER_STEP = 6
 
 
 class Rule(NamedTuple):
@@ -40,6 +45,8 @@ def judge_urls(
     host's distrust reaches `min_distrust` and exceeds its trust, and is allowed otherwise.
 
     A null URL, or one without "://", has an empty host and path. It takes no part in the graph and is allowed.
+    Null html has no links, and html of any length is read whole. Repeated rows each count as a page and stay in the
+    result. The added columns replace any of their names, and an empty table stays empty.
     """
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
     rows = packed(pages, host=ascii_lower(host), path=path).withColumn("rule", _longest_fit(rules))
@@ -75,39 +82,66 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", ascii_lower(F.col("target"))).where("target NOT IN ('', source)").distinct()
 
 
+class LinkGraph:
+    """Links in both directions, partitioned once by the host that sends along them, so that no hop moves them.
+
+    The links of a hub are dealt into lanes of about `lane_links`, and what it sends is copied to each lane. The
+    layout is cached, and a lost part of it is rebuilt from a stored table.
+    """
+
+    def __init__(self, links: DataFrame, lane_links: int = _LINKS_PER_LANE):
+        both_ways = stored(
+            links.selectExpr("stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, next)"),
+            "host-links",
+        )
+        lanes = F.ceil(F.col("count") / lane_links)
+        degrees = stored(both_ways.groupBy(*_SENDER).count().withColumn("lanes", lanes), "host-degrees")
+        self._hubs = broadcast_if_small(degrees.where("lanes > 1").drop("count"))
+        self.size = both_ways.count()
+
+        lane = F.expr("pmod(xxhash64(next), coalesce(lanes, 1))")
+        dealt = both_ways.join(self._hubs, _SENDER, "left").withColumn("lane", lane)
+        counted = dealt.join(self._in_lanes(degrees.drop("lanes")), _LANE).select(*_LANE, "next", "count")
+        tasks = max(math.ceil(self.size / _LINKS_PER_TASK), links.sparkSession.sparkContext.defaultParallelism)
+        self.links = counted.repartition(tasks, *_LANE).sortWithinPartitions(*_LANE).persist(StorageLevel.DISK_ONLY)
+
+    def passed_on(self, masses: DataFrame, damping: float) -> DataFrame:
+        """What arrives along each link when hosts share out `damping` of their `mass`."""
+        sent = self.links.join(self._in_lanes(masses), _LANE)
+        return sent.select("kind", F.col("next").alias("host"), (damping * F.expr("mass / count")).alias("mass"))
+
+    def close(self) -> None:
+        self.links.unpersist()
+
+    def _in_lanes(self, senders: DataFrame) -> DataFrame:
+        lane = F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))")
+        return senders.join(self._hubs, _SENDER, "left").withColumn("lane", lane).drop("lanes")
+
+
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Personalised PageRank from `seeds` (`host`, `kind`): `trust` along the links, `distrust` against them.
 
-    Every seed starts with one unit, and each host passes `damping` of what it receives on in equal shares. The
-    sums are the PageRank before it is normalised, so a threshold means the same in a graph of any size. Only the
-    mass still moving is joined in each step, until it can add no more than `tolerance` to any host's score. That
-    bound ignores the number of seeds, and the steps grow at most with its logarithm.
+    Every seed has one unit, and each host passes `damping` of its score on in equal shares. The scores are the
+    PageRank before it is normalised, so a threshold means the same in a graph of any size. What a hop adds to them
+    shrinks at least by `damping`, so the hops end when all further ones could add no more than `tolerance` to any
+    host's score. That bound ignores the number of seeds, and the hops grow at most with its logarithm.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise InputError("damping must be from 0 to below 1, and tolerance positive.")
-    both_ways = stored(
-        links.selectExpr("stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, next)"),
-        "host-links",
-    )
-    degrees = stored(both_ways.groupBy("kind", "host").count(), "host-degrees")
-    moving, passed_on = stored(seeds.select("kind", "host", F.lit(1.0).alias("mass")), "seeds"), []
-    while (moving.agg(F.sum("mass")).first()[0] or 0) * damping / (1 - damping) > tolerance:
-        share = damping * F.col("mass") / F.col("count")
-        shares = stored(moving.join(degrees, ["kind", "host"]).withColumn("mass", share), "shares")
-        sent = both_ways.join(shares, ["kind", "host"]).select("kind", F.col("next").alias("host"), "mass")
-        passed_on.append(moving)
-        moving = stored(_summed(sent), "step")
-        discard(shares)
-        if len(passed_on) == _STEPS_HELD:
-            so_far = stored(_summed(*passed_on), "steps")
-            discard(*passed_on)
-            passed_on = [so_far]
-    received = reduce(DataFrame.union, passed_on, moving).groupBy("host")
-    return stored(received.pivot("kind", ["trust", "distrust"]).sum("mass").fillna(0.0), "host-ranks")
-
-
-def _summed(*masses: DataFrame) -> DataFrame:
-    return reduce(DataFrame.union, masses).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
+    scores = units = stored(seeds.select(*_SENDER, F.lit(1.0).alias("mass")), "seeds")
+    with closing(LinkGraph(links)) as graph:
+        total, to_come, shrinking = units.count(), math.inf, damping**_HOPS_PER_STEP
+        while graph.size and total and to_come > tolerance:
+            earlier = scores
+            for _ in range(_HOPS_PER_STEP):
+                received = units.union(graph.passed_on(scores, damping))
+                scores = received.groupBy(*_SENDER).agg(F.sum("mass").alias("mass"))
+            scores = stored(scores, "host-scores")
+            if earlier is not units:
+                discard(earlier)
+            gain = scores.agg(F.sum("mass")).first()[0] - total
+            total, to_come = total + gain, gain * shrinking / (1 - shrinking)
+    return stored(scores.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("mass").fillna(0.0), "host-ranks")
 
 
 def _longest_fit(rules: Sequence[Rule]) -> Column:

@@ -1,11 +1,14 @@
 """URL rules and link propagation. All hosts and pages here are made up for the tests."""
 
+from contextlib import closing
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hearthmill.distributed.lookups import local_table
-from hearthmill.llm.queries import URL_RULES
-from hearthmill.llm.url_filter import Rule, host_links, judge_urls, propagate
+from hearthmill.llm.queries import URL_RULES, url_verdicts
+from hearthmill.llm.url_filter import LinkGraph, Rule, host_links, judge_urls, propagate
 from tests.llm.brute_force import with_clashes
 
 PAGES = "page_id bigint, url string, html string"
@@ -86,6 +89,38 @@ def test_ranks_solve_the_pagerank_equations_on_a_graph_with_cycles(spark):
         assert [ranks[host][kind] if host in ranks else 0 for host in range(12)] == pytest.approx(exact, abs=0.003)
 
 
+def test_the_query_solves_the_equations_on_a_web_with_cycles_and_a_hub(spark, tmp_path):
+    hosts = ["trusted.com", "blocked.net", *(f"site{number}.org" for number in range(38))]
+    linked = np.random.default_rng(3).random((40, 40)) < 0.04
+    linked[2, 3:30] = linked[3:12, 2] = linked[0, 2] = linked[30:34, 1] = linked[5, 30] = True
+    np.fill_diagonal(linked, False)
+    pages = [(at, f"http://{host}/es/", linking_to(*np.compress(linked[at], hosts))) for at, host in enumerate(hosts)]
+    local_table(spark, pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    judged = url_verdicts(spark, str(tmp_path)).toArrow().sort_by("page_id").to_pydict()
+
+    trust, distrust = (
+        np.linalg.solve(np.eye(40) - 0.85 * graph.T / np.maximum(graph.sum(axis=1), 1), np.eye(40)[seed])
+        for seed, graph in enumerate([linked, linked.T])
+    )
+    by_links = np.where((distrust >= 0.05) & (distrust > trust), "block", "allow")[2:].tolist()
+    assert judged["trust"] + judged["distrust"] == pytest.approx([*trust, *distrust], abs=1e-3)
+    assert judged["verdict"] == ["allow", "block", *by_links] and set(by_links) == {"allow", "block"}
+
+
+def test_a_hub_is_spread_over_tasks_and_a_hop_leaves_the_links_in_place(spark, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    links = local_table(spark, [("hub", f"site{number}") for number in range(400)], "source string, target string")
+    masses = local_table(spark, [("trust", "hub", 800.0)], "kind string, host string, mass double")
+    with closing(LinkGraph(links, lane_links=10)) as graph:
+        per_task = graph.links.where("host = 'hub'").groupBy(F.spark_partition_id()).count().collect()
+        sent = graph.passed_on(masses, 0.5)
+        above_the_links = sent._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")[0]
+
+        assert max(row["count"] for row in per_task) < 300
+        assert "SortMergeJoin" in above_the_links and "Exchange" not in above_the_links
+        assert sorted(sent.collect()) == sorted(("trust", f"site{number}", 1.0) for number in range(400))
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(local_table(spark, [], PAGES), URL_RULES).collect() == []
     assert judge_urls(local_table(spark, [(1, "http://a.net/es/", "")], PAGES), []).first().verdict == "allow"
