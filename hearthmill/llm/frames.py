@@ -1,9 +1,11 @@
 """DataFrame and Column helpers that the corpus operators share. None of them runs Python on an executor."""
 
 import string
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmill.distributed.lookups import MAX_BROADCAST_ROWS
@@ -11,16 +13,33 @@ from hearthmill.distributed.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session in which tables are being written: how many, and the setting that it had before the first.
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = threading.Lock()
+
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Continue from a table in the shared folder, and have Spark free the shuffle files that led to it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, label)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the whole session, so of several threads only the last to finish restores it."""
+    with _writers_lock:
+        count, before = _writers.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _writers[spark] = count + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        with _writers_lock:
+            count, before = _writers.pop(spark)
+            if count > 1:
+                _writers[spark] = count - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -38,7 +57,7 @@ def packed(rows: DataFrame, keep: Sequence[str] = ("*",), /, **working: Column)
 
 
 def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    """The columns that `packed` put away, followed by the added ones."""
+    """The columns that `packed` put away, followed by the added ones, which replace any of their names."""
     own = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
     return rows.select(
         *[F.col("row")[name].alias(name) for name in own], *[column.alias(name) for name, column in added.items()]
