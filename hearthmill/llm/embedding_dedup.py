@@ -42,6 +42,7 @@ def with_near_duplicate_links(
 
     `component_id` is the least `vec_id` that links reach, and `kept` says that it is the row's own. A row links
     with nothing if its label is null, or its vector is null or zero or has a part that is null or not finite.
+    Repeated rows link with each other. The added columns replace any of their names, and an empty table stays empty.
     """
     if not (-1 <= min_cosine < 1 and 0 < miss_rate < 1 and leaf_size > 0):
         raise InputError("min_cosine must be from -1 to below 1, miss_rate between 0 and 1, and leaf_size positive.")

@@ -42,6 +42,7 @@ def plan_mix(
 
     Null is a source like any other. Documents without words, and those of a source without a schedule, are not
     taken. Repeated rows are separate documents. The result depends on neither partitioning nor row order.
+    The added columns replace any of their names, and an empty table stays empty.
     """
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # In a struct, null sources are equal. Buckets are ranges of the queue, which spread a hot source over tasks.

@@ -106,9 +106,10 @@ def fit_quality_model(
 
 
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `quality_score`, the probability that the whole `text` is good.
+    """Add `quality_score`, the probability that the whole `text` is good, in place of any column of that name.
 
-    A null or blank text has no features and gets the probability of the intercept alone.
+    A null or blank text has no features and gets the probability of the intercept alone. Every row is scored on its
+    own, so repeated rows stay and score alike, and an empty table stays empty.
     """
 
     def scores(texts: pa.Array) -> pa.Array:

@@ -59,7 +59,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, shard_bytes: int
     below `min_bytes` stays as it is. The result does not depend on `shard_bytes`.
 
     Adds `removed_spans` (maximal runs, as UTF-8 offsets `start` and `stop`), `kept_bytes`, and `kept_text`,
-    which lacks the remains of characters that a cut went through, and is null for a null text.
+    which lacks the remains of characters that a cut went through, and is null for a null text. They replace any
+    columns of their names, and an empty table stays empty.
     """
     if not 1 <= min_bytes <= MAX_SHARD_BYTES - _PIECE_WINDOWS - shard_bytes:
         raise InputError("min_bytes must be positive, and together with shard_bytes below 2,000,000.")

@@ -53,7 +53,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     Fingerprints link if at most `max_distance` bits differ. `group` is the least fingerprint that links reach,
     and `component_id` the least `doc_id`, or null if the whole group lacks ids. Null and empty texts have the
     fingerprint 0 and link like any other. Rows with the same id are judged each by its own text, and
-    `text_hash` tells them apart.
+    `text_hash` tells them apart. Repeated rows each have a row in the result. Further columns are ignored, whatever
+    their names, and an empty table gives no rows.
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("node")
     rows = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint), "simhashes")

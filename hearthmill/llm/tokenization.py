@@ -171,6 +171,8 @@ def with_token_ids(documents: DataFrame, transducer: PieceTransducer) -> DataFra
     """Add the `token_ids` of each whole `text`, and `round_trip`: whether decoding them gives the text back.
 
     A null or empty text has no ids. Strings such as "<s>" are ordinary text, and no control ids are added.
+    Every row is encoded on its own, so repeated rows stay. The added columns replace any of their names, and an empty
+    table stays empty.
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from hearthmill.distributed.lookups import local_table
@@ -98,10 +99,19 @@ def test_an_empty_table(spark):
     assert with_near_duplicate_links(local_table(spark, [], VECTORS)).collect() == []
 
 
-def test_the_query_equals_comparing_all_pairs(spark, corpus_folder):
-    table = pq.read_table(f"{corpus_folder}/embeddings.parquet").sort_by("vec_id").to_pydict()
+def test_the_query_equals_comparing_all_pairs(spark, corpus_folder, tmp_path):
+    given = pq.read_table(f"{corpus_folder}/embeddings.parquet").sort_by("vec_id")
+    rows, chance = given.to_pylist(), np.random.default_rng(5)
+    # Made-up near copies on both sides of the threshold. Some originals get two.
+    for number, cosine in enumerate([0.92, 0.94, 0.97, 1.0] * 10):
+        (moved,) = at_cosine(units(np.array([rows[number % 30]["embedding"]])), cosine, chance).tolist()
+        rows.append(rows[number % 30] | {"vec_id": rows[-1]["vec_id"] + 1, "embedding": moved})
+    planted = pa.Table.from_pylist(rows, given.schema)
+    pq.write_table(planted, tmp_path / "embeddings.parquet")
+    table = planted.to_pydict()
     exact = by_comparing_all(np.array(table["embedding"]), np.array(table["label"]))
 
     ids = table["vec_id"]
     expected = [(ids[place], links, ids[least], kept) for place, links, least, kept in exact]
-    assert sorted(map(tuple, queries.embedding_duplicates(spark, corpus_folder).collect())) == expected
+    assert sorted(map(tuple, queries.embedding_duplicates(spark, str(tmp_path)).collect())) == expected
+    assert sum(links for _, links, *_ in exact) >= 60

@@ -1,4 +1,5 @@
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from hearthmill.distributed.lookups import local_table
@@ -26,6 +27,20 @@ def test_a_fingerprint_is_the_modular_sum_of_its_paragraphs(fingerprinted, prose
     assert {lane for lanes in single for lane in lanes[HASH_LANES:]} == {1, 2**16 - 1}
 
 
+def test_the_lanes_are_those_of_plain_hashing(fingerprinted, prose):
+    def lanes(text: str | None) -> list[int]:
+        def hashes(lane: int) -> list[int]:
+            seed = xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42)
+            return [xxhash.xxh64_intdigest(part.encode(), seed) for part in (text or "").split("\n") if part]
+
+        sums = [sum(value >> 32 for value in hashes(lane)) % 2**32 for lane in range(HASH_LANES)]
+        signs = [(hashes(HASH_LANES + lane // 64), lane % 64) for lane in range(SIGN_LANES)]
+        return sums + [sum(2 * (value >> bit & 1) - 1 for value in values) % 2**16 for values, bit in signs]
+
+    texts = [None, "", "😀\n\n😀\r\n ", "\n".join(prose(20) for _ in range(50))]
+    assert [row.a for row in fingerprinted(list(zip(texts))).collect()] == list(map(lanes, texts))
+
+
 def test_equality_ignores_order_but_not_repeats(fingerprinted):
     same = [("x\ny\nz", "z\n\nx\ny\n"), (None, ""), ("\n", "")]
     different = [("x\ny", "x\ny\ny"), ("x\nx", ""), ("x y", "x\ny"), ("x", "X"), ("x\n" * 2**16, "")]
