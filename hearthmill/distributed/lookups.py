@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -52,8 +52,17 @@ def join_lookup(
 
 def _fetched_if_small(lookup: DataFrame, max_rows: int) -> pa.Table | None:
     """The rows of a lookup that may be broadcast. Of a wide row only the size is fetched until the total is known."""
-    sized = lookup.select(F.struct("*").alias("row")).withColumn("size", F.octet_length(F.to_json("row")))
-    head = sized.selectExpr("size", f"if(size <= {_NARROW_ROW_BYTES}, row, NULL) AS row").limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head["size"].to_numpy().sum() > MAX_BROADCAST_BYTES:
+    sized = lookup.withColumn("_size", sum(_bytes_of(*column) for column in lookup.dtypes))
+    if_narrow = [F.when(F.col("_size") <= _NARROW_ROW_BYTES, F.col(name)).alias(name) for name in lookup.columns]
+    head = sized.select("_size", *if_narrow).limit(max_rows + 1).toArrow()
+    sizes = head["_size"].to_numpy()
+    if len(sizes) > max_rows or sizes.sum() > MAX_BROADCAST_BYTES:
         return None
-    return lookup.toArrow() if head["row"].null_count else head.select(["row"]).flatten().rename_columns(lookup.columns)
+    return lookup.toArrow() if (sizes > _NARROW_ROW_BYTES).any() else head.drop_columns("_size")
+
+
+def _bytes_of(name: str, sql_type: str) -> Column:
+    is_nested = sql_type.startswith(("array", "map", "struct"))
+    if is_nested or sql_type.startswith(("string", "binary")):
+        return F.coalesce(F.octet_length(F.to_json(name) if is_nested else name), F.lit(0)).cast("bigint")
+    return F.lit(8)
