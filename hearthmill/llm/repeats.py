@@ -6,9 +6,11 @@ A *window* is a string of `min_bytes` bytes in one document. The job finds all w
    whose anchors occur once in the corpus cannot repeat, and is not sorted. The rest are *stretches*.
 2. Stretches are dealt into shards of bounded size, similar ones together. A shard's suffix array and its
    common prefixes show the windows that repeat within the shard.
-3. Each shard sends its distinct windows whose anchor also occurs outside it as one sorted run of 128-bit
-   digests, cut into key ranges. The runs of each range are merged by binary search, and equal neighbours
-   are the repeats between shards. However common a window is, a shard sends it once.
+3. For each anchor that also occurs outside it, a shard sends a *run*: the anchor's distinct windows in suffix order,
+   with an *excerpt* of the bytes that they cover. The runs of an anchor are merged by binary search over those bytes,
+   which shows the repeats between shards. A run is as long in a large corpus as in a small one.
+4. The windows of a *hot* anchor are too many for one merge. They are dealt by their hash among several keys, and merged
+   in two levels, so that not even a window that every shard sends gathers in one task.
 """
 
 import math
@@ -19,16 +21,15 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmill.distributed.scratch import discard
 from hearthmill.errors import InputError
-from hearthmill.llm.batches import differs_from_previous, offsets_of, ranges, run_starts, scrambled
+from hearthmill.llm.batches import differs_from_previous, offsets_of, ranges, run_starts, scrambled, utf8_bytes
 from hearthmill.llm.frames import packed, stored, unpacked
-from hearthmill.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, merged_order, suffix_array
+from hearthmill.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, equals_in_other_runs, suffix_array
 
 # The hash of the text tells apart rows whose ids are equal or null.
 _KEY = ["id", "text_hash"]
@@ -42,21 +43,25 @@ _STRETCHES = (
 _PLACES = f"{_KEY_TYPES}, start bigint, stop bigint"
 # The binary columns are packed arrays. A shard's directory says where its stretches came from.
 _DIRECTORY = "directory array<struct<id: bigint, text_hash: bigint, start: bigint, offset: bigint>>"
-_FINDINGS = f"shard bigint, key_range bigint, digests binary, positions binary, is_repeat binary, {_DIRECTORY}"
+_RUN = "shard bigint, key bigint, excerpt binary, positions binary"
+_FINDINGS = f"{_RUN}, is_hot boolean, is_repeat binary, {_DIRECTORY}"
 _CUT = "spans array<struct<start: bigint, stop: bigint>>, kept binary, mended string"
 
 _PIECE_WINDOWS = 1 << 15  # the most windows in one stretch
 _COPIES_TOGETHER = 64  # documents with one home are salted into groups of about this many
 _TASK_WINDOWS = 1 << 22
-_RANGE_WINDOWS = 1 << 21  # the most windows that one merge can expect
+_HASH_BASE = 0x100000001B3
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 18, merge_windows: int = 1 << 21
+) -> DataFrame:
     """Cut from each `text` all bytes that lie in a string of `min_bytes` which also starts anywhere else.
 
     No occurrence is spared. Repeats may overlap and may lie in the same document, but never cross from one
     document into the next. A repeated row is a copy like any other. A null text counts as empty, and a text
-    below `min_bytes` stays as it is. The result does not depend on `shard_bytes`.
+    below `min_bytes` stays as it is. The result depends neither on `shard_bytes` nor on `merge_windows`,
+    the most windows that one merge should expect.
 
     Adds `removed_spans` (maximal runs, as UTF-8 offsets `start` and `stop`), `kept_bytes`, and `kept_text`,
     which lacks the remains of characters that a cut went through, and is null for a null text. They replace any
@@ -64,13 +69,15 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, shard_bytes: int
     """
     if not 1 <= min_bytes <= MAX_SHARD_BYTES - _PIECE_WINDOWS - shard_bytes:
         raise InputError("min_bytes must be positive, and together with shard_bytes below 2,000,000.")
+    if min(shard_bytes, merge_windows) < 1:
+        raise InputError("shard_bytes and merge_windows must be positive.")
     rows = packed(documents, id=F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), text_hash=F.xxhash64("text"))
     whole = F.coalesce("row.text", F.lit("")).cast("binary")
-    places = _repeated_places(rows.select(*_KEY, whole.alias("bytes")), min_bytes, shard_bytes)
+    places = _repeated_places(rows.select(*_KEY, whole.alias("bytes")), min_bytes, shard_bytes, merge_windows)
 
     cut = F.arrow_udf(_cut, _CUT)(F.when(F.col("places").isNotNull(), whole), "places")
     return unpacked(
-        rows.join(places.hint("shuffle_hash"), _KEY, "left").select("row", cut.alias("cut")),
+        rows.join(places.hint("merge"), _KEY, "left").select("row", cut.alias("cut")),
         {
             "removed_spans": F.col("cut.spans"),
             "kept_bytes": F.coalesce("cut.kept", whole),
@@ -79,27 +86,26 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, shard_bytes: int
     )
 
 
-def _repeated_places(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+def _repeated_places(texts: DataFrame, width: int, shard_bytes: int, merge_windows: int) -> DataFrame:
     """For each text with repeats, byte ranges that may overlap and together cover exactly its repeated windows."""
     suspects = _suspects(texts, width)
     windows = suspects.agg(F.sum("windows")).first()[0] or 0
-    joined = texts.join(suspects.drop("windows").hint("shuffle_hash"), _KEY)
+    joined = texts.join(suspects.drop("windows").hint("merge"), _KEY)
     stretches = stored(joined.mapInArrow(partial(_stretch_rows, width), _STRETCHES), "stretches")
 
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks, key_ranges = (max(cores, math.ceil(windows / most)) for most in (_TASK_WINDOWS, _RANGE_WINDOWS))
+    tasks, key_ranges = (max(cores, math.ceil(windows / most)) for most in (_TASK_WINDOWS, merge_windows))
     salt = F.pmod(F.xxhash64(*_KEY), F.ceil(F.col("home_hits") / _COPIES_TOGETHER))
     findings = stored(
         stretches.repartition(tasks, "home", salt)
         .sortWithinPartitions("home", "least")
-        .mapInArrow(partial(_search_shards, width, shard_bytes, key_ranges), _FINDINGS),
+        .mapInArrow(partial(_search_shards, width, shard_bytes, merge_windows), _FINDINGS),
         "shard-findings",
     )
     discard(suspects, stretches)
 
-    runs = findings.where("key_range IS NOT NULL").drop("is_repeat", "directory")
-    between_shards = runs.groupBy("key_range").applyInArrow(_merge_runs, "shard bigint, positions binary")
-    within_shards = findings.where("key_range IS NULL").select("shard", "is_repeat", "directory")
+    between_shards = _between_shards(findings.where("key IS NOT NULL"), width, key_ranges, math.isqrt(tasks) + 1)
+    within_shards = findings.where("key IS NULL").select("shard", "is_repeat", "directory")
     by_shard = within_shards.unionByName(between_shards, allowMissingColumns=True).groupBy("shard")
     found = by_shard.applyInArrow(lambda shard: _in_documents(shard, width), _PLACES)
     places = stored(found.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("places")), "repeats")
@@ -107,12 +113,29 @@ def _repeated_places(texts: DataFrame, width: int, shard_bytes: int) -> DataFram
     return places
 
 
+def _between_shards(runs: DataFrame, width: int, key_ranges: int, lanes: int) -> DataFrame:
+    """Rows of a `shard` and some of its `repeats`: the positions of windows that another shard has sent too.
+
+    Hot runs first meet those of their own lane of shards, and go on only if they bring a window that is new there.
+    """
+    columns = ["shard", "key", "excerpt", "positions"]
+
+    def merged(some: DataFrame, lane: Column, is_last: bool) -> DataFrame:
+        key_range = F.pmod(F.xxhash64("key", lane), F.lit(key_ranges)).alias("key_range")
+        groups = some.select(*columns, key_range).groupBy("key_range")
+        return groups.applyInArrow(lambda own: _merge_runs(own, width, is_last), f"{_RUN}, repeats binary")
+
+    in_lanes = stored(merged(runs.where("is_hot"), F.pmod(F.xxhash64("shard"), F.lit(lanes)), False), "hot-runs")
+    remaining = runs.where("NOT is_hot").select(columns).union(in_lanes.where("key IS NOT NULL").select(columns))
+    return merged(remaining, F.lit(0), True).union(in_lanes).where("length(repeats) > 0").select("shard", "repeats")
+
+
 def _suspects(texts: DataFrame, width: int) -> DataFrame:
     """For each text that has any, its runs of windows whose anchor occurs more than once in the corpus."""
     anchors = stored(texts.mapInArrow(partial(_anchor_rows, width), _ANCHORS), "anchors")
     counts = anchors.groupBy("anchor").agg(F.sum("hits").alias("corpus_hits"))
     repeated = stored(counts.where("corpus_hits > 1"), "repeated-anchors")
-    by_text = anchors.join(repeated.hint("shuffle_hash"), "anchor").groupBy(*_KEY)
+    by_text = anchors.join(repeated.hint("merge"), "anchor").groupBy(*_KEY)
     runs = F.sort_array(F.collect_set(F.struct(*_ANCHOR_FIELDS)))
     suspects = stored(by_text.agg(runs.alias("anchors"), F.expr("sum(stop - start) AS windows")), "suspects")
     discard(anchors, repeated)
@@ -123,7 +146,7 @@ def _anchor_runs(piece: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray,
     """Runs of consecutive windows with the same anchor: the first window, the anchor and its occurrences."""
     hashes, gram = piece.astype(np.uint64), 1
     while gram * 6 <= width:
-        hashes = hashes[:-gram] * np.uint64(pow(0x100000001B3, gram, 1 << 64)) + hashes[gram:]
+        hashes = hashes[:-gram] * np.uint64(pow(_HASH_BASE, gram, 1 << 64)) + hashes[gram:]
         gram *= 2
     least = hashes = scrambled(hashes)
     covered, grams = 1, width - gram + 1
@@ -186,17 +209,17 @@ def _stretch_rows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _search_shards(
-    width: int, shard_bytes: int, key_ranges: int, batches: Iterator[pa.RecordBatch]
+    width: int, shard_bytes: int, merge_windows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch["bytes"]).to_numpy())
         for first, stop in pairwise([*run_starts(offsets[:-1] // shard_bytes), len(batch)]):
-            yield _search_shard(batch[first:stop], next(numbers), width, key_ranges)
+            yield _search_shard(batch[first:stop], next(numbers), width, merge_windows)
 
 
-def _search_shard(shard: pa.RecordBatch, number: int, width: int, key_ranges: int) -> pa.RecordBatch:
-    """One row for each key range of the shard's sorted run, and a last one with the repeats inside the shard."""
+def _search_shard(shard: pa.RecordBatch, number: int, width: int, merge_windows: int) -> pa.RecordBatch:
+    """One row for each run that the shard sends, and a last one with the repeats inside the shard."""
     stretches = shard["bytes"].to_pylist()
     offsets = offsets_of(np.array([len(stretch) for stretch in stretches]))
     text = b"".join(stretches)
@@ -205,56 +228,94 @@ def _search_shard(shard: pa.RecordBatch, number: int, width: int, key_ranges: in
 
     row, start, stop, anchor, hits, corpus_hits = _flat_anchors(shard["anchors"])
     kind = np.unique(anchor, return_inverse=True)[1]
-    is_window, is_shared = np.zeros((2, len(data)), bool)
-    positions = ranges(start - to_document[row], stop - start)
-    is_window[positions] = True
-    is_shared[positions] = np.repeat(np.bincount(kind, hits)[kind] < corpus_hits, stop - start)
+    is_shared = np.bincount(kind, hits)[kind] < corpus_hits
+    anchor_at = np.full(len(data), -1, np.int32)
+    anchor_at[ranges(start - to_document[row], stop - start)] = np.repeat(np.arange(len(anchor)), stop - start)
 
     order = suffix_array(data, width)
     string_number = np.cumsum(common_prefixes(data, order, width) < width)
     # Suffixes that run from one stretch into the next are sorted too, but are no windows.
-    real = is_window[order]
+    real = anchor_at[order] >= 0
     windows, is_first = order[real], differs_from_previous(string_number[real])
     is_repeat = np.zeros(len(data) + 1, bool)
     is_repeat[windows] = _has_an_equal(is_first)
 
-    sent = windows[is_first & is_shared[windows]]
-    digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(text[at : at + width]) for at in sent.tolist()]), "S16")
-    by_digest = np.argsort(digests)
-    sent, digests = sent[by_digest].astype(np.int32), digests[by_digest]
-    key_range = digests.view(">u4")[::4].astype(np.int64) * key_ranges >> 32
-    borders = [*run_starts(key_range), len(sent)]
+    sent = windows[is_first & is_shared[anchor_at[windows]]]
+    # One occurrence of an anchor has at most `width` windows.
+    keys, key_counts = anchor[anchor_at[sent]], (1 + corpus_hits * width // merge_windows)[anchor_at[sent]]
+    if (is_hot := key_counts > 1).any():
+        keys ^= _window_hashes(data, sent, width) % key_counts
+    by_key = np.argsort(keys, kind="stable")
+    sent, keys, is_hot = sent[by_key], keys[by_key], is_hot[by_key]
+    firsts = run_starts(keys)
+    borders = np.append(firsts, [len(sent)] * 2)
 
     origins = shard.select([*_KEY, "start"]).append_column("offset", pa.array(offsets[:-1]))
     return pa.record_batch(
         {
-            "shard": np.full(len(borders), number),
-            "key_range": pa.array([*key_range[borders[:-1]], None], pa.int64()),
-            "digests": [*(digests[low:high].tobytes() for low, high in pairwise(borders)), b""],
-            "positions": [*(sent[low:high].tobytes() for low, high in pairwise(borders)), b""],
-            "is_repeat": [b""] * (len(borders) - 1) + [np.packbits(is_repeat).tobytes()],
-            "directory": pa.ListArray.from_arrays([0] * len(borders) + [len(shard)], origins.to_struct_array()),
+            "shard": np.full(len(firsts) + 1, number),
+            "key": pa.array([*keys[firsts].tolist(), None], pa.int64()),
+            "excerpt": _excerpts(text, sent, borders, width),
+            "positions": _cut_up(sent.astype(np.int32), 4 * borders),
+            "is_hot": np.append(is_hot[firsts], False),
+            "is_repeat": [b""] * len(firsts) + [np.packbits(is_repeat).tobytes()],
+            "directory": pa.ListArray.from_arrays([0] * (len(firsts) + 1) + [len(shard)], origins.to_struct_array()),
         }
     )
 
 
-def _merge_runs(runs: pa.Table) -> pa.Table:
-    """For each shard, the positions of its windows that another shard has sent too."""
-    positions = [np.frombuffer(run, np.int32) for run in runs["positions"].to_pylist()]
-    offsets = offsets_of(np.array([len(run) for run in positions]))
-    digests = np.frombuffer(b"".join(runs["digests"].to_pylist()), "S16")
-    order = merged_order(digests, offsets)
-    is_repeat = np.empty(len(order), bool)
-    is_repeat[order] = _has_an_equal(differs_from_previous(digests[order]))
-    repeats = [run[own].tobytes() for run, own in zip(positions, np.split(is_repeat, offsets[1:]))]
-    return pa.table({"shard": runs["shard"], "positions": repeats}).filter([bool(some) for some in repeats])
+def _window_hashes(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of each window, taken from prefix sums. It deals out the work and decides no match."""
+    bases = _HASH_BASE, pow(_HASH_BASE, -1, 1 << 64)
+    powers, inverses = (np.cumprod(np.full(len(data), base, np.uint64)) for base in bases)
+    sums = np.append(np.uint64(0), np.cumsum(data * powers))
+    return scrambled((sums[starts + width] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
+def _excerpt_layout(positions: np.ndarray, borders: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Each window's run; the order of the windows in the excerpts; and, in that order, the bytes that each adds."""
+    run = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
+    apart = run * (MAX_SHARD_BYTES + width) + positions
+    in_text = np.argsort(apart)
+    return run, in_text, np.minimum(np.diff(apart[in_text], prepend=-width), width)
+
+
+def _excerpts(text: bytes, positions: np.ndarray, borders: np.ndarray, width: int) -> pa.Array:
+    """For each run, the bytes that its windows cover, each once."""
+    _, in_text, added = _excerpt_layout(positions, borders, width)
+    offsets, detached = offsets_of(added), np.flatnonzero(added == width)
+    starts, sizes = positions[in_text[detached]], np.diff(offsets[detached], append=offsets[-1])
+    pieces = [text[start : start + size] for start, size in zip(starts.tolist(), sizes.tolist())]
+    return _cut_up(b"".join(pieces), offsets[borders])
+
+
+def _cut_up(content: bytes | np.ndarray, byte_offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(byte_offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(byte_offsets) - 1, buffers)
+
+
+def _merge_runs(runs: pa.Table, width: int, is_last: bool) -> pa.Table:
+    """Each run's `repeats` among the others of its key. The run itself stays only if a further merge needs it."""
+    runs = runs.sort_by("key")
+    (data, _), (content, byte_offsets) = (utf8_bytes(runs[name].combine_chunks()) for name in ("excerpt", "positions"))
+    positions, borders = content.view(np.int32), byte_offsets // 4
+    run, in_text, added = _excerpt_layout(positions, borders, width)
+    starts = np.empty_like(in_text)
+    starts[in_text] = np.cumsum(added) - width
+    is_repeat, is_copy = equals_in_other_runs(data, starts, width, run, runs["key"].to_numpy())
+
+    found = offsets_of(is_repeat)[borders]
+    goes_on = (np.diff(offsets_of(~is_copy)[borders]) > 0) & (not is_last)
+    onward = runs.select(["key", "excerpt", "positions"]).take(pa.array(np.arange(len(runs)), mask=~goes_on))
+    answered = onward.append_column("repeats", _cut_up(positions[is_repeat], 4 * found))
+    return answered.add_column(0, "shard", runs["shard"]).filter(goes_on | (np.diff(found) > 0))
 
 
 def _in_documents(shard: pa.Table, width: int) -> pa.Table:
     """A shard's repeated positions, with adjacent ones joined, as byte ranges of the documents they came from."""
     ids, text_hashes, starts, offsets = (field.to_numpy() for field in pc.list_flatten(shard["directory"]).flatten())
     is_repeat = np.unpackbits(np.frombuffer(shard["is_repeat"].drop_null()[0].as_py(), np.uint8)).astype(bool)
-    is_repeat[np.frombuffer(b"".join(shard["positions"].drop_null().to_pylist()), np.int32)] = True
+    is_repeat[np.frombuffer(b"".join(shard["repeats"].drop_null().to_pylist()), np.int32)] = True
     is_edge = differs_from_previous(is_repeat)
     # With windows of one byte, a run of repeats could go on into the next stretch.
     is_edge[offsets] = True

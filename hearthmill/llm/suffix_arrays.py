@@ -3,12 +3,13 @@
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from hearthmill.llm.batches import differs_from_previous
+from hearthmill.llm.batches import differs_from_previous, offsets_of, run_starts
 
 # Two ranks and a position share one 63-bit sort key.
 MAX_SHARD_BYTES = (1 << 21) - 1
 
 _LANE = 64
+_SEARCH_BYTES = 1 << 20
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -86,10 +87,43 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     return shared[order]
 
 
-def merged_order(keys: np.ndarray, run_offsets: np.ndarray) -> np.ndarray:
-    """The order that sorts `keys`, which consist of sorted runs. Halves are merged by binary search."""
-    if len(run_offsets) <= 2:
-        return np.arange(run_offsets[0], run_offsets[-1])
-    middle = len(run_offsets) // 2
-    left, right = merged_order(keys, run_offsets[: middle + 1]), merged_order(keys, run_offsets[middle:])
-    return np.insert(left, np.searchsorted(keys[left], keys[right], side="right"), right)
+def equals_in_other_runs(
+    data: np.ndarray, starts: np.ndarray, depth: int, run: np.ndarray, groups: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the `depth` bytes at each of `starts` occur in another run of their group, and whether in an earlier one.
+
+    Each start has the rising number of its `run`, which lists distinct strings in suffix order. Each run has one of the
+    sorted `groups`. Neighbouring runs are merged by binary search, in all groups at once, so the number of steps grows
+    only with the logarithm of a group's runs. Of two equal strings, the earlier goes on to the next merge.
+    """
+    strings = np.ndarray(len(data) - depth + 1, f"S{depth}", data, strides=1)
+    firsts = run_starts(groups)
+    lengths = np.diff(firsts, append=len(groups))
+    rank, peers = np.arange(len(groups)) - np.repeat(firsts, lengths), np.repeat(lengths, lengths)
+    has_earlier, has_later = np.zeros((2, len(starts)), bool)
+    merging, span = np.arange(len(starts)), 1
+    while len(merging := merging[peers[run[merging]] > span]):
+        pair = np.arange(len(groups)) - rank % (2 * span)
+        is_right = (rank & span > 0)[run[merging]]
+        left, right = merging[~is_right], merging[is_right]
+        borders, own = offsets_of(np.bincount(pair[run[left]], minlength=len(groups))), pair[run[right]]
+        places, found = _binary_search(strings, starts[left], starts[right], borders[own], borders[own + 1])
+        has_earlier[right[found]] = has_later[left[places[found]]] = True
+        merging, span = np.insert(left, places[~found], right[~found]), 2 * span
+    return has_earlier | has_later, has_earlier
+
+
+def _binary_search(
+    strings: np.ndarray, ordered: np.ndarray, wanted: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each `wanted` string belongs in its own, non-empty slice of the `ordered` ones, and whether it is there."""
+    places, found = np.empty(len(wanted), np.int64), np.empty(len(wanted), bool)
+    at_once = max(_SEARCH_BYTES // strings.itemsize, 1)
+    for first in range(0, len(wanted), at_once):
+        part = slice(first, first + at_once)
+        sought, low, high = strings[wanted[part]], lows[part], highs[part]
+        for bit in reversed(range(int((high - low).max()).bit_length())):
+            further = np.minimum(low + (1 << bit), high)
+            low = np.where(strings[ordered[further - 1]] < sought, further, low)
+        places[part], found[part] = low, strings[ordered[np.minimum(low, high - 1)]] == sought
+    return places, found

@@ -11,10 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hearthmill.errors import InputError
-from hearthmill.llm import queries
-from hearthmill.llm.batches import offsets_of
+from hearthmill.llm import queries, repeats
 from hearthmill.llm.repeats import remove_repeats
-from hearthmill.llm.suffix_arrays import common_prefixes, merged_order, suffix_array
+from hearthmill.llm.suffix_arrays import common_prefixes, equals_in_other_runs, suffix_array
 from tests.llm.brute_force import with_clashes
 
 
@@ -54,16 +53,28 @@ def test_suffix_array_and_common_prefixes_equal_those_of_sorting(parts, depth):
     assert common_prefixes(data, order, depth).tolist() == shared
 
 
-@given(st.lists(st.lists(st.integers(0, 9), max_size=6), min_size=1, max_size=7))
-def test_runs_merge_into_sorted_order(runs):
-    keys = np.array([key for run in runs for key in sorted(run)], int)
-    order = merged_order(keys, offsets_of(np.array([len(run) for run in runs])))
+THREE_BYTES = st.lists(st.sampled_from(b"\0 \xff"), min_size=3, max_size=3).map(bytes)
 
-    assert order.tolist() == np.argsort(keys, kind="stable").tolist()
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.sets(THREE_BYTES, min_size=1, max_size=9)), min_size=1, max_size=20))
+def test_merging_finds_the_strings_that_runs_of_one_group_share(runs):
+    runs.sort(key=lambda run: run[0])
+    entries = [(number, group, string) for number, (group, strings) in enumerate(runs) for string in sorted(strings)]
+    numbers, _, strings = zip(*entries)
+    data, groups = np.frombuffer(b"".join(strings), np.uint8), np.array([group for group, _ in runs])
+    shared, copied = equals_in_other_runs(data, 3 * np.arange(len(entries)), 3, np.array(numbers), groups)
 
-@pytest.mark.parametrize("width, shard_bytes", [(1, 7), (13, 40), (200, 1), (200, 1 << 18)])
-def test_repeats_are_exact_whatever_the_shards(documents_of, prose, width, shard_bytes, many_partitions):
+    named = [entry[1:] for entry in entries]
+    assert shared.tolist() == [named.count(entry) > 1 for entry in named]
+    assert copied.tolist() == [entry in named[:place] for place, entry in enumerate(named)]
+
+
+@pytest.mark.parametrize(
+    "width, shard_bytes, merge_windows",
+    [(1, 7, 1 << 21), (13, 40, 1 << 21), (200, 1, 1 << 21), (200, 1, 500), (200, 1 << 18, 1 << 21)],
+)
+def test_repeats_are_exact_whatever_the_shards(documents_of, prose, width, shard_bytes, merge_windows, many_partitions):
     passage, own = prose(90), prose(60)
     texts = [
         *[f"{prose(40)} {passage[cut:]} {prose(30)}" for cut in range(0, 200, 9)],
@@ -77,7 +88,22 @@ def test_repeats_are_exact_whatever_the_shards(documents_of, prose, width, shard
         "",
         None,
     ]
-    assert_exact(documents_of(texts), width, shard_bytes=shard_bytes)
+    assert_exact(documents_of(texts), width, shard_bytes=shard_bytes, merge_windows=merge_windows)
+
+
+def test_a_passage_in_every_shard_is_thinned_out_before_the_last_merge(documents_of, prose, monkeypatch):
+    store, most_runs = repeats.stored, {}
+
+    def measuring(rows, label):
+        table = store(rows, label)
+        if "excerpt" in table.columns:
+            most_runs[label] = table.where("key IS NOT NULL").groupBy("key").count().groupBy().max("count").first()[0]
+        return table
+
+    monkeypatch.setattr(repeats, "stored", measuring)
+    assert_exact(documents_of([prose(60)] * 400), 200, shard_bytes=1, merge_windows=20_000)
+
+    assert most_runs["shard-findings"] == 400 and most_runs["hot-runs"] <= 20
 
 
 def test_a_match_one_byte_short_or_across_two_documents_stays(documents_of):
