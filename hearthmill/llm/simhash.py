@@ -75,7 +75,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     )
     rows = packed(documents, id=F.col("doc_id"), hash=F.xxhash64("text"))
     same_text = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
-    kept = rows.join(chosen.where("rows = 1").hint("shuffle_hash"), same_text, "left_semi").select("row")
+    kept = rows.join(chosen.where("rows = 1").hint("merge"), same_text, "left_semi").select("row")
     if not (tied := chosen.where("rows > 1")).isEmpty():
         one_row = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
         kept = kept.union(rows.join(tied, same_text, "left_semi").groupBy("id", "hash").agg(one_row).select("row"))
