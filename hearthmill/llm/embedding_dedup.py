@@ -2,12 +2,13 @@
 
 The vectors of one label are the root of every tree. Level by level, each cell that is too large is split along
 a random direction, and the vectors in a band at the cut spill into both halves. Once a cell fits into a task,
-that task makes all its further cuts. Vectors that share a leaf are compared exactly. Pairs never leave a task: it
-counts each vector's links and passes on a spanning forest.
+that task makes all its further cuts. Vectors that share a leaf are compared exactly, and the links are united into
+components. Links are then counted inside each component, where a pair meets once and not once per tree. Pairs never
+leave a task: it passes on a spanning forest, or a count for each vector.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from statistics import NormalDist
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmill.distributed.scratch import scratch_scope
@@ -56,17 +57,11 @@ def with_near_duplicate_links(
         "distinct-vectors",
     )
     places = forest_leaves(distinct, min_cosine, leaf_size, miss_rate)
-    members = distinct.join(places.groupBy("node").agg(F.collect_list("cell").alias("leaves")), "node")
-    sizes = stored(places.groupBy("cell").count().where("count > 1"), "leaf-sizes")
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, min_cosine)
-
-    tiles = _in_tiles(members.withColumn("cell", F.explode("leaves")), sizes)
-    found = tiles.groupBy("label", "length", "cell", "low", "high").applyInArrow(compare, f"{LINKS}, links bigint")
-    found = stored(found, "leaf-findings")
-    counted = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    components = with_component_ids(counted, found.where("parent IS NOT NULL"))
+    points = distinct.select("node", "label", "length", "vector", "copies")
+    links = _leaf_links(points.drop("copies"), places, min_cosine)
+    united = with_component_ids(distinct.select("node", "first_id"), links)
+    counts = _link_counts(points, counting_cells(united.select("node", "group"), places), min_cosine)
+    components = distinct.join(united.select("node", "component_id"), "node").join(counts, "node", "left")
 
     component_id = F.coalesce("component_id", "row.vec_id")
     return unpacked(
@@ -170,19 +165,76 @@ def _leaves_below(cell: pa.Table, leaf_size: int) -> pa.Table:
     return pa.table({"node": cell["node"].take(np.concatenate(leaves)), "cell": cells})
 
 
-def _in_tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Deal the members of leaves into tiles of bounded size, so that any two of a leaf share exactly one tile.
+def _leaf_links(points: DataFrame, places: DataFrame, min_cosine: float) -> DataFrame:
+    """Links that connect the same vectors as all the close pairs within leaves do."""
+    pivot = F.min_by("node", F.xxhash64("node", "cell")).alias("parent")
+    leaves = stored(places.groupBy("cell").agg(F.count("*").alias("count"), pivot).where("count > 1"), "leaf-sizes")
+    # A dense clump stays one large leaf in every tree. The members that are close to one random pivot are the leaf's
+    # core: they are connected through the pivot, and need not be compared with each other.
+    as_pivots = points.select(F.col("node").alias("parent"), F.col("vector").alias("pivot"))
+    pivots = leaves.where(F.col("count") > _PART_SIZE).join(as_pivots, "parent")
+    beside_pivot = places.join(pivots, "cell").join(points, "node")
+    cores = stored(beside_pivot.where(_surely_close(min_cosine)).select("cell", "node", "parent"), "leaf-cores")
+
+    core_sizes = cores.groupBy("cell").agg(F.count("*").alias("in_core"))
+    marked = points.join(cores.groupBy("node").agg(F.collect_list("cell").alias("cores")), "node", "left")
+    members = marked.join(places, "node").withColumn("is_core", F.expr("array_contains(cores, cell) IS TRUE"))
+    sizes = stored(leaves.drop("parent").join(core_sizes, "cell", "left").fillna(0, ["in_core"]), "core-sizes")
+    forests = _by_tile(members.drop("cores"), sizes, lambda tile: _spanning_forest(tile, min_cosine), LINKS)
+    return forests.union(cores.where("node != parent").select("node", "parent"))
+
+
+def _surely_close(min_cosine: float) -> Column:
+    """Whether `vector` links with `pivot`, beyond what rounding, overflow or underflow could feign."""
+    inner, own, pivots = (
+        F.expr(f"aggregate(zip_with({one}, {other}, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)")
+        for one, other in [("vector", "pivot"), ("vector", "vector"), ("pivot", "pivot")]
+    )
+    in_range = own.between(1e-100, 1e100) & pivots.between(1e-100, 1e100)
+    return in_range & (inner >= (min_cosine + 1e-9) * F.sqrt(own * pivots))
+
+
+def counting_cells(components: DataFrame, places: DataFrame) -> DataFrame:
+    """Each linked vector's `node` with every `cell` in which its links are counted. All of them lie in its `group`.
 
-    A leaf is split into parts by hash. Tile (`low`, `high`) compares part `low` with part `high`, and a leaf of
-    the usual size is the one tile (0, 0).
+    A component is a single cell, unless it is large and so sprawling that its shares of the leaves hold fewer pairs.
+    """
+    sizes = stored(components.groupBy("group").count().where("count > 1"), "component-sizes")
+    large = sizes.where(F.col("count") > _PART_SIZE)
+    shares = places.join(components.join(large, "group", "left_semi"), "node")
+    in_leaves = shares.groupBy("group", "cell").count().groupBy("group").agg(F.sum(F.pow("count", 2)).alias("pairs"))
+    sprawling = stored(large.join(in_leaves, "group").where("pairs < pow(count, 2)").select("group"), "sprawling")
+    whole = components.join(sizes, "group", "left_semi").join(sprawling, "group", "left_anti")
+    by_leaf = shares.join(sprawling, "group", "left_semi").select("node", F.xxhash64("group", "cell").alias("cell"))
+    return stored(by_leaf.union(whole.select("node", F.xxhash64("group"))), "counting-cells")
+
+
+def _link_counts(points: DataFrame, cells: DataFrame, min_cosine: float) -> DataFrame:
+    """The number of `links` that each linked `node` has to rows with other vectors."""
+    members = points.join(cells.groupBy("node").agg(F.collect_list("cell").alias("cells")), "node")
+    members = members.select("*", F.explode("cells").alias("cell"), F.lit(False).alias("is_core"))
+    sizes = stored(cells.groupBy("cell").count().where("count > 1").withColumn("in_core", F.lit(0)), "cell-sizes")
+    counts = _by_tile(members, sizes, lambda tile: _count_links(tile, min_cosine), "node bigint, links bigint")
+    return counts.groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _by_tile(members: DataFrame, sizes: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Do the `work` on tiles of bounded size. Two members of a cell share exactly one, unless both are in its core.
+
+    A cell is split into parts by hash, with those of the core last. Tile (`low`, `high`) compares part `low` with part
+    `high`, and a cell of the usual size is the one tile (0, 0).
     """
-    parts = F.ceil(F.col("count") / _PART_SIZE)
+    outer, inner = (F.ceil(F.expr(size) / _PART_SIZE) for size in ("count - in_core", "in_core"))
+    is_core, lot = F.col("is_core"), F.xxhash64("node")
+    partners = F.when(is_core, outer).otherwise(outer + inner)
     return (
         members.join(broadcast_if_small(sizes), "cell")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("part", F.when(is_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
+        .withColumn("partner", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
         .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-        .drop("count", "partner")
+        .drop("count", "in_core", "is_core", "partner")
+        .groupBy("label", "length", "cell", "low", "high")
+        .applyInArrow(work, schema)
     )
 
 
@@ -205,28 +257,33 @@ def _project(trees: int, levels: int, width: float, batches: Iterator[pa.RecordB
             yield pa.record_batch([own["node"], own["root"], by_vector], ["node", "root", "bands"])
 
 
-def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """A spanning forest of the links in one tile of a leaf, followed by each vector's number of them."""
+def _compare(tile: pa.Table, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two parts, and a matrix in which each close pair of them is marked once."""
     part, low, high = tile["part"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
     units = _unit_rows(tile["vector"])
-    close = ((left[:, None] < right) | (low != high)) & (units[left] @ units[right].T >= min_cosine)
-    if close.any():
-        close &= ~_share_an_earlier_leaf(tile, left, right)
-    rows, columns = np.nonzero(close)
-    one, other = left[rows], right[columns]
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(nodes)).astype(np.int64)
-    counts = pa.table({"node": nodes[links > 0], "links": links[links > 0]})
-    forest = pa.table(list(spanning_links(nodes[one], nodes[other])), ["node", "parent"])
-    return pa.concat_tables([forest, counts], promote_options="default")
-
-
-def _share_an_earlier_leaf(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A pair meets in many leaves. It is counted only in the one with the least number."""
-    leaf, row = pc.list_flatten(tile["leaves"]).to_numpy(), pc.list_parent_indices(tile["leaves"]).to_numpy()
-    earlier = leaf < tile["cell"][0].as_py()
-    distinct, column = np.unique(leaf[earlier], return_inverse=True)
+    return left, right, ((left[:, None] < right) | (low != high)) & (units[left] @ units[right].T >= min_cosine)
+
+
+def _spanning_forest(tile: pa.Table, min_cosine: float) -> pa.Table:
+    left, right, close = _compare(tile, min_cosine)
+    (rows, columns), nodes = np.nonzero(close), tile["node"].to_numpy()
+    return pa.table(list(spanning_links(nodes[left[rows]], nodes[right[columns]])), ["node", "parent"])
+
+
+def _count_links(tile: pa.Table, min_cosine: float) -> pa.Table:
+    left, right, close = _compare(tile, min_cosine)
+    rows, columns = np.nonzero(close & ~_share_an_earlier_cell(tile, left, right))
+    one, other, copies = left[rows], right[columns], tile["copies"].to_numpy()
+    links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(tile)).astype(np.int64)
+    return pa.table({"node": tile["node"], "links": links}).filter(links > 0)
+
+
+def _share_an_earlier_cell(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A pair that meets in several cells is counted only in the one with the least number."""
+    cell, row = pc.list_flatten(tile["cells"]).to_numpy(), pc.list_parent_indices(tile["cells"]).to_numpy()
+    earlier = cell < tile["cell"][0].as_py()
+    distinct, column = np.unique(cell[earlier], return_inverse=True)
     shared = np.zeros((len(left), len(right)), bool)
     for first in range(0, len(distinct), _PART_SIZE):
         member = np.zeros((len(tile), min(_PART_SIZE, len(distinct) - first)), np.float32)

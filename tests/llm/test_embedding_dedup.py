@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from hearthmill.distributed.lookups import local_table
-from hearthmill.llm import queries
+from hearthmill.llm import embedding_dedup, queries
 from hearthmill.llm.embedding_dedup import forest_leaves, with_near_duplicate_links
 from tests.llm.brute_force import least_reachable, with_clashes
 
@@ -33,6 +34,19 @@ def searched(spark, rows: np.ndarray, labels: np.ndarray, **settings) -> list[tu
     return sorted(map(tuple, with_near_duplicate_links(vectors, **settings).drop("embedding", "label").collect()))
 
 
+@pytest.fixture
+def working_tables(monkeypatch) -> dict:
+    """The tables that the search stores, by label."""
+    store, tables = embedding_dedup.stored, {}
+
+    def noting(rows, label):
+        tables[label] = store(rows, label)
+        return tables[label]
+
+    monkeypatch.setattr(embedding_dedup, "stored", noting)
+    return tables
+
+
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark):
     chance = np.random.default_rng(0)
     originals = units(chance.standard_normal((800, 48)))
@@ -45,7 +59,7 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark):
     assert found[:, 1].sum() >= 990
 
 
-def test_a_dense_clump_copies_and_a_chain_are_counted_exactly(spark, many_partitions):
+def test_a_dense_clump_copies_and_a_chain_are_counted_exactly(spark, many_partitions, working_tables):
     chance = np.random.default_rng(1)
     spread = units(chance.standard_normal((500, 24)))
     clump = at_cosine(np.repeat(spread[:1], 1200, axis=0), 0.999, chance)
@@ -56,6 +70,21 @@ def test_a_dense_clump_copies_and_a_chain_are_counted_exactly(spark, many_partit
     labels = (np.arange(len(rows)) >= len(rows) - 3).astype(int)
 
     assert searched(spark, rows, labels) == by_comparing_all(rows, labels)
+    large_leaves = working_tables["core-sizes"].where("count >= 1200")
+    assert large_leaves.where("in_core >= 1200").count() > large_leaves.count() / 2
+    cells = working_tables["counting-cells"]
+    assert 1200 < cells.count() == cells.select("node").distinct().count() < 1300
+
+
+def test_a_sprawling_component_is_counted_leaf_by_leaf(spark, working_tables):
+    chance = np.random.default_rng(4)
+    chain = [units(chance.standard_normal((1, 24)))]
+    for _ in range(2500):
+        chain.append(at_cosine(chain[-1], 0.96, chance))
+    rows, labels = np.vstack(chain), np.zeros(len(chain), int)
+
+    assert searched(spark, rows, labels, leaf_size=128) == by_comparing_all(rows, labels)
+    assert working_tables["cell-sizes"].where("count > 128").isEmpty()
 
 
 def test_leaves_are_small_and_overlap(spark):
