@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthmill.distributed.ordering import in_stable_layout
 from hearthmill.models.encoding import ALL_FEATURES, Encoding, FeatureSet, fit_encodings
-from hearthmill.models.forest import Forest, ForestShape, fit_forest
+from hearthmill.models.forest import Forest, ForestShape, fit_forest, fit_forests, training_sets
 
 
 def test_encoding_fills_gaps_and_ignores_unseen_categories(rows_of):
@@ -60,3 +60,40 @@ def test_a_signal_in_the_rarest_of_600_categories_is_learned(spark):
 
     assert len(encoding.categories["sub_type"]) == 600
     assert guesses.pop("kind 599") > 6000 and max(guesses.values()) < 1100
+
+
+def test_overlapping_and_empty_training_sets_are_measured_together(rows_of):
+    listings = rows_of("listings", [
+        {"record_id": 1, "beds": 2.0, "sqft": 800.0, "garage": 1.0},
+        {"record_id": 2, "beds": 2.0, "sqft": 950.0},
+        {"record_id": 3, "beds": 5.0, "garage": 2.0},
+        {"record_id": 4},
+    ])
+    wanted = [("sqft", F.col("sqft") > 0), ("stories", F.isnotnull("stories")), ("beds", F.isnotnull("beds"))]
+    measured = training_sets(listings, wanted, FeatureSet(("beds", "garage", "stories"), (), ()))
+
+    assert [found[1:] for found in measured] == [
+        ("sqft", 2, 800, 950, ("beds", "garage", "stories")), ("stories", 0, 0, 0, ()), ("beds", 3, 2, 5, ("stories",)),
+    ]
+    assert [found.listings.count() for found in measured] == [2, 0, 3]
+
+
+def test_forests_that_share_their_rows_read_them_once_and_equal_those_fitted_alone(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    numbers = ["double(id % 5) AS beds", "double(id % 7) AS baths", "300 * beds + 90 * baths + id % 11 AS sqft"]
+    listings = spark.range(600).selectExpr("id AS record_id", *numbers)
+    both, shape = FeatureSet(("beds", "baths"), (), ()), ForestShape(trees=3, max_depth=4)
+    feature_sets = [both, both.without("baths")]
+    (training,) = training_sets(listings, [("sqft", F.lit(True))], both)
+    watched = training._replace(listings=listings.mapInArrow(counted, listings.schema))
+
+    for features, shared in zip(feature_sets, fit_forests(watched, feature_sets, Encoding(), shape)):
+        alone = fit_forest(listings, "sqft", features, Encoding(), shape)
+        assert shared.predict(listings, "guess").collect() == alone.predict(listings, "guess").collect()
+    assert rows_read.value == 600
