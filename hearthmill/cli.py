@@ -206,6 +206,13 @@ def index(call: Call) -> DataFrame:
     return built.texts.groupBy("state").count()
 
 
+def update_index(call: Call) -> DataFrame:
+    """Put the feature table of new or changed listings into a stored search index, and take withdrawn ones out."""
+    path, stem = call.options.withdrawn, call.folder(call.options.models).path(outputs.SEARCH_INDEX)
+    withdrawn = None if path is None else call.typed_table(path, {"record_id": "bigint"})
+    return search.SearchIndex.update(call.features(), stem, withdrawn).texts.groupBy("state").count()
+
+
 def answer(call: Call) -> DataFrame:
     """Answer a table of request_id, record_id, query_text and top_k from a stored search index."""
     matches = call.search_index().search(call.typed_table(call.options.input, search.REQUEST_TYPES)).matches
@@ -317,6 +324,7 @@ _OPTIONS = {
     "--query-text": {"help": "the text to compare with or to explain"},
     "--top-k": {"type": _at_least_one, "default": search.DEFAULT_TOP_K, "help": "the number of matches"},
     "--models": {"required": True, "help": "the output folder that holds the stored imputer, themes or index"},
+    "--withdrawn": {"help": "a table with the record_id of each listing to take out of the index"},
     "--view": {"choices": list(_AUDIT_VIEWS), "default": "fills", "help": "what to show (default: every fill)"},
     "--mode": {"choices": MODES, "help": "with or without the price"},
     "--target": {"choices": TARGETS, "help": "only this attribute"},
@@ -357,6 +365,7 @@ _COMMANDS: dict[Callable[[Call], DataFrame], tuple[str, ...]] = {
     fit_themes: ("--output", "--clusters"),
     assign_themes: ("--output", "--models"),
     index: ("--output",),
+    update_index: ("--models", "--withdrawn"),
     answer: ("--output", "--models"),
     comparables: ("--output", "--models", "--top-k"),
     similar: ("--record-id", "--query-text", "--top-k"),
