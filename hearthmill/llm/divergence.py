@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmill.distributed.ordering import top_per_group
+from hearthmill.distributed.scratch import discard
 from hearthmill.errors import InputError
 from hearthmill.llm.batches import in_chunks, utf8_bytes
 from hearthmill.llm.frames import broadcast_if_small, stored, valid_text
@@ -73,13 +74,19 @@ def source_divergence(
 
 
 def _kept_terms(texts: DataFrame, min_docs: int) -> DataFrame:
-    """One row per group and term of the vocabulary that it uses, with the `count` there and the `lang_count`."""
-    tallies = texts.mapInArrow(_tally, "lang string, source string, term string, count bigint, docs bigint")
-    sums = [F.sum(name).alias(name) for name in ("count", "docs")]
-    counts = stored(tallies.groupBy(*_GROUP, "term").agg(*sums), "term-counts")
-    vocabulary = counts.groupBy("lang", "term").agg(*sums).where(F.col("docs") >= min_docs)
-    lang_counts = vocabulary.select("lang", "term", F.col("count").alias("lang_count"))
-    return stored(counts.drop("docs").join(lang_counts, ["lang", "term"]), "kept-terms")
+    """One row per group and term of the vocabulary that it uses, with the `count` there and the `lang_count`.
+
+    Most terms are too rare to be kept. The vocabulary is settled first, so those are never added up per group.
+    """
+    schema = "lang string, source string, term string, count bigint, docs bigint"
+    tallies = stored(texts.mapInArrow(_tally, schema), "tallies")
+    totals = tallies.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("docs").alias("docs"))
+    # Stored, the vocabulary has a known size, so the join broadcasts it whenever that is safe.
+    vocabulary = stored(totals.where(F.col("docs") >= min_docs).drop("docs"), "vocabulary")
+    kept = tallies.join(vocabulary, ["lang", "term"]).groupBy(*_GROUP, "term", "lang_count")
+    terms = stored(kept.agg(F.sum("count").alias("count")), "kept-terms")
+    discard(tallies, vocabulary)
+    return terms
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
