@@ -81,7 +81,7 @@ def _kept_terms(texts: DataFrame, min_docs: int) -> DataFrame:
     schema = "lang string, source string, term string, count bigint, docs bigint"
     tallies = stored(texts.mapInArrow(_tally, schema), "tallies")
     totals = tallies.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("docs").alias("docs"))
-    # Stored, the vocabulary has a known size, so the join broadcasts it whenever that is safe.
+    # Stored, the vocabulary has a known size, so it is broadcast only within the session's limit for that.
     vocabulary = stored(totals.where(F.col("docs") >= min_docs).drop("docs"), "vocabulary")
     kept = tallies.join(vocabulary, ["lang", "term"]).groupBy(*_GROUP, "term", "lang_count")
     terms = stored(kept.agg(F.sum("count").alias("count")), "kept-terms")

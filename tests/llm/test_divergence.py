@@ -66,6 +66,13 @@ def test_odd_rows_and_a_hot_source_give_the_plain_result(spark, prose, many_part
     assert_same_rows(audited(spark, rows, 3, 50), by_hand(rows, 3, 50))
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_plain_result(spark, prose, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [("en", f"site {number}", f"everywhere {prose(12)}") for number in range(80)]
+
+    assert_same_rows(audited(spark, rows, 2, 5), by_hand(rows, 2, 5))
+
+
 def test_cells_of_equal_value_are_merged_and_cut_in_byte_order(spark):
     # With so few parts, the terms of several cells have the same excess.
     own = "top " * 60 + "\N{HOUSE BUILDING} b " * 30 + "\N{FULLWIDTH TILDE} a " * 31
