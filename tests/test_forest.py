@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthmill.distributed.ordering import in_stable_layout
 from hearthmill.models.encoding import ALL_FEATURES, Encoding, FeatureSet, fit_encodings
-from hearthmill.models.forest import Forest, ForestShape, fit_forest, fit_forests, training_sets
+from hearthmill.models.forest import Forest, ForestShape, TrainingSet, fit_forest, fit_forests, training_sets
 
 
 def test_encoding_fills_gaps_and_ignores_unseen_categories(rows_of):
@@ -97,3 +97,20 @@ def test_forests_that_share_their_rows_read_them_once_and_equal_those_fitted_alo
         alone = fit_forest(listings, "sqft", features, Encoding(), shape)
         assert shared.predict(listings, "guess").collect() == alone.predict(listings, "guess").collect()
     assert rows_read.value == 600
+
+
+def test_forests_that_fill_the_cluster_grow_two_at_a_time(spark, monkeypatch):
+    growing, counts = [], []
+
+    def grown(listings, label, shape, forest):
+        growing.append(label)
+        time.sleep(1)
+        counts.append(len(growing))
+        growing.pop()
+        return forest
+
+    monkeypatch.setattr("hearthmill.models.forest._grown", grown)
+    large = TrainingSet(spark.range(1).selectExpr("id AS record_id", "1D AS beds", "1D AS sqft"), "sqft", 100_000_000)
+    forests = fit_forests(large, [FeatureSet(("beds",), (), ())] * 5, Encoding(), ForestShape(trees=1))
+
+    assert len(forests) == 5 and max(counts) == 2
