@@ -7,10 +7,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from hearthmill.distributed.lookups import local_table
 from hearthmill.distributed.sparse import SparseRows, SplitRows
+from hearthmill.models.attribute_text import AttributeTextModel, with_guesses
 from hearthmill.models.joint import JointVocabulary, joint_blocks
 from hearthmill.models.text_features import ATTRIBUTE_RECIPE, Vocabulary
+from hearthmill.models.text_model import TextModel
+from tests.comparing import assert_same_rows
 
 WORDS = st.text("abé_ .", max_size=14)
 
@@ -79,3 +84,28 @@ def test_thirty_models_take_little_more_memory_than_six():
 
     # A copy of the counts would take about 600 bytes for each further document.
     assert size(30) - size(6) < 50 * 24 * len(texts)
+
+
+def random_model(texts: list[str], seed: int) -> TextModel:
+    vocabularies = vocabularies_of(texts, seed)
+    coefficients = np.random.default_rng(seed).normal(size=sum(len(own.terms) for own in vocabularies))
+    return TextModel(ATTRIBUTE_RECIPE, vocabularies, coefficients, float(seed))
+
+
+def test_all_attributes_are_guessed_from_one_reading_of_the_text(spark, capsys):
+    rows = [(1, "attached", "old café", ["hint_a"], ["old", "hint_b"]), (2, "detached", None, [], ["hint_b"])]
+    hints = "beds_hints array<string>, sqft_hints array<string>"
+    listings = local_table(spark, rows, f"record_id bigint, family string, model_text string, {hints}")
+    beds, flats, sqft = (random_model(["old café hint_a", "old café old hint_b"], seed) for seed in range(3))
+    guessed = with_guesses(listings, [
+        (AttributeTextModel("beds", beds, {"attached": flats}), F.lit(True)),
+        (AttributeTextModel("sqft", sqft), F.col("record_id") == 1),
+    ]).select("record_id", "beds_text_guess", "sqft_text_guess")
+
+    def output(model: TextModel, text: str) -> float:
+        return float(model.intercept + dense_features([text], model.vocabularies)[0] @ model.coefficients)
+
+    refined = 0.65 * output(flats, "old café hint_a") + 0.35 * output(beds, "old café hint_a")
+    assert_same_rows(guessed.collect(), [(1, refined, output(sqft, "old café old hint_b")), (2, 0.0, None)])
+    guessed.explain()
+    assert capsys.readouterr().out.count("model_outputs(") == 1
