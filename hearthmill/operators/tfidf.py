@@ -1,19 +1,18 @@
 """Word TF-IDF vectors of descriptions: the index behind search and clustering."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthmill.distributed.lookups import local_table
 from hearthmill.distributed.sparse import SparseRows
-from hearthmill.functions.text import WORD_CHARACTER, all_matches
+from hearthmill.models.ngrams import count_words, portions
 
 
 class VocabularyRule(NamedTuple):
@@ -48,26 +47,25 @@ def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return counts.with_values(counts.values * idf[counts.columns] / counts.spread(vector_lengths(counts, idf)))
 
 
-def with_terms(documents: DataFrame) -> DataFrame:
-    """Add `terms`: the tokens of text_clean (two or more word characters) and each pair of neighbours."""
-    pairs = "transform(slice(tokens, 2, size(tokens)), (token, place) -> concat(tokens[place], ' ', token))"
-    return (
-        documents.withColumn("tokens", all_matches("text_clean", f"{WORD_CHARACTER}{{2,}}"))
-        .withColumn("terms", F.expr(f"concat(tokens, {pairs})"))
-        .drop("tokens")
-    )
+def choose_vocabulary(documents: DataFrame, rule: VocabularyRule) -> DataFrame:
+    """The kept terms of text_clean with term_count, doc_count and idf. Only per-task term counts are shuffled.
 
+    Terms are the tokens (two or more word characters) and each pair of neighbours.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in portions(batch["text_clean"]):
+                terms, found, _ = count_words(batch["text_clean"].take(rows))
+                yield pa.record_batch({
+                    "term": terms,
+                    "occurrences": np.bincount(found.columns, found.values, found.width).astype(np.int64),
+                    "documents": np.bincount(found.columns, minlength=found.width),
+                })
 
-def choose_vocabulary(documents: DataFrame, rule: VocabularyRule) -> DataFrame:
-    """The kept terms with term_count, doc_count and idf. Only per-task term counts are shuffled."""
     size = documents.count()
-    # A document's terms are followed by its distinct terms, so that one aggregation gives both counts.
-    both_ways = with_terms(documents).select(
-        F.size("terms").alias("occurrences"), F.posexplode(F.concat("terms", F.array_distinct("terms")))
-    )
-    counts = both_ways.groupBy(F.col("col").alias("term")).agg(
-        F.expr("count_if(pos < occurrences) AS term_count"), F.expr("count_if(pos >= occurrences) AS doc_count")
-    )
+    tallies = documents.select("text_clean").mapInArrow(tally, "term string, occurrences bigint, documents bigint")
+    counts = tallies.groupBy("term").sum("occurrences", "documents").toDF("term", "term_count", "doc_count")
     kept = counts.where(rule.admits(size)).orderBy(most_frequent_first()).limit(rule.max_terms)
     return kept.withColumn("idf", smooth_idf(size))
 
@@ -79,14 +77,8 @@ class TermWeighter:
         vocabulary = vocabulary.sort_by("term")
         self.terms: list[str] = vocabulary["term"].to_pylist()
         self.idf: list[float] = vocabulary["idf"].to_pylist()
-        # MLlib needs at least one term. No document has the empty one.
-        terms, idf = (self.terms, self.idf) if self.terms else ([""], [1.0])
-        self.width = len(terms)
-        self._pipeline = PipelineModel([
-            CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="_counts"),
-            ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_counts", outputCol="_scaled"),
-            Normalizer(inputCol="_scaled", outputCol="_unit"),
-        ])
+        # Vectors over an empty vocabulary still have one place.
+        self.width = max(len(self.terms), 1)
 
     @classmethod
     def fit(cls, corpus: DataFrame, rule: VocabularyRule) -> "TermWeighter":
@@ -94,12 +86,22 @@ class TermWeighter:
 
     def vectors(self, documents: DataFrame) -> DataFrame:
         """Replace text_clean by the parallel arrays term_ids, occurrences and weights (of unit length)."""
-        return self._pipeline.transform(with_terms(documents)).select(
-            *[name for name in documents.columns if name != "text_clean"],
-            F.unwrap_udt("_counts")["indices"].alias("term_ids"),
-            F.unwrap_udt("_counts")["values"].cast("array<int>").alias("occurrences"),
-            F.unwrap_udt("_unit")["values"].alias("weights"),
-        )
+        known, idf, width = pa.array(self.terms, pa.string()), np.array(self.idf), self.width
+        added = StructType.fromDDL("term_ids array<int>, occurrences array<int>, weights array<double>")
+        schema = StructType([*documents.drop("text_clean").schema, *added])
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts, others = batch["text_clean"].fill_null(""), batch.drop_columns("text_clean").columns
+                for rows in portions(texts):
+                    terms, found, _ = count_words(texts.take(rows))
+                    counts = found.move_columns(pc.index_in(terms, known).fill_null(-1).to_numpy(), width)
+                    term_ids, occurrences = counts.with_values(counts.values.astype(np.int32)).to_lists()
+                    _, weights = unit_vectors(counts, idf).to_lists()
+                    kept = [column.take(rows) for column in others]
+                    yield pa.record_batch([*kept, term_ids, occurrences, weights], schema.names)
+
+        return documents.mapInArrow(weigh, schema)
 
     def with_term_names(self, rows: DataFrame) -> DataFrame:
         names = local_table(rows.sparkSession, enumerate(self.terms), "term_id int, term string")

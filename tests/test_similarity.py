@@ -12,7 +12,7 @@ from hearthmill.distributed.lookups import local_table
 from hearthmill.errors import ConvergenceError
 from hearthmill.models.embedding import leading_directions, with_embedding
 from hearthmill.models.kmeans import fit_centres
-from hearthmill.operators import neighbors, search
+from hearthmill.operators import neighbors, search, tfidf
 from hearthmill.plans import themes
 from hearthmill.queries import clusters
 from tests import by_hand
@@ -142,3 +142,17 @@ def test_iterations_that_run_out_of_steps_are_errors(spark):
         fit_centres(points, 10, max_iterations=1)
     with pytest.raises(ConvergenceError, match="from 1 sort orders"):
         neighbors.nearest_neighbors(vectors, 300, min_quality=0.999, max_orders=1)
+
+
+def test_terms_are_counted_and_weighed_without_a_row_for_each_occurrence(spark, capsys):
+    texts = [(1, "old barn, a old barn"), (2, "old été"), (3, ""), (4, None)]
+    documents = local_table(spark, texts, "record_id bigint, text_clean string")
+    vocabulary = tfidf.choose_vocabulary(documents, tfidf.VocabularyRule(min_docs=1, max_terms=3))
+    vocabulary.explain()
+    vectors = sorted(tfidf.TermWeighter(vocabulary.toArrow()).vectors(documents).collect())
+    idf = np.log(5 / np.array([2, 3, 2])) + 1
+
+    assert "Generate" not in capsys.readouterr().out
+    assert_same_rows(vocabulary.drop("idf").collect(), [("barn", 2, 1), ("old", 3, 2), ("old barn", 2, 1)])
+    assert [row[:3] for row in vectors] == [(1, [0, 1, 2], [2, 2, 2]), (2, [1], [1]), (3, [], []), (4, [], [])]
+    assert vectors[0].weights == pytest.approx(idf / np.linalg.norm(idf))
