@@ -32,7 +32,7 @@ def with_quality(listings: DataFrame, rules: Sequence[AmenityRule]) -> DataFrame
     flagged = tidy if REPEATED_TEXT in listings.columns else flag_repeated_texts(tidy)
     return _counted(flagged, rules).withColumn("quality_score", quality.quality_score()).withColumns({
         "quality_label": quality.quality_label(),
-        "is_quality_filtered_text": F.col("quality_score") >= quality.USABLE_FROM,
+        "is_quality_filtered_text": quality.is_usable(),
     })
 
 
