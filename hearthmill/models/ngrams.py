@@ -59,11 +59,13 @@ def count_words(texts: pa.Array, continued: np.ndarray = NO_ENDINGS) -> TermCoun
     left = np.concatenate([follows, starts[continued[is_joint] + 1] - 1])
     right = np.concatenate([follows + 1, starts[endings[is_joint]]])
 
-    pairs, pair_ids = np.unique(sequence[left] << 32 | sequence[right], return_inverse=True)
-    firsts, seconds = distinct_tokens.take(pairs >> 32), distinct_tokens.take(pairs & 0xFFFFFFFF)
-    joined = pc.binary_join_element_wise(firsts, seconds, " ")
-    term_ids, terms = _encoded(pa.concat_arrays([distinct_tokens, joined]))
-    occurrences = term_ids[np.concatenate([sequence, len(distinct_tokens) + pair_ids])]
+    # A space sorts before every word character, so these numbers are in the order of the terms that they stand for.
+    base = len(distinct_tokens) + 1
+    numbers = np.concatenate([sequence * base, sequence[left] * base + sequence[right] + 1])
+    occurrences, distinct = _encoded(pa.array(numbers))
+    firsts, seconds = np.divmod(distinct.to_numpy(), base)
+    tails = pa.concat_arrays([pa.array([""]), pc.binary_join_element_wise(" ", distinct_tokens, "")])
+    terms = pc.binary_join_element_wise(distinct_tokens.take(firsts), tails.take(seconds), "")
     counts = SparseRows.counting(np.concatenate([rows, rows[right]]), occurrences, len(texts), len(terms))
     return TermCounts(terms, counts, (counts,))
 
@@ -111,8 +113,10 @@ def _flattened(lists: pa.ListArray, min_length: int) -> tuple[np.ndarray, pa.Arr
 def _encoded(items: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Ids in sorted order, so that the sums over a text do not depend on the batch that it is in."""
     coded = items.dictionary_encode()
-    ranks = pc.rank(coded.dictionary).to_numpy().astype(np.int64) - 1
-    return ranks[coded.indices.to_numpy()], coded.dictionary.sort()
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.arange(len(order))
+    return ranks[coded.indices.to_numpy()], coded.dictionary.take(order)
 
 
 def _in_order(rows: np.ndarray, ids: np.ndarray, height: int) -> SparseRows:
