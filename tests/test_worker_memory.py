@@ -1,9 +1,12 @@
 """A Python worker needs little memory for a batch, and gives it back afterwards."""
 
+import tracemalloc
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 
+from hearthmill.distributed.sparse import SparseRows
 from hearthmill.models.ngrams import portions
 
 
@@ -14,3 +17,24 @@ def test_freed_memory_is_released_after_the_last_portion(monkeypatch):
 
     assert [len(released) for _ in portions(pa.array(["abcd"] * 3), size=4)] == [0, 0, 0]
     assert released == ["default_memory_pool", "system_memory_pool"]
+
+
+def with_peak(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_moving_and_reading_cells_takes_a_few_bytes_for_each_entry():
+    random = np.random.default_rng(0)
+    counts = SparseRows.counting(*random.integers(3000, size=(2, 1_000_000)), 3000, 3000)
+    rows, columns = random.integers(3000, size=(2, 5000))
+
+    moved, moving = with_peak(lambda: counts.move_columns(np.arange(3000) - 10, 2990))
+    found, reading = with_peak(lambda: counts.at(rows, columns))
+
+    assert np.array_equal(moved.to_dense(), counts.to_dense()[:, 10:])
+    assert np.array_equal(found, counts.to_dense()[rows, columns])
+    assert max(moving, reading) < 8 * len(counts.values)
