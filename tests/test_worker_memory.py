@@ -1,13 +1,16 @@
 """A Python worker needs little memory for a batch, and gives it back afterwards."""
 
 import tracemalloc
+from collections import Counter
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
 from hearthmill.distributed.sparse import SparseRows
-from hearthmill.models.ngrams import portions
+from hearthmill.models.ngrams import count_words, portions
+from tests.test_joint_models import random_texts
 
 
 def test_freed_memory_is_released_after_the_last_portion(monkeypatch):
@@ -38,3 +41,14 @@ def test_moving_and_reading_cells_takes_a_few_bytes_for_each_entry():
     assert np.array_equal(moved.to_dense(), counts.to_dense()[:, 10:])
     assert np.array_equal(found, counts.to_dense()[rows, columns])
     assert max(moving, reading) < 8 * len(counts.values)
+
+
+def test_counting_words_takes_a_few_times_the_size_of_the_texts():
+    texts = pa.array(random_texts(4000))
+    (terms, counts, _), peak = with_peak(lambda: count_words(texts))
+
+    for row in (0, 255, 256, 3999):
+        words, own = texts[row].as_py().split(), counts.take_rows(np.array([row]))
+        expected = Counter([*words, *map(" ".join, pairwise(words))])
+        assert dict(zip(terms.take(own.columns).to_pylist(), own.values)) == expected
+    assert peak < 16 * texts.nbytes
