@@ -58,6 +58,16 @@ def test_sparse_products_equal_dense_ones():
     assert np.array_equal(rows.take_rows(np.arange(0, 720, 7)).times(right), rows.times(right)[::7])
 
 
+def test_repeated_products_do_not_lay_the_rows_out_again(monkeypatch):
+    random = np.random.default_rng(2)
+    rows = SparseRows.counting(*(np.array([[700], [300]]) ** random.random((2, 30_000))).astype(int), 720, 300)
+    dense, right, laid_out = rows.to_dense(), random.normal(size=(300, 4)), SplitRows.of(rows)
+    for step in ("transposed", "times", "to_dense"):
+        monkeypatch.setattr(SparseRows, step, None)
+
+    assert laid_out.transposed_times(laid_out.times(right)) == pytest.approx(dense.T @ dense @ right)
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(WORDS, WORDS, st.none() | WORDS), min_size=1, max_size=6))
 def test_a_text_and_its_ending_weigh_as_much_as_the_two_joined(listings):
