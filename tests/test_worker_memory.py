@@ -10,6 +10,7 @@ import pyarrow as pa
 
 from hearthmill.distributed.sparse import SparseRows
 from hearthmill.models.ngrams import count_words, portions
+from hearthmill.sources import downloads
 from tests.test_joint_models import random_texts
 
 
@@ -52,3 +53,17 @@ def test_counting_words_takes_a_few_times_the_size_of_the_texts():
         expected = Counter([*words, *map(" ".join, pairwise(words))])
         assert dict(zip(terms.take(own.columns).to_pylist(), own.values)) == expected
     assert peak < 16 * texts.nbytes
+
+
+def test_records_leave_a_worker_before_all_files_of_a_batch_are_parsed(monkeypatch):
+    parsed, parse, size = [], downloads._parse, downloads._RECORDS_PER_BATCH // 2 + 1
+    monkeypatch.setattr(downloads, "_parse", lambda file, schema: parsed.append(file) or parse(file, schema))
+    content = b"beds" + b"\n3" * size
+    export = {"source_dataset": "a", "source_file": "a.csv", "file_format": "csv", "file_bytes": content}
+    files = pa.RecordBatch.from_pylist([export | {"file_id": number} for number in range(5)])
+
+    records = downloads._records(downloads._RECORD, [files])
+    first = next(records)
+
+    assert len(parsed) == 2
+    assert Counter(pa.Table.from_batches([first, *records])["file_id"].to_pylist()) == dict.fromkeys(range(5), size)
