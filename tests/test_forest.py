@@ -99,6 +99,26 @@ def test_forests_that_share_their_rows_read_them_once_and_equal_those_fitted_alo
     assert rows_read.value == 600
 
 
+def test_a_training_listing_is_encoded_once_and_its_vector_is_freed_after_the_fit(spark, monkeypatch):
+    rows_encoded, encoded = spark.sparkContext.accumulator(0), Forest.encoded
+
+    @F.udf("array<double>")
+    def counted(listing):
+        rows_encoded.add(1)
+        return listing
+
+    def cached() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    listings = spark.range(600).selectExpr("id AS record_id", "double(id % 5) AS beds", "300 * beds + id % 11 AS sqft")
+    monkeypatch.setattr(Forest, "encoded", lambda forest: counted(encoded(forest)))
+    cached_before = cached()
+    fit_forest(listings, "sqft", FeatureSet(("beds",), (), ()), Encoding(), ForestShape(trees=3, max_depth=4))
+
+    assert rows_encoded.value == 600
+    assert cached() <= cached_before
+
+
 def test_forests_that_fill_the_cluster_grow_two_at_a_time(spark, monkeypatch):
     growing, counts = [], []
 
